@@ -1,0 +1,82 @@
+"""What a migration is told about each table."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from shiftproof.operators.mapping import ColumnMapping, approved_columns
+
+
+@dataclass(frozen=True)
+class ForeignKey:
+    """Columns of a table that refer to the key of the planned table called `parent`."""
+
+    columns: Sequence[str]
+    parent: str
+
+
+@dataclass(frozen=True)
+class TablePlan:
+    """How the table `source` becomes the target `name`.
+
+    `keys` and foreign keys use the target's column names. The other two use the source's:
+    `mark_column` rises with every change and steers incremental loads, and `arrival_order` tells
+    rows with the same key apart.
+    """
+
+    name: str
+    source: str
+    columns: Sequence[ColumnMapping]
+    keys: Sequence[str] = ()
+    foreign_keys: Sequence[ForeignKey] = ()
+    mark_column: str | None = None
+    arrival_order: Sequence[str] = ()
+
+    @classmethod
+    def unchanged(cls, source: str, columns: Sequence[str]) -> "TablePlan":
+        """The plan that copies the columns as they are, to the source's name in lower case."""
+        return cls(source.lower(), source, [ColumnMapping(name) for name in columns])
+
+    @classmethod
+    def from_json(cls, entry: Mapping[str, Any]) -> "TablePlan":
+        """Build a plan from its JSON form, in which an unchanged column is just its name."""
+        columns = [
+            ColumnMapping(column) if isinstance(column, str) else ColumnMapping(**column)
+            for column in entry["columns"]
+        ]
+        foreign_keys = [ForeignKey(**key) for key in entry.get("foreign_keys", ())]
+        return cls(**{**entry, "columns": columns, "foreign_keys": foreign_keys})
+
+    @property
+    def target_columns(self) -> list[str]:
+        """The columns that a load fills."""
+        return [column.name for column in approved_columns(self.columns)]
+
+    @property
+    def source_columns(self) -> list[str]:
+        """The columns that a load needs to read."""
+        mapped = [column.source for column in approved_columns(self.columns)]
+        return list(dict.fromkeys([*mapped, *self.version_columns]))
+
+    @property
+    def version_columns(self) -> list[str]:
+        """The source columns by which one version of a row is newer than another."""
+        return [name for name in (self.mark_column, *self.arrival_order) if name]
+
+    @property
+    def key_mappings(self) -> list[ColumnMapping]:
+        """The approved mappings of the key columns, in the key's order."""
+        by_name = {column.name.lower(): column for column in approved_columns(self.columns)}
+        return [by_name[key.lower()] for key in self.keys]
+
+    @property
+    def parents(self) -> set[str]:
+        """The other tables that this one refers to."""
+        return {key.parent for key in self.foreign_keys} - {self.name}
+
+    def require_complete(self) -> None:
+        """Raise unless some column is approved, and every key column is."""
+        filled = {name.lower() for name in self.target_columns}
+        unmapped = [key for key in self.keys if key.lower() not in filled]
+        if unmapped:
+            raise ValueError(f"{self.name} has no approved mapping for its key: {unmapped}")

@@ -1,0 +1,147 @@
+"""A target table on plain files whose every change is all or nothing."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shiftproof.functions.times import MICROSECOND_OPTIONS
+from shiftproof.operators.merge import INSERTED, KEPT, ROW_ACTION, added_fields, merged_rows
+from shiftproof.sources.storage import Journal, Location
+
+
+@dataclass(frozen=True)
+class _Version:
+    """A table's columns and files: those it took over from the version before, and its own."""
+
+    number: int = 0
+    schema: T.StructType = field(default_factory=T.StructType)
+    inherited: Sequence[str] = ()
+    written: Sequence[str] = ()
+
+    @property
+    def files(self) -> list[str]:
+        return [*self.inherited, *self.written]
+
+    def schema_with(self, columns: T.StructType) -> T.StructType:
+        return T.StructType([*self.schema, *added_fields(self.schema, columns)])
+
+
+class TargetTable:
+    """A table that readers see either as it was before a write or as it is after, never between.
+
+    Spark cannot merge into plain files, and its overwrite empties a folder before filling it. So
+    each write here puts new files beside the old ones and then publishes the list of files that
+    make up the table. A write that breaks off publishes nothing and needs no clean-up.
+
+    Every write creates the table if it is missing and adds the columns that it lacks. Columns
+    are never dropped. A table takes one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        self.spark = spark
+        self._data = Location(spark, f"{path}/data")
+        self._versions = Journal(Location(spark, f"{path}/versions"))
+        self._format = file_format
+
+    def exists(self) -> bool:
+        """Whether the table was ever written, if only without rows."""
+        return self._current().number > 0
+
+    @property
+    def schema(self) -> T.StructType:
+        """The table's columns; none if it does not exist."""
+        return self._current().schema
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not change what the result shows."""
+        version = self._existing()
+        return self._scan(version.schema, version.files)
+
+    def read_with_actions(self) -> DataFrame:
+        """The table with a `row_action`: whether the last write inserted, updated or kept a row."""
+        version = self._existing()
+        schema = T.StructType([*version.schema, T.StructField(ROW_ACTION, T.StringType())])
+        kept = self._scan(version.schema, version.inherited).withColumn(ROW_ACTION, F.lit(KEPT))
+        return kept.union(self._scan(schema, version.written))
+
+    def create(self, columns: T.StructType) -> None:
+        """Make sure that the table exists and has these columns, without touching any row."""
+        version = self._current()
+        if added_fields(version.schema, columns):
+            self._publish(version, version.schema_with(columns), version.files, [])
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content."""
+        self._write(self._current(), rows.withColumn(ROW_ACTION, F.lit(INSERTED)), [])
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows`, without reading or rewriting the rows that are there."""
+        version = self._current()
+        self._write(version, rows.withColumn(ROW_ACTION, F.lit(INSERTED)), version.files)
+
+    def merge(
+        self,
+        batch: DataFrame,
+        keys: Sequence[str],
+        newer_by: Sequence[str] = (),
+        retain: Column | bool = True,
+    ) -> None:
+        """Update or insert a batch with one row per key, rewriting only the files that it hits.
+
+        With `newer_by`, a row is only replaced by one that is greater in those columns. Rows for
+        which `retain` does not hold after the merge leave the table, or never enter it.
+        """
+        version = self._current()
+        schema = version.schema_with(batch.schema)
+        hit = self._files_holding(batch, keys, schema, version.files)
+        merged = merged_rows(self._scan(schema, sorted(hit)), batch, keys, newer_by)
+        untouched = [name for name in version.files if name not in hit]
+        self._write(version, merged.where(F.lit(retain)), untouched)
+
+    def _files_holding(
+        self, batch: DataFrame, keys: Sequence[str], schema: T.StructType, files: Sequence[str]
+    ) -> set[str]:
+        if len(files) <= 1:
+            return set(files)
+        stored = self._scan(schema, files).select(*keys, F.col("_metadata.file_name").alias("_file"))
+        matches = stored.distinct().join(batch, list(keys), "left_semi").select("_file").distinct()
+        # Spark puts a unique id of the write into each file's name, so the names are distinct.
+        names = {row["_file"] for row in matches.collect()}
+        return {path for path in files if path.rpartition("/")[2] in names}
+
+    def _write(self, base: _Version, rows: DataFrame, inherited: Sequence[str]) -> None:
+        schema = base.schema_with(rows.drop(ROW_ACTION).schema)
+        write_id = uuid4().hex
+        folder = self._data / write_id
+        rows.write.options(**MICROSECOND_OPTIONS).save(folder.path, self._format)
+        self._publish(base, schema, inherited, [f"{write_id}/{name}" for name in folder.names()])
+
+    def _publish(
+        self, base: _Version, schema: T.StructType, inherited: Sequence[str], written: Sequence[str]
+    ) -> None:
+        entry = {"schema": schema.jsonValue(), "inherited": inherited, "written": written}
+        self._versions.append(entry, after=base.number)
+
+    def _scan(self, schema: T.StructType, files: Sequence[str]) -> DataFrame:
+        if not files:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(1).select(nulls).limit(0)
+        paths = [f"{self._data.path}/{name}" for name in files]
+        return self.spark.read.load(paths, self._format, schema, **MICROSECOND_OPTIONS)
+
+    def _current(self) -> _Version:
+        number, entry = self._versions.latest()
+        if entry is None:
+            return _Version()
+        schema = T.StructType.fromJson(entry["schema"]).toNullable()
+        return _Version(number, schema, entry["inherited"], entry["written"])
+
+    def _existing(self) -> _Version:
+        version = self._current()
+        if not version.number:
+            raise FileNotFoundError(f"No table has been written to {self._data.path}")
+        return version
