@@ -34,8 +34,7 @@ def epoch_seconds(utc_time: Column) -> Column:
 def microsecond_text(utc_time: Column) -> Column:
     """The timestamp written like 2025-01-02 03:04:05.000000."""
     text = utc_time.cast("string")
-    fraction = F.rpad(F.split_part(text, F.lit("."), F.lit(2)), 6, "0")
-    return F.concat(F.substring_index(text, ".", 1), F.lit("."), fraction)
+    return F.rpad(text, len(MICROSECOND_FORMAT), F.when(text.contains("."), "0").otherwise(".000000"))
 
 
 def _epoch() -> Column:

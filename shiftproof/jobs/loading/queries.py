@@ -19,7 +19,6 @@ from shiftproof.jobs.order_system import (
     ORDER_CHANGES,
     ORDERS,
     OrderSystem,
-    new_warehouse,
 )
 from shiftproof.operators.mapping import ColumnMapping, apply_mapping, offending_columns
 from shiftproof.operators.merge import INSERTED, ROW_ACTION
@@ -32,6 +31,7 @@ from shiftproof.plans.watermarks import bootstrap_watermark, pending_delta, repl
 from shiftproof.session import concurrently
 from shiftproof.sources.folder import read_table
 from shiftproof.sources.key_ranges import copy_in_ranges
+from shiftproof.sources.warehouse import new_warehouse
 
 _TYPED_CUSTOMER_COLUMNS = [
     ColumnMapping("customer_id"),

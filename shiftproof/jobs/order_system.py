@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftproof.operators.mapping import ColumnMapping
 from shiftproof.operators.pairs import TablePair
 from shiftproof.plans.table_plan import ForeignKey, TablePlan
-from shiftproof.scratch import new_folder
-from shiftproof.session import concurrently
-from shiftproof.sources.folder import find_table, read_table
-from shiftproof.sources.warehouse import Warehouse
+from shiftproof.sources.folder import find_table, read_table, table_path
+from shiftproof.sources.warehouse import Warehouse, new_warehouse
 
 # The source's change number and time at the moment when the target was last loaded.
 LAST_LOAD_SCN = "9000000000"
@@ -79,35 +78,37 @@ ORDER_CHANGES = replace(ORDERS, source="order_deltas", arrival_order=["change_id
 
 
 class OrderSystem:
-    """The order system's tables in one folder, where the target of table x is called tgt_x."""
+    """The order system's sources and targets, all in one folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._read = cache(partial(read_table, spark, data_dir))
 
     def source(self, plan: TablePlan) -> DataFrame:
         """The table that the plan reads."""
-        return read_table(self.spark, self.data_dir, plan.source)
+        return self._read(plan.source)
 
     def target(self, plan: TablePlan) -> DataFrame:
         """The plan's target as the last load left it."""
-        return read_table(self.spark, self.data_dir, f"tgt_{plan.name}")
+        return self._read(target_name(plan))
 
     def find_target(self, plan: TablePlan) -> DataFrame | None:
         """Like `target`, but None if it does not exist."""
-        return find_table(self.spark, self.data_dir, f"tgt_{plan.name}")
+        return find_table(self.spark, self.data_dir, target_name(plan))
 
     def pair(self, plan: TablePlan) -> TablePair:
         """The plan's source and target, ready to be compared."""
         return TablePair.of(self.source(plan), self.target(plan), plan.keys)
 
-    def rehearsal(self, purpose: str, plans: Sequence[TablePlan] = ()) -> Warehouse:
-        """A new warehouse with copies of the plans' targets, so that a load leaves the real ones be."""
+    def rehearsal(self, purpose: str, plans: Sequence[TablePlan]) -> Warehouse:
+        """A new warehouse with copies of the plans' targets, so a load leaves the real ones be."""
         warehouse = new_warehouse(self.spark, purpose)
-        concurrently(self.spark, lambda plan: warehouse.table(plan.name).replace(self.target(plan)), plans)
+        for plan in plans:
+            warehouse.table(plan.name).clone(table_path(self.data_dir, target_name(plan)))
         return warehouse
 
 
-def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
-    """An empty warehouse under the shared folder."""
-    return Warehouse(spark, new_folder(spark, purpose))
+def target_name(plan: TablePlan) -> str:
+    """The name under which the plan's target lies beside its source."""
+    return f"tgt_{plan.name}"

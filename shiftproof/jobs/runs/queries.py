@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftproof.jobs.order_system import new_warehouse
 from shiftproof.operators import load_history, run_reports
 from shiftproof.operators.failure_guidance import explained_failures
 from shiftproof.plans.history import rebuild_control_table, store_check_results
 from shiftproof.sources.folder import read_table
+from shiftproof.sources.warehouse import new_warehouse
 
 
 def table_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftproof.jobs.order_system import new_warehouse
 from shiftproof.operators import catalog, dependencies, mapping_review, target_schema
 from shiftproof.operators.type_advice import Adviser, advised_types, model_adviser
 from shiftproof.session import configured_callable
 from shiftproof.sources.folder import read_table
+from shiftproof.sources.warehouse import new_warehouse
 
 LANGUAGE_MODEL_SETTING = "spark.shiftproof.languageModel"
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftproof.jobs.order_system import ORDER_CHANGES, OrderSystem, new_warehouse
+from shiftproof.jobs.order_system import ORDER_CHANGES, OrderSystem
 from shiftproof.operators.shapes import labelled_union
 from shiftproof.sources.folder import table_path
+from shiftproof.sources.warehouse import new_warehouse
 from shiftproof.streaming.changes import land_changes, stream_quarantine, upsert_changes
 from shiftproof.streaming.monitors import alert_on_capacity, alert_on_failures, track_plan_states
 from shiftproof.streaming.replay import catch_up, replay_table

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftproof.functions.conversion import date_problem
 from shiftproof.functions.json_text import is_json_document
-from shiftproof.jobs.order_system import CUSTOMERS, EMPLOYEES, ORDERS, OrderSystem, new_warehouse
+from shiftproof.jobs.order_system import CUSTOMERS, EMPLOYEES, ORDERS, OrderSystem, target_name
 from shiftproof.operators import differences, integrity, reconcile
 from shiftproof.operators.check_names import WHOLE_RUN
 from shiftproof.operators.integrity import Rule
@@ -20,6 +20,7 @@ from shiftproof.plans.migration import reload_mismatched
 from shiftproof.plans.validation import gate_tables, reconcile_tables, validation_results
 from shiftproof.sources.folder import read_table
 from shiftproof.sources.key_ranges import DEFAULT_WIDTH
+from shiftproof.sources.warehouse import new_warehouse
 
 
 def reconcile_table_pair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def table_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint both sides of each pair so that equal content gives equal sums on any system."""
     checksums = {}
     for plan in (ORDERS, CUSTOMERS):
-        for name in (plan.source, f"tgt_{plan.name}"):
+        for name in (plan.source, target_name(plan)):
             rows = read_table(spark, data_dir, name).select(plan.target_columns)
             checksums[name] = reconcile.portable_checksum(rows)
     return labelled_union("table_name", checksums)

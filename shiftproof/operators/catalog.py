@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftproof.functions.declared_types import base_type, conversion_risk, target_type
-from shiftproof.functions.logic import any_of, first_that_applies, holds, record, translated
+from shiftproof.functions.logic import any_of, first_that_applies, holds, translated
 from shiftproof.functions.naming import looks_like_key, pascal_case, snake_case
 from shiftproof.functions.text import contains_any
 from shiftproof.operators.keyed import last_per_key, lookup

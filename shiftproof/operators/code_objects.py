@@ -4,12 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftproof.functions import dialect
-from shiftproof.functions.code_text import (
-    HIGH_SIGNALS,
-    MEDIUM_SIGNALS,
-    normalised_code,
-    signals_in,
-)
+from shiftproof.functions.code_text import HIGH_SIGNALS, MEDIUM_SIGNALS, normalised_code, signals_in
 from shiftproof.functions.logic import FAIL, PASS, first_that_applies, holds
 from shiftproof.operators.catalog import source_side, target_side
 from shiftproof.operators.keyed import last_per_key, lookup

@@ -1,8 +1,8 @@
 """Joins and de-duplication by key that stay balanced when one key holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftproof.functions.logic import all_filled
@@ -31,11 +31,16 @@ def lookup(
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is least in `order`. Every task sends on just one row per key."""
-    first = F.min_by(F.struct("*"), F.struct(*order))
-    return rows.groupBy(*keys).agg(first.alias("_row")).select("_row.*")
+    return _one_per_key(rows, keys, order, F.min_by)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in `order`. Every task sends on just one row per key."""
-    last = F.max_by(F.struct("*"), F.struct(*order))
-    return rows.groupBy(*keys).agg(last.alias("_row")).select("_row.*")
+    return _one_per_key(rows, keys, order, F.max_by)
+
+
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column]
+) -> DataFrame:
+    chosen = choose(F.struct(*rows.drop(*keys).columns), F.struct(*order)).alias("_row")
+    return rows.groupBy(*keys).agg(chosen).select(*keys, "_row.*").select(rows.columns)

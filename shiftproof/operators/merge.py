@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shiftproof.functions.logic import first_that_applies
 from shiftproof.operators.keyed import lookup
 
 ROW_ACTION = "row_action"
@@ -22,26 +23,30 @@ def new_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFr
 def merged_rows(
     target: DataFrame, batch: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
 ) -> DataFrame:
-    """The target after merging a batch that has one row per key, with each row's `row_action`.
+    """The target after a merge, with each row's `row_action`. Batch keys are unique and not null.
 
     Every target row with a batch row's key takes that row's values and keeps the columns that the
     batch lacks; the other batch rows are inserted. If `version` names columns, a batch row only
     replaces rows that are older by them, so neither late nor repeated batches do harm.
+
+    Spark cannot split a hot key in a full outer join. So the target first gains a blank row for
+    each new key, which takes only the key columns, and one left join then fills all rows alike.
     """
-    incoming = F.col("_incoming")
+    blanks = new_rows(batch.select(*keys), target, keys).withColumn("_is_new", F.lit(True))
+    rows = target.unionByName(blanks, allowMissingColumns=True)
+    values = batch.drop(*keys).columns
+    incoming, is_new = F.col("_incoming"), F.col("_is_new").isNotNull()
     replaced = incoming.isNotNull()
     if version:
-        replaced &= F.struct(*[incoming[name].alias(name) for name in version]) > F.struct(*version)
-    updates = {
-        name: F.when(replaced, incoming[name]).otherwise(F.col(name)) for name in batch.columns
-    }
-    existing = (
-        lookup(target, batch.select(*keys, F.struct("*").alias("_incoming")), keys)
-        .withColumns({**updates, ROW_ACTION: F.when(replaced, UPDATED).otherwise(KEPT)})
-        .drop("_incoming")
+        offered = F.struct(*[incoming[name].alias(name) for name in version])
+        replaced &= is_new | (offered > F.struct(*version))
+    updates = {name: F.when(replaced, incoming[name]).otherwise(F.col(name)) for name in values}
+    action = first_that_applies({INSERTED: is_new, UPDATED: replaced}, KEPT)
+    return (
+        lookup(rows, batch.select(*keys, F.struct(*values).alias("_incoming")), keys)
+        .withColumns({**updates, ROW_ACTION: action})
+        .drop("_incoming", "_is_new")
     )
-    inserted = new_rows(batch, target, keys).withColumn(ROW_ACTION, F.lit(INSERTED))
-    return existing.unionByName(inserted, allowMissingColumns=True)
 
 
 def added_fields(target: T.StructType, batch: T.StructType) -> list[T.StructField]:

@@ -14,12 +14,7 @@ from shiftproof.functions.conversion import convert
 from shiftproof.functions.declared_types import INTEGER_DIGITS, LONGEST_SIZED_TEXT
 from shiftproof.functions.logic import first_that_applies, holds, or_zero, pass_or_fail, record
 from shiftproof.functions.numbers import MAX_PRECISION, comparable_decimal
-from shiftproof.functions.text import (
-    DECIMAL_PATTERN,
-    column_named,
-    trimmed_or_null,
-    wholly_matches,
-)
+from shiftproof.functions.text import DECIMAL_PATTERN, column_named, trimmed_or_null, wholly_matches
 from shiftproof.functions.times import as_utc_time, epoch_seconds
 from shiftproof.operators.shapes import aggregate_to_rows
 
@@ -97,7 +92,8 @@ def type_risks(rows: DataFrame, target_types: Mapping[str, str]) -> DataFrame:
 
 def narrowest_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Propose for each column the narrowest target type that holds all of its values."""
-    evidence = aggregate_to_rows(rows, [_type_evidence(rows.schema[name]) for name in columns])
+    texts = rows.select([_trimmed_text(rows.schema[name]).alias(name) for name in columns])
+    evidence = aggregate_to_rows(texts, [_type_evidence(rows.schema[name]) for name in columns])
     length, whole, scale = F.col("max_length"), F.col("int_digits"), F.col("max_scale")
     is_text = (F.col("numeric_count") < F.col("value_count")) | (whole + scale > MAX_PRECISION)
     integer = first_that_applies(
@@ -114,25 +110,29 @@ def narrowest_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _type_evidence(field: T.StructField) -> Column:
-    text = trimmed_or_null(_as_text(field))
-    is_number = wholly_matches(text, _PLAIN_NUMBER_PATTERN)
-    whole_part = F.ltrim(F.substring_index(text, ".", 1), F.lit("+-"))
-    fraction = F.rtrim(F.split_part(text, F.lit("."), F.lit(2)), F.lit("0"))
+    """Aggregate: what the trimmed texts of a column say about its type."""
+    text = column_named(field.name)
+    is_exact = isinstance(field.dataType, (T.IntegralType, T.DecimalType))
+    is_number = text.isNotNull() if is_exact else wholly_matches(text, _PLAIN_NUMBER_PATTERN)
+    point = F.instr(text, ".")
+    signs = (text.startswith("-") | text.startswith("+")).cast("int")
+    whole_digits = F.when(point > 0, point - 1).otherwise(F.length(text)) - signs
+    decimals = F.when(point > 0, F.length(F.rtrim(text, F.lit("0"))) - point)
     return record(
         column_name=field.name,
-        value_count=F.count(text),
+        value_count=F.count_if(text != ""),
         numeric_count=F.count_if(is_number),
         max_length=or_zero(F.max(F.length(text))),
-        int_digits=or_zero(F.max(F.when(is_number, F.length(whole_part)))),
-        max_scale=or_zero(F.max(F.when(is_number, F.length(fraction)))),
-        only_bits=F.bool_and(text.isin("0", "1")),
+        int_digits=or_zero(F.max(F.when(is_number, whole_digits))),
+        max_scale=or_zero(F.max(F.when(is_number, decimals))),
+        only_bits=F.bool_and(text.isin("", "0", "1")),
     )
 
 
-def _as_text(field: T.StructField) -> Column:
+def _trimmed_text(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.NumericType):
         return plain_number(column_named(field.name), field.dataType)
-    return column_named(field.name).cast("string")
+    return F.trim(column_named(field.name).cast("string"))
 
 
 def _misfits(field: T.StructField, target_type: str) -> _Misfits:
@@ -145,7 +145,8 @@ def _misfits(field: T.StructField, target_type: str) -> _Misfits:
     if name == "DATETIME2":
         return _time_misfits(field, *sizes)
     if name.endswith("CHAR"):
-        return _Misfits(oversize=F.length(F.rtrim(_as_text(field))) > sizes[0] if sizes else False)
+        length = F.length(F.rtrim(column_named(field.name).cast("string")))
+        return _Misfits(oversize=length > sizes[0] if sizes else False)
     raise ValueError(f"Cannot rate values against the type {target_type}")
 
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from typing import Any
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -26,9 +27,12 @@ class Location:
 
     def names(self) -> list[str]:
         """The names in this folder, except those that Spark hides; none if it does not exist."""
-        entries = self._file_system.listStatus(self._path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def files(self) -> dict[str, int]:
+        """The full path and the size in bytes of this file, or of those directly in this folder."""
+        files = (entry for entry in self._entries() if entry.isFile())
+        return {entry.getPath().toString(): entry.getLen() for entry in files}
 
     def read_json(self) -> Any:
         """The single JSON document in this file."""
@@ -50,6 +54,10 @@ class Location:
         if final.exists() or not self._file_system.rename(draft._path, final._path):
             raise FileExistsError(f"Another writer has created {final.path}")
 
+    def _entries(self) -> list[JavaObject]:
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        return [entry for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
+
 
 class Journal:
     """A folder of numbered JSON documents, of which the last is the current state."""

@@ -1,7 +1,8 @@
 """A target table on plain files whose every change is all or nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftproof.functions.times import MICROSECOND_OPTIONS
+from shiftproof.operators.keyed import lookup
 from shiftproof.operators.merge import INSERTED, KEPT, ROW_ACTION, added_fields, merged_rows
 from shiftproof.sources.storage import Journal, Location
 
+# The paths of data files, each with its size in bytes.
+Files = Mapping[str, int]
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -19,15 +24,15 @@ class _Version:
 
     number: int = 0
     schema: T.StructType = field(default_factory=T.StructType)
-    inherited: Sequence[str] = ()
-    written: Sequence[str] = ()
+    inherited: Files = field(default_factory=dict)
+    written: Files = field(default_factory=dict)
 
     @property
-    def files(self) -> list[str]:
-        return [*self.inherited, *self.written]
+    def files(self) -> Files:
+        return {**self.inherited, **self.written}
 
     def schema_with(self, columns: T.StructType) -> T.StructType:
-        return T.StructType([*self.schema, *added_fields(self.schema, columns)])
+        return T.StructType([*self.schema, *added_fields(self.schema, columns)]).toNullable()
 
 
 class TargetTable:
@@ -41,6 +46,9 @@ class TargetTable:
     are never dropped. A table takes one writer at a time.
     """
 
+    # Up to this size, rewriting a table is quicker than finding out which files a merge hits.
+    small_table_bytes = 32 * 2**20
+
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
         self._data = Location(spark, f"{path}/data")
@@ -48,7 +56,7 @@ class TargetTable:
         self._format = file_format
 
     def exists(self) -> bool:
-        """Whether the table was ever written, if only without rows."""
+        """Whether the table was ever created, if only without rows."""
         return self._current().number > 0
 
     @property
@@ -72,11 +80,24 @@ class TargetTable:
         """Make sure that the table exists and has these columns, without touching any row."""
         version = self._current()
         if added_fields(version.schema, columns):
-            self._publish(version, version.schema_with(columns), version.files, [])
+            self._publish(version, version.schema_with(columns), version.files, {})
+
+    def clone(self, path: str) -> None:
+        """Become a copy of the plain table at `path`, by sharing its files instead of copying them.
+
+        No write ever changes a file, so the original is unaffected; it must just stay in place.
+        Only a partitioned table is really copied, as its files lack the partition columns.
+        """
+        original = self.spark.read.load(path, self._format)
+        files = Location(self.spark, path).files()
+        if len(files) == len(original.inputFiles()):
+            self._publish(self._current(), original.schema, files, {})
+        else:
+            self.replace(original)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content."""
-        self._write(self._current(), rows.withColumn(ROW_ACTION, F.lit(INSERTED)), [])
+        self._write(self._current(), rows.withColumn(ROW_ACTION, F.lit(INSERTED)), {})
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, without reading or rewriting the rows that are there."""
@@ -92,52 +113,59 @@ class TargetTable:
     ) -> None:
         """Update or insert a batch with one row per key, rewriting only the files that it hits.
 
-        With `newer_by`, a row is only replaced by one that is greater in those columns. Rows for
-        which `retain` does not hold after the merge leave the table, or never enter it.
+        With `newer_by`, a row is only replaced by one that is greater in those columns. Merged
+        rows for which `retain` does not hold leave the table, or never enter it.
         """
         version = self._current()
-        schema = version.schema_with(batch.schema)
-        hit = self._files_holding(batch, keys, schema, version.files)
-        merged = merged_rows(self._scan(schema, sorted(hit)), batch, keys, newer_by)
-        untouched = [name for name in version.files if name not in hit]
-        self._write(version, merged.where(F.lit(retain)), untouched)
-
-    def _files_holding(
-        self, batch: DataFrame, keys: Sequence[str], schema: T.StructType, files: Sequence[str]
-    ) -> set[str]:
-        if len(files) <= 1:
-            return set(files)
-        stored = self._scan(schema, files).select(*keys, F.col("_metadata.file_name").alias("_file"))
-        matches = stored.distinct().join(batch, list(keys), "left_semi").select("_file").distinct()
-        # Spark puts a unique id of the write into each file's name, so the names are distinct.
-        names = {row["_file"] for row in matches.collect()}
-        return {path for path in files if path.rpartition("/")[2] in names}
-
-    def _write(self, base: _Version, rows: DataFrame, inherited: Sequence[str]) -> None:
+        hit = self._files_to_rewrite(version, batch, keys)
+        rewritten = self._scan(version.schema_with(batch.schema), hit)
+        merged = merged_rows(rewritten, batch, keys, newer_by).where(F.lit(retain))
+        untouched = {path: size for path, size in version.files.items() if path not in hit}
+        self._write(version, merged, untouched)
+
+    def superseded_files(self) -> list[str]:
+        """The data files that the table no longer uses.
+
+        They can be removed whenever no write is under way and no reader of an older state is left.
+        """
+        in_use = self._current().files
+        stored = (path for write in self._data.names() for path in (self._data / write).files())
+        return [path for path in stored if path not in in_use]
+
+    def _files_to_rewrite(
+        self, version: _Version, batch: DataFrame, keys: Sequence[str]
+    ) -> Collection[str]:
+        if sum(version.files.values()) <= self.small_table_bytes:
+            return version.files
+        file_name = F.col("_metadata.file_name").alias("_file")
+        stored = self._scan(version.schema, version.files).select(*keys, file_name)
+        matches = lookup(stored, batch.select(*keys), keys, "left_semi")
+        names = {unquote(row["_file"]) for row in matches.select("_file").distinct().collect()}
+        return {path for path in version.files if path.rpartition("/")[2] in names}
+
+    def _write(self, base: _Version, rows: DataFrame, inherited: Files) -> None:
         schema = base.schema_with(rows.drop(ROW_ACTION).schema)
-        write_id = uuid4().hex
-        folder = self._data / write_id
+        folder = self._data / uuid4().hex
         rows.write.options(**MICROSECOND_OPTIONS).save(folder.path, self._format)
-        self._publish(base, schema, inherited, [f"{write_id}/{name}" for name in folder.names()])
+        self._publish(base, schema, inherited, folder.files())
 
     def _publish(
-        self, base: _Version, schema: T.StructType, inherited: Sequence[str], written: Sequence[str]
+        self, base: _Version, schema: T.StructType, inherited: Files, written: Files
     ) -> None:
         entry = {"schema": schema.jsonValue(), "inherited": inherited, "written": written}
         self._versions.append(entry, after=base.number)
 
-    def _scan(self, schema: T.StructType, files: Sequence[str]) -> DataFrame:
+    def _scan(self, schema: T.StructType, files: Collection[str]) -> DataFrame:
         if not files:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(1).select(nulls).limit(0)
-        paths = [f"{self._data.path}/{name}" for name in files]
-        return self.spark.read.load(paths, self._format, schema, **MICROSECOND_OPTIONS)
+        return self.spark.read.load(sorted(files), self._format, schema, **MICROSECOND_OPTIONS)
 
     def _current(self) -> _Version:
         number, entry = self._versions.latest()
         if entry is None:
             return _Version()
-        schema = T.StructType.fromJson(entry["schema"]).toNullable()
+        schema = T.StructType.fromJson(entry["schema"])
         return _Version(number, schema, entry["inherited"], entry["written"])
 
     def _existing(self) -> _Version:

@@ -1,6 +1,6 @@
 """Loading a stream of changed rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,28 +41,40 @@ def upsert_changes(
         stamps = [F.col(name).alias(stored) for name, stored in names.items()]
         return loadable_rows(rows, plan.columns, *stamps)
 
-    target, quarantine = warehouse.table(plan.name), stream_quarantine(warehouse, plan)
+    target = warehouse.table(plan.name)
     target.create(accepted(changes).schema)
-    quarantine.create(rejected_rows(changes, plan.columns).schema)
 
     def merge(batch: DataFrame) -> None:
-        append_once(quarantine, rejected_rows(batch, plan.columns), change_id)
         target.merge(last_per_key(accepted(batch), plan.keys, version), plan.keys, version)
 
-    return for_each_batch(changes, warehouse.path(f"checkpoints/{plan.name}"), merge)
+    return _with_quarantine(changes, warehouse, plan, change_id, merge)
 
 
 def land_changes(
     changes: DataFrame, warehouse: Warehouse, plan: TablePlan, change_id: str
 ) -> DataStreamWriter:
-    """Append each change once and whole: to the plan's table if it is loadable, else to quarantine."""
+    """Append each change once and whole: to the plan's table if loadable, else to quarantine."""
     plan = with_required_keys(plan)
-    landed, quarantine = warehouse.table(plan.name), stream_quarantine(warehouse, plan)
+    landed = warehouse.table(plan.name)
     landed.create(changes.schema)
-    quarantine.create(rejected_rows(changes, plan.columns).schema)
 
     def land(batch: DataFrame) -> None:
-        append_once(quarantine, rejected_rows(batch, plan.columns), change_id)
         append_once(landed, batch.where(is_loadable(batch, plan.columns)), change_id)
 
-    return for_each_batch(changes, warehouse.path(f"checkpoints/{plan.name}"), land)
+    return _with_quarantine(changes, warehouse, plan, change_id, land)
+
+
+def _with_quarantine(
+    changes: DataFrame,
+    warehouse: Warehouse,
+    plan: TablePlan,
+    change_id: str,
+    load: Callable[[DataFrame], None],
+) -> DataStreamWriter:
+    quarantine = stream_quarantine(warehouse, plan)
+    quarantine.create(rejected_rows(changes, plan.columns).schema)
+
+    def reject(batch: DataFrame) -> None:
+        append_once(quarantine, rejected_rows(batch, plan.columns), change_id)
+
+    return for_each_batch(changes, warehouse.path(f"checkpoints/{plan.name}"), load, reject)

@@ -11,22 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shiftproof.operators.merge import new_rows
+from shiftproof.session import concurrently
 from shiftproof.sources.target_table import TargetTable
 
 
 def for_each_batch(
-    stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame], None]
+    stream: DataFrame, checkpoint: str, *writes: Callable[[DataFrame], None]
 ) -> DataStreamWriter:
-    """Call `apply` with each batch that has rows, computed once however often it is read."""
+    """Hand each batch to all of the writes at once; it is computed once however often they read."""
+    spark = stream.sparkSession
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
+        # Coalescing also drops the batch's sort order, with which Spark 4.1 fails to cache it.
+        cached = batch.coalesce(spark.sparkContext.defaultParallelism).persist()
         try:
-            # Counting runs every partition, which stateful streams need to commit their state.
-            if batch.count():
-                apply(batch)
+            concurrently(spark, lambda write: write(cached), writes)
         finally:
-            batch.unpersist()
+            cached.unpersist()
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(handle)
@@ -43,8 +44,10 @@ def keep_current(
     table.create(aggregate.schema)
 
     def merge(updates: DataFrame) -> None:
-        # Without rebalancing, every state partition would add a small file in every batch.
-        table.merge(updates.hint("rebalance"), keys, retain=retain)
+        # Counting runs every partition, as a stream needs in order to commit its state.
+        if updates.count():
+            # Without rebalancing, every partition would add a small file in every batch.
+            table.merge(updates.hint("rebalance"), keys, retain=retain)
 
     return for_each_batch(aggregate, checkpoint, merge)
 
