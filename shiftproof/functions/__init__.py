@@ -1 +1 @@
-"""Column expressions: rules about single values, all evaluated inside the JVM."""
+"""Column expressions: rules about single values."""

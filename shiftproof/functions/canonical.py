@@ -12,6 +12,7 @@ from shiftproof.functions.times import TEMPORAL_TYPES, as_utc_time, microsecond_
 
 NULL_TEXT = r"\N"
 
+_WIDE_DECIMAL = T.DecimalType(38, 20)
 # Matches a whole number text. The groups are what its plain form keeps: a minus sign unless the
 # number is zero, the whole part without leading zeros and the fraction without trailing zeros.
 _NUMBER_PARTS = (
@@ -23,7 +24,9 @@ def plain_number(value: Column, data_type: T.DataType) -> Column:
     """A number as text without trailing fractional zeros: 1200, -0.5, 0."""
     text = value.try_cast("string")
     if isinstance(data_type, FLOATING_TYPES):
-        return _plain_if_number(text)
+        # Only magnitudes that no decimal holds keep their exponent.
+        decimal = value.try_cast(_WIDE_DECIMAL)
+        return F.when(decimal == value, plain_number(decimal, _WIDE_DECIMAL)).otherwise(text)
     if scale_of(data_type) > 0:
         return F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
     return text

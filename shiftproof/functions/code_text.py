@@ -37,7 +37,8 @@ MEDIUM_SIGNALS = (
 
 _WORD_START = r"(?<![\p{L}\p{N}_])"
 _WORD_END = r"(?![\p{L}\p{N}_])"
-_PROCEDURE_HEAD = rf"(?=[AC]){_WORD_START}(?:CREATE\s+OR\s+ALTER|ALTER|CREATE)\s+PROC(?:EDURE)?{_WORD_END}"
+_VERB = r"(?:CREATE\s+OR\s+ALTER|ALTER|CREATE)"
+_PROCEDURE_HEAD = rf"(?=[AC]){_WORD_START}{_VERB}\s+PROC(?:EDURE)?{_WORD_END}"
 
 
 def signals_in(upper_code: Column, signals: tuple[str, ...]) -> Column:
@@ -46,14 +47,13 @@ def signals_in(upper_code: Column, signals: tuple[str, ...]) -> Column:
     return F.array_compact(F.array(*hits))
 
 
-def rewritten(text: Column, rules: list[tuple[str, str]]) -> Column:
-    """The text after replacing each pattern, one after another."""
-    return reduce(lambda done, rule: F.regexp_replace(done, *rule), rules, text)
-
-
 def normalised_code(code: Column) -> Column:
-    """A definition without what is only cosmetic: comments, case, quoting, default schema, spacing."""
-    uncommented = rewritten(code, [(r"--[^\n]*", " "), (r"(?s)/\*.*?\*/", " ")])
+    """A definition without its cosmetics: comments, case, quoting, default schema and spacing."""
+    uncommented = _rewritten(code, [(r"--[^\n]*", " "), (r"(?s)/\*.*?\*/", " ")])
     headed = F.regexp_replace(F.upper(uncommented), _PROCEDURE_HEAD, "CREATE PROCEDURE")
     unquoted = F.translate(headed, "[]", "")
-    return F.trim(rewritten(unquoted, [(rf"(?=D){_WORD_START}DBO\.", ""), (r"\s+", " ")]))
+    return F.trim(_rewritten(unquoted, [(rf"(?=D){_WORD_START}DBO\.", ""), (r"\s+", " ")]))
+
+
+def _rewritten(text: Column, rules: list[tuple[str, str]]) -> Column:
+    return reduce(lambda done, rule: F.regexp_replace(done, *rule), rules, text)

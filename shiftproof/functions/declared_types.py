@@ -12,7 +12,17 @@ UNLIMITED_LENGTH = -1
 _FIXED_TARGETS = {
     "DATETIME2": ["DATE", "DATETIME"],
     "DATETIME2(7)": ["TIMESTAMP"],
-    "NVARCHAR(MAX)": "CLOB NCLOB LONG TEXT NTEXT SQL_VARIANT GEOGRAPHY GEOMETRY HIERARCHYID".split(),
+    "NVARCHAR(MAX)": [
+        "CLOB",
+        "NCLOB",
+        "LONG",
+        "TEXT",
+        "NTEXT",
+        "SQL_VARIANT",
+        "GEOGRAPHY",
+        "GEOMETRY",
+        "HIERARCHYID",
+    ],
     "VARBINARY(MAX)": ["BLOB", "LONG RAW", "IMAGE"],
     "XML": ["XMLTYPE"],
     "REAL": ["BINARY_FLOAT"],

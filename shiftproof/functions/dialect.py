@@ -1,85 +1,110 @@
 """Rewording PL/SQL as T-SQL, for the constructs that have a direct counterpart.
 
 These are pattern rewrites, not a compiler. Whatever has no certain counterpart stays as it is,
-and `open_constructs` names it for a person to finish.
+and `open_constructs` names it for a person to finish. All patterns work on `masked` code.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shiftproof.functions.code_text import rewritten
-from shiftproof.functions.logic import all_that_apply
 from shiftproof.functions.naming import bracketed
 
 _SEGMENT = r"(?s)'(?:[^']++|'')*+'|--[^\n]*+|/\*.*?(?:\*/|\z)|[^'/-]++|."
-_NAME = r"[\p{L}_][\p{L}\p{N}_$#]*+"
+_STRING = r"'[0-9A-F]*+'"
+_NAME = r"[\p{L}_][\p{L}0-9_$#]*+"
+_PATH = rf"{_NAME}(?:\.{_NAME})*+"
 _PARENTHESES = r"\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\)"
 _ARGUMENT = rf"\s*+((?:[^(),;]++|{_PARENTHESES})++)"
-_LEADING_COMMENTS = r"\A((?:\s++|/\*[0-9A-F]*+\*/)*+)"
+_OPERAND = rf"(?:{_STRING}|[0-9]++|{_PATH}(?:{_PARENTHESES})?+)"
+_OPENING = r"\A((?:\s++|/\*[0-9A-F]*+\*/)*+)"
+_STATEMENT_START = r"((?:;|\*/|\b(?:BEGIN|THEN|ELSE|[IA]S))\s++)"
 
 # Date formats of the source dialect, each with the target's style number for it.
 _DATE_STYLES = {"YYYYMMDD": 112, "YYYY-MM-DD": 23, "YYYY-MM-DD HH24:MI:SS": 120}
-# Parameter types of the source dialect, each with its target type.
-_PARAMETER_TYPES = {"NUMBER": "DECIMAL(38,10)", "VARCHAR2": "NVARCHAR(4000)", "DATE": "DATETIME2"}
-
-_EXPRESSION_RULES = [
-    (r"\bNVL(?=\s*\()", "COALESCE"),
-    (r"\bSYSDATE\s*([+-])\s*([0-9]++)(?!\s*[*/.\w])", "DATEADD(day, $1$2, GETDATE())"),
-    (r"\bSYSDATE\b", "GETDATE()"),
-    (rf"(?<![\w.$#])((?:{_NAME}\.)?{_NAME})\.NEXTVAL\b", "NEXT VALUE FOR $1"),
-    (rf"\bTO_NUMBER\s*\({_ARGUMENT}\)", "CAST($1 AS DECIMAL(38,10))"),
-    (rf"\bTO_CHAR\s*\({_ARGUMENT}\)", "CAST($1 AS NVARCHAR(4000))"),
-    *(
-        (rf"\bTO_DATE\s*\({_ARGUMENT},\s*'{form.encode().hex()}'\s*\)", f"CONVERT(DATETIME2, $1, {style})")
-        for form, style in _DATE_STYLES.items()
+# Variable types of the source dialect, each with its target type.
+_VARIABLE_TYPES = {"NUMBER": "DECIMAL(38,10)", "VARCHAR2": "NVARCHAR(MAX)", "DATE": "DATETIME2"}
+_TYPE = rf"({'|'.join(_VARIABLE_TYPES)})(?:{_PARENTHESES})?+"
+
+# What the target cannot run.
+_SOURCE_ONLY = (
+    r"\b(?:(?:SYS_REF)?CURSOR|(?:DBMS|UTL)_\w++|BULK|FORALL|PRAGMA|IMMEDIATE|EXCEPTION|LOOP|ELSIF"
+    r"|END IF|NUMBER|N?VARCHAR2|PLS_INTEGER|NVL2|DECODE|TO_DATE|TO_CHAR|TO_NUMBER|ROWNUM"
+    r"|(?<!INSERT\s|MERGE\s)INTO)\b|%(?:ROW)?TYPE\b|:=|\|\|"
+)
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """A replacement that ignores case. It is only tried on code that contains its `trigger`."""
+
+    trigger: str
+    pattern: str
+    replacement: str
+
+    def apply(self, code: Column, upper_original: Column) -> Column:
+        """The code after this rewrite."""
+        replaced = F.regexp_replace(code, f"(?i){self.pattern}", self.replacement)
+        return F.when(upper_original.contains(self.trigger), replaced).otherwise(code)
+
+
+def _date_rewrite(form: str, style: int) -> Rewrite:
+    masked_form = f"(?:{form.encode().hex()}|{form.lower().encode().hex()})"
+    call = rf"\bTO_DATE\s*\({_ARGUMENT},\s*'{masked_form}'\s*\)"
+    return Rewrite("TO_DATE", call, f"CONVERT(DATETIME2, $1, {style})")
+
+
+REWRITES = (
+    Rewrite("NVL", r"\bNVL(?=\s*\()", "COALESCE"),
+    Rewrite(
+        "SYSDATE",
+        r"\bSYSDATE\s*([+-])\s*([0-9]++)(?![.\w]|\s*[*/])",
+        "DATEADD(day, $1$2, GETDATE())",
     ),
+    Rewrite("SYSDATE", r"\bSYSDATE\b", "GETDATE()"),
+    Rewrite(".NEXTVAL", rf"\b((?:{_NAME}\.)?{_NAME})\.NEXTVAL\b", "NEXT VALUE FOR $1"),
+    Rewrite("TO_NUMBER", rf"\bTO_NUMBER\s*\({_ARGUMENT}\)", "CAST($1 AS DECIMAL(38,10))"),
+    Rewrite("TO_CHAR", rf"\bTO_CHAR\s*\({_ARGUMENT}\)", "CAST($1 AS NVARCHAR(MAX))"),
+    *(_date_rewrite(form, style) for form, style in _DATE_STYLES.items()),
     # Only against a constant: DECODE takes two nulls for equal, which CASE does not.
-    (
-        rf"\bDECODE\s*\({_ARGUMENT},\s*(-?[0-9.]++|'[0-9A-F]++')\s*,{_ARGUMENT},{_ARGUMENT}\)",
+    Rewrite(
+        "DECODE",
+        rf"\bDECODE\s*\({_ARGUMENT},\s*(-?[0-9.]++|(?!''){_STRING})\s*,{_ARGUMENT},{_ARGUMENT}\)",
         "CASE $1 WHEN $2 THEN $3 ELSE $4 END",
     ),
-]
-_OPERAND = rf"(?:'[0-9A-F]*+'|[\w.$#]++(?:{_PARENTHESES})?+)"
-# CONCAT, unlike +, treats null as empty text, as the source does. Only whole expressions qualify.
-_CONCATENATION = rf"(?<=[,(=]|\bSELECT\s)(\s*+)({_OPERAND}(?:\s*+\|\|\s*+{_OPERAND})++)(?!\s*[-+*/|(])"
-_CONCATENATION_RULES = [
-    (_CONCATENATION, "$1CONCAT($2)"),
-    (rf"(\bCONCAT\(|\G(?!\A))({_OPERAND})\s*+\|\|\s*+", "$1$2, "),
-]
-_STATEMENT_RULES = [
-    (r"\s++FROM\s+DUAL\b", ""),
-    (r"\bDELETE\s+FROM\s+([\w.$#]++)\s+WHERE\s+ROWNUM\s*<=\s*([0-9]++)\s*;", "DELETE TOP ($2) FROM $1;"),
-    (rf"\bSELECT\s((?:[^(),;]|{_PARENTHESES}){{1,400}}?)(?<!COLLECT)\sINTO\s+({_NAME})(?!\s*,)", "SELECT @$2 = $1"),
-    (rf"(;|\bBEGIN|\bTHEN|\bELSE|\*/)(\s++)({_NAME})\s*:=", "$1$2SET @$3 ="),
-    (r"\bEXECUTE\s+IMMEDIATE\s+('[0-9A-F]*+'|[\w$#]++)\s*;", "EXEC ($1);"),
-    (r"\bDBMS_OUTPUT\.PUT_LINE\b", "PRINT "),
-    (rf"({_NAME})\s+(?:IN\s+)?OUT\s+({'|'.join(_PARAMETER_TYPES)})(?=\s*[,)])", "@$1 $2 OUTPUT"),
-    (rf"(?<=[,(])(\s*+)({_NAME})\s+(?:IN\s+)?({'|'.join(_PARAMETER_TYPES)})(?=\s*[,)])", "$1@$2 $3"),
-    *((rf"(@{_NAME}) {old}\b", f"$1 {new}") for old, new in _PARAMETER_TYPES.items()),
-    (
-        rf"{_LEADING_COMMENTS}(?:CREATE\s+(?:OR\s+REPLACE\s+)?)?PROCEDURE\s+([\p{{L}}\w.$#]++)\s*+({_PARENTHESES})?\s*+[IA]S\b",
-        "$1CREATE OR ALTER PROCEDURE $2 $3\nAS\nSET NOCOUNT ON;",
+    # CONCAT takes null for empty text, as the source does and + does not. The first rewrite wraps
+    # a whole chain of operands, and the second separates them.
+    Rewrite(
+        "||",
+        rf"([,(=]\s*+|\bSELECT\s++)({_OPERAND}(?:\s*+\|\|\s*+{_OPERAND})++)(?!\s*[-+*/|(])",
+        "$1CONCAT($2)",
+    ),
+    Rewrite("||", rf"(\bCONCAT\(|\G(?!\A))({_OPERAND})\s*+\|\|\s*+", "$1$2, "),
+    Rewrite("DUAL", r"\s++FROM\s+DUAL\b", ""),
+    Rewrite(
+        "ROWNUM",
+        rf"\bDELETE\s+FROM\s+({_PATH})\s+WHERE\s+ROWNUM\s*<=\s*([0-9]++)\s*;",
+        "DELETE TOP ($2) FROM $1;",
+    ),
+    Rewrite("INTO", rf"SELECT\s++({_OPERAND})\s++INTO\s++({_NAME})(?!\s*,)", "SELECT @$2 = $1"),
+    Rewrite(":=", rf"{_STATEMENT_START}({_NAME})\s*:=", "$1SET @$2 ="),
+    Rewrite("IMMEDIATE", rf"\bEXECUTE\s+IMMEDIATE\s+({_STRING}|{_NAME})\s*;", "EXEC ($1);"),
+    Rewrite("DBMS_OUTPUT", r"\bDBMS_OUTPUT\.PUT_LINE\b", "PRINT "),
+    Rewrite(
+        "PROCEDURE", rf"{_STATEMENT_START}({_NAME})\s++{_TYPE}\s*+:?([;=])", "$1DECLARE @$2 $3$4"
     ),
-    (rf"{_LEADING_COMMENTS}CREATE\s+(?:OR\s+REPLACE\s+)?VIEW\b", "$1CREATE OR ALTER VIEW"),
-]
-
-# What the target cannot run, by the name under which it is reported.
-_OPEN_CONSTRUCTS = {
-    "cursor": r"\b(?:SYS_REF)?CURSOR\b",
-    "anchored type": r"%(?:ROW)?TYPE\b",
-    "package call": r"\b(?:DBMS|UTL)_\w+\.",
-    "bulk statement": r"\b(?:BULK\s+COLLECT|FORALL)\b",
-    "pragma": r"\bPRAGMA\b",
-    "dynamic SQL": r"\bEXECUTE\s+IMMEDIATE\b",
-    "exception handler": r"\bEXCEPTION\b",
-    "control flow": r"\b(?:LOOP|ELSIF|END\s+IF)\b",
-    "declaration": r":=|\b(?:NUMBER|N?VARCHAR2|PLS_INTEGER)\b",
-    "select into": r"(?<!INSERT\s|MERGE\s)\bINTO\b",
-    "function": r"\b(?:NVL2|DECODE|TO_DATE|TO_CHAR|TO_NUMBER)\s*\(",
-    "row limit": r"\bROWNUM\b",
-    "concatenation": r"\|\|",
-    "header": rf"\A(?!{_LEADING_COMMENTS}CREATE OR ALTER )",
-}
+    Rewrite("OUT", rf"([,(]\s*+)({_NAME})\s++(?:IN\s++)?OUT\s++{_TYPE}", "$1@$2 $3 OUTPUT"),
+    Rewrite("PROCEDURE", rf"([,(]\s*+)({_NAME})\s++(?:IN\s++)?{_TYPE}(?=\s*[,)])", "$1@$2 $3"),
+    *(Rewrite(old, rf"(@{_NAME}) {old}\b", f"$1 {new}") for old, new in _VARIABLE_TYPES.items()),
+    Rewrite(
+        "PROCEDURE",
+        rf"{_OPENING}(?:CREATE\s+(?:OR\s+REPLACE\s+)?)?PROCEDURE\s+"
+        rf"({_PATH}(?:\s*+{_PARENTHESES})?)\s*+[IA]S\b",
+        "$1CREATE OR ALTER PROCEDURE $2 AS\nSET NOCOUNT ON;",
+    ),
+    Rewrite("VIEW", rf"{_OPENING}CREATE\s+(?:OR\s+REPLACE\s+)?VIEW\b", "$1CREATE OR ALTER VIEW"),
+)
 
 
 def masked(code: Column) -> Column:
@@ -87,56 +112,63 @@ def masked(code: Column) -> Column:
 
     def mask(segment: Column) -> Column:
         content = F.substr(segment, F.lit(2), F.length(segment) - 2)
+        is_comment = segment.startswith("--") | segment.startswith("/*")
         return (
-            F.when(segment.rlike(r"\A(?:--|/\*)"), F.format_string("/*%s*/", F.hex(segment)))
-            .when(segment.like("'%'"), F.format_string("'%s'", F.hex(content)))
+            F.when(is_comment, _enclosed("/*", F.hex(segment), "*/"))
+            .when(segment.like("'%'"), _enclosed("'", F.hex(content), "'"))
             .otherwise(segment)
         )
 
     return F.array_join(F.transform(_segments(code), mask), "")
 
 
-def unmasked(masked_code: Column) -> Column:
+def unmasked(code: Column) -> Column:
     """The reverse of `masked`."""
 
     def unmask(segment: Column) -> Column:
         content = F.unhex(F.btrim(segment, F.lit("'/*"))).cast("string")
         return (
             F.when(segment.startswith("/*"), content)
-            .when(segment.like("'%'"), F.format_string("'%s'", content))
+            .when(segment.like("'%'"), _enclosed("'", content, "'"))
             .otherwise(segment)
         )
 
-    return F.array_join(F.transform(_segments(masked_code), unmask), "")
-
+    return F.array_join(F.transform(_segments(code), unmask), "")
 
-def reworded(masked_code: Column) -> Column:
-    """Masked code in the target dialect. Variables are marked with @ where they are introduced."""
-    rules = [*_EXPRESSION_RULES, *_CONCATENATION_RULES, *_STATEMENT_RULES]
-    return rewritten(masked_code, [(f"(?i){pattern}", new) for pattern, new in rules])
 
+def with_view_header(name: Column, code: Column) -> Column:
+    """A view's whole definition; dictionaries often hold only its query."""
+    headed = F.concat(_enclosed("CREATE VIEW ", bracketed(name), " AS\n"), code)
+    return F.when(code.rlike(rf"(?i){_OPENING}CREATE\b"), code).otherwise(headed)
 
-def with_variables_marked(reworded_code: Column) -> Column:
-    """The code with @ before every further use of the variables that `reworded` has marked."""
-    names = F.array_distinct(F.regexp_extract_all(reworded_code, F.lit(f"@({_NAME})"), 1))
-    uses = F.format_string(r"(?i)(?<![\w@.$#'*])(?:\Q%s\E)(?![\w$#])", F.array_join(names, r"\E|\Q"))
-    marked = F.regexp_replace(reworded_code, uses, F.lit("@$0"))
-    return F.when(F.array_size(names) > 0, marked).otherwise(reworded_code)
 
+def with_variables_marked(code: Column) -> Column:
+    """The code with @ before every further use of the variables that the rewrites have marked."""
+    names = _found(code, f"@({_NAME})")
+    any_name = _enclosed(r"(?:\Q", F.array_join(names, r"\E|\Q"), r"\E)")
+    uses = _enclosed(r"(?i)(?<![\p{L}0-9_$#@.'])", any_name, r"(?![\p{L}0-9_$#])")
+    marked = F.regexp_replace(code, uses, F.lit("@$0"))
+    return F.when(code.contains("@") & (F.array_size(names) > 0), marked).otherwise(code)
 
-def as_view(name: Column, code: Column) -> Column:
-    """A view's definition; dictionaries often hold only its query, which then gains a header."""
-    is_whole = masked(code).rlike(rf"(?i){_LEADING_COMMENTS}CREATE\b")
-    headed = F.format_string("CREATE VIEW %s AS\n%s", bracketed(name), code)
-    return F.when(is_whole, code).otherwise(headed)
 
+def open_constructs(upper_code: Column) -> Column:
+    """What keeps upper-cased code from running on the target, joined with commas.
 
-def open_constructs(masked_code: Column) -> Column:
-    """The source constructs left in translated, masked code, joined with commas."""
-    return all_that_apply(
-        {name: masked_code.rlike(f"(?i){pattern}") for name, pattern in _OPEN_CONSTRUCTS.items()}
-    )
+    That is the source dialect's words, variables that are never declared, and a missing header.
+    """
+    declared = _found(upper_code, rf"(@{_NAME})\s++(?:DECIMAL|\w*CHAR|DATE\w*|\w*INT|BIT|TABLE)\b")
+    undeclared = F.array_except(_found(upper_code, f"(?<!@)(@{_NAME})"), declared)
+    header = F.when(~upper_code.rlike(rf"{_OPENING}CREATE OR ALTER "), "HEADER")
+    return F.concat_ws(",", header, _found(upper_code, f"({_SOURCE_ONLY})"), undeclared)
 
 
 def _segments(code: Column) -> Column:
     return F.regexp_extract_all(code, F.lit(_SEGMENT), 0)
+
+
+def _found(code: Column, pattern: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(code, F.lit(pattern), 1))
+
+
+def _enclosed(before: str, text: Column, after: str) -> Column:
+    return F.concat(F.lit(before), text, F.lit(after))

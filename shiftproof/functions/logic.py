@@ -52,6 +52,11 @@ def translated(value: Column, table: Mapping[str, object]) -> Column:
     return F.coalesce(*[F.when(value == key, F.lit(entry)) for key, entry in table.items()])
 
 
+def replaced_where(condition: Column, values: Mapping[str, Column]) -> dict[str, Column]:
+    """For `withColumns`: the named columns with new values where the condition is true."""
+    return {name: F.when(condition, new).otherwise(F.col(name)) for name, new in values.items()}
+
+
 def record(**fields: object) -> Column:
     """A struct of the named columns or constants."""
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])

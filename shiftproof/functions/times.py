@@ -34,7 +34,8 @@ def epoch_seconds(utc_time: Column) -> Column:
 def microsecond_text(utc_time: Column) -> Column:
     """The timestamp written like 2025-01-02 03:04:05.000000."""
     text = utc_time.cast("string")
-    return F.rpad(text, len(MICROSECOND_FORMAT), F.when(text.contains("."), "0").otherwise(".000000"))
+    padding = F.when(text.contains("."), "0").otherwise(".000000")
+    return F.rpad(text, len(MICROSECOND_FORMAT), padding)
 
 
 def _epoch() -> Column:

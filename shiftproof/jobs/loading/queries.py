@@ -23,9 +23,11 @@ from shiftproof.jobs.order_system import (
 from shiftproof.operators.mapping import ColumnMapping, apply_mapping, offending_columns
 from shiftproof.operators.merge import INSERTED, ROW_ACTION
 from shiftproof.operators.shapes import labelled_union, union_all
-from shiftproof.plans.loading import LoadMode, load_reports, load_table
-from shiftproof.plans.migration import MigrationPlan, migrate, run_reports, table_outcomes
+from shiftproof.plans.loading import load_reports, load_table
+from shiftproof.plans.migration import migrate
 from shiftproof.plans.precheck import dry_run
+from shiftproof.plans.run_report import run_reports, table_outcomes
+from shiftproof.plans.spec import LoadMode, MigrationPlan
 from shiftproof.plans.staging import load_through_files, split_batch
 from shiftproof.plans.watermarks import bootstrap_watermark, pending_delta, replay_daily_loads
 from shiftproof.session import concurrently
@@ -84,7 +86,7 @@ def upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the order changes above the stored change number; return the target and the new mark."""
+    """Apply the order changes above the stored change number; return the target and new mark."""
     system = OrderSystem(spark, data_dir)
     warehouse = system.rehearsal("incremental-load", [ORDERS])
     warehouse.control.update(ORDERS.name, last_mark=LAST_LOAD_SCN)
@@ -94,7 +96,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delta_window_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the orders modified since the last load, as inserts and as upserts; return both targets."""
+    """Copy orders modified since the last load, as inserts and as upserts; return both targets."""
     system, plan = OrderSystem(spark, data_dir), replace(ORDERS, mark_column="last_modified")
     modes = {"insert": LoadMode.INCREMENTAL_APPEND, "upsert": LoadMode.INCREMENTAL}
 
@@ -104,11 +106,12 @@ def delta_window_load(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(warehouse, plan, system.source(plan), mode)
         return warehouse.table(plan.name).read()
 
-    return labelled_union("write_action", dict(zip(modes, concurrently(spark, load, modes.values()))))
+    targets = concurrently(spark, load, modes.values())
+    return labelled_union("write_action", dict(zip(modes, targets)))
 
 
 def daily_delta_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay a nightly watermark load, showing what each run copies and which late rows it misses."""
+    """Replay a nightly watermark load: what each run copies, and which late rows it misses."""
     changes = read_table(spark, data_dir, ORDER_CHANGES.source).distinct()
     warehouse = new_warehouse(spark, "daily-deltas")
     return replay_daily_loads(warehouse, ORDERS.name, changes, "last_modified", "landed_at")
@@ -118,10 +121,12 @@ def schema_evolution_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all order changes with their new sales channel, which the target gains; return it."""
     system = OrderSystem(spark, data_dir)
     warehouse = system.rehearsal("schema-evolution", [ORDERS])
-    plan = replace(ORDER_CHANGES, columns=[*ORDERS.columns, ColumnMapping("sales_channel")], keys=[])
+    columns = [*ORDERS.columns, ColumnMapping("sales_channel")]
+    plan = replace(ORDER_CHANGES, columns=columns, keys=[])
     load_table(warehouse, plan, system.source(plan).distinct(), LoadMode.APPEND)
     origin = F.when(F.col(ROW_ACTION) == INSERTED, "appended").otherwise("existing")
-    return warehouse.table(plan.name).read_with_actions().withColumn("origin", origin).drop(ROW_ACTION)
+    target = warehouse.table(plan.name).read_with_actions()
+    return target.withColumn("origin", origin).drop(ROW_ACTION)
 
 
 def load_mode_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +156,7 @@ def load_mode_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where an incremental load of orders starts, with and without a mark or a filled target."""
+    """Show where an incremental load starts, with and without a mark or a filled target."""
     system = OrderSystem(spark, data_dir)
     source, filled = system.source(ORDERS), system.target(ORDERS)
 
@@ -176,7 +181,7 @@ def watermark_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_partitioned_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the target's orders in key ranges, null keys included, and describe each written range."""
+    """Copy the target's orders in key ranges, null keys included; describe each written range."""
     path = new_warehouse(spark, "ranged-copy").path("orders_by_range")
     return copy_in_ranges(read_table(spark, data_dir, "tgt_orders"), path, "order_id").ranges()
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftproof.operators.mapping import ColumnMapping
 from shiftproof.operators.pairs import TablePair
-from shiftproof.plans.table_plan import ForeignKey, TablePlan
+from shiftproof.plans.spec import ForeignKey, TablePlan
 from shiftproof.sources.folder import find_table, read_table, table_path
 from shiftproof.sources.warehouse import Warehouse, new_warehouse
 

@@ -42,7 +42,11 @@ def string_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the length distribution of the large texts, to size their target columns."""
-    texts = {"src_orders": ["notes"], "src_employees": ["resume_text"], "code_objects": ["code_text"]}
+    texts = {
+        "src_orders": ["notes"],
+        "src_employees": ["resume_text"],
+        "code_objects": ["code_text"],
+    }
     return _per_table(spark, data_dir, profile.length_quantiles, texts).drop("table_name")
 
 
@@ -58,7 +62,7 @@ def numeric_fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the narrowest target type for loosely typed columns, from the values they hold."""
     columns = {
-        "src_customers": ["credit_limit", "birth_date", "is_active", "loyalty_points", "postal_code"],
+        "src_customers": "credit_limit birth_date is_active loyalty_points postal_code".split(),
         "src_orders": ["quantity", "total_amount"],
     }
     return _per_table(spark, data_dir, narrowest_types, columns).drop("table_name")

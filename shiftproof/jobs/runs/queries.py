@@ -30,7 +30,7 @@ def run_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_data_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each table copy with its counters, its throughput and the outcome of its row count check."""
+    """Show each table copy with its counters, its throughput and how its row count check went."""
     return run_reports.table_copies(_reports(spark, data_dir))
 
 

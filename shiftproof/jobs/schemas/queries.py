@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftproof.functions.language_model import configured_model
 from shiftproof.operators import catalog, dependencies, mapping_review, target_schema
 from shiftproof.operators.type_advice import Adviser, advised_types, model_adviser
-from shiftproof.session import configured_callable
 from shiftproof.sources.folder import read_table
 from shiftproof.sources.warehouse import new_warehouse
 
-LANGUAGE_MODEL_SETTING = "spark.shiftproof.languageModel"
-
 
 def schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return an inventory of the source tables with their keys and indexes."""
@@ -30,14 +28,14 @@ def model_type_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is the function that `spark.shiftproof.languageModel` names as 'module:function'.
     While that is unset, the rules give all the advice.
     """
-    adviser = model_adviser(configured_callable(spark, LANGUAGE_MODEL_SETTING))
+    adviser = model_adviser(configured_model(spark))
     return advised_types(_columns(spark, data_dir), adviser).select(
         "entry_id", "base_type", "target_type", "risk", "confidence", "advice", "advised_by"
     )
 
 
 def generate_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a rated mapping for every source column, approving those of low risk; return the ratings."""
+    """Write a rated mapping for each source column, approving the low risks; return the ratings."""
     mappings = new_warehouse(spark, "mappings").table("generated_mappings")
     mappings.replace(catalog.proposed_mappings(_columns(spark, data_dir)))
     return mappings.read().select(
@@ -62,7 +60,7 @@ def narrowing_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the mappings' confidence scores to one scale and band them by the attention they need."""
+    """Bring the mappings' confidence to one scale and band it by the attention that each needs."""
     return mapping_review.banded_confidence(_mappings(spark, data_dir))
 
 
@@ -72,7 +70,7 @@ def risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_type_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the approved mappings which target types get accepted, and suggest one for the rest."""
+    """Learn from the approved mappings which target types get accepted; suggest one for others."""
     return mapping_review.suggested_types(_mappings(spark, data_dir))
 
 
@@ -97,7 +95,7 @@ def delta_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_load_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order all tables into load waves, parents first, and mark cycles whose constraints must wait."""
+    """Order all tables into load waves, parents first, marking cycles whose constraints wait."""
     return dependencies.load_waves(_columns(spark, data_dir))
 
 

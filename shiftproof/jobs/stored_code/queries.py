@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftproof.functions.language_model import configured_model
 from shiftproof.operators import code_objects
+from shiftproof.operators.translation import translated_objects
 from shiftproof.sources.folder import read_table
 
 
@@ -18,11 +20,11 @@ def code_signal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_translation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft all procedures and views in the target's dialect, keeping their approvals."""
-    return code_objects.translated_objects(_objects(spark, data_dir))
+    return translated_objects(_objects(spark, data_dir), configured_model(spark))
 
 
 def code_change_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide whether each draft needs a create, an alter or nothing, ignoring cosmetic differences."""
+    """Decide whether each draft needs a create, an alter or nothing, ignoring cosmetic changes."""
     return code_objects.change_plan(_objects(spark, data_dir))
 
 

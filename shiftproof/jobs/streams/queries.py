@@ -30,10 +30,11 @@ STREAM_SCHEMAS = {
 
 
 def stream_delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the target's orders current from the change stream; late changes never overwrite newer."""
+    """Keep the target's orders current from the change stream; a late change undoes nothing."""
     warehouse = OrderSystem(spark, data_dir).rehearsal("stream-upsert", [ORDER_CHANGES])
     changes = _stream(spark, data_dir, ORDER_CHANGES.source)
-    catch_up(upsert_changes(changes, warehouse, ORDER_CHANGES, "change_id", {"row_scn": "applied_scn"}))
+    version_names = {"row_scn": "applied_scn"}
+    catch_up(upsert_changes(changes, warehouse, ORDER_CHANGES, "change_id", version_names))
     return warehouse.table(ORDER_CHANGES.name).read().drop("applied_change_id")
 
 

@@ -16,7 +16,8 @@ from shiftproof.operators.integrity import Rule
 from shiftproof.operators.keyed import lookup
 from shiftproof.operators.plan_states import NEXT_STATES
 from shiftproof.operators.shapes import labelled_union
-from shiftproof.plans.migration import reload_mismatched
+from shiftproof.plans.repair import reload_mismatched
+from shiftproof.plans.spec import OpenTable
 from shiftproof.plans.validation import gate_tables, reconcile_tables, validation_results
 from shiftproof.sources.folder import read_table
 from shiftproof.sources.key_ranges import DEFAULT_WIDTH
@@ -35,7 +36,7 @@ def reconcile_table_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the counts, keys and checksums of all table pairs, with run-wide totals and a verdict."""
+    """Check the counts, keys and checksums of all pairs, with run-wide totals and one verdict."""
     system, warehouse = OrderSystem(spark, data_dir), new_warehouse(spark, "reconciliation")
     reconcile_tables(warehouse, [ORDERS, CUSTOMERS], system.source, system.target, per_column=False)
     return validation_results(warehouse).drop("run_id", "column_name", "category")
@@ -71,7 +72,7 @@ def key_range_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the orders that are missing, surplus, changed or repeated, with the columns that differ."""
+    """List the missing, surplus, changed and repeated orders, with the columns that differ."""
     return differences.key_differences(OrderSystem(spark, data_dir).pair(ORDERS))
 
 
@@ -93,7 +94,7 @@ def first_rows_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the order ids that the target repeats, telling exact copies from conflicting versions."""
+    """List the order ids that the target repeats, telling copies from conflicting versions."""
     orders = read_table(spark, data_dir, "tgt_orders").drop("load_batch")
     return integrity.duplicate_keys(orders, ORDERS.keys)
 
@@ -107,22 +108,25 @@ def composite_key_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the child rows of each foreign key that have no parent."""
     system = OrderSystem(spark, data_dir)
-    staff, customer = system.source(EMPLOYEES), ["customer_id"]
-    foreign_keys = {
-        "source_order_customer": (system.source(ORDERS), customer, system.source(CUSTOMERS), customer),
-        "target_order_customer": (system.target(ORDERS), customer, system.target(CUSTOMERS), customer),
-        "employee_manager": (staff, ["manager_id"], staff, ["employee_id"]),
+    staff = system.source(EMPLOYEES)
+
+    def order_customer(side: OpenTable) -> DataFrame:
+        return integrity.orphan_summary(side(ORDERS), ["customer_id"], side(CUSTOMERS))
+
+    summaries = {
+        "source_order_customer": order_customer(system.source),
+        "target_order_customer": order_customer(system.target),
+        "employee_manager": integrity.orphan_summary(staff, ["manager_id"], staff, EMPLOYEES.keys),
     }
-    summaries = {name: integrity.orphan_summary(*key) for name, key in foreign_keys.items()}
     return labelled_union("foreign_key", summaries)
 
 
 def orphaned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the target's orders without a customer, and whether the source still has that customer."""
+    """List the target's orders without a customer, and whether the source has that customer."""
     system, customer = OrderSystem(spark, data_dir), ["customer_id"]
     orders = system.target(ORDERS).select("order_id", "customer_id", "load_batch")
-    orphans = integrity.orphan_rows(orders, customer, system.target(CUSTOMERS), customer)
-    in_source = system.source(CUSTOMERS).select("customer_id", F.lit(True).alias("customer_in_source"))
+    orphans = integrity.orphan_rows(orders, customer, system.target(CUSTOMERS))
+    in_source = system.source(CUSTOMERS).select(*customer, F.lit(True).alias("customer_in_source"))
     return lookup(orphans, in_source, customer).fillna(False, "customer_in_source")
 
 

@@ -92,8 +92,9 @@ def _department_totals(staff: DataFrame) -> DataFrame:
 
 
 def _name_and_pay() -> list[Column]:
+    first_name = F.coalesce("first_name", F.lit("UNKNOWN"))
     return [
-        F.concat_ws(" ", F.coalesce("first_name", F.lit("UNKNOWN")), "last_name").alias("full_name"),
+        F.concat_ws(" ", first_name, "last_name").alias("full_name"),
         F.col("department_id"),
         F.format_number("salary", 2).alias("salary_label"),
     ]

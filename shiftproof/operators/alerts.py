@@ -32,7 +32,8 @@ def capacity_windows(log: DataFrame, lateness: str | None = None) -> DataFrame:
     # A mean of decimals does not depend on the order of arrival, which matters right at a limit.
     # Only a window with a reading too large for them falls back to floating point.
     exact = value.try_cast("decimal(26,16)")
-    mean = F.when(F.count(exact) == F.count("*"), F.avg(exact).cast("double")).otherwise(F.avg(value))
+    all_exact = F.count(exact) == F.count("*")
+    mean = F.when(all_exact, F.avg(exact).cast("double")).otherwise(F.avg(value))
     measures = {"readings": F.count("*"), "avg_percent": mean}
     return _sliding(_once_each(readings, lateness), "15 minutes", "5 minutes", measures)
 

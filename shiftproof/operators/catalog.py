@@ -57,9 +57,8 @@ def table_inventory(catalog: DataFrame) -> DataFrame:
             F.min(in_table_order)["column_name"],
         ).alias("guessed_key"),
     )
-    names = F.create_map(
-        F.lit("foreign_key"), _constraints(FOREIGN_KEY)["constraint_name"], F.lit("index"), "index_names"
-    )
+    foreign_keys = _constraints(FOREIGN_KEY)["constraint_name"]
+    names = F.create_map(F.lit("foreign_key"), foreign_keys, F.lit("index"), "index_names")
     counts = (
         columns.select(*_TABLE, F.explode(names).alias("kind", "names"))
         .select(*_TABLE, "kind", F.explode(F.array_compact("names")))
@@ -108,7 +107,7 @@ def rule_confidence(risk: Column) -> Column:
 def conventional_names(
     catalog: DataFrame, table_prefix: str = "", excluded_suffixes: Sequence[str] = ()
 ) -> DataFrame:
-    """Each source column's name under every convention, and whether its snake form is taken twice."""
+    """Each source column's name under every convention, and whether its snake form collides."""
     name = F.col("column_name")
     excluded = any_of(F.lower(name).endswith(suffix.lower()) for suffix in excluded_suffixes)
     columns = source_side(catalog).where(~excluded).withColumn("snake_name", snake_case(name))

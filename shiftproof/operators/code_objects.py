@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftproof.functions import dialect
 from shiftproof.functions.code_text import HIGH_SIGNALS, MEDIUM_SIGNALS, normalised_code, signals_in
 from shiftproof.functions.logic import FAIL, PASS, first_that_applies, holds
 from shiftproof.operators.catalog import source_side, target_side
@@ -77,7 +76,8 @@ def change_plan(objects: DataFrame) -> DataFrame:
 def deployment_status(objects: DataFrame) -> DataFrame:
     """Whether each approved object is in the target; it fails if it is only said to be."""
     present = target_side(objects).select(*_name()).distinct().withColumn("found", F.lit(True))
-    approved = source_side(objects).where("approved").withColumn("upper_name", F.upper("object_name"))
+    sources = source_side(objects).withColumn("upper_name", F.upper("object_name"))
+    approved = sources.where("approved")
     statuses = {PASS: F.col("found"), FAIL: F.col("deploy_status") == "deployed"}
     return lookup(approved, present, _NAME).select(
         "object_id",
@@ -88,34 +88,6 @@ def deployment_status(objects: DataFrame) -> DataFrame:
     )
 
 
-def translated_objects(objects: DataFrame) -> DataFrame:
-    """Draft every source object in the target's dialect, leaving its approval as it was.
-
-    `status` is 'pending' without source text, 'needs_review' while `open_constructs` names
-    something that a person must rewrite, and otherwise 'converted'.
-    """
-    text, draft = F.col("code_text"), F.col("draft")
-    is_view = F.upper("object_type") == "VIEW"
-    whole = F.when(is_view, dialect.as_view(F.col("object_name"), text)).otherwise(text)
-    statuses = {"pending": draft.isNull(), "needs_review": F.col("open_constructs") != ""}
-    return (
-        source_side(objects)
-        .withColumn("draft", F.when(text.rlike(r"\S"), dialect.reworded(dialect.masked(whole))))
-        .withColumn("draft", dialect.with_variables_marked(draft))
-        .withColumn("open_constructs", dialect.open_constructs(draft))
-        .select(
-            "object_id",
-            "schema_name",
-            "object_name",
-            "object_type",
-            dialect.unmasked(draft).alias("target_code"),
-            first_that_applies(statuses, "converted").alias("status"),
-            "open_constructs",
-            holds(F.col("approved")).alias("approved"),
-        )
-    )
-
-
 def _upper_cased(objects: DataFrame) -> DataFrame:
     return source_side(objects).withColumn("upper_code", F.upper("code_text"))
 

@@ -116,7 +116,8 @@ def _solved(
         F.struct(*_TABLE).alias("node"),
         record(schema_name=F.col("schema_name"), table_name=F.col("parent")).alias("parent"),
     )
-    in_large = by_joins(edges).select("node.*", F.col("component.table_name").alias("group_name"), "wave")
+    group_name = F.col("component.table_name").alias("group_name")
+    in_large = by_joins(edges).select("node.*", group_name, "wave")
     return _in_tasks(lookup(references, large, ["schema_name"], "left_anti")).unionByName(in_large)
 
 

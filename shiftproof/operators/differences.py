@@ -70,7 +70,8 @@ def compare_first_keys(pair: TablePair, count: int) -> DataFrame:
     keys = list(pair.keys)
 
     def lowest_keys(rows: DataFrame) -> DataFrame:
-        return top_rows(rows.select(keys).where(all_filled(keys)).distinct(), keys, count, "position")
+        distinct_keys = rows.select(keys).where(all_filled(keys)).distinct()
+        return top_rows(distinct_keys, keys, count, "position")
 
     positions = pair.side_by_side(lowest_keys, *keys)
     listed = pair.transform(lambda rows: rows.join(lowest_keys(pair.source), keys, "left_semi"))

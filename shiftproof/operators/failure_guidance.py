@@ -69,7 +69,7 @@ _GUIDANCE = {
 def explained_failures(reports: DataFrame) -> DataFrame:
     """Every failed check with the kind that its name starts with, and guidance for that kind."""
     kinds = {kind: F.col("check_name").startswith(kind) for kind in _GUIDANCE}
-    texts = {kind: f"Likely cause: {why}. Impact: {harm}." for kind, (why, harm) in _GUIDANCE.items()}
+    texts = {kind: "Likely cause: {}. Impact: {}.".format(*of) for kind, of in _GUIDANCE.items()}
     explanation = F.concat_ws(
         " ",
         translated(F.col("guidance_key"), texts),
@@ -80,5 +80,6 @@ def explained_failures(reports: DataFrame) -> DataFrame:
         report_entries(reports, "check_results", "run_id")
         .where(check_failed())
         .withColumn("guidance_key", first_that_applies(kinds, _UNKNOWN_KIND))
-        .select("run_id", "entry_no", "check_name", "guidance_key", explanation.alias("explanation"))
+        .withColumn("explanation", explanation)
+        .select("run_id", "entry_no", "check_name", "guidance_key", "explanation")
     )

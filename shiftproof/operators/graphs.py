@@ -54,7 +54,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_between_distinct_nodes(edges))
     while not edges.isEmpty():
         least = F.min("parent")
-        hooks = _both_ways(edges).groupBy("node").agg(F.when(least < F.col("node"), least).alias("parent"))
+        hook = F.when(least < F.col("node"), least).alias("parent")
+        hooks = _both_ways(edges).groupBy("node").agg(hook)
         roots = follow_chains(hooks).select("node", F.col("top").alias("component"))
         members = materialize(_relabelled(members, "component", roots))
         edges = materialize(contracted(edges, roots))
@@ -77,8 +78,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
         found.append(marks.where(on_cycle).select("node", F.col("ahead").alias("leader")))
         undecided = marks.where(~on_cycle)
         marked = lookup(edges, undecided, ["node"], "inner")
-        same_marks = ["parent", "ahead", "behind"]
-        kept = lookup(marked, undecided.withColumnRenamed("node", "parent"), same_marks, "left_semi")
+        parent_marks = undecided.withColumnRenamed("node", "parent")
+        kept = lookup(marked, parent_marks, ["parent", "ahead", "behind"], "left_semi")
         edges = materialize(kept.select("node", "parent"))
     members = union_all(found)
     names = members.groupBy("leader").agg(F.min("node").alias("component"))
@@ -109,7 +110,10 @@ def _least_ahead_and_behind(edges: DataFrame) -> DataFrame:
     return (
         _spread(both_directions, label, until_stable="least")
         .groupBy(F.col("node.id").alias("node"))
-        .agg(F.min(F.when(forward, least)).alias("ahead"), F.min(F.when(~forward, least)).alias("behind"))
+        .agg(
+            F.min(F.when(forward, least)).alias("ahead"),
+            F.min(F.when(~forward, least)).alias("behind"),
+        )
     )
 
 
@@ -126,9 +130,9 @@ def _spread(edges: DataFrame, label: Column, until_stable: str) -> DataFrame:
         via_parents = edges.select("node", F.col("parent").alias("end"), F.lit(1.0).alias("length"))
         routes = via_parents.unionByName(walks.drop("least"))
         onward = walks.select(F.col("node").alias("end"), F.struct("*").alias("next"))
-        offers = lookup(routes, onward, ["end"], "inner").select(
-            "node", "next.least", (F.col("length") + F.col("next.length")).alias("length"), "next.end"
-        )
+        followed = lookup(routes, onward, ["end"], "inner")
+        length = (F.col("length") + F.col("next.length")).alias("length")
+        offers = followed.select("node", "next.least", length, "next.end")
         best = materialize(
             union_all([offers, walks.withColumn("before", F.col(until_stable))])
             .groupBy("node")
@@ -146,7 +150,8 @@ def _spread(edges: DataFrame, label: Column, until_stable: str) -> DataFrame:
 
 def _relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     labels = components.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return lookup(rows, labels, [column]).withColumn(column, F.coalesce("_label", column)).drop("_label")
+    labelled = lookup(rows, labels, [column])
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -74,11 +74,12 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def orphan_summary(
-    child: DataFrame, columns: Sequence[str], parent: DataFrame, parent_columns: Sequence[str]
+    child: DataFrame, columns: Sequence[str], parent: DataFrame, parent_columns: Sequence[str] = ()
 ) -> DataFrame:
     """One row that counts the child rows without a parent. A null foreign key is no orphan.
 
-    Children are counted per value before the join, so a parent with very many costs one row.
+    `parent_columns` are only needed if they are named differently. Children are counted per value
+    before the join, so a parent with very many costs one row.
     """
     parents = _parent_keys(parent, parent_columns, columns).withColumn("_found", F.lit(True))
     checked = all_filled(columns)
@@ -97,7 +98,7 @@ def orphan_summary(
 
 
 def orphan_rows(
-    child: DataFrame, columns: Sequence[str], parent: DataFrame, parent_columns: Sequence[str]
+    child: DataFrame, columns: Sequence[str], parent: DataFrame, parent_columns: Sequence[str] = ()
 ) -> DataFrame:
     """The child rows whose foreign key is filled but has no parent."""
     parents = _parent_keys(parent, parent_columns, columns)
@@ -105,7 +106,7 @@ def orphan_rows(
 
 
 def _parent_keys(parent: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
-    return parent.select(*columns).toDF(*names).distinct()
+    return parent.select(*(columns or names)).toDF(*names).distinct()
 
 
 def _copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

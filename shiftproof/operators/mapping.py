@@ -13,6 +13,8 @@ from shiftproof.functions.logic import all_that_apply, any_of, holds
 from shiftproof.functions.text import column_named, trimmed_or_null
 
 BAD_COLUMNS = "bad_columns"
+# Where a reader leaves the text of a record that it could not parse. No such row is loadable.
+UNPARSED_RECORD = "unparsed_record"
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,7 @@ def faithful_copy(rows: DataFrame, mapping: Sequence[ColumnMapping]) -> DataFram
             return storable(column_named(column.source), source_type)
         return mapped_value(rows, column)
 
-    return rows.select([expected(column).alias(column.name) for column in approved_columns(mapping)])
+    return rows.select([expected(each).alias(each.name) for each in approved_columns(mapping)])
 
 
 def _types(rows: DataFrame, column: ColumnMapping) -> tuple[T.DataType, T.DataType]:
@@ -108,6 +110,8 @@ def _offences(rows: DataFrame, mapping: Sequence[ColumnMapping]) -> dict[str, Co
     faults: dict[str, list[Column]] = {}
     for column in approved_columns(mapping):
         faults.setdefault(column.source, []).extend(_faults(rows, column))
+    if UNPARSED_RECORD in rows.columns:
+        faults[UNPARSED_RECORD] = [F.col(UNPARSED_RECORD).isNotNull()]
     return {source: holds(any_of(found)) for source, found in faults.items() if found}
 
 

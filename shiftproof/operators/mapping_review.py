@@ -17,6 +17,8 @@ from shiftproof.functions.text import name_key
 from shiftproof.operators.keyed import last_per_key, lookup
 from shiftproof.operators.shapes import labelled_union
 
+SOURCE_COLUMN = ["schema_name", "source_table", "source_column"]
+
 _EXACT_NUMBERS = ["NUMBER", "DECIMAL", "NUMERIC"]
 _INTEGERS = ["INT", "BIGINT", "SMALLINT", "TINYINT"]
 _TARGET_NUMBERS = ["DECIMAL", "NUMERIC", "FLOAT", "REAL", *_INTEGERS]
@@ -25,9 +27,8 @@ _RECOMMENDATIONS = {"High": "CAUTION", "Medium": "PROCEED WITH REVIEW", "Low": "
 
 def current_mappings(mappings: DataFrame, *columns: str) -> DataFrame:
     """The newest mapping of each source column, with only the further columns asked for."""
-    source_column = ["schema_name", "source_table", "source_column"]
-    narrow = mappings.select(*source_column, "mapping_id", *columns)
-    return last_per_key(narrow, source_column, ["mapping_id"])
+    narrow = mappings.select(*SOURCE_COLUMN, "mapping_id", *columns)
+    return last_per_key(narrow, SOURCE_COLUMN, ["mapping_id"])
 
 
 def narrowing_issues(mappings: DataFrame) -> DataFrame:
@@ -36,7 +37,9 @@ def narrowing_issues(mappings: DataFrame) -> DataFrame:
     Losing only the time zone can be accepted; every other issue loses data.
     """
     types = mappings.where(F.col("target_type").isNotNull()).select(
-        "mapping_id", _parsed_type("source_type").alias("old"), _parsed_type("target_type").alias("new")
+        "mapping_id",
+        _parsed_type("source_type").alias("old"),
+        _parsed_type("target_type").alias("new"),
     )
     old, new = F.col("old"), F.col("new")
     numbers = old["name"].isin(_EXACT_NUMBERS) & new["name"].isin(_TARGET_NUMBERS)
@@ -57,7 +60,7 @@ def narrowing_issues(mappings: DataFrame) -> DataFrame:
 
 
 def banded_confidence(mappings: DataFrame) -> DataFrame:
-    """Each mapping's confidence from 0 to 1 and its band; text that is no number takes a default."""
+    """Each mapping's confidence from 0 to 1 and its band; what is no number takes a default."""
     score = F.coalesce("given", F.lit(DEFAULT_SCORE))
     return mappings.select("mapping_id", unit_score(F.col("confidence")).alias("given")).select(
         "mapping_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shiftproof.functions.logic import first_that_applies
+from shiftproof.functions.logic import first_that_applies, replaced_where
 from shiftproof.operators.keyed import lookup
 
 ROW_ACTION = "row_action"
@@ -40,7 +40,7 @@ def merged_rows(
     if version:
         offered = F.struct(*[incoming[name].alias(name) for name in version])
         replaced &= is_new | (offered > F.struct(*version))
-    updates = {name: F.when(replaced, incoming[name]).otherwise(F.col(name)) for name in values}
+    updates = replaced_where(replaced, {name: incoming[name] for name in values})
     action = first_that_applies({INSERTED: is_new, UPDATED: replaced}, KEPT)
     return (
         lookup(rows, batch.select(*keys, F.struct(*values).alias("_incoming")), keys)

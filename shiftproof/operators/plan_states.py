@@ -28,7 +28,8 @@ NEXT_STATES = {
 
 def transitions(audit: DataFrame) -> DataFrame:
     """The audit events in which a plan entered a `state`."""
-    is_transition = (F.col("action_name") == "STATUS_TRANSITION") & all_filled(["plan_id", "new_status"])
+    is_complete = all_filled(["plan_id", "new_status"])
+    is_transition = (F.col("action_name") == "STATUS_TRANSITION") & is_complete
     state = name_key("new_status").alias("state")
     return audit.where(is_transition).select("audit_id", "plan_id", "logged_at", "actor", state)
 
@@ -53,7 +54,7 @@ def forbidden_steps(audit: DataFrame) -> DataFrame:
     """The transitions that the life cycle does not allow after the plan's preceding state."""
     before, after = F.col("from_state"), F.col("state")
     steps = {None: [FIRST_STATE], **NEXT_STATES}
-    allowed = any_of(before.eqNullSafe(state) & after.isin(onward) for state, onward in steps.items())
+    allowed = any_of(before.eqNullSafe(state) & after.isin(to) for state, to in steps.items())
     order = ["logged_at", "audit_id"]
     return (
         with_previous(transitions(audit).drop("actor"), ["plan_id"], order, "state", "from_state")

@@ -102,7 +102,8 @@ def run_verdicts(reports: DataFrame) -> DataFrame:
 
     def total(counter: str) -> Column:
         values = F.col("table_metrics")[counter]
-        return or_zero(F.aggregate(values, F.lit(0).cast("long"), lambda done, n: done + or_zero(n)))
+        zero = F.lit(0).cast("long")
+        return or_zero(F.aggregate(values, zero, lambda so_far, value: so_far + or_zero(value)))
 
     def table_count(checks: Column) -> Column:
         names = F.filter(F.transform(checks["table_name"], lambda name: name_key(name)), _is_table)
@@ -126,7 +127,7 @@ def run_verdicts(reports: DataFrame) -> DataFrame:
 
 
 def table_copies(reports: DataFrame) -> DataFrame:
-    """Each table copy with its counters, its throughput and the status of its last row count check."""
+    """Each table copy with its counters, its throughput and its last row count check's status."""
     row_count_checks = (
         report_entries(reports, "check_results", "run_id")
         .withColumn("table_name", name_key("table_name"))
@@ -176,9 +177,11 @@ def tables_to_retry(reports: DataFrame) -> DataFrame:
     )
     troubled, run_order = any_of(map(F.col, flags)), F.struct("started_at", "run_id")
     same_table = ["schema_name", "table_name"]
-    last_sound = tables.where(~troubled).groupBy(same_table).agg(F.max(run_order).alias("last_sound"))
+    sound = tables.where(~troubled)
+    last_sound = sound.groupBy(same_table).agg(F.max(run_order).alias("last_sound"))
     mended = holds(F.col("last_sound") > run_order).alias("mended")
-    return lookup(tables.where(troubled), last_sound, same_table).select(*_RUN_TABLE, *flags, mended)
+    candidates = lookup(tables.where(troubled), last_sound, same_table)
+    return candidates.select(*_RUN_TABLE, *flags, mended)
 
 
 def latest_validations(reports: DataFrame) -> DataFrame:
@@ -191,7 +194,8 @@ def latest_validations(reports: DataFrame) -> DataFrame:
 
 def _table_checks(reports: DataFrame) -> DataFrame:
     entries = report_entries(reports, "check_results", "run_id")
-    return entries.withColumn("table_name", name_key("table_name")).where(_is_table(F.col("table_name")))
+    named = entries.withColumn("table_name", name_key("table_name"))
+    return named.where(_is_table(F.col("table_name")))
 
 
 def _is_table(name: Column) -> Column:

@@ -22,11 +22,9 @@ WEEK = timedelta(weeks=1)
 
 def failures(log: DataFrame, look_back: timedelta = DAY) -> DataFrame:
     """The recent failures of any service, with their error details."""
-    return (
-        log.where((F.col("status") == BROKE_OFF) & _within(look_back, log))
-        .select("log_id", "logged_at", "category", "resource_name", "subject_name", "operation_name", "error_code", "error_text")
-        .distinct()
-    )
+    failed = log.where((F.col("status") == BROKE_OFF) & _within(look_back, log))
+    origin = ["category", "resource_name", "subject_name", "operation_name"]
+    return failed.select("log_id", "logged_at", *origin, "error_code", "error_text").distinct()
 
 
 def runs_per_job(log: DataFrame, look_back: timedelta = WEEK) -> DataFrame:
@@ -84,11 +82,11 @@ def slowest_statements(log: DataFrame, count: int = 20, look_back: timedelta = H
 def secret_accesses(
     log: DataFrame, reads_within: timedelta = DAY, denials_within: timedelta = WEEK
 ) -> DataFrame:
-    """The recent attempts to 'read' a secret and those 'denied'; one event may be in both reports."""
+    """The recent attempts to 'read' a secret and those 'denied'; an event may be in both lists."""
     was_read = (F.col("operation_name") == "SecretGet") & _within(reads_within, log)
     was_denied = ~F.col("status").eqNullSafe("Success") & _within(denials_within, log)
     reports = F.array_compact(F.array(F.when(was_read, "read"), F.when(was_denied, "denied")))
-    details = ["log_id", "logged_at", "caller", "caller_ip", "operation_name", "secret_name", "status"]
+    details = "log_id logged_at caller caller_ip operation_name secret_name status".split()
     return (
         log.where((F.col("category") == "SecretAudit") & (was_read | was_denied))
         .withColumnRenamed("subject_name", "secret_name")

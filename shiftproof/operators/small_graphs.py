@@ -2,8 +2,10 @@
 
 from collections.abc import Collection, Iterator, Mapping
 
+Graph = Mapping[str, Collection[str]]
 
-def load_groups(parents: Mapping[str, Collection[str]]) -> dict[str, tuple[str, int]]:
+
+def load_groups(parents: Graph) -> dict[str, tuple[str, int]]:
     """For each table: the least name in its cycle, or else its own, and its wave from 1.
 
     Every parent must be a key of `parents`. This is Kosaraju's algorithm, which finds the groups
@@ -20,12 +22,13 @@ def load_groups(parents: Mapping[str, Collection[str]]) -> dict[str, tuple[str,
     grouped: set[str] = set()
     for start in reversed(children_first):
         if group := list(_walk(start, parents, grouped)):
-            above = (places[other][1] for table in group for other in parents[table] if other in places)
+            referenced = {parent for table in group for parent in parents[table]}
+            above = (places[parent][1] for parent in referenced if parent in places)
             places |= dict.fromkeys(group, (min(group), max(above, default=0) + 1))
     return places
 
 
-def _walk(start: str, neighbours: Mapping[str, Collection[str]], visited: set[str]) -> Iterator[str]:
+def _walk(start: str, neighbours: Graph, visited: set[str]) -> Iterator[str]:
     """Visit what is reachable and new, depth first; a table follows all that it leads to."""
     if start in visited:
         return

@@ -9,12 +9,11 @@ from shiftproof.functions.naming import bracketed
 from shiftproof.functions.text import name_key
 from shiftproof.operators.catalog import source_side, target_side
 from shiftproof.operators.keyed import lookup
-from shiftproof.operators.mapping_review import current_mappings
+from shiftproof.operators.mapping_review import SOURCE_COLUMN, current_mappings
 from shiftproof.operators.shapes import union_all
 
 _TABLE = ["schema_name", "table_name"]
 _COLUMN = [*_TABLE, "column_name"]
-_SOURCE_COLUMN = ["schema_name", "source_table", "source_column"]
 _NAMING = ["approved", "target_table", "target_column"]
 _NEXT_ACTIONS = {
     "blocked": "Review required",
@@ -59,25 +58,25 @@ def table_ddl(mappings: DataFrame, catalog: DataFrame) -> DataFrame:
 
     name = F.concat_ws(".", bracketed(F.col("schema_name")), bracketed(F.trim("spelling")))
     definitions = F.array_join(F.transform("to_add", definition), ",\n    ")
-    statement = F.when(creates, F.format_string("CREATE TABLE %s (\n    %s\n);", name, definitions)).when(
-        F.col("ddl_action") == "alter", F.format_string("ALTER TABLE %s ADD\n    %s;", name, definitions)
-    )
+    create = F.format_string("CREATE TABLE %s (\n    %s\n);", name, definitions)
+    alter = F.format_string("ALTER TABLE %s ADD\n    %s;", name, definitions)
+    statement = translated(F.col("ddl_action"), {"create": create, "alter": alter})
     return tables.select("schema_name", "target_table", "ddl_action", statement.alias("statement"))
 
 
 def column_findings(mappings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The columns of existing target tables that differ from the plan, each with its first fault."""
+    """The columns of existing target tables that differ from the plan, with their first fault."""
     planned = mappings.where("approved").select(
         *_names("target_table", "target_column"),
-        F.struct("mapping_id", compact_type("target_type").alias("type"), _nullability()).alias("planned"),
+        F.struct("mapping_id", *_declaration("target_type")).alias("planned"),
     )
     sizes = ["data_length", "data_precision", "data_scale"]
     actual = target_side(catalog).select(
         *_names("table_name", "column_name"),
-        F.struct("entry_id", compact_type("data_type").alias("type"), _nullability(), *sizes).alias("actual"),
+        F.struct("entry_id", *_declaration("data_type"), *sizes).alias("actual"),
     )
-    entries = union_all([planned, actual])
-    newest = entries.groupBy(_COLUMN).agg(F.max("planned").alias("planned"), F.max("actual").alias("actual"))
+    newest_of_each = [F.max(side).alias(side) for side in ("planned", "actual")]
+    newest = union_all([planned, actual]).groupBy(_COLUMN).agg(*newest_of_each)
     on_both_sides = planned.select(_TABLE).distinct().join(actual.select(_TABLE).distinct(), _TABLE)
 
     plan, fact = F.col("planned"), F.col("actual")
@@ -135,7 +134,7 @@ def _needed_and_actual(current: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per target column: the newest approved mapping that needs it, and whether it exists."""
     needed = current.where("approved").select(
         *_names("target_table", "target_column"),
-        F.struct("mapping_id", *current.drop("mapping_id", *_SOURCE_COLUMN).columns).alias("needed"),
+        F.struct(*current.drop(*SOURCE_COLUMN).columns).alias("needed"),
     )
     actual = target_side(catalog).select(*_names("table_name", "column_name"), "entry_id")
     return (
@@ -169,5 +168,6 @@ def _names(table: str, column: str | None = None) -> list[Column]:
     return [*names, name_key(column).alias("column_name")] if column else names
 
 
-def _nullability() -> Column:
-    return F.upper(F.substring("is_nullable", 1, 1)).alias("nullability")
+def _declaration(data_type: str) -> list[Column]:
+    nullability = F.upper(F.substring("is_nullable", 1, 1))
+    return [compact_type(data_type).alias("type"), nullability.alias("nullability")]

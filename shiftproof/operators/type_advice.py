@@ -4,11 +4,8 @@ A dictionary has millions of columns but few distinct types. An adviser or model
 once per type signature, and its answers are written down before they are joined to the columns.
 """
 
-import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +15,8 @@ from shiftproof.functions.declared_types import (
     conversion_risk,
     target_type,
 )
-from shiftproof.functions.logic import holds
+from shiftproof.functions.language_model import LanguageModel, reply_to
+from shiftproof.functions.logic import replaced_where
 from shiftproof.functions.scores import DEFAULT_SCORE, unit_score
 from shiftproof.functions.text import wholly_matches
 from shiftproof.operators.catalog import rule_confidence, source_side
@@ -29,8 +27,6 @@ SIGNATURE = ["base_type", "data_length", "data_precision", "data_scale"]
 
 # Takes a table of distinct signatures and adds `target_type`, and any further columns it likes.
 Adviser = Callable[[DataFrame], DataFrame]
-# Takes a prompt and returns the model's reply. It runs on the executors.
-LanguageModel = Callable[[str], str]
 
 _PROMPT = (
     "A column of type %s (length %s, precision %s, scale %s) is moving to a T-SQL database. "
@@ -59,7 +55,7 @@ def rule_adviser(signatures: DataFrame) -> DataFrame:
     return rated.withColumns({"confidence": rule_confidence(risk).cast("double"), "advice": advice})
 
 
-def model_adviser(model: LanguageModel | None, calls_per_task: int = 8) -> Adviser:
+def model_adviser(model: LanguageModel | None) -> Adviser:
     """An adviser that asks a language model and falls back to the rules, signature by signature.
 
     The rules answer if there is no model, if a call fails, or if the reply names no well-formed
@@ -70,7 +66,7 @@ def model_adviser(model: LanguageModel | None, calls_per_task: int = 8) -> Advis
         by_rules = rule_adviser(signatures).withColumn("advised_by", F.lit("rules"))
         if model is None:
             return by_rules
-        reply = _asking(model, calls_per_task)(F.format_string(_PROMPT, *SIGNATURE))
+        reply = reply_to(F.format_string(_PROMPT, *SIGNATURE), model)
         document = F.regexp_extract(reply, r"(?s)\{.*\}", 0)
         answered = by_rules.withColumn("_answer", F.from_json(document, _REPLY_SCHEMA))
         by_model = {
@@ -81,9 +77,8 @@ def model_adviser(model: LanguageModel | None, calls_per_task: int = 8) -> Advis
             "advised_by": F.lit("model"),
         }
         is_type = wholly_matches(by_model["target_type"], _TYPE_PATTERN)
-        usable = holds(is_type & by_model["risk"].isin("Low", "Medium", "High"))
-        chosen = {name: F.when(usable, new).otherwise(F.col(name)) for name, new in by_model.items()}
-        return answered.withColumns(chosen).drop("_answer")
+        usable = is_type & by_model["risk"].isin("Low", "Medium", "High")
+        return answered.withColumns(replaced_where(usable, by_model)).drop("_answer")
 
     return advise
 
@@ -98,20 +93,3 @@ def advised_types(catalog: DataFrame, adviser: Adviser | None = None) -> DataFra
         return rule_adviser(columns)
     advice = materialize(adviser(columns.select(SIGNATURE).distinct()))
     return lookup(columns, advice, SIGNATURE, nulls_match=True)
-
-
-def _asking(model: LanguageModel, calls_per_task: int) -> Callable:
-    def ask(prompt: str) -> str | None:
-        try:
-            return model(prompt)
-        except Exception as error:
-            logging.getLogger("shiftproof.type_advice").warning("The model failed: %r", error)
-            return None
-
-    @F.pandas_udf("string")
-    def replies(prompts: pd.Series) -> pd.Series:
-        with ThreadPoolExecutor(calls_per_task) as pool:
-            return pd.Series(list(pool.map(ask, prompts)), dtype=object)
-
-    # Marked so that the optimizer never evaluates it twice.
-    return replies.asNondeterministic()

@@ -11,7 +11,7 @@ from shiftproof.functions.logic import or_zero
 from shiftproof.functions.text import column_named
 from shiftproof.operators.keyed import first_per_key, last_per_key
 from shiftproof.operators.mapping import is_loadable, loadable_rows, mapped_value, rejected_rows
-from shiftproof.plans.table_plan import TablePlan
+from shiftproof.plans.spec import TablePlan
 
 
 def with_required_keys(plan: TablePlan) -> TablePlan:

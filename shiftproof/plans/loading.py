@@ -3,16 +3,15 @@
 import logging
 import time
 from dataclasses import asdict, dataclass, replace
-from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftproof.operators.merge import INSERTED, ROW_ACTION, added_fields, new_rows
 from shiftproof.plans.batch import Batch
-from shiftproof.plans.table_plan import TablePlan
+from shiftproof.plans.spec import LoadMode, TablePlan
 from shiftproof.plans.watermarks import rows_after
-from shiftproof.sources.target_table import TargetTable
+from shiftproof.sources.target_table import Note, TargetTable
 from shiftproof.sources.warehouse import Run, Warehouse
 from shiftproof.statuses import (
     BROKE_OFF,
@@ -36,40 +35,6 @@ _REPORT_SCHEMA = """
 """
 
 
-class LoadMode(StrEnum):
-    """How a source reaches its target.
-
-    APPEND              add the first row of each new key; without keys, add every row
-    TRUNCATE_RELOAD     replace the target's content
-    FULL                the same, but an empty source leaves the target alone
-    UPSERT              update rows with known keys and add the others; keys may not repeat
-    INCREMENTAL         upsert the newest version of each row above the watermark
-    INCREMENTAL_APPEND  append the rows above the watermark
-    """
-
-    APPEND = "append"
-    TRUNCATE_RELOAD = "truncate_reload"
-    FULL = "full"
-    UPSERT = "upsert"
-    INCREMENTAL = "incremental"
-    INCREMENTAL_APPEND = "incremental_append"
-
-    @property
-    def replaces(self) -> bool:
-        """Whether the target's old rows go."""
-        return self in (LoadMode.TRUNCATE_RELOAD, LoadMode.FULL)
-
-    @property
-    def merges(self) -> bool:
-        """Whether rows with known keys are updated, for which every row needs a key."""
-        return self in (LoadMode.UPSERT, LoadMode.INCREMENTAL)
-
-    @property
-    def follows_mark(self) -> bool:
-        """Whether only rows above the stored watermark are read."""
-        return self in (LoadMode.INCREMENTAL, LoadMode.INCREMENTAL_APPEND)
-
-
 @dataclass(frozen=True)
 class LoadResult:
     """What one load did. Written, updated, skipped and failed rows add up to `rows_read`.
@@ -115,10 +80,10 @@ def load_table(
 ) -> LoadResult:
     """Load `source` into the plan's target, all or nothing, creating the target if it is missing.
 
-    Rows that the target cannot take go to the quarantine and stop nothing. The watermark moves
-    only after the target is written; if the job stops in between, the next run applies the same
-    delta again, which changes no keyed row. `source` is scanned more than once, so it must give
-    the same rows each time, as files and database extracts do.
+    Rows that the target cannot take go to the quarantine and stop nothing. They show there, and the
+    watermark moves, only once the target is written; should the job stop in between, the next load
+    catches up on both. `source` is scanned more than once, so it must give the same rows each
+    time, as files and database extracts do.
     """
     mode, run, started = LoadMode(mode), run or Run(), time.perf_counter()
     try:
@@ -159,6 +124,7 @@ def _load(
 ) -> LoadResult:
     _require_loadable(plan, mode)
     target = warehouse.table(plan.name)
+    _settle_last_write(warehouse, plan.name, target)
     mark = warehouse.control.state(plan.name).last_mark
     if mode.follows_mark:
         source = rows_after(source, plan.mark_column, mark)
@@ -182,9 +148,10 @@ def _load(
         return replace(result, outcome=outcome, target_rows=target.read().count())
 
     if batch.failed_rows:
-        warehouse.quarantine(plan.name, run, batch.rejected())
+        warehouse.draft_quarantine(plan.name, run, batch.rejected())
     result = _with_schema_change(result, target, batch)
-    _write(target, batch, mode)
+    _write(target, batch, mode, note={"run_id": run.id, "mark": result.new_mark})
+    warehouse.publish_quarantine(plan.name, run)
     return _with_counters(result, target, batch, mode)
 
 
@@ -196,16 +163,25 @@ def _require_loadable(plan: TablePlan, mode: LoadMode) -> None:
         raise ValueError(f"A load in mode {mode} needs a mark column")
 
 
-def _write(target: TargetTable, batch: Batch, mode: LoadMode) -> None:
+def _settle_last_write(warehouse: Warehouse, table_name: str, target: TargetTable) -> None:
+    """Finish the bookkeeping of a load that wrote the target and stopped before recording it."""
+    note, recorded = target.note, warehouse.control.state(table_name).last_success_run_id
+    if note and note["run_id"] > (recorded or 0):
+        run = Run(note["run_id"])
+        warehouse.publish_quarantine(table_name, run)
+        warehouse.control.update(table_name, last_mark=note["mark"], last_success_run_id=run.id)
+
+
+def _write(target: TargetTable, batch: Batch, mode: LoadMode, note: Note) -> None:
     keys = batch.plan.keys
     if mode.replaces:
-        target.replace(batch.accepted())
+        target.replace(batch.accepted(), note)
     elif mode.merges:
-        target.merge(batch.newest_per_key(), keys)
+        target.merge(batch.newest_per_key(), keys, note=note)
     elif keys and target.exists():
-        target.append(new_rows(batch.earliest_per_key(), target.read(), keys))
+        target.append(new_rows(batch.earliest_per_key(), target.read(), keys), note)
     else:
-        target.append(batch.earliest_per_key())
+        target.append(batch.earliest_per_key(), note)
 
 
 def _with_schema_change(result: LoadResult, target: TargetTable, batch: Batch) -> LoadResult:

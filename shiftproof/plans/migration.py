@@ -1,65 +1,27 @@
 """Migrating many tables: load them parents first, validate what was written, and report."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
-from typing import Any
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shiftproof.functions.logic import PASS, first_that_applies, pass_or_fail
 from shiftproof.operators import check_names
-from shiftproof.operators.differences import copy_summary, unpaired_rows
+from shiftproof.operators.differences import copy_summary
 from shiftproof.operators.integrity import orphan_summary
-from shiftproof.operators.mapping import faithful_copy
-from shiftproof.operators.pairs import TablePair
-from shiftproof.operators.run_reports import RUN_REPORT_SCHEMA, report_entries
 from shiftproof.operators.small_graphs import load_groups
-from shiftproof.plans.loading import LoadFailed, LoadMode, LoadResult, load_table, record_failure
-from shiftproof.plans.table_plan import ForeignKey, TablePlan
+from shiftproof.plans.loading import LoadFailed, LoadResult, load_table, record_failure
+from shiftproof.plans.run_report import write_run_report
+from shiftproof.plans.spec import ForeignKey, MigrationPlan, OpenTable, TablePlan
 from shiftproof.plans.validation import (
     CheckResult,
     Findings,
-    OpenTable,
     check_tables,
+    planned_pair,
     run_wide_checks,
 )
 from shiftproof.session import concurrently
-from shiftproof.sources.warehouse import Run, Warehouse, utc_now
-from shiftproof.statuses import FAILED, PARTIAL, SUCCESS
-
-_REPAIR_SCHEMA = """
-    run_id bigint, table_name string, stage string, target_rows bigint, source_only_rows bigint,
-    target_only_rows bigint, status string, reloaded boolean
-"""
-
-
-@dataclass(frozen=True)
-class MigrationPlan:
-    """The tables of one schema and how to load them."""
-
-    schema_name: str
-    tables: Sequence[TablePlan]
-    load_mode: LoadMode = LoadMode.APPEND
-    plan_id: int = 0
-    tables_at_once: int = 4
-
-    @classmethod
-    def from_json(cls, document: Mapping[str, Any]) -> "MigrationPlan":
-        """Build a plan from its JSON form, which has the same fields."""
-        tables = [TablePlan.from_json(entry) for entry in document["tables"]]
-        mode = LoadMode(document.get("load_mode", LoadMode.APPEND))
-        return cls(**{**document, "tables": tables, "load_mode": mode})
-
-    def require_complete(self) -> None:
-        """Raise unless every table has its approved mapping and every parent is planned."""
-        names = [table.name for table in self.tables]
-        if not names or len(set(names)) < len(names):
-            raise ValueError("A plan needs at least one table, and each target only once")
-        for table in self.tables:
-            table.require_complete()
-            if unknown := sorted(table.parents.difference(names)):
-                raise ValueError(f"{table.name} refers to tables outside the plan: {unknown}")
+from shiftproof.sources.warehouse import Run, Warehouse
+from shiftproof.statuses import FAILED
 
 
 @dataclass(frozen=True)
@@ -82,9 +44,9 @@ def migrate(
     )
     findings += run_wide_checks(findings.checks, len(plan.tables))
     broke_off = [f"{load.table_name}: {load.error_text}" for load in loads if load.error_text]
-    result = MigrationResult(run, loads, findings + Findings(warnings=broke_off))
-    warehouse.write_report("runs", run.stamp, [_run_report(plan, result)])
-    return result
+    findings += Findings(warnings=broke_off)
+    write_run_report(warehouse, plan, run, loads, findings)
+    return MigrationResult(run, loads, findings)
 
 
 def load_tables(
@@ -123,70 +85,6 @@ def load_tables(
     return list(results.values())
 
 
-def reload_mismatched(
-    warehouse: Warehouse, tables: Sequence[TablePlan], open_source: OpenTable
-) -> DataFrame:
-    """Compare each target with its source, reload those that differ and compare them again.
-
-    Writes and returns a row per table and stage. What still differs 'after' is lost in the
-    mapping itself, by rounding or rejection, and no further reload will mend it.
-    """
-    run = Run()
-
-    def repair(table: TablePlan) -> list[dict[str, Any]]:
-        source = open_source(table)
-        before = after = unpaired_rows(_written_pair(warehouse, table, source)).first()
-        reloaded = before.status != PASS
-        if reloaded:
-            load_table(warehouse, table, source, LoadMode.TRUNCATE_RELOAD, run)
-            after = unpaired_rows(_written_pair(warehouse, table, source)).first()
-        shared = {"run_id": run.id, "table_name": table.name, "reloaded": reloaded}
-        stages = {"before": before, "after": after}
-        return [{**shared, "stage": stage, **counts.asDict()} for stage, counts in stages.items()]
-
-    repairs = concurrently(warehouse.spark, repair, tables)
-    warehouse.write_report("repairs", run.stamp, [stage for stages in repairs for stage in stages])
-    return warehouse.reports("repairs", _REPAIR_SCHEMA).where(F.col("run_id") == run.id)
-
-
-def run_reports(warehouse: Warehouse) -> DataFrame:
-    """The reports of all migrations, in the form that `operators.run_reports` analyses."""
-    return warehouse.reports("runs", RUN_REPORT_SCHEMA)
-
-
-def table_outcomes(reports: DataFrame) -> DataFrame:
-    """Per run and table that it loaded: its counters, its load status and its validation."""
-
-    def found(check_name: str) -> Column:
-        return F.max(F.when(F.col("check_name") == check_name, F.col("target_value").cast("long")))
-
-    checks = (
-        report_entries(reports, "check_results", "run_id")
-        .groupBy("run_id", F.col("table_name").alias("source_table"))
-        .agg(
-            found(check_names.CHANGED_ROWS).alias("changed_rows"),
-            found(check_names.ORPHAN_ROWS).alias("orphan_rows"),
-            F.bool_and(F.col("status") == PASS).alias("passed"),
-        )
-    )
-    statuses = {FAILED: F.col("error_text").isNotNull(), PARTIAL: F.col("failed_rows") > 0}
-    return (
-        report_entries(reports, "table_metrics", "run_id")
-        .join(checks, ["run_id", "source_table"], "left")
-        .select(
-            "run_id",
-            F.col("target_table").alias("table_name"),
-            "rows_read",
-            "rows_written",
-            "failed_rows",
-            "changed_rows",
-            "orphan_rows",
-            first_that_applies(statuses, SUCCESS).alias("load_status"),
-            pass_or_fail(F.col("passed") & ~statuses[FAILED]).alias("validation"),
-        )
-    )
-
-
 def _parents_first(tables: Sequence[TablePlan]) -> Iterator[list[TablePlan]]:
     """Waves of tables whose parents are in earlier waves. Tables in a cycle share a wave."""
     planned = {table.name: table for table in tables}
@@ -195,15 +93,11 @@ def _parents_first(tables: Sequence[TablePlan]) -> Iterator[list[TablePlan]]:
         yield [table for table in tables if places[table.name][1] == wave]
 
 
-def _written_pair(warehouse: Warehouse, table: TablePlan, source: DataFrame) -> TablePair:
-    target = warehouse.table(table.name).read()
-    return TablePair.of(faithful_copy(source, table.columns), target, table.keys)
-
-
 def _verify(
     warehouse: Warehouse, plan: MigrationPlan, table: TablePlan, source: DataFrame
 ) -> Findings:
-    copy = copy_summary(_written_pair(warehouse, table, source)).first()
+    target = warehouse.table(table.name)
+    copy = copy_summary(planned_pair(table, source, target.read())).first()
     rejected = warehouse.control.state(table.name).last_failed_rows
     orphans = sum(_orphans(warehouse, plan, table, key) for key in table.foreign_keys)
     counts = [
@@ -219,32 +113,3 @@ def _orphans(warehouse: Warehouse, plan: MigrationPlan, table: TablePlan, key: F
     parent = next(other for other in plan.tables if other.name == key.parent)
     children, parents = warehouse.table(table.name).read(), warehouse.table(parent.name).read()
     return orphan_summary(children, key.columns, parents, parent.keys).first().orphan_rows
-
-
-def _run_report(plan: MigrationPlan, result: MigrationResult) -> dict[str, Any]:
-    sources = {table.name: table.source for table in plan.tables}
-    metrics = [
-        {
-            **asdict(load),
-            "source_table": sources[load.table_name],
-            "target_table": load.table_name,
-            "max_scn": int(load.new_mark) if (load.new_mark or "").isdigit() else 0,
-        }
-        for load in result.loads
-    ]
-    # Reports know a table by its source's name, which is how its checks find its metrics.
-    checks = [
-        {**asdict(check), "table_name": sources.get(check.table_name, check.table_name)}
-        for check in result.findings.checks
-    ]
-    return {
-        "run_id": result.run.id,
-        "plan_id": plan.plan_id,
-        "schema_name": plan.schema_name,
-        "load_mode": plan.load_mode,
-        "started_at": result.run.started_at.isoformat(),
-        "completed_at": utc_now().isoformat(),
-        "table_metrics": metrics,
-        "check_results": checks,
-        "warning_texts": result.findings.warnings,
-    }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftproof.operators.mapping import is_loadable
 from shiftproof.operators.shapes import labelled_union, union_all
-from shiftproof.plans.table_plan import TablePlan
+from shiftproof.plans.spec import OpenTable, TablePlan
 
 # The rows per insert batch to advise, by the least total of rows from which each applies.
 _BATCH_SIZES = {10_000_000: 50_000, 1_000_000: 20_000, 0: 5_000}
@@ -15,7 +15,7 @@ _BATCH_SIZES = {10_000_000: 50_000, 1_000_000: 20_000, 0: 5_000}
 
 def dry_run(
     plans: Sequence[TablePlan],
-    open_source: Callable[[TablePlan], DataFrame],
+    open_source: OpenTable,
     find_target: Callable[[TablePlan], DataFrame | None],
 ) -> DataFrame:
     """Per table: the rows on each side and those a load would reject, beside run-wide advice.

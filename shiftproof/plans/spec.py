@@ -1,12 +1,49 @@
-"""What a migration is told about each table."""
+"""What a migration is told: its tables, their columns and keys, and how to load them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from enum import StrEnum
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from shiftproof.operators.mapping import ColumnMapping, approved_columns
 
 
+class LoadMode(StrEnum):
+    """How a source reaches its target.
+
+    APPEND              add the first row of each new key; without keys, add every row
+    TRUNCATE_RELOAD     replace the target's content
+    FULL                the same, but an empty source leaves the target alone
+    UPSERT              update rows with known keys and add the others; keys may not repeat
+    INCREMENTAL         upsert the newest version of each row above the watermark
+    INCREMENTAL_APPEND  append the rows above the watermark
+    """
+
+    APPEND = "append"
+    TRUNCATE_RELOAD = "truncate_reload"
+    FULL = "full"
+    UPSERT = "upsert"
+    INCREMENTAL = "incremental"
+    INCREMENTAL_APPEND = "incremental_append"
+
+    @property
+    def replaces(self) -> bool:
+        """Whether the target's old rows go."""
+        return self in (LoadMode.TRUNCATE_RELOAD, LoadMode.FULL)
+
+    @property
+    def merges(self) -> bool:
+        """Whether rows with known keys are updated, for which every row needs a key."""
+        return self in (LoadMode.UPSERT, LoadMode.INCREMENTAL)
+
+    @property
+    def follows_mark(self) -> bool:
+        """Whether only rows above the stored watermark are read."""
+        return self in (LoadMode.INCREMENTAL, LoadMode.INCREMENTAL_APPEND)
+
+
 @dataclass(frozen=True)
 class ForeignKey:
     """Columns of a table that refer to the key of the planned table called `parent`."""
@@ -80,3 +117,35 @@ class TablePlan:
         unmapped = [key for key in self.keys if key.lower() not in filled]
         if unmapped:
             raise ValueError(f"{self.name} has no approved mapping for its key: {unmapped}")
+
+
+@dataclass(frozen=True)
+class MigrationPlan:
+    """The tables of one schema and how to load them."""
+
+    schema_name: str
+    tables: Sequence[TablePlan]
+    load_mode: LoadMode = LoadMode.APPEND
+    plan_id: int = 0
+    tables_at_once: int = 4
+
+    @classmethod
+    def from_json(cls, document: Mapping[str, Any]) -> "MigrationPlan":
+        """Build a plan from its JSON form, which has the same fields."""
+        tables = [TablePlan.from_json(entry) for entry in document["tables"]]
+        mode = LoadMode(document.get("load_mode", LoadMode.APPEND))
+        return cls(**{**document, "tables": tables, "load_mode": mode})
+
+    def require_complete(self) -> None:
+        """Raise unless every table has its approved mapping and every parent is planned."""
+        names = [table.name for table in self.tables]
+        if not names or len(set(names)) < len(names):
+            raise ValueError("A plan needs at least one table, and each target only once")
+        for table in self.tables:
+            table.require_complete()
+            if unknown := sorted(table.parents.difference(names)):
+                raise ValueError(f"{table.name} refers to tables outside the plan: {unknown}")
+
+
+# Gives the rows of a planned table on one side.
+OpenTable = Callable[[TablePlan], DataFrame]

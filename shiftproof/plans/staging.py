@@ -5,8 +5,8 @@ from pyspark.sql import types as T
 
 from shiftproof.operators.mapping import ColumnMapping, loadable_rows, rejected_rows
 from shiftproof.plans.batch import Batch, with_required_keys
-from shiftproof.plans.loading import LoadMode, LoadResult, load_table
-from shiftproof.plans.table_plan import TablePlan
+from shiftproof.plans.loading import LoadResult, load_table
+from shiftproof.plans.spec import LoadMode, TablePlan
 from shiftproof.sources.delimited import read_delimited, write_delimited
 from shiftproof.sources.jdbc import Database
 from shiftproof.sources.warehouse import Run, Warehouse
@@ -15,12 +15,10 @@ from shiftproof.sources.warehouse import Run, Warehouse
 def load_staged_files(
     warehouse: Warehouse, table_name: str, folder: str, schema: T.StructType
 ) -> LoadResult:
-    """Replace a table with the records of delimited files; those that do not parse are quarantined."""
-    run = Run()
-    records, unparsed = read_delimited(warehouse.spark, folder, schema)
-    warehouse.quarantine(table_name, run, unparsed)
+    """Replace a table with the records of delimited files, quarantining any that do not parse."""
     plan = TablePlan(table_name, folder, [ColumnMapping(name) for name in schema.names])
-    return load_table(warehouse, plan, records, LoadMode.TRUNCATE_RELOAD, run)
+    records = read_delimited(warehouse.spark, folder, schema)
+    return load_table(warehouse, plan, records, LoadMode.TRUNCATE_RELOAD)
 
 
 def load_through_files(warehouse: Warehouse, table_name: str, source: DataFrame) -> LoadResult:
@@ -46,14 +44,13 @@ def copy_between_databases(
 ) -> Batch:
     """Copy a table from one live database to another, all or nothing; return the screened batch.
 
-    Only the mapped columns are read, in parallel ranges of the first key column if that is a number.
+    Only the mapped columns are read, in parallel ranges of the first numeric key column.
     The warehouse keeps the rejected rows.
     """
     plan.require_complete()
-    declared = source.read(plan.source)
-    key_columns = [column.source for column in plan.key_mappings[:1]]
-    numeric = [f.name for f in declared.select(key_columns).schema if isinstance(f.dataType, T.NumericType)]
-    extract = source.extract(plan.source, plan.source_columns, split_by=next(iter(numeric), None))
+    keys = source.read(plan.source).select([column.source for column in plan.key_mappings]).schema
+    split_by = next((key.name for key in keys if isinstance(key.dataType, T.NumericType)), None)
+    extract = source.extract(plan.source, plan.source_columns, split_by)
     batch = Batch.screen(extract, plan, by_key=False, keys_required=False)
     if batch.failed_rows:
         warehouse.quarantine(plan.name, Run(), batch.rejected())

@@ -13,12 +13,10 @@ from shiftproof.operators.mapping import faithful_copy
 from shiftproof.operators.pairs import TablePair
 from shiftproof.operators.reconcile import load_gate, pair_checks
 from shiftproof.plans.loading import error_summary
-from shiftproof.plans.table_plan import TablePlan
+from shiftproof.plans.spec import OpenTable, TablePlan
 from shiftproof.session import concurrently
 from shiftproof.sources.warehouse import Run, Warehouse
 
-OpenTable = Callable[[TablePlan], DataFrame]
-
 log = logging.getLogger(__name__)
 
 _VALIDATION_SCHEMA = """
@@ -70,16 +68,25 @@ class Findings:
     def __add__(self, other: "Findings") -> "Findings":
         return Findings(self.checks + other.checks, self.warnings + other.warnings)
 
+    @property
+    def failures(self) -> list[CheckResult]:
+        """The checks that did not pass."""
+        return [check for check in self.checks if check.status != PASS]
+
     @property
     def mismatched_tables(self) -> list[str]:
         """The tables with a failed check."""
-        failed = {check.table_name for check in self.checks if check.status != PASS}
-        return sorted(failed - {check_names.WHOLE_RUN})
+        return sorted({check.table_name for check in self.failures} - {check_names.WHOLE_RUN})
 
     @property
     def passed(self) -> bool:
         """Whether all checks ran and passed: what could not be checked is not proven."""
-        return not self.warnings and all(check.status == PASS for check in self.checks)
+        return not self.warnings and not self.failures
+
+
+def planned_pair(plan: TablePlan, source: DataFrame, target: DataFrame) -> TablePair:
+    """A target beside what it would hold if its source had been mapped without any loss."""
+    return TablePair.of(faithful_copy(source, plan.columns), target, plan.keys)
 
 
 def check_tables(
@@ -109,8 +116,7 @@ def reconcile_tables(
     """Reconcile every planned table with its source, add run-wide totals and write the report."""
 
     def reconcile(plan: TablePlan) -> Findings:
-        expected = faithful_copy(open_source(plan), plan.columns)
-        pair = TablePair.of(expected, open_target(plan), plan.keys)
+        pair = planned_pair(plan, open_source(plan), open_target(plan))
         results = pair_checks(pair, per_column).collect()
         checks = [CheckResult(plan.name, **result.asDict()) for result in results]
         return Findings(checks) + _missing_columns(plan, pair)
@@ -158,7 +164,7 @@ def gate_tables(
 
     def gate(plan: TablePlan) -> dict[str, object]:
         target = open_target(plan)
-        pair = TablePair.of(faithful_copy(open_source(plan), plan.columns), target, plan.keys)
+        pair = planned_pair(plan, open_source(plan), target)
         return {
             "run_id": run.id,
             "table_name": plan.name,
@@ -186,7 +192,7 @@ def _unchecked(plan: TablePlan, column: str) -> CheckResult:
 
 
 def _write_validation(warehouse: Warehouse, run: Run, findings: Findings) -> None:
-    failed = {check.table_name for check in findings.checks if check.status != PASS}
+    failed = {check.table_name for check in findings.failures}
     report = {
         "run_id": run.id,
         "run_status": status_of(findings.passed),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shiftproof.functions.text import column_named
 from shiftproof.operators.load_history import daily_deltas, daily_marks, daily_outcomes
-from shiftproof.plans.table_plan import TablePlan
+from shiftproof.plans.spec import TablePlan
 from shiftproof.scratch import materialize
 from shiftproof.sources.control import ControlTable
 from shiftproof.sources.warehouse import Run, Warehouse
@@ -51,7 +51,7 @@ def bootstrap_watermark(
         return StartingPoint(None)
     (mark,) = source.agg(F.max(column_named(plan.mark_column)).cast("string")).first()
     control.update(plan.name, last_mark=mark)
-    log.warning("%s has rows but no watermark; changes up to %s will not be loaded", plan.name, mark)
+    log.warning("%s has rows but no watermark; changes up to %s will not load", plan.name, mark)
     return StartingPoint(mark, bootstrapped=True)
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from pkgutil import resolve_name
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,12 +30,6 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def configured_callable(spark: SparkSession, setting: str) -> Callable | None:
-    """The function that a session setting names as 'module:function'; None if it is unset."""
-    name = spark.conf.get(setting, None)
-    return resolve_name(name) if name else None
-
-
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:

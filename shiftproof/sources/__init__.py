@@ -1 +1 @@
-"""Where tables are read from and written to. Nothing in this package deletes or overwrites a file."""
+"""Where tables are read from and written to. Nothing here deletes or overwrites a file."""

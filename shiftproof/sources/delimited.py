@@ -1,7 +1,7 @@
 """Delimited text files that carry a table without loss.
 
-Quoting would let a record span lines, and such files cannot be split between tasks. Instead, the
-few characters that mean something to the format are percent-encoded, so every line is one record.
+Files whose records span lines cannot be split between tasks. So line breaks, and the few other
+characters that mean something to the format, are percent-encoded: every line is one record.
 """
 
 from functools import reduce
@@ -13,10 +13,9 @@ from pyspark.sql import types as T
 
 from shiftproof.functions.text import column_named
 from shiftproof.functions.times import MICROSECOND_OPTIONS
+from shiftproof.operators.mapping import UNPARSED_RECORD
 from shiftproof.scratch import materialize
 
-RAW_RECORD = "raw_record"
-
 # The percent sign comes first, as it is encoded first and decoded last.
 _RESERVED = '%|"\\\r\n\0\N{BYTE ORDER MARK}'
 _OPTIONS = {
@@ -33,26 +32,25 @@ _OPTIONS = {
 def write_delimited(rows: DataFrame, path: str) -> None:
     """Export the rows to a new folder."""
     encoded = rows.select([_encoded(field).alias(field.name) for field in rows.schema])
-    encoded.write.options(**_OPTIONS).csv(path)
+    # Unquoted, a record of only spaces would be skipped as a blank line.
+    encoded.write.options(**_OPTIONS).csv(path, quoteAll=True)
 
 
-def read_delimited(
-    spark: SparkSession, path: str, schema: T.StructType
-) -> tuple[DataFrame, DataFrame]:
-    """The records that parse under `schema`, and those that do not, with their `raw_record`.
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the files under `schema`. A record that does not parse keeps its `unparsed_record`.
 
     A file whose header names other columns is refused.
     """
     stored = T.StructType()
     for field in schema:
         stored.add(field.name, "string" if field.dataType == T.BinaryType() else field.dataType)
-    reader = spark.read.options(**_OPTIONS, columnNameOfCorruptRecord=RAW_RECORD)
-    # Spark only parses, and so only finds fault with, the columns that a query uses. Parsing all
-    # of them once makes the split the same whatever is selected from it later.
-    records = materialize(reader.csv(path, stored.add(RAW_RECORD, "string"), enforceSchema=False))
-    parsed = F.col(RAW_RECORD).isNull()
+    stored.add(UNPARSED_RECORD, "string")
+    reader = spark.read.options(**_OPTIONS, columnNameOfCorruptRecord=UNPARSED_RECORD)
     decoded = [_decoded(field).alias(field.name) for field in schema]
-    return records.where(parsed).select(decoded), records.where(~parsed)
+    # Spark only parses, and so only finds fault with, the columns that a query uses. Parsing all
+    # of them once gives the same verdict on a record whatever is selected from it later.
+    records = reader.csv(path, stored, enforceSchema=False)
+    return materialize(records.select(*decoded, UNPARSED_RECORD))
 
 
 def _encoded(field: T.StructField) -> Column:

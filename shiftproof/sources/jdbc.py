@@ -29,21 +29,23 @@ class RowCountMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class Database:
-    """A database behind JDBC. `properties` carry the credentials and are never printed.
+    """A database behind JDBC. `url` and `properties` may hold credentials and are not printed.
 
     Table names are passed on as written, so they may be qualified or quoted. At most
     `max_connections` tasks use the database at a time.
     """
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_size: int = 5_000
     max_connections: int = 32
     attempts: int = 3
     first_pause_sec: float = 2.0
 
-    def read(self, table: str, split_by: str | None = None, width: int = DEFAULT_WIDTH) -> DataFrame:
+    def read(
+        self, table: str, split_by: str | None = None, width: int = DEFAULT_WIDTH
+    ) -> DataFrame:
         """A lazy scan; column choices and filters become part of the statements sent.
 
         With `split_by`, an integer column, tasks read ranges of about `width` values side by side.
@@ -57,9 +59,8 @@ class Database:
         if low is None:
             return reader.load()
         ranges = min(math.ceil((high - low + 1) / width), self.max_connections)
-        return reader.load(
-            partitionColumn=split_by, lowerBound=int(low), upperBound=int(high), numPartitions=ranges
-        )
+        bounds = {"lowerBound": int(low), "upperBound": int(high)}
+        return reader.load(partitionColumn=split_by, numPartitions=ranges, **bounds)
 
     def extract(self, table: str, columns: Sequence[str], split_by: str | None = None) -> DataFrame:
         """Copy the columns to the shared folder, so that all later steps see the same rows."""
@@ -118,7 +119,8 @@ class Database:
         return {"url": self.url, "preferTimestampNTZ": True, **sizes, **self.properties}
 
     def _query(self, statement: str) -> tuple:
-        return tuple(self.spark.read.load(format="jdbc", query=statement, **self._options()).first())
+        result = self.spark.read.load(format="jdbc", query=statement, **self._options())
+        return tuple(result.first())
 
     def _insert(self, rows: DataFrame, table: str) -> None:
         options = {**self._options(), "dbtable": table, "numPartitions": self.max_connections}

@@ -10,7 +10,7 @@ RANGE_NO = "range_no"
 NULL_RANGE = -1
 DEFAULT_WIDTH = 50_000
 
-_FOLDER = "range_folder"
+_FOLDER = "from_range"
 
 
 @dataclass(frozen=True)
@@ -36,8 +36,9 @@ class RangedCopy:
 
     def read_range(self, range_no: int) -> DataFrame:
         """The rows of one range; `NULL_RANGE` holds those without a key."""
-        in_folder = F.col(_FOLDER) == range_no // self.ranges_per_folder
-        return self._stored().where(in_folder & (F.col(RANGE_NO) == range_no)).drop(_FOLDER, RANGE_NO)
+        in_folder = F.col(_FOLDER) == range_no - range_no % self.ranges_per_folder
+        in_range = F.col(RANGE_NO) == range_no
+        return self._stored().where(in_folder & in_range).drop(_FOLDER, RANGE_NO)
 
     def ranges(self) -> DataFrame:
         """The bounds, row count and extreme keys of every range that holds a row."""
@@ -55,7 +56,7 @@ class RangedCopy:
         """Write the rows. Rebalancing spreads a crowded folder over as many tasks as it needs."""
         (
             rows.withColumn(RANGE_NO, self._range_of_key())
-            .withColumn(_FOLDER, F.floor(F.col(RANGE_NO) / self.ranges_per_folder))
+            .withColumn(_FOLDER, F.col(RANGE_NO) - F.pmod(RANGE_NO, self.ranges_per_folder))
             .hint("rebalance", _FOLDER)
             .sortWithinPartitions(_FOLDER, self.key)
             .write.partitionBy(_FOLDER)

@@ -44,14 +44,19 @@ class Location:
 
     def create_json(self, name: str, documents: Iterable[Mapping[str, Any]]) -> None:
         """Add a file to this folder, one document per line. It appears whole or not at all."""
-        draft, final = self / f"_draft-{uuid4().hex}", self / name
+        draft = self / f"_draft-{uuid4().hex}"
         lines = "".join(json.dumps(document, default=str) + "\n" for document in documents)
         stream = self._file_system.create(draft._path, False)
         try:
             stream.write(lines.encode())
         finally:
             stream.close()
-        if final.exists() or not self._file_system.rename(draft._path, final._path):
+        draft.publish_as(self / name)
+
+    def publish_as(self, final: "Location") -> None:
+        """Give a finished draft its final path, which must still be free."""
+        self._file_system.mkdirs(final._path.getParent())
+        if final.exists() or not self._file_system.rename(self._path, final._path):
             raise FileExistsError(f"Another writer has created {final.path}")
 
     def _entries(self) -> list[JavaObject]:

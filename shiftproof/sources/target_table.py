@@ -1,7 +1,7 @@
 """A target table on plain files whose every change is all or nothing."""
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -16,6 +16,8 @@ from shiftproof.sources.storage import Journal, Location
 
 # The paths of data files, each with its size in bytes.
 Files = Mapping[str, int]
+# What a writer wants remembered in the same step in which its rows become visible.
+Note = Mapping[str, object] | None
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,7 @@ class _Version:
     schema: T.StructType = field(default_factory=T.StructType)
     inherited: Files = field(default_factory=dict)
     written: Files = field(default_factory=dict)
+    note: Note = None
 
     @property
     def files(self) -> Files:
@@ -64,6 +67,11 @@ class TargetTable:
         """The table's columns; none if it does not exist."""
         return self._current().schema
 
+    @property
+    def note(self) -> Note:
+        """The most recent note that a write has left."""
+        return self._current().note
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change what the result shows."""
         version = self._existing()
@@ -95,14 +103,14 @@ class TargetTable:
         else:
             self.replace(original)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, note: Note = None) -> None:
         """Make `rows` the whole content."""
-        self._write(self._current(), rows.withColumn(ROW_ACTION, F.lit(INSERTED)), {})
+        self._write(self._current(), rows.withColumn(ROW_ACTION, F.lit(INSERTED)), {}, note)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, note: Note = None) -> None:
         """Add `rows`, without reading or rewriting the rows that are there."""
         version = self._current()
-        self._write(version, rows.withColumn(ROW_ACTION, F.lit(INSERTED)), version.files)
+        self._write(version, rows.withColumn(ROW_ACTION, F.lit(INSERTED)), version.files, note)
 
     def merge(
         self,
@@ -110,6 +118,7 @@ class TargetTable:
         keys: Sequence[str],
         newer_by: Sequence[str] = (),
         retain: Column | bool = True,
+        note: Note = None,
     ) -> None:
         """Update or insert a batch with one row per key, rewriting only the files that it hits.
 
@@ -121,7 +130,7 @@ class TargetTable:
         rewritten = self._scan(version.schema_with(batch.schema), hit)
         merged = merged_rows(rewritten, batch, keys, newer_by).where(F.lit(retain))
         untouched = {path: size for path, size in version.files.items() if path not in hit}
-        self._write(version, merged, untouched)
+        self._write(version, merged, untouched, note)
 
     def superseded_files(self) -> list[str]:
         """The data files that the table no longer uses.
@@ -143,17 +152,17 @@ class TargetTable:
         names = {unquote(row["_file"]) for row in matches.select("_file").distinct().collect()}
         return {path for path in version.files if path.rpartition("/")[2] in names}
 
-    def _write(self, base: _Version, rows: DataFrame, inherited: Files) -> None:
+    def _write(self, base: _Version, rows: DataFrame, inherited: Files, note: Note) -> None:
         schema = base.schema_with(rows.drop(ROW_ACTION).schema)
         folder = self._data / uuid4().hex
         rows.write.options(**MICROSECOND_OPTIONS).save(folder.path, self._format)
-        self._publish(base, schema, inherited, folder.files())
+        self._publish(replace(base, note=note or base.note), schema, inherited, folder.files())
 
     def _publish(
         self, base: _Version, schema: T.StructType, inherited: Files, written: Files
     ) -> None:
         entry = {"schema": schema.jsonValue(), "inherited": inherited, "written": written}
-        self._versions.append(entry, after=base.number)
+        self._versions.append({**entry, "note": base.note}, after=base.number)
 
     def _scan(self, schema: T.StructType, files: Collection[str]) -> DataFrame:
         if not files:
@@ -166,7 +175,7 @@ class TargetTable:
         if entry is None:
             return _Version()
         schema = T.StructType.fromJson(entry["schema"])
-        return _Version(number, schema, entry["inherited"], entry["written"])
+        return _Version(number, schema, entry["inherited"], entry["written"], entry["note"])
 
     def _existing(self) -> _Version:
         version = self._current()

@@ -1,5 +1,6 @@
 """The folder that a migration writes to: targets, quarantine, control table and reports."""
 
+import time
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
@@ -20,14 +21,14 @@ def utc_now() -> datetime:
 
 @dataclass(frozen=True)
 class Run:
-    """One execution of a job, identified by when it started."""
+    """One execution of a job. Its id is its start in microseconds since 1970."""
 
-    started_at: datetime = field(default_factory=utc_now)
+    id: int = field(default_factory=lambda: time.time_ns() // 1000)
 
     @property
-    def id(self) -> int:
-        """The start in microseconds since 1970, so later runs have greater ids."""
-        return (self.started_at - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+    def started_at(self) -> datetime:
+        """The start in UTC."""
+        return datetime(1970, 1, 1) + timedelta(microseconds=self.id)
 
     @property
     def stamp(self) -> str:
@@ -59,15 +60,26 @@ class Warehouse:
 
     def quarantine(self, table_name: str, run: Run, rejected: DataFrame) -> None:
         """Keep a run's rejected rows, beside those of earlier runs."""
-        rejected.write.parquet(f"{self._quarantine_of(table_name)}/run_time={run.stamp}")
+        self.draft_quarantine(table_name, run, rejected)
+        self.publish_quarantine(table_name, run)
+
+    def draft_quarantine(self, table_name: str, run: Run, rejected: DataFrame) -> None:
+        """Write a run's rejected rows where they do not show until `publish_quarantine`."""
+        rejected.write.parquet(self._draft_of(table_name, run).path)
+
+    def publish_quarantine(self, table_name: str, run: Run) -> None:
+        """Add the run's drafted rows to the quarantine, if there are any."""
+        draft = self._draft_of(table_name, run)
+        if draft.exists():
+            draft.publish_as(self._quarantine_of(table_name) / f"run_time={run.stamp}")
 
     def quarantined(self, table_name: str) -> DataFrame | None:
         """A table's rejected rows of all runs, with `table_name` and `run_time`; None if none."""
         folder = self._quarantine_of(table_name)
-        if not Location(self.spark, folder).exists():
+        if not folder.exists():
             return None
         reader = self.spark.read.options(basePath=self.path("quarantine"), mergeSchema=True)
-        return reader.parquet(folder)
+        return reader.parquet(folder.path)
 
     def write_report(self, kind: str, name: str, records: Iterable[Mapping[str, Any]]) -> None:
         """Add a JSON report to those of its kind."""
@@ -77,8 +89,11 @@ class Warehouse:
         """The records of all reports of a kind."""
         return self.spark.read.json(self.path(f"reports/{kind}"), schema, mode="FAILFAST")
 
-    def _quarantine_of(self, table_name: str) -> str:
-        return self.path(f"quarantine/table_name={table_name}")
+    def _quarantine_of(self, table_name: str) -> Location:
+        return self.root / f"quarantine/table_name={table_name}"
+
+    def _draft_of(self, table_name: str, run: Run) -> Location:
+        return self.root / f"quarantine/_drafts/{table_name}/{run.stamp}"
 
 
 def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:

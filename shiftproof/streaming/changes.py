@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shiftproof.operators.keyed import last_per_key
 from shiftproof.operators.mapping import is_loadable, loadable_rows, rejected_rows
 from shiftproof.plans.batch import with_required_keys
-from shiftproof.plans.table_plan import TablePlan
+from shiftproof.plans.spec import TablePlan
 from shiftproof.sources.target_table import TargetTable
 from shiftproof.sources.warehouse import Warehouse
 from shiftproof.streaming.sinks import append_once, for_each_batch

@@ -21,7 +21,8 @@ def replay_table(spark: SparkSession, path: str, schema: str, batches: int = 3)
         stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         stored = spark.read.schema(schema).parquet(path)
     files_per_batch = math.ceil(len(stored.inputFiles()) / batches)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -23,7 +23,7 @@ def words(text):
 
 
 TEXTS = [None, *words(r'; ;   ;NULL;\N;a;a ; a;A;a|b;"q";%7C;#x;\;007;+1.50;-0.00;1.;é;??;😀b')]
-TEXTS += ["12\n", "a\r\nb", "a\t", "\0", "﻿a"]
+TEXTS += ["12\n", "a\r\nb", "a\t", "\0", "\N{BYTE ORDER MARK}a"]
 NOTES = [*TEXTS, "x" * 200, "x" * 201, "😀" * 200, "x" * 200 + " "]
 AMOUNTS = words("0;0.005;-0.005;0.0049;12.5;100;99999999.99;99999999.9949;99999999.995;-1e13")
 LAST_LOAD = datetime(2025, 3, 1)
@@ -59,7 +59,8 @@ STATES = [None, ""] + words(
 )
 DOCUMENTS = [None, '{"a": "\t"}', '{"a":\n1}'] + words(
     r""";{};[]; [1, 2.5e-3, true, null] ;{"a": 1, "a": 2};{"a": "\"é"};{'a': 1};{a: 1};"""
-    r""""text";12;null;{}{};{} x;[1,];[01];[1.];[NaN];{"a" 1};{1: 2};["\x"];[[];[]];[],[];[],"end"]"""
+    r"""12;"text";null;{}{};{} x;[1,];[01];[1.];[NaN];{"a" 1};{1: 2};["\x"];[[];[]];[],[];"""
+    r"""[],"end"]"""
 )
 CHECKS = [None] + words(
     ";Row Count Match;Row Count Match (t); Row Count Match;row count match;Checksum Match (t);"

@@ -20,7 +20,8 @@ def compare(spark, job, folder):
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """The selected comparisons, started together: one small job alone leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["tables"]): pool.submit(

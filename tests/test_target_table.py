@@ -1,0 +1,97 @@
+import pytest
+from pyspark.sql import functions as F
+
+from shiftproof.sources.storage import Journal, Location
+from tests.support import assert_rows, failing_on, table
+
+ROWS = "id bigint, name string"
+
+
+@pytest.fixture
+def target(warehouse):
+    return warehouse.table("people")
+
+
+def test_a_table_that_was_never_written_cannot_be_read(target):
+    assert not target.exists()
+    with pytest.raises(FileNotFoundError):
+        target.read()
+
+
+def test_a_write_that_breaks_off_leaves_the_old_rows(spark, target):
+    target.replace(table(spark, ROWS, [(1, "old")]))
+    new_rows = spark.range(100, numPartitions=4).withColumn("name", F.lit("new"))
+
+    with pytest.raises(Exception, match="lost the source"):
+        target.replace(failing_on(new_rows, "id", 99))
+    assert_rows(target.read(), [(1, "old")])
+
+    target.replace(new_rows)
+    assert target.read().count() == 100
+
+
+def test_a_reader_keeps_the_state_that_it_opened(spark, target):
+    target.replace(table(spark, ROWS, [(1, "old")]))
+    opened = target.read()
+    target.replace(table(spark, ROWS, [(2, "new")]))
+
+    assert_rows(opened, [(1, "old")])
+    assert len(target.superseded_files()) == len(opened.inputFiles())
+
+
+def test_columns_are_matched_without_case_and_only_ever_added(spark, target):
+    target.append(table(spark, ROWS, [(1, "ann")]))
+    target.append(table(spark, "city string, ID bigint", [("here", 2)]))
+
+    assert target.read().columns == ["id", "name", "city"]
+    assert_rows(target.read(), [(1, "ann", None), (2, None, "here")])
+
+
+def test_a_column_never_changes_its_type(spark, target):
+    target.append(table(spark, ROWS, [(1, "ann")]))
+    with pytest.raises(ValueError, match="bigint in the target"):
+        target.append(table(spark, "id string", [("2",)]))
+
+
+def test_a_merge_rewrites_only_the_files_that_it_hits(spark, target):
+    target.small_table_bytes = 0
+    target.append(table(spark, ROWS, [(1, "far")]))
+    untouched = set(target.read().inputFiles())
+    target.append(table(spark, ROWS, [(2, "a"), (2, "b"), (None, "c")]).coalesce(1))
+    hit = set(target.read().inputFiles()) - untouched
+
+    target.merge(table(spark, ROWS, [(2, None), (3, "new")]), ["id"])
+
+    files = set(target.read().inputFiles())
+    assert untouched <= files and not hit & files
+    others = [(1, "far", "kept"), (None, "c", "kept"), (3, "new", "inserted")]
+    assert_rows(target.read_with_actions(), [(2, None, "updated")] * 2 + others)
+
+
+def test_a_table_of_only_key_columns_can_be_merged(spark, target):
+    for links in ([(1, 1)], [(1, 1), (1, 2)]):
+        target.merge(table(spark, "a int, b int", links), ["a", "b"])
+    assert_rows(target.read_with_actions(), [(1, 1, "updated"), (1, 2, "inserted")])
+
+
+@pytest.mark.parametrize("partitions", [[], ["name"]])
+def test_changing_a_clone_leaves_the_original(spark, target, tmp_path, partitions):
+    original = str(tmp_path / "the original")
+    table(spark, ROWS, [(1, "ann"), (2, "bob")]).write.partitionBy(*partitions).parquet(original)
+    before = list(tmp_path.rglob("*.parquet"))
+    target.small_table_bytes = 0
+
+    target.clone(original)
+    target.merge(table(spark, ROWS, [(2, "eve")]), ["id"])
+
+    assert_rows(target.read(), [(1, "ann"), (2, "eve")])
+    assert all(path.exists() for path in before)
+    assert not any("original" in path for path in target.superseded_files())
+
+
+def test_the_second_of_two_competing_writers_is_refused(spark, tmp_path):
+    first, second = (Journal(Location(spark, tmp_path)) for _ in range(2))
+    first.append({"by": "first"}, after=0)
+    with pytest.raises(FileExistsError):
+        second.append({"by": "second"}, after=0)
+    assert second.latest() == (1, {"by": "first"})
