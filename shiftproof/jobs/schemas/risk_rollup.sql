@@ -1,6 +1,7 @@
 WITH newest AS (
     FROM column_mappings
-    QUALIFY mapping_id = max(mapping_id) OVER (PARTITION BY schema_name, source_table, source_column)
+    QUALIFY mapping_id = max(mapping_id)
+        OVER (PARTITION BY schema_name, source_table, source_column)
 )
 SELECT CASE grouping(schema_name, source_table) WHEN 0 THEN 'table' WHEN 1 THEN 'schema' ELSE 'all'
        END AS rollup_level,

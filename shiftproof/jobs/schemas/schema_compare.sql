@@ -8,7 +8,8 @@ WITH planned AS (
     QUALIFY mapping_id = max(mapping_id) OVER (PARTITION BY schema_name, table_key, column_key)
 ),
 actual AS (
-    SELECT *, upper(trim(table_name, ' ')) AS table_key, upper(trim(column_name, ' ')) AS column_key,
+    SELECT *, upper(trim(table_name, ' ')) AS table_key,
+           upper(trim(column_name, ' ')) AS column_key,
            split_part(replace(upper(data_type), ' ', ''), '(', 1) AS base
     FROM catalog_columns
     WHERE db_side = 'target'

@@ -1,6 +1,7 @@
 WITH newest AS (
     FROM column_mappings
-    QUALIFY mapping_id = max(mapping_id) OVER (PARTITION BY schema_name, source_table, source_column)
+    QUALIFY mapping_id = max(mapping_id)
+        OVER (PARTITION BY schema_name, source_table, source_column)
 ),
 needed AS (
     SELECT DISTINCT schema_name, upper(trim(target_table, ' ')) AS table_key,

@@ -12,7 +12,8 @@ WITH hits AS (
     WHERE db_side = 'source'
 )
 SELECT object_id,
-       CASE WHEN len(high) > 0 THEN 'High' WHEN len(medium) > 0 THEN 'Medium' ELSE 'Low' END AS risk,
+       CASE WHEN len(high) > 0 THEN 'High' WHEN len(medium) > 0 THEN 'Medium' ELSE 'Low'
+       END AS risk,
        len(high)::INTEGER AS high_hits, len(medium)::INTEGER AS medium_hits,
        coalesce(array_to_string(high || medium, ','), '') AS signals
 FROM hits

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shiftproof.functions.logic import or_zero
 from shiftproof.operators.keyed import lookup
 from shiftproof.operators.ordering import top_rows, with_rank, with_row_number
+from shiftproof.operators.salting import salted_lookup
 from shiftproof.sources.folder import read_table
 
 _DEPARTMENT = ["department_id"]
@@ -61,13 +62,13 @@ def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("p_name").alias("product_name"),
         F.col("p_retailprice").alias("price"),
     )
-    known_lines = lookup(lines, products, ["product_id"], "inner")
+    known_lines = salted_lookup(lines, products, ["product_id"], "inner")
     listed_orders = orders.where(F.col("customer_id").isNotNull()).join(
         known_lines.select("order_id").distinct(), "order_id", "left_semi"
     )
     newest_first = [F.desc_nulls_last("order_date"), "order_id"]
     numbered = with_row_number(listed_orders, ["customer_id"], newest_first, "order_no")
-    return lookup(known_lines, numbered, ["order_id"], "inner").select(
+    return salted_lookup(known_lines, numbered, ["order_id"], "inner", sketched=lines).select(
         "customer_id",
         F.col("order_no").cast("int"),
         "order_id",
@@ -79,7 +80,8 @@ def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "src_employees")
+    staff = read_table(spark, data_dir, "src_employees")
+    return staff.select("employee_id", "first_name", "last_name", "department_id", "salary")
 
 
 def _department_totals(staff: DataFrame) -> DataFrame:

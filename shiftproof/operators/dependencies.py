@@ -53,7 +53,7 @@ def independent_sets(catalog: DataFrame, max_per_task: int = MAX_REFERENCES_PER_
     references = materialize(_references(catalog))
     # With every reference going both ways, linked tables are exactly those that reach each other.
     both_ways = references.union(references.select("schema_name", "parent", "table_name"))
-    places = materialize(_solved(both_ways, max_per_task, _sets_by_joins))
+    places = materialize(_solved(both_ways, 2 * max_per_task, _sets_by_joins))
     sizes = {"set_tables": F.count("*"), "set_rows": F.sum("table_rows")}
     grouped = _with_groups(_tables(catalog), places, **sizes)
     return grouped.select(*_TABLE, F.col("group_name").alias("set_name"), *sizes)

@@ -14,9 +14,9 @@ from shiftproof.functions.logic import (
     record,
     sum_where,
 )
-from shiftproof.operators.keyed import lookup
 from shiftproof.operators.ordering import top_rows
 from shiftproof.operators.pairs import IN_SOURCE, TablePair
+from shiftproof.operators.salting import salted_lookup
 
 
 def compare_by_key(pair: TablePair) -> DataFrame:
@@ -123,7 +123,7 @@ def mismatch_causes(source: DataFrame, target: DataFrame, key: str) -> DataFrame
 
     mismatches = F.array(*map(mismatch, pair.value_columns))
     return (
-        lookup(pair.target, originals, [key], "inner")
+        salted_lookup(pair.target, originals, [key], "inner")
         .select(F.col(key).alias("_key"), F.inline(mismatches))
         .where(F.col("cause").isNotNull())
         .groupBy("column_name", "cause")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftproof.functions.logic import record
 from shiftproof.operators.keyed import lookup
+from shiftproof.operators.salting import salted_lookup
 from shiftproof.operators.shapes import union_all
 from shiftproof.scratch import materialize
 
@@ -24,7 +25,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     at_top = F.col("known").isNull()
     passes = [
         materialize(
-            lookup(links, nodes, ["parent"]).select(
+            salted_lookup(links, nodes, ["parent"]).select(
                 "node",
                 F.when(at_top, F.col("node")).otherwise(F.col("parent")).alias("top"),
                 (~at_top).cast("long").alias("steps"),
@@ -38,7 +39,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     while passes[-1].agg(F.bool_or(arrived) & F.bool_or(~arrived)).first()[0]:
         positions = union_all([*(earlier.where(arrived) for earlier in passes[:-1]), passes[-1]])
         onward = positions.select(F.col("node").alias("top"), F.struct("*").alias("next"))
-        jumped = lookup(passes[-1].where(~arrived), onward, ["top"], "inner")
+        jumped = salted_lookup(passes[-1].where(~arrived), onward, ["top"], "inner")
         steps = (F.col("steps") + F.col("next.steps")).alias("steps")
         passes.append(materialize(jumped.select("node", "next.top", steps, "next.broken")))
     endless = passes[-1].where(~arrived).select("node")

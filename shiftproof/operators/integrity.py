@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftproof.functions.canonical import fingerprint
 from shiftproof.functions.logic import all_filled, or_zero, pass_or_fail, record, sum_where
-from shiftproof.operators.keyed import lookup
+from shiftproof.operators.salting import salted_lookup
 from shiftproof.operators.shapes import aggregate_to_rows
 
 
@@ -62,13 +63,13 @@ def key_statistics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys held more than once, null included, with their copies and distinct versions.
 
-    Repeated keys are found from the key columns alone; only their rows are compared in full.
+    Versions are told apart by fingerprint, so only keys and digests are shuffled.
     """
-    repeated = _copies(rows, keys).where(F.col("copies") > 1).select(*keys)
-    versions = _copies(lookup(rows, repeated, keys, "left_semi", nulls_match=True), rows.columns)
+    versions = _copies(rows.withColumn("_print", fingerprint(rows.columns)), [*keys, "_print"])
     return (
         versions.groupBy(*keys)
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
+        .where(F.col("copies") > 1)
         .withColumn("conflicting", F.col("versions") > 1)
     )
 
@@ -102,7 +103,7 @@ def orphan_rows(
 ) -> DataFrame:
     """The child rows whose foreign key is filled but has no parent."""
     parents = _parent_keys(parent, parent_columns, columns)
-    return lookup(child.where(all_filled(columns)), parents, columns, "left_anti")
+    return salted_lookup(child.where(all_filled(columns)), parents, columns, "left_anti")
 
 
 def _parent_keys(parent: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:

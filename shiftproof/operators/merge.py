@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftproof.functions.logic import first_that_applies, replaced_where
-from shiftproof.operators.keyed import lookup
+from shiftproof.operators.salting import salted_lookup
 
 ROW_ACTION = "row_action"
 INSERTED = "inserted"
@@ -29,7 +29,7 @@ def merged_rows(
     batch lacks; the other batch rows are inserted. If `version` names columns, a batch row only
     replaces rows that are older by them, so neither late nor repeated batches do harm.
 
-    Spark cannot split a hot key in a full outer join. So the target first gains a blank row for
+    A hot key cannot be split in a full outer join. So the target first gains a blank row for
     each new key, which takes only the key columns, and one left join then fills all rows alike.
     """
     blanks = new_rows(batch.select(*keys), target, keys).withColumn("_is_new", F.lit(True))
@@ -42,8 +42,9 @@ def merged_rows(
         replaced &= is_new | (offered > F.struct(*version))
     updates = replaced_where(replaced, {name: incoming[name] for name in values})
     action = first_that_applies({INSERTED: is_new, UPDATED: replaced}, KEPT)
+    offers = batch.select(*keys, F.struct(*values).alias("_incoming"))
     return (
-        lookup(rows, batch.select(*keys, F.struct(*values).alias("_incoming")), keys)
+        salted_lookup(rows, offers, keys, sketched=target)
         .withColumns({**updates, ROW_ACTION: action})
         .drop("_incoming", "_is_new")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shiftproof.functions.logic import or_zero
 from shiftproof.operators.keyed import lookup
+from shiftproof.operators.salting import salted_lookup
 from shiftproof.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -39,7 +40,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> D
     ties = rows.groupBy(*group, value).agg(F.count("*").alias("_ties"))
     ahead = with_preceding_total(ties, group, [F.desc_nulls_last(value)], F.col("_ties"), name)
     ranks = ahead.select(*group, value, (F.col(name) + 1).alias(name))
-    return lookup(rows, ranks, [*group, value], nulls_match=True)
+    return salted_lookup(rows, ranks, [*group, value], nulls_match=True)
 
 
 def with_preceding_total(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shiftproof.functions.text import column_named
 from shiftproof.operators.load_history import daily_deltas, daily_marks, daily_outcomes
+from shiftproof.operators.salting import clustered
 from shiftproof.plans.spec import TablePlan
 from shiftproof.scratch import materialize
 from shiftproof.sources.control import ControlTable
@@ -77,7 +78,7 @@ def replay_daily_loads(
     marks = materialize(daily_marks(changes, mark, arrival, EARLIEST_TIME_MARK))
     deltas = daily_deltas(changes, marks, mark, arrival)
     path = warehouse.path(f"deltas/{table_name}/{Run().stamp}")
-    deltas.hint("rebalance", "run_date").write.partitionBy("run_date").parquet(path)
+    clustered(deltas, ["run_date"]).write.partitionBy("run_date").parquet(path)
     (last_mark,) = marks.agg(F.max("new_mark").cast("string")).first()
     warehouse.control.update(table_name, last_mark=last_mark or EARLIEST_TIME_MARK)
     return daily_outcomes(marks, warehouse.spark.read.schema(deltas.schema).parquet(path))

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shiftproof.operators.salting import clustered
+
 RANGE_NO = "range_no"
 NULL_RANGE = -1
 DEFAULT_WIDTH = 50_000
@@ -53,11 +55,11 @@ class RangedCopy:
         )
 
     def write(self, rows: DataFrame) -> None:
-        """Write the rows. Rebalancing spreads a crowded folder over as many tasks as it needs."""
+        """Write the rows. A crowded range is spread over as many tasks as it needs."""
         (
             rows.withColumn(RANGE_NO, self._range_of_key())
             .withColumn(_FOLDER, F.col(RANGE_NO) - F.pmod(RANGE_NO, self.ranges_per_folder))
-            .hint("rebalance", _FOLDER)
+            .transform(clustered, [_FOLDER])
             .sortWithinPartitions(_FOLDER, self.key)
             .write.partitionBy(_FOLDER)
             .parquet(self.path)

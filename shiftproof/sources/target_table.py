@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftproof.functions.times import MICROSECOND_OPTIONS
-from shiftproof.operators.keyed import lookup
 from shiftproof.operators.merge import INSERTED, KEPT, ROW_ACTION, added_fields, merged_rows
 from shiftproof.sources.storage import Journal, Location
 
@@ -148,7 +147,7 @@ class TargetTable:
             return version.files
         file_name = F.col("_metadata.file_name").alias("_file")
         stored = self._scan(version.schema, version.files).select(*keys, file_name)
-        matches = lookup(stored, batch.select(*keys), keys, "left_semi")
+        matches = stored.distinct().join(batch, list(keys), "left_semi")
         names = {unquote(row["_file"]) for row in matches.select("_file").distinct().collect()}
         return {path for path in version.files if path.rpartition("/")[2] in names}
 

@@ -56,11 +56,15 @@ def failing_on(rows, column, value):
     return rows.withColumn(column, broken.otherwise(F.col(column)))
 
 
+def initial_plan(frame):
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(frame):
     """The physical plan after running the query, with adaptive execution's decisions."""
     frame.collect()
-    plan = frame._jdf.queryExecution().executedPlan().toString()
-    return plan.partition("== Initial Plan ==")[0]
+    return initial_plan(frame).partition("== Initial Plan ==")[0]
 
 
 def _alike(row, other):

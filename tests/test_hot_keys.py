@@ -1,6 +1,7 @@
 """One key may hold much of a table. Results must be exact and no task may get that key alone."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from shiftproof.operators import ordering
 from shiftproof.operators.keyed import lookup
 from shiftproof.operators.merge import merged_rows
+from shiftproof.operators.salting import clustered, salted_lookup
 from tests.support import assert_rows, final_plan, rows_of, table
 
 
@@ -20,6 +22,7 @@ def hot_rows(spark, configure):
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
@@ -49,9 +52,31 @@ def test_a_lookup_between_two_aggregations_splits_the_hot_key(hot_rows):
     assert "skew=true" in final_plan(counted)
 
 
-def test_a_merge_splits_the_targets_hot_key(spark, hot_rows):
+def largest_share(frame):
+    """The share of the rows that the busiest task produces."""
+    tasks = Counter(row[-1] for row in rows_of(frame.withColumn("task", F.spark_partition_id())))
+    return max(tasks.values()) / tasks.total()
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_salting_does_not_change_a_result(spark, how, nulls_match):
+    rows = table(spark, "key bigint", zip([None, 1, 2] * 50 + [3, 4]))
+    names = table(spark, "key int, name string", [(None, "none"), (1, "hot"), (3, "cold")])
+    expected = rows_of(lookup(rows, names, ["key"], how, nulls_match))
+    assert_rows(salted_lookup(rows, names, ["key"], how, nulls_match), expected)
+
+
+def test_a_merge_spreads_the_hot_key_without_sparks_help(spark, configure, hot_rows):
+    configure({"spark.sql.adaptive.enabled": "false"})
     batch = spark.range(0, 40_000, 4).select(F.col("id").alias("key"), F.col("id").alias("value"))
-    assert "skew=true" in final_plan(merged_rows(hot_rows, batch, ["key"]))
+    assert largest_share(merged_rows(hot_rows, batch, ["key"])) < 0.1
+
+
+def test_a_partitioned_write_spreads_the_hot_value(configure, hot_rows):
+    configure({"spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "false"})
+    assert largest_share(hot_rows.hint("rebalance", "key")) > 0.3
+    assert largest_share(clustered(hot_rows, ["key"])) < 0.1
 
 
 def test_null_keys_match_only_on_request(spark):
