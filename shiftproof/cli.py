@@ -1,93 +1,164 @@
-"""The command line: check, migrate and validate by a JSON plan, or run a ready-made job."""
+"""The command line: plan, run and prove a migration, or run a ready-made job."""
 
-import argparse
 import json
 import logging
-from collections.abc import Sequence
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
+from string import Template
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftproof.functions.logic import PASS
+from shiftproof.functions.naming import CONVENTIONS
 from shiftproof.jobs import all_jobs
+from shiftproof.operators.differences import key_differences
+from shiftproof.operators.failure_guidance import guidance_for
+from shiftproof.plans.drafting import Naming, draft_tables, matching_tables
 from shiftproof.plans.migration import migrate
 from shiftproof.plans.precheck import dry_run
+from shiftproof.plans.repair import reload_mismatched
 from shiftproof.plans.run_report import run_reports, table_outcomes
-from shiftproof.plans.spec import MigrationPlan, OpenTable, TablePlan
-from shiftproof.plans.validation import Findings, reconcile_tables, status_of
+from shiftproof.plans.spec import LoadMode, MigrationPlan, TablePlan
+from shiftproof.plans.validation import Findings, planned_pair, reconcile_tables, status_of
 from shiftproof.session import build_session
-from shiftproof.sources.folder import read_table
-from shiftproof.sources.warehouse import Warehouse
+from shiftproof.sources.folder import Folder
+from shiftproof.sources.interfaces import Source
+from shiftproof.sources.jdbc import Database
+from shiftproof.sources.warehouse import Run, Warehouse
+
+_SOURCE_HELP = "a folder of Parquet tables, or a database's connection file ending in .json"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a validation failed, else 0."""
+    """Run one command. The exit status is 1 if it found a target to be wrong, else 0."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     return options.command(options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shiftproof", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="shiftproof", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    for name, command in {"check": _check, "migrate": _migrate, "validate": _validate}.items():
-        planned = commands.add_parser(name, help=command.__doc__)
-        planned.set_defaults(command=command)
-        planned.add_argument("plan", type=Path, help="the migration plan, a JSON file")
-        planned.add_argument("--source", required=True, help="the folder of source tables")
-        planned.add_argument("--warehouse", required=True, help="the folder of targets and reports")
-        if command is _migrate:
-            planned.add_argument("--resume", action="store_true", help="skip finished tables")
-
-    commands.add_parser("jobs", help=_list_jobs.__doc__).set_defaults(command=_list_jobs)
-
-    run = commands.add_parser("run", help=_run_job.__doc__)
-    run.set_defaults(command=_run_job)
-    run.add_argument("job", choices=all_jobs(), metavar="job", help="a name that 'jobs' lists")
-    run.add_argument("--source", required=True, help="the folder of tables")
-    run.add_argument("--output", help="a new folder for the result; otherwise show its first rows")
+    def command(name: str, run: Callable[[Namespace], int]) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(command=run)
+        return added
+
+    def planned_command(name: str, run: Callable[[Namespace], int]) -> ArgumentParser:
+        added = command(name, run)
+        added.add_argument("plan", type=Path, help="the migration plan, a JSON file")
+        added.add_argument("--source", required=True, help=_SOURCE_HELP)
+        added.add_argument("--warehouse", required=True, help="the folder of targets and reports")
+        added.add_argument("--target", type=Path, help="the target database's connection file")
+        return added
+
+    draft = command("plan", _plan)
+    draft.add_argument("name", help="what reports will call this set of tables")
+    draft.add_argument("--source", required=True, help=_SOURCE_HELP)
+    draft.add_argument("--tables", nargs="+", help="the tables to move; by default all")
+    draft.add_argument("--exclude", nargs="+", default=[], metavar="TABLE.COLUMN")
+    draft.add_argument("--naming", choices=CONVENTIONS, default="preserve")
+    draft.add_argument("--prefix", default="", help="put before every target table's name")
+    draft.add_argument("--mode", choices=list(map(str, LoadMode)), default=LoadMode.APPEND)
+
+    planned_command("check", _check)
+    resumable = planned_command("migrate", _migrate)
+    resumable.add_argument("--resume", action="store_true", help="skip finished tables")
+    planned_command("validate", _validate)
+    planned_command("diff", _diff)
+    planned_command("repair", _repair)
+    command("status", _status).add_argument("--warehouse", required=True)
+
+    command("jobs", _list_jobs)
+    job = command("run", _run_job)
+    job.add_argument("job", choices=all_jobs(), metavar="job", help="a name that 'jobs' lists")
+    job.add_argument("--source", required=True, help="the folder of tables")
+    job.add_argument("--output", help="a new folder for the result; otherwise show its first rows")
     return parser
 
 
-def _check(options: argparse.Namespace) -> int:
-    """Count both sides and foresee rejected rows, writing nothing."""
-    plan, warehouse, open_source = _migration(options)
+def _plan(options: Namespace) -> int:
+    """Discover a source's tables and keys, and print a plan for review."""
+    spark = build_session()
+    source = _source(spark, options.source)
+    names = matching_tables(source, options.tables) if options.tables else source.table_names()
+    if not names:
+        raise SystemExit(f"Found no table to move in {options.source}")
+    naming = Naming(options.naming, options.prefix)
+    tables = draft_tables(spark, source, names, naming, options.exclude)
+    plan = MigrationPlan(options.name, tables, LoadMode(options.mode))
+    print(json.dumps(plan.to_json(), indent=2, ensure_ascii=False))
+    return 0
 
-    def find_target(table: TablePlan) -> DataFrame | None:
-        target = warehouse.table(table.name)
-        return target.read() if target.exists() else None
 
-    dry_run(plan.tables, open_source, find_target).show(len(plan.tables), truncate=False)
+def _check(options: Namespace) -> int:
+    """Count both sides and foresee rejected rows, writing nothing."""
+    sides = _Sides.of(options)
+    sides.show(dry_run(sides.plan.tables, sides.open_source, sides.find_target))
     return 0
 
 
-def _migrate(options: argparse.Namespace) -> int:
+def _migrate(options: Namespace) -> int:
     """Load all tables of a plan, validate them and write a run report."""
-    plan, warehouse, open_source = _migration(options)
-    result = migrate(warehouse, plan, open_source, options.resume)
-    report = run_reports(warehouse).where(F.col("run_id") == result.run.id)
-    table_outcomes(report).drop("run_id").show(len(plan.tables), truncate=False)
+    sides = _Sides.of(options)
+    result = migrate(sides.warehouse, sides.plan, sides.open_source, options.resume)
+    report = run_reports(sides.warehouse).where(F.col("run_id") == result.run.id)
+    sides.show(table_outcomes(report))
     return _verdict(result.findings)
 
 
-def _validate(options: argparse.Namespace) -> int:
+def _validate(options: Namespace) -> int:
     """Reconcile every target with its source, column by column."""
-    plan, warehouse, open_source = _migration(options)
-    findings = reconcile_tables(
-        warehouse, plan.tables, open_source, lambda table: warehouse.table(table.name).read()
-    )
-    return _verdict(findings)
+    sides = _Sides.of(options)
+    tables = sides.plan.tables
+    return _verdict(reconcile_tables(sides.warehouse, tables, sides.open_source, sides.open_target))
+
+
+def _diff(options: Namespace) -> int:
+    """Write the missing, surplus, changed and repeated keys of every table that has a key."""
+    sides, run, differs = _Sides.of(options), Run(), False
+    for table in (table for table in sides.plan.tables if table.keys):
+        pair = planned_pair(table, sides.open_source(table), sides.open_target(table))
+        path = sides.warehouse.path(f"differences/{table.name}/{run.stamp}")
+        key_differences(pair).write.parquet(path)
+        tally = sides.warehouse.spark.read.parquet(path).groupBy("diff_type").count().collect()
+        found = ", ".join(f"{count} {kind}" for kind, count in sorted(tally))
+        print(f"{table.name}: {found}; see {path}" if found else f"{table.name}: no differences")
+        differs |= bool(found)
+    return int(differs)
+
+
+def _repair(options: Namespace) -> int:
+    """Replace the targets that differ from their source, and compare them again."""
+    sides = _Sides.of(options)
+    report = reload_mismatched(sides.warehouse, sides.plan.tables, sides.open_source)
+    after = report.where(F.col("stage") == "after").drop("stage")
+    sides.show(after)
+    return 0 if after.where(F.col("status") != PASS).isEmpty() else 1
+
+
+def _status(options: Namespace) -> int:
+    """Show each table's watermark and how its last load went."""
+    states = Warehouse(build_session(), options.warehouse).control.read()
+    states.orderBy("table_name").show(states.count(), truncate=False)
+    return 0
 
 
-def _list_jobs(_options: argparse.Namespace) -> int:
+def _list_jobs(_options: Namespace) -> int:
     """List the ready-made jobs."""
     for name, job in all_jobs().items():
         print(f"{name:26} {job.__doc__.splitlines()[0]}")
     return 0
 
 
-def _run_job(options: argparse.Namespace) -> int:
+def _run_job(options: Namespace) -> int:
     """Run a ready-made job."""
     result = all_jobs()[options.job](build_session(), options.source)
     if options.output:
@@ -97,15 +168,55 @@ def _run_job(options: argparse.Namespace) -> int:
     return 0
 
 
-def _migration(options: argparse.Namespace) -> tuple[MigrationPlan, Warehouse, OpenTable]:
+@dataclass(frozen=True)
+class _Sides:
+    """A plan together with the source and the warehouse that the command line names."""
+
+    plan: MigrationPlan
+    source: Source
+    warehouse: Warehouse
+
+    @classmethod
+    def of(cls, options: Namespace) -> "_Sides":
+        with _document(options.plan) as document:
+            plan = MigrationPlan.from_json(document)
+            plan.require_complete()
+        spark = build_session()
+        target = options.target and _database(spark, options.target)
+        warehouse = Warehouse(spark, options.warehouse, target)
+        return cls(plan, _source(spark, options.source), warehouse)
+
+    def open_source(self, table: TablePlan) -> DataFrame:
+        return table.source_in(self.source)
+
+    def open_target(self, table: TablePlan) -> DataFrame:
+        return table.target_in(self.warehouse).read()
+
+    def find_target(self, table: TablePlan) -> DataFrame | None:
+        return self.open_target(table) if table.target_in(self.warehouse).exists() else None
+
+    def show(self, per_table: DataFrame) -> None:
+        per_table.drop("run_id").orderBy("table_name").show(len(self.plan.tables), truncate=False)
+
+
+def _source(spark: SparkSession, place: str) -> Source:
+    return _database(spark, Path(place)) if place.endswith(".json") else Folder(spark, place)
+
+
+def _database(spark: SparkSession, connection_file: Path) -> Database:
+    """Connection properties may name environment variables, which keeps secrets out of the file."""
+    with _document(connection_file) as document:
+        written = document.pop("properties", {})
+        properties = {name: Template(text).substitute(os.environ) for name, text in written.items()}
+        return Database(spark, properties=properties, **document)
+
+
+@contextmanager
+def _document(path: Path) -> Iterator[Any]:
     try:
-        plan = MigrationPlan.from_json(json.loads(options.plan.read_text(encoding="utf-8")))
-        plan.require_complete()
+        yield json.loads(path.read_text(encoding="utf-8"))
     except (OSError, KeyError, TypeError, ValueError) as error:
-        raise SystemExit(f"{options.plan} is not a usable plan: {error!r}") from error
-    spark = build_session()
-    warehouse = Warehouse(spark, options.warehouse)
-    return plan, warehouse, lambda table: read_table(spark, options.source, table.source)
+        raise SystemExit(f"{path} is not usable: {error!r}") from error
 
 
 def _verdict(findings: Findings) -> int:
@@ -114,6 +225,8 @@ def _verdict(findings: Findings) -> int:
             f"{check.table_name}.{check.column_name}: {check.check_name} failed",
             f"(expected {check.source_value}, found {check.target_value})",
         )
+    for name in dict.fromkeys(check.check_name for check in findings.failures):
+        print(f"{name}: {guidance_for(name)}")
     for warning in findings.warnings:
         print(f"Warning: {warning}")
     print(f"Verdict: {status_of(findings.passed)}")

@@ -16,6 +16,14 @@ def pascal_case(name: Column) -> Column:
     return F.array_join(F.transform(_words(name), _capitalised), "")
 
 
+CONVENTIONS = {
+    "preserve": lambda name: name,
+    "lowercase": F.lower,
+    "snake_case": snake_case,
+    "pascal_case": pascal_case,
+}
+
+
 def looks_like_key(name: Column) -> Column:
     """Whether a column is named ID or ends in _ID; a bare 'ID' ending would also hit 'PAID'."""
     upper = F.upper(name)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftproof.operators.mapping import ColumnMapping
 from shiftproof.operators.pairs import TablePair
-from shiftproof.plans.spec import ForeignKey, TablePlan
+from shiftproof.plans.spec import TablePlan
 from shiftproof.sources.folder import find_table, read_table, table_path
+from shiftproof.sources.interfaces import ForeignKey
 from shiftproof.sources.warehouse import Warehouse, new_warehouse
 
 # The source's change number and time at the moment when the target was last loaded.

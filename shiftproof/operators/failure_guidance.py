@@ -66,10 +66,16 @@ _GUIDANCE = {
 }
 
 
+def guidance_for(kind: str) -> str:
+    """The likely cause and the impact of a failed check of this kind."""
+    cause, impact = _GUIDANCE.get(kind, _GUIDANCE[_UNKNOWN_KIND])
+    return f"Likely cause: {cause}. Impact: {impact}."
+
+
 def explained_failures(reports: DataFrame) -> DataFrame:
     """Every failed check with the kind that its name starts with, and guidance for that kind."""
     kinds = {kind: F.col("check_name").startswith(kind) for kind in _GUIDANCE}
-    texts = {kind: "Likely cause: {}. Impact: {}.".format(*of) for kind, of in _GUIDANCE.items()}
+    texts = {kind: guidance_for(kind) for kind in _GUIDANCE}
     explanation = F.concat_ws(
         " ",
         translated(F.col("guidance_key"), texts),

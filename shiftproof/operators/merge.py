@@ -1,4 +1,8 @@
-"""Combining a batch of rows with the rows that a target already holds."""
+"""Combining a batch of rows with the rows that a target already holds.
+
+A target is often thousands of times larger than its batch. If the caller has counted the batch and
+it is small, its keys are broadcast, and only the target rows with those keys are ever shuffled.
+"""
 
 from collections.abc import Sequence
 
@@ -7,59 +11,78 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftproof.functions.logic import first_that_applies, replaced_where
-from shiftproof.operators.salting import salted_lookup
+from shiftproof.operators.salting import salted_full_join, salted_lookup
 
 ROW_ACTION = "row_action"
 INSERTED = "inserted"
 UPDATED = "updated"
 KEPT = "kept"
 
+MOST_BROADCAST_KEYS = 200_000
+
+
+def matched_rows(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int | None = None
+) -> DataFrame:
+    """The target rows whose key is in the batch, which holds each key once."""
+    if _is_small(batch_rows):
+        return target.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+    return salted_lookup(target, batch.select(*keys), keys, "left_semi")
+
 
-def new_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+def new_rows(
+    batch: DataFrame, target: DataFrame, keys: Sequence[str], batch_rows: int | None = None
+) -> DataFrame:
     """The batch rows whose key the target lacks. A null key matches nothing."""
-    return batch.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    held = target.select(*keys)
+    if _is_small(batch_rows):
+        held = matched_rows(held, batch, keys, batch_rows)
+    return batch.join(held.distinct(), list(keys), "left_anti")
 
 
 def merged_rows(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
+    target: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str] = (),
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """The target after a merge, with each row's `row_action`. Batch keys are unique and not null.
 
     Every target row with a batch row's key takes that row's values and keeps the columns that the
     batch lacks; the other batch rows are inserted. If `version` names columns, a batch row only
     replaces rows that are older by them, so neither late nor repeated batches do harm.
-
-    A hot key cannot be split in a full outer join. So the target first gains a blank row for
-    each new key, which takes only the key columns, and one left join then fills all rows alike.
     """
-    blanks = new_rows(batch.select(*keys), target, keys).withColumn("_is_new", F.lit(True))
-    rows = target.unionByName(blanks, allowMissingColumns=True)
-    values = batch.drop(*keys).columns
-    incoming, is_new = F.col("_incoming"), F.col("_is_new").isNotNull()
-    replaced = incoming.isNotNull()
+    if not _is_small(batch_rows):
+        return _merged_by_join(target, batch, keys, version)
+    merged = _merged_by_join(matched_rows(target, batch, keys, batch_rows), batch, keys, version)
+    others = target.join(F.broadcast(batch.select(*keys)), list(keys), "left_anti")
+    return merged.unionByName(others.withColumn(ROW_ACTION, F.lit(KEPT)))
+
+
+def added_fields(target: T.StructType, batch: T.StructType) -> list[T.StructField]:
+    """The batch's columns that the target lacks, whatever their case."""
+    held = {name.lower() for name in target.names}
+    return [T.StructField(f.name, f.dataType) for f in batch if f.name.lower() not in held]
+
+
+def _is_small(batch_rows: int | None) -> bool:
+    return batch_rows is not None and batch_rows <= MOST_BROADCAST_KEYS
+
+
+def _merged_by_join(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    offered = {name: f"_offered_{number}" for number, name in enumerate(batch.drop(*keys).columns)}
+    offers = batch.withColumnsRenamed(offered).withColumn("_in_batch", F.lit(True))
+    is_new, replaced = F.col("_in_target").isNull(), F.col("_in_batch")
     if version:
-        offered = F.struct(*[incoming[name].alias(name) for name in version])
-        replaced &= is_new | (offered > F.struct(*version))
-    updates = replaced_where(replaced, {name: incoming[name] for name in values})
+        offered_version = F.struct(*[F.col(offered[name]).alias(name) for name in version])
+        replaced &= is_new | (offered_version > F.struct(*version))
+    updates = replaced_where(replaced, {name: F.col(offer) for name, offer in offered.items()})
     action = first_that_applies({INSERTED: is_new, UPDATED: replaced}, KEPT)
-    offers = batch.select(*keys, F.struct(*values).alias("_incoming"))
     return (
-        salted_lookup(rows, offers, keys, sketched=target)
+        salted_full_join(target.withColumn("_in_target", F.lit(True)), offers, keys)
         .withColumns({**updates, ROW_ACTION: action})
-        .drop("_incoming", "_is_new")
+        .select(*target.columns, ROW_ACTION)
     )
-
-
-def added_fields(target: T.StructType, batch: T.StructType) -> list[T.StructField]:
-    """The batch's columns that the target lacks, whatever their case.
-
-    A column never changes its type by being written to, so a clash of types is an error.
-    """
-    held = {field.name.lower(): field.dataType.simpleString() for field in target}
-    for field in batch:
-        given = field.dataType.simpleString()
-        if held.get(field.name.lower(), given) != given:
-            raise ValueError(
-                f"Column {field.name} is {held[field.name.lower()]} in the target, not {given}"
-            )
-    return [T.StructField(f.name, f.dataType) for f in batch if f.name.lower() not in held]

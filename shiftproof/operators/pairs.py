@@ -56,6 +56,11 @@ class TablePair:
         trimmed = {name: F.rtrim(name) for name in self.text_columns}
         return self.transform(lambda rows: rows.withColumns(trimmed))
 
+    def with_empty_as_null(self) -> "TablePair":
+        """The pair with null for empty text, which some systems cannot tell apart."""
+        nulled = {name: F.when(F.col(name) != "", F.col(name)) for name in self.text_columns}
+        return self.transform(lambda rows: rows.withColumns(nulled))
+
     def stacked(self) -> DataFrame:
         """The rows of both sides, told apart by the flag `IN_SOURCE`."""
         source = self.source.withColumn(IN_SOURCE, F.lit(True))

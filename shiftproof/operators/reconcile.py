@@ -33,20 +33,25 @@ from shiftproof.operators.shapes import aggregate_to_rows, union_all
 _ORDER_FREE = T.DecimalType(34, 10)
 
 
-def pair_checks(pair: TablePair, per_column: bool = True) -> DataFrame:
+def pair_checks(
+    pair: TablePair, per_column: bool = True, key_faults_inherited: bool = False
+) -> DataFrame:
     """Run the count, key and checksum checks of a pair and, if asked, those of each column.
 
     Each side is scanned twice, however many columns it has: once for all totals and extremes and
-    once for all distinct counts. Trailing spaces never count.
+    once for all distinct counts. Trailing spaces never count. Null and repeated keys fail on either
+    side, unless `key_faults_inherited`: then the target may have as many as the source.
     """
     measured = pair.unpadded().side_by_side(
         lambda rows: _measurements(rows, pair.keys, per_column), "check_name", "column_name"
     )
     name, source, target = F.col("check_name"), F.col("source_value"), F.col("target_value")
     on_key = name.isin(checks.NULL_KEY, checks.DUPLICATE_KEY)
+    growth = target.try_cast("long") - source.try_cast("long")
+    keys_sound = growth <= 0 if key_faults_inherited else (source == "0") & (target == "0")
     passed = (
-        F.when(on_key, (source == "0") & (target == "0"))
-        .when(name == checks.MAX_LENGTH, target.try_cast("long") >= source.try_cast("long"))
+        F.when(on_key, keys_sound)
+        .when(name == checks.MAX_LENGTH, growth >= 0)
         .otherwise(source.eqNullSafe(target))
     )
     categories = {checks.INTEGRITY: on_key, checks.COMPLETENESS: name.contains("Count")}

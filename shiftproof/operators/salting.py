@@ -1,11 +1,12 @@
 """Spreading the rows of hot keys over many tasks.
 
-Spark splits a partition by itself only once it holds hundreds of megabytes, and a hot key slows
-its task down long before that. So one pass over the key columns sketches the most frequent keys,
-and each of those gets salts in proportion to its share of the rows. The sketch decides how evenly
-the work is spread, never what the result is.
+Spark splits a partition by itself only once it holds hundreds of megabytes, and never in a full
+outer join. So one pass over the key columns sketches the most frequent keys, and each of those gets
+salts in proportion to its share of the rows. The sketch decides how evenly the work is spread,
+never what the result is.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,8 @@ from shiftproof.functions.text import column_named
 from shiftproof.operators.keyed import lookup
 
 _SALT = "_salt"
-_MOST_SALTED_KEYS = 100
-_SKETCHED_KEYS = 2_000
+_MOST_SALTED_KEYS = 1_000
+_SKETCHED_KEYS = 10_000
 # More salts than a key's fair share of tasks, because several salts may hash to the same task.
 _SALTS_PER_TASK = 4
 
@@ -39,8 +40,29 @@ def salted_lookup(
         return lookup(rows, table, keys, how, nulls_match)
     if not nulls_match:
         table = table.where(all_filled(keys))
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(_salted(rows, salts), repeated, [*keys, _SALT], how, nulls_match=True).drop(_SALT)
+    salted, repeated = _salted(rows, salts), _repeated(table, salts)
+    return lookup(salted, repeated, [*keys, _SALT], how, nulls_match=True).drop(_SALT)
+
+
+def salted_full_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The full outer join of `rows`, in which a key may be very frequent, to one row per key.
+
+    A row of `table` is only repeated if `rows` holds its key. Repeats that then find no partner
+    under their salt are surplus, so they are left out.
+    """
+    salts = _salt_count(rows, keys)
+    if salts is None:
+        return rows.join(table, list(keys), "full")
+    # Bounded by the number of salted keys.
+    hot_keys = F.broadcast(rows.where(salts > 1).select(*keys, salts.alias("_salts")).distinct())
+    repeated = _repeated(table.join(hot_keys, list(keys), "left"), F.coalesce("_salts", F.lit(1)))
+    return (
+        _salted(rows, salts)
+        .withColumn("_in_rows", F.lit(True))
+        .join(repeated, [*keys, _SALT], "full")
+        .where(F.col("_in_rows") | F.col("_salts").isNull())
+        .drop(_SALT, "_salts", "_in_rows")
+    )
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,12 +84,12 @@ def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     all_salts = min(tasks * _SALTS_PER_TASK, total)
-    shares = {hashed: all_salts * count // total for hashed, count in frequent}
-    hot = {hashed: salts for hashed, salts in shares.items() if salts > 1}
-    if not hot:
-        return None
-    salts_by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.coalesce(F.try_element_at(salts_by_hash.cast("map<long,long>"), key_hash), F.lit(1))
+    hashes_by_salts = defaultdict(list)
+    for hashed, count in frequent:
+        if (salts := all_salts * count // total) > 1:
+            hashes_by_salts[salts].append(hashed)
+    choices = [F.when(key_hash.isin(hashes), salts) for salts, hashes in hashes_by_salts.items()]
+    return F.coalesce(*choices, F.lit(1)) if choices else None
 
 
 def _salted(rows: DataFrame, salts: Column) -> DataFrame:
@@ -75,3 +97,7 @@ def _salted(rows: DataFrame, salts: Column) -> DataFrame:
     # separates exact copies.
     scatter = F.xxhash64(F.spark_partition_id(), *map(column_named, rows.columns))
     return rows.withColumn(_SALT, F.when(salts > 1, F.pmod(scatter, salts)).otherwise(0))
+
+
+def _repeated(table: DataFrame, salts: Column) -> DataFrame:
+    return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

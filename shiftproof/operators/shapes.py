@@ -3,8 +3,14 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that it costs no task."""
+    return spark.range(1).select().to(schema.toNullable()).limit(0)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,10 +63,16 @@ class Batch:
         """How many rows the target cannot take."""
         return self.rows_read - self.accepted_rows
 
+    @property
+    def kept_rows(self) -> int:
+        """How many accepted rows are left once each key is down to one."""
+        return self.accepted_rows - self.repeats
+
     def rejected(self) -> DataFrame:
         """The rows that the target cannot take, unchanged, with their offending columns."""
         return rejected_rows(self.source, self.plan.columns)
 
+    @cached_property
     def accepted(self) -> DataFrame:
         """The other rows, in the target's names and types."""
         return loadable_rows(self.source, self.plan.columns)
@@ -80,7 +87,7 @@ class Batch:
 
     def _one_per_key(self, choose: Callable[..., DataFrame], order: Sequence[str]) -> DataFrame:
         if not self.repeats:
-            return self.accepted()
+            return self.accepted
         ranks = {f"_rank_{number}": column_named(name) for number, name in enumerate(order)}
         ranked = loadable_rows(
             self.source, self.plan.columns, *[rank.alias(name) for name, rank in ranks.items()]

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from shiftproof.operators.load_history import replayed_control_table
-from shiftproof.sources.target_table import TargetTable
+from shiftproof.sources.file_table import FileTable
 from shiftproof.sources.warehouse import Warehouse
 
 
-def store_check_results(warehouse: Warehouse, reports: DataFrame) -> TargetTable:
+def store_check_results(warehouse: Warehouse, reports: DataFrame) -> FileTable:
     """Keep the runs' check results as JSON, one line per run, so they can be read without a rerun.
 
     Storing a run again replaces its results and keeps those of all other runs.
@@ -17,7 +17,7 @@ def store_check_results(warehouse: Warehouse, reports: DataFrame) -> TargetTable
     return store
 
 
-def rebuild_control_table(warehouse: Warehouse, reports: DataFrame) -> TargetTable:
+def rebuild_control_table(warehouse: Warehouse, reports: DataFrame) -> FileTable:
     """Write one row per source table from the whole history, so a second replay changes nothing."""
     table = warehouse.table("table_watermarks")
     table.replace(replayed_control_table(reports))

@@ -5,13 +5,15 @@ import time
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shiftproof.operators.merge import INSERTED, ROW_ACTION, added_fields, new_rows
+from shiftproof.functions.text import column_named
+from shiftproof.operators.merge import added_fields, new_rows
 from shiftproof.plans.batch import Batch
 from shiftproof.plans.spec import LoadMode, TablePlan
 from shiftproof.plans.watermarks import rows_after
-from shiftproof.sources.target_table import Note, TargetTable
+from shiftproof.retries import Retries
+from shiftproof.scratch import materialize
+from shiftproof.sources.interfaces import Note, Target
 from shiftproof.sources.warehouse import Run, Warehouse
 from shiftproof.statuses import (
     BROKE_OFF,
@@ -82,8 +84,8 @@ def load_table(
 
     Rows that the target cannot take go to the quarantine and stop nothing. They show there, and the
     watermark moves, only once the target is written; should the job stop in between, the next load
-    catches up on both. `source` is scanned more than once, so it must give the same rows each
-    time, as files and database extracts do.
+    catches up on both. `source` is scanned more than once. Unless it is read from files, what the
+    load needs of it is therefore first copied to the shared folder.
     """
     mode, run, started = LoadMode(mode), run or Run(), time.perf_counter()
     try:
@@ -123,11 +125,12 @@ def _load(
     warehouse: Warehouse, plan: TablePlan, source: DataFrame, mode: LoadMode, run: Run
 ) -> LoadResult:
     _require_loadable(plan, mode)
-    target = warehouse.table(plan.name)
+    target = plan.target_in(warehouse)
     _settle_last_write(warehouse, plan.name, target)
     mark = warehouse.control.state(plan.name).last_mark
     if mode.follows_mark:
         source = rows_after(source, plan.mark_column, mark)
+    source = _repeatable(source, plan)
     batch = Batch.screen(source, plan, by_key=not mode.replaces, keys_required=mode.merges)
     if mode is LoadMode.UPSERT and batch.repeats:
         raise ValueError(f"{batch.repeats} source rows repeat a key, so the merge is ambiguous")
@@ -143,9 +146,9 @@ def _load(
         new_mark=mark if batch.greatest_mark is None else batch.greatest_mark,
     )
     if not batch.rows_read and (mode is LoadMode.FULL or mode.follows_mark):
-        target.create(batch.accepted().schema)
+        target.create(batch.accepted.schema)
         outcome = SKIPPED_NO_DELTA if mode.follows_mark else SKIPPED_EMPTY_SOURCE
-        return replace(result, outcome=outcome, target_rows=target.read().count())
+        return replace(result, outcome=outcome, target_rows=target.row_counts().total)
 
     if batch.failed_rows:
         warehouse.draft_quarantine(plan.name, run, batch.rejected())
@@ -163,7 +166,14 @@ def _require_loadable(plan: TablePlan, mode: LoadMode) -> None:
         raise ValueError(f"A load in mode {mode} needs a mark column")
 
 
-def _settle_last_write(warehouse: Warehouse, table_name: str, target: TargetTable) -> None:
+def _repeatable(source: DataFrame, plan: TablePlan) -> DataFrame:
+    if source.inputFiles():
+        return source
+    needed = source.select(*map(column_named, plan.source_columns))
+    return Retries().run(lambda: materialize(needed))
+
+
+def _settle_last_write(warehouse: Warehouse, table_name: str, target: Target) -> None:
     """Finish the bookkeeping of a load that wrote the target and stopped before recording it."""
     note, recorded = target.note, warehouse.control.state(table_name).last_success_run_id
     if note and note["run_id"] > (recorded or 0):
@@ -172,32 +182,30 @@ def _settle_last_write(warehouse: Warehouse, table_name: str, target: TargetTabl
         warehouse.control.update(table_name, last_mark=note["mark"], last_success_run_id=run.id)
 
 
-def _write(target: TargetTable, batch: Batch, mode: LoadMode, note: Note) -> None:
+def _write(target: Target, batch: Batch, mode: LoadMode, note: Note) -> None:
     keys = batch.plan.keys
     if mode.replaces:
-        target.replace(batch.accepted(), note)
+        target.replace(batch.accepted, note)
     elif mode.merges:
-        target.merge(batch.newest_per_key(), keys, note=note)
+        target.merge(batch.newest_per_key(), keys, note, batch.kept_rows)
     elif keys and target.exists():
-        target.append(new_rows(batch.earliest_per_key(), target.read(), keys), note)
+        unseen = new_rows(batch.earliest_per_key(), target.read(), keys, batch.kept_rows)
+        target.append(unseen, note)
     else:
         target.append(batch.earliest_per_key(), note)
 
 
-def _with_schema_change(result: LoadResult, target: TargetTable, batch: Batch) -> LoadResult:
+def _with_schema_change(result: LoadResult, target: Target, batch: Batch) -> LoadResult:
     held = target.schema
-    added = tuple(field.name for field in added_fields(held, batch.accepted().schema))
+    added = tuple(field.name for field in added_fields(held, batch.accepted.schema))
     if not added:
         return result
     return replace(result, ddl_action="alter" if held.fields else "create", added_columns=added)
 
 
-def _with_counters(
-    result: LoadResult, target: TargetTable, batch: Batch, mode: LoadMode
-) -> LoadResult:
-    counts = target.read_with_actions().agg(F.count("*"), F.count_if(F.col(ROW_ACTION) == INSERTED))
-    target_rows, written = counts.first()
-    updated = batch.accepted_rows - batch.repeats - written if mode.merges else 0
+def _with_counters(result: LoadResult, target: Target, batch: Batch, mode: LoadMode) -> LoadResult:
+    target_rows, written = target.row_counts()
+    updated = batch.kept_rows - written if mode.merges else 0
     return replace(
         result,
         rows_written=written,

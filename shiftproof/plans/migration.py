@@ -11,7 +11,7 @@ from shiftproof.operators.integrity import orphan_summary
 from shiftproof.operators.small_graphs import load_groups
 from shiftproof.plans.loading import LoadFailed, LoadResult, load_table, record_failure
 from shiftproof.plans.run_report import write_run_report
-from shiftproof.plans.spec import ForeignKey, MigrationPlan, OpenTable, TablePlan
+from shiftproof.plans.spec import MigrationPlan, OpenTable, TablePlan
 from shiftproof.plans.validation import (
     CheckResult,
     Findings,
@@ -20,6 +20,7 @@ from shiftproof.plans.validation import (
     run_wide_checks,
 )
 from shiftproof.session import concurrently
+from shiftproof.sources.interfaces import ForeignKey
 from shiftproof.sources.warehouse import Run, Warehouse
 from shiftproof.statuses import FAILED
 
@@ -96,7 +97,7 @@ def _parents_first(tables: Sequence[TablePlan]) -> Iterator[list[TablePlan]]:
 def _verify(
     warehouse: Warehouse, plan: MigrationPlan, table: TablePlan, source: DataFrame
 ) -> Findings:
-    target = warehouse.table(table.name)
+    target = table.target_in(warehouse)
     copy = copy_summary(planned_pair(table, source, target.read())).first()
     rejected = warehouse.control.state(table.name).last_failed_rows
     orphans = sum(_orphans(warehouse, plan, table, key) for key in table.foreign_keys)
@@ -111,5 +112,5 @@ def _verify(
 
 def _orphans(warehouse: Warehouse, plan: MigrationPlan, table: TablePlan, key: ForeignKey) -> int:
     parent = next(other for other in plan.tables if other.name == key.parent)
-    children, parents = warehouse.table(table.name).read(), warehouse.table(parent.name).read()
+    children, parents = table.target_in(warehouse).read(), parent.target_in(warehouse).read()
     return orphan_summary(children, key.columns, parents, parent.keys).first().orphan_rows

@@ -31,7 +31,7 @@ def reload_mismatched(
     run = Run()
 
     def repair(table: TablePlan) -> list[dict[str, Any]]:
-        source, target = open_source(table), warehouse.table(table.name)
+        source, target = open_source(table), table.target_in(warehouse)
         before = after = unpaired_rows(planned_pair(table, source, target.read())).first()
         reloaded = before.status != PASS
         if reloaded:

@@ -1,13 +1,17 @@
 """What a migration is told: its tables, their columns and keys, and how to load them."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, is_dataclass
 from enum import StrEnum
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from shiftproof.operators.mapping import ColumnMapping, approved_columns
+from shiftproof.sources.database_table import DatabaseTable
+from shiftproof.sources.interfaces import ForeignKey, Source, Target
+from shiftproof.sources.warehouse import Warehouse
 
 
 class LoadMode(StrEnum):
@@ -44,14 +48,6 @@ class LoadMode(StrEnum):
         return self in (LoadMode.INCREMENTAL, LoadMode.INCREMENTAL_APPEND)
 
 
-@dataclass(frozen=True)
-class ForeignKey:
-    """Columns of a table that refer to the key of the planned table called `parent`."""
-
-    columns: Sequence[str]
-    parent: str
-
-
 @dataclass(frozen=True)
 class TablePlan:
     """How the table `source` becomes the target `name`.
@@ -59,6 +55,9 @@ class TablePlan:
     `keys` and foreign keys use the target's column names. The other two use the source's:
     `mark_column` rises with every change and steers incremental loads, and `arrival_order` tells
     rows with the same key apart.
+
+    Two settings make validation more lenient. `empty_is_null` suits a system that stores empty
+    text as null. `key_faults_inherited` accepts as many null or repeated keys as the source has.
     """
 
     name: str
@@ -68,6 +67,8 @@ class TablePlan:
     foreign_keys: Sequence[ForeignKey] = ()
     mark_column: str | None = None
     arrival_order: Sequence[str] = ()
+    empty_is_null: bool = False
+    key_faults_inherited: bool = False
 
     @classmethod
     def unchanged(cls, source: str, columns: Sequence[str]) -> "TablePlan":
@@ -77,12 +78,14 @@ class TablePlan:
     @classmethod
     def from_json(cls, entry: Mapping[str, Any]) -> "TablePlan":
         """Build a plan from its JSON form, in which an unchanged column is just its name."""
-        columns = [
+        parts = dict(entry)
+        parts["columns"] = [
             ColumnMapping(column) if isinstance(column, str) else ColumnMapping(**column)
             for column in entry["columns"]
         ]
-        foreign_keys = [ForeignKey(**key) for key in entry.get("foreign_keys", ())]
-        return cls(**{**entry, "columns": columns, "foreign_keys": foreign_keys})
+        if "foreign_keys" in entry:
+            parts["foreign_keys"] = [ForeignKey(**key) for key in entry["foreign_keys"]]
+        return cls(**parts)
 
     @property
     def target_columns(self) -> list[str]:
@@ -93,7 +96,7 @@ class TablePlan:
     def source_columns(self) -> list[str]:
         """The columns that a load needs to read."""
         mapped = [column.source for column in approved_columns(self.columns)]
-        return list(dict.fromkeys([*mapped, *self.version_columns]))
+        return list({name.lower(): name for name in [*mapped, *self.version_columns]}.values())
 
     @property
     def version_columns(self) -> list[str]:
@@ -111,9 +114,22 @@ class TablePlan:
         """The other tables that this one refers to."""
         return {key.parent for key in self.foreign_keys} - {self.name}
 
+    def source_in(self, source: Source) -> DataFrame:
+        """A lazy scan of the table that is to be moved."""
+        return source.read(self.source, [column.source for column in self.key_mappings])
+
+    def target_in(self, warehouse: Warehouse) -> Target:
+        """The table that is to be loaded: in the warehouse's database, if it has one."""
+        if warehouse.database is None:
+            return warehouse.table(self.name)
+        lengths = {column.name: column.max_length for column in self.columns if column.max_length}
+        return DatabaseTable(warehouse.database, self.name, self.keys, lengths)
+
     def require_complete(self) -> None:
-        """Raise unless some column is approved, and every key column is."""
-        filled = {name.lower() for name in self.target_columns}
+        """Raise unless some column is approved, every key column is, and none is filled twice."""
+        filled = Counter(name.lower() for name in self.target_columns)
+        if twice := [name for name, count in filled.items() if count > 1]:
+            raise ValueError(f"{self.name} has several approved mappings to each of {twice}")
         unmapped = [key for key in self.keys if key.lower() not in filled]
         if unmapped:
             raise ValueError(f"{self.name} has no approved mapping for its key: {unmapped}")
@@ -136,6 +152,10 @@ class MigrationPlan:
         mode = LoadMode(document.get("load_mode", LoadMode.APPEND))
         return cls(**{**document, "tables": tables, "load_mode": mode})
 
+    def to_json(self) -> dict[str, Any]:
+        """The plan's JSON form, without the fields that have their default."""
+        return _json_form(self)
+
     def require_complete(self) -> None:
         """Raise unless every table has its approved mapping and every parent is planned."""
         names = [table.name for table in self.tables]
@@ -149,3 +169,12 @@ class MigrationPlan:
 
 # Gives the rows of a planned table on one side.
 OpenTable = Callable[[TablePlan], DataFrame]
+
+
+def _json_form(part: Any) -> Any:
+    if isinstance(part, ColumnMapping) and part == ColumnMapping(part.source):
+        return part.source
+    if is_dataclass(part):
+        given = [each.name for each in fields(part) if getattr(part, each.name) != each.default]
+        return {name: _json_form(getattr(part, name)) for name in given}
+    return list(map(_json_form, part)) if isinstance(part, list | tuple) else part

@@ -1,14 +1,13 @@
-"""Loads that pass through a step in between: staging files, a split, or a database extract."""
+"""Loads that pass through a step in between: staging files, or a split of the batch."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from shiftproof.operators.mapping import ColumnMapping, loadable_rows, rejected_rows
-from shiftproof.plans.batch import Batch, with_required_keys
+from shiftproof.plans.batch import with_required_keys
 from shiftproof.plans.loading import LoadResult, load_table
 from shiftproof.plans.spec import LoadMode, TablePlan
 from shiftproof.sources.delimited import read_delimited, write_delimited
-from shiftproof.sources.jdbc import Database
 from shiftproof.sources.warehouse import Run, Warehouse
 
 
@@ -37,22 +36,3 @@ def split_batch(warehouse: Warehouse, plan: TablePlan, batch: DataFrame) -> None
     columns = with_required_keys(plan).columns
     warehouse.quarantine(plan.name, Run(), rejected_rows(batch, columns))
     warehouse.table(plan.name).append(loadable_rows(batch, columns))
-
-
-def copy_between_databases(
-    warehouse: Warehouse, plan: TablePlan, source: Database, target: Database, replace: bool = True
-) -> Batch:
-    """Copy a table from one live database to another, all or nothing; return the screened batch.
-
-    Only the mapped columns are read, in parallel ranges of the first numeric key column.
-    The warehouse keeps the rejected rows.
-    """
-    plan.require_complete()
-    keys = source.read(plan.source).select([column.source for column in plan.key_mappings]).schema
-    split_by = next((key.name for key in keys if isinstance(key.dataType, T.NumericType)), None)
-    extract = source.extract(plan.source, plan.source_columns, split_by)
-    batch = Batch.screen(extract, plan, by_key=False, keys_required=False)
-    if batch.failed_rows:
-        warehouse.quarantine(plan.name, Run(), batch.rejected())
-    target.write(batch.accepted(), plan.name, replace)
-    return batch

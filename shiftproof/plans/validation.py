@@ -86,7 +86,8 @@ class Findings:
 
 def planned_pair(plan: TablePlan, source: DataFrame, target: DataFrame) -> TablePair:
     """A target beside what it would hold if its source had been mapped without any loss."""
-    return TablePair.of(faithful_copy(source, plan.columns), target, plan.keys)
+    pair = TablePair.of(faithful_copy(source, plan.columns), target, plan.keys)
+    return pair.with_empty_as_null() if plan.empty_is_null else pair
 
 
 def check_tables(
@@ -117,7 +118,7 @@ def reconcile_tables(
 
     def reconcile(plan: TablePlan) -> Findings:
         pair = planned_pair(plan, open_source(plan), open_target(plan))
-        results = pair_checks(pair, per_column).collect()
+        results = pair_checks(pair, per_column, plan.key_faults_inherited).collect()
         checks = [CheckResult(plan.name, **result.asDict()) for result in results]
         return Findings(checks) + _missing_columns(plan, pair)
 

@@ -17,6 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Nothing here adds classes to a session, and looking for them slows every code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Loading one table generates dozens of classes, which later tables and batches can reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

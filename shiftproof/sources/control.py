@@ -4,8 +4,10 @@ from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from shiftproof.operators.keyed import last_per_key
+from shiftproof.operators.shapes import no_rows
 from shiftproof.sources.storage import Journal, Location
 from shiftproof.statuses import PARTIAL, SUCCESS
 
@@ -74,6 +76,8 @@ class ControlTable:
     def read(self) -> DataFrame:
         """The current row of every table."""
         tables = self._folder / "tables"
+        if not tables.exists():
+            return no_rows(tables.spark, T.StructType.fromDDL(_SCHEMA))
         history = tables.spark.read.json(tables.path, _SCHEMA, recursiveFileLookup=True)
         return last_per_key(history, ["table_name"], ["revision"]).drop("revision")
 

@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftproof.functions.times import MICROSECOND_OPTIONS
-from shiftproof.operators.merge import INSERTED, KEPT, ROW_ACTION, added_fields, merged_rows
+from shiftproof.operators.merge import (
+    INSERTED,
+    KEPT,
+    ROW_ACTION,
+    added_fields,
+    matched_rows,
+    merged_rows,
+)
+from shiftproof.operators.shapes import no_rows
+from shiftproof.sources.interfaces import Note, RowCounts
 from shiftproof.sources.storage import Journal, Location
 
 # The paths of data files, each with its size in bytes.
 Files = Mapping[str, int]
-# What a writer wants remembered in the same step in which its rows become visible.
-Note = Mapping[str, object] | None
+
+# Finding the files that hold a key costs about as much as rewriting this many bytes.
+_BYTES_WORTH_ONE_KEY = 256
 
 
 @dataclass(frozen=True)
@@ -34,18 +44,21 @@ class _Version:
         return {**self.inherited, **self.written}
 
     def schema_with(self, columns: T.StructType) -> T.StructType:
+        """The schema after a write of these columns. Old files stay, so no type may change."""
+        held = {column.name.lower(): column.dataType.simpleString() for column in self.schema}
+        for column in columns:
+            given = column.dataType.simpleString()
+            if (stored := held.get(column.name.lower(), given)) != given:
+                raise ValueError(f"Column {column.name} is {stored} in the target, not {given}")
         return T.StructType([*self.schema, *added_fields(self.schema, columns)]).toNullable()
 
 
-class TargetTable:
-    """A table that readers see either as it was before a write or as it is after, never between.
+class FileTable:
+    """A `Target` in a folder.
 
     Spark cannot merge into plain files, and its overwrite empties a folder before filling it. So
     each write here puts new files beside the old ones and then publishes the list of files that
     make up the table. A write that breaks off publishes nothing and needs no clean-up.
-
-    Every write creates the table if it is missing and adds the columns that it lacks. Columns
-    are never dropped. A table takes one writer at a time.
     """
 
     # Up to this size, rewriting a table is quicker than finding out which files a merge hits.
@@ -83,11 +96,17 @@ class TargetTable:
         kept = self._scan(version.schema, version.inherited).withColumn(ROW_ACTION, F.lit(KEPT))
         return kept.union(self._scan(schema, version.written))
 
+    def row_counts(self) -> RowCounts:
+        """Count in the files, so that no repeated task can count a row twice."""
+        inserted = F.count_if(F.col(ROW_ACTION) == INSERTED)
+        return RowCounts(*self.read_with_actions().agg(F.count("*"), inserted).first())
+
     def create(self, columns: T.StructType) -> None:
         """Make sure that the table exists and has these columns, without touching any row."""
         version = self._current()
-        if added_fields(version.schema, columns):
-            self._publish(version, version.schema_with(columns), version.files, {})
+        schema = version.schema_with(columns)
+        if len(schema) > len(version.schema):
+            self._publish(version, schema, version.files, {})
 
     def clone(self, path: str) -> None:
         """Become a copy of the plain table at `path`, by sharing its files instead of copying them.
@@ -115,9 +134,11 @@ class TargetTable:
         self,
         batch: DataFrame,
         keys: Sequence[str],
+        note: Note = None,
+        batch_rows: int | None = None,
+        *,
         newer_by: Sequence[str] = (),
         retain: Column | bool = True,
-        note: Note = None,
     ) -> None:
         """Update or insert a batch with one row per key, rewriting only the files that it hits.
 
@@ -125,11 +146,18 @@ class TargetTable:
         rows for which `retain` does not hold leave the table, or never enter it.
         """
         version = self._current()
-        hit = self._files_to_rewrite(version, batch, keys)
-        rewritten = self._scan(version.schema_with(batch.schema), hit)
-        merged = merged_rows(rewritten, batch, keys, newer_by).where(F.lit(retain))
+        hit = version.files
+        if self._is_large(hit):
+            batch_rows = batch.count() if batch_rows is None else batch_rows
+            hit = self._files_hit(version, batch, keys, batch_rows)
+        if hit:
+            held = self._scan(version.schema_with(batch.schema), hit)
+            counted = batch_rows if self._is_large(hit) else None
+            merged = merged_rows(held, batch, keys, newer_by, counted)
+        else:
+            merged = batch.withColumn(ROW_ACTION, F.lit(INSERTED))
         untouched = {path: size for path, size in version.files.items() if path not in hit}
-        self._write(version, merged, untouched, note)
+        self._write(version, merged.where(F.lit(retain)), untouched, note)
 
     def superseded_files(self) -> list[str]:
         """The data files that the table no longer uses.
@@ -140,16 +168,21 @@ class TargetTable:
         stored = (path for write in self._data.names() for path in (self._data / write).files())
         return [path for path in stored if path not in in_use]
 
-    def _files_to_rewrite(
-        self, version: _Version, batch: DataFrame, keys: Sequence[str]
-    ) -> Collection[str]:
-        if sum(version.files.values()) <= self.small_table_bytes:
-            return version.files
+    def _is_large(self, files: Files) -> bool:
+        return sum(files.values()) > self.small_table_bytes
+
+    def _files_hit(
+        self, version: _Version, batch: DataFrame, keys: Sequence[str], batch_rows: int
+    ) -> Files:
+        """The files that hold a key of the batch; all of them if it does not pay to look."""
+        files = version.files
+        if batch_rows * _BYTES_WORTH_ONE_KEY > sum(files.values()):
+            return files
         file_name = F.col("_metadata.file_name").alias("_file")
-        stored = self._scan(version.schema, version.files).select(*keys, file_name)
-        matches = stored.distinct().join(batch, list(keys), "left_semi")
-        names = {unquote(row["_file"]) for row in matches.select("_file").distinct().collect()}
-        return {path for path in version.files if path.rpartition("/")[2] in names}
+        stored = self._scan(version.schema, files).select(*keys, file_name)
+        hit = matched_rows(stored, batch, keys, batch_rows).select("_file").distinct()
+        names = {unquote(name) for (name,) in hit.collect()}
+        return {path: size for path, size in files.items() if path.rpartition("/")[2] in names}
 
     def _write(self, base: _Version, rows: DataFrame, inherited: Files, note: Note) -> None:
         schema = base.schema_with(rows.drop(ROW_ACTION).schema)
@@ -165,8 +198,7 @@ class TargetTable:
 
     def _scan(self, schema: T.StructType, files: Collection[str]) -> DataFrame:
         if not files:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(nulls).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.load(sorted(files), self._format, schema, **MICROSECOND_OPTIONS)
 
     def _current(self) -> _Version:

@@ -1,9 +1,11 @@
 """A folder of Parquet tables, each a file or folder called <name>.parquet."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftproof.sources.interfaces import ForeignKey
 from shiftproof.sources.storage import Location
 
 _SUFFIX = ".parquet"
@@ -25,8 +27,26 @@ def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     return read_table(spark, folder, name) if present else None
 
 
-def matching_tables(spark: SparkSession, folder: str, requested: Iterable[str]) -> list[str]:
-    """The stored names of the requested tables. Case does not matter; unknown names are ignored."""
-    wanted = {f"{name}{_SUFFIX}".lower() for name in requested}
-    stored = Location(spark, folder).names()
-    return [name[: -len(_SUFFIX)] for name in stored if name.lower() in wanted]
+@dataclass(frozen=True)
+class Folder:
+    """The folder as a `Source`."""
+
+    spark: SparkSession
+    path: str
+
+    def table_names(self) -> list[str]:
+        """The names of all tables, as they are stored."""
+        stored = Location(self.spark, self.path).names()
+        return [name.removesuffix(_SUFFIX) for name in stored if name.endswith(_SUFFIX)]
+
+    def read(self, table: str, keys: Sequence[str] = ()) -> DataFrame:
+        """A lazy scan. Files are split between tasks without the help of keys."""
+        return read_table(self.spark, self.path, table)
+
+    def primary_key(self, table: str) -> list[str]:
+        """None, as files declare no keys."""
+        return []
+
+    def foreign_keys(self, table: str) -> list[ForeignKey]:
+        """None, as files declare no keys."""
+        return []

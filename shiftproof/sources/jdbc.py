@@ -1,150 +1,201 @@
-"""Reading from and writing to live databases, in parallel and with retries."""
+"""A live database: its tables and keys, parallel reads and writes, and transactions."""
 
-import logging
 import math
-import time
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import closing
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from typing import TypeVar
-from uuid import uuid4
+from itertools import groupby, pairwise
+from typing import Any
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shiftproof.functions.text import column_named
-from shiftproof.scratch import materialize
+from shiftproof.retries import Retries
+from shiftproof.sources.interfaces import ForeignKey
 from shiftproof.sources.key_ranges import DEFAULT_WIDTH
 
-Result = TypeVar("Result")
+# Counts rows in any dialect; in some, COUNT(*) overflows at two billion.
+_ROW_COUNT = "COALESCE(SUM(CAST(1 AS DECIMAL(19))), 0)"
+_MOST_COUNTED_RANGES = 10_000
 
-log = logging.getLogger(__name__)
 
+@dataclass(frozen=True)
+class Transaction:
+    """Statements that take effect together. Their text values are passed for the `?` marks."""
+
+    connection: JavaObject
+
+    def execute(self, statement: str, *values: str) -> None:
+        """Run a statement that returns no rows."""
+        with closing(self._prepared(statement, values)) as prepared:
+            prepared.execute()
+
+    def value(self, query: str, *values: str) -> str | None:
+        """The first cell of a query's result as text; None if it has no row."""
+        with closing(self._prepared(query, values)) as prepared:
+            result = prepared.executeQuery()
+            return result.getString(1) if result.next() else None
 
-class RowCountMismatch(RuntimeError):
-    """A staging table does not hold the number of rows that were written to it."""
+    def count(self, qualified_table: str) -> int:
+        """The rows of a table."""
+        return int(self.value(f"SELECT {_ROW_COUNT} FROM {qualified_table}"))
+
+    def _prepared(self, statement: str, values: Sequence[str]) -> JavaObject:
+        prepared = self.connection.prepareStatement(statement)
+        for position, value in enumerate(values, start=1):
+            prepared.setString(position, value)
+        return prepared
 
 
 @dataclass(frozen=True)
 class Database:
-    """A database behind JDBC. `url` and `properties` may hold credentials and are not printed.
+    """A `Source` behind JDBC. `url` and `properties` may hold credentials and are not printed.
 
-    Table names are passed on as written, so they may be qualified or quoted. At most
-    `max_connections` tasks use the database at a time.
+    Tables are those of `schema`, or else of the user's default schema, and are found regardless of
+    case. At most `max_connections` tasks read or write one table at a time.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    schema: str | None = None
     batch_size: int = 5_000
     max_connections: int = 32
-    attempts: int = 3
-    first_pause_sec: float = 2.0
-
-    def read(
-        self, table: str, split_by: str | None = None, width: int = DEFAULT_WIDTH
-    ) -> DataFrame:
+    range_width: int = DEFAULT_WIDTH
+    retries: Retries = Retries()
+
+    @property
+    def product(self) -> str:
+        """The kind of database as its address names it, such as 'sqlserver'."""
+        return self.url.split(":")[1].lower()
+
+    def table_names(self) -> list[str]:
+        """The names of all tables, as they are stored."""
+        entries = self._dictionary("getTables", ["%", None], ["TABLE_NAME", "TABLE_TYPE"])
+        return sorted(name for name, kind in entries if kind in ("TABLE", "PARTITIONED TABLE"))
+
+    def stored_name(self, table: str) -> str | None:
+        """How the database spells the table's name; None if it has no such table."""
+        alike = [name for name in self.table_names() if name.lower() == table.lower()]
+        return table if table in alike else next(iter(alike), None)
+
+    def qualified(self, table: str) -> str:
+        """The table's name as statements need it, whether or not the table exists."""
+        parts = filter(None, [self.schema, self.stored_name(table) or table])
+        return ".".join(map(self.quoted, parts))
+
+    def quoted(self, name: str) -> str:
+        """An identifier as statements need it."""
+        return self._dialect().quoteIdentifier(name)
+
+    def primary_key(self, table: str) -> list[str]:
+        """The columns of the declared key, in its order; none if there is no declaration."""
+        fields = ["KEY_SEQ", "COLUMN_NAME"]
+        entries = self._dictionary("getPrimaryKeys", [self.stored_name(table)], fields)
+        return [column for _, column in sorted(entries)]
+
+    def foreign_keys(self, table: str) -> list[ForeignKey]:
+        """The declared references to primary keys, with their columns in that key's order."""
+        fields = ["FK_NAME", "PKTABLE_NAME", "PKCOLUMN_NAME", "FKCOLUMN_NAME"]
+        entries = self._dictionary("getImportedKeys", [self.stored_name(table)], fields)
+        declared = []
+        for (_, parent), its_entries in groupby(sorted(entries), lambda entry: entry[:2]):
+            referring = {referenced: column for *_, referenced, column in its_entries}
+            key = self.primary_key(parent) if self.stored_name(parent) else []
+            if set(key) == set(referring):
+                declared.append(ForeignKey([referring[column] for column in key], parent))
+        return declared
+
+    def read(self, table: str, keys: Sequence[str] = ()) -> DataFrame:
         """A lazy scan; column choices and filters become part of the statements sent.
 
-        With `split_by`, an integer column, tasks read ranges of about `width` values side by side.
-        Rows in which that column is null go with the first range.
+        Tasks read ranges of the first numeric key side by side. Rows in which that column is null
+        are a range of their own.
         """
-        reader = self.spark.read.format("jdbc").options(**self._options(), dbtable=table)
-        if split_by is None:
-            return reader.load()
-        column = self._quoted(split_by)
-        low, high = self._query(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}")
-        if low is None:
-            return reader.load()
-        ranges = min(math.ceil((high - low + 1) / width), self.max_connections)
-        bounds = {"lowerBound": int(low), "upperBound": int(high)}
-        return reader.load(partitionColumn=split_by, numPartitions=ranges, **bounds)
-
-    def extract(self, table: str, columns: Sequence[str], split_by: str | None = None) -> DataFrame:
-        """Copy the columns to the shared folder, so that all later steps see the same rows."""
-
-        def snapshot() -> DataFrame:
-            return materialize(self.read(table, split_by).select(*map(column_named, columns)))
-
-        return self._retrying(snapshot)
+        name, reader = self.qualified(table), self.spark.read.options(**self._options())
+        whole = reader.jdbc(self.url, name)
+        key_fields = whole.select(*map(column_named, keys)).schema
+        numeric = [key.name for key in key_fields if isinstance(key.dataType, T.NumericType)]
+        ranges = self._even_ranges(name, self.quoted(numeric[0])) if numeric else []
+        return reader.jdbc(self.url, name, predicates=ranges) if ranges else whole
+
+    def insert(self, rows: DataFrame, table: str, **options: str) -> None:
+        """Add the rows in batches, creating a missing table. Every task commits by itself."""
+        writer = rows.write.options(**self._options(), **options)
+        writer = writer.option("numPartitions", self.max_connections)
+        writer.jdbc(self.url, self.qualified(table), mode="append")
+
+    def add_column(self, table: str, name: str, spark_type: str) -> None:
+        """Add a column with the database's counterpart of a Spark type such as 'varchar(9)'."""
+        sql = self.spark._jvm.org.apache.spark.sql
+        data_type, dialect = sql.types.DataType.fromDDL(spark_type), self._dialect()
+        counterpart = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(data_type, dialect)
+        definition = f"{self.quoted(name)} {counterpart.databaseTypeDefinition()}"
+        statement = f"ALTER TABLE {self.qualified(table)} ADD {definition}"
+        with self.transaction() as transaction:
+            transaction.execute(statement)
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """A transaction that is committed if its block ends without an error, else rolled back."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield Transaction(connection)
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
 
-    def write(self, rows: DataFrame, table: str, replace: bool = False) -> None:
-        """Add the rows to an existing table, or replace its content with them, all or nothing.
+    def _even_ranges(self, table: str, key: str) -> list[str]:
+        """Conditions that cut a table into parts of like size, whatever gaps its keys have.
 
-        Tasks commit one by one, and one that is lost after its commit runs again. So they fill a
-        fresh staging table, which is counted and then moved over in a single transaction.
+        The database counts the rows per narrow range of keys, and neighbours are then put together.
         """
-        expected = rows.count()
-        columns = ", ".join(map(self._quoted, rows.columns))
-
-        def stage_and_publish() -> None:
-            staging = f"stage_{uuid4().hex[:20]}"
-            self._execute(f"SELECT {columns} FROM {table} WHERE 1 = 0")
-            self._insert(rows.limit(0), staging)
-            try:
-                self._insert(rows, staging)
-                (staged,) = self._query(f"SELECT COUNT(*) AS staged FROM {staging}")
-                if staged != expected:
-                    raise RowCountMismatch(f"Staged {staged} rows for {table}, not {expected}")
-                clear = [f"DELETE FROM {table}"] if replace else []
-                move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
-                self._execute(*clear, move)
-            finally:
-                self._discard(staging)
-
-        self._retrying(stage_and_publish)
-
-    def _retrying(self, action: Callable[[], Result]) -> Result:
-        for attempt in range(self.attempts - 1):
-            try:
-                return action()
-            except AnalysisException:
-                raise
-            except (PySparkException, Py4JJavaError, RowCountMismatch) as error:
-                log.warning("Attempt %d failed with %s", attempt + 1, type(error).__name__)
-                time.sleep(self.first_pause_sec * 2**attempt)
-        return action()
-
-    def _discard(self, staging: str) -> None:
-        # The rows may be published by now, so a failure here must not lead to another attempt.
-        try:
-            self._execute(f"DROP TABLE {staging}")
-        except Py4JJavaError:
-            log.warning("Could not drop the staging table %s", staging)
+        ((low, high),) = self._query(f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}")
+        if low is None:
+            return []
+        width = max(self.range_width, math.ceil((high - low) / _MOST_COUNTED_RANGES))
+        counts = self._query(
+            f"SELECT MIN(k) AS lo, {_ROW_COUNT} AS n FROM"
+            f" (SELECT {key} AS k, FLOOR({key} / {width}) AS r FROM {table}) keyed"
+            " WHERE k IS NOT NULL GROUP BY r"
+        )
+        rows_per_part = sum(rows for _, rows in counts) / max(self.max_connections - 1, 1)
+        borders, rows_in_part = [], 0
+        for start, rows in sorted(counts):
+            if rows_in_part >= rows_per_part:
+                borders.append(start)
+                rows_in_part = 0
+            rows_in_part += rows
+        if not borders:
+            return []
+        inner = [f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(borders)]
+        return [f"{key} IS NULL", f"{key} < {borders[0]}", *inner, f"{key} >= {borders[-1]}"]
+
+    def _dictionary(self, listing: str, arguments: list[Any], fields: Sequence[str]) -> list[tuple]:
+        """Some fields of one of the listings that JDBC offers about a schema."""
+        with self.transaction() as transaction:
+            connection = transaction.connection
+            place = connection.getCatalog(), self.schema or connection.getSchema()
+            entries = []
+            with closing(getattr(connection.getMetaData(), listing)(*place, *arguments)) as result:
+                while result.next():
+                    entries.append(tuple(map(result.getObject, fields)))
+            return entries
+
+    def _query(self, statement: str) -> list[tuple]:
+        reader = self.spark.read.options(**self._options())
+        return reader.load(format="jdbc", url=self.url, query=statement).collect()
 
     def _options(self) -> dict[str, object]:
         sizes = {"fetchsize": self.batch_size, "batchsize": self.batch_size}
-        return {"url": self.url, "preferTimestampNTZ": True, **sizes, **self.properties}
-
-    def _query(self, statement: str) -> tuple:
-        result = self.spark.read.load(format="jdbc", query=statement, **self._options())
-        return tuple(result.first())
-
-    def _insert(self, rows: DataFrame, table: str) -> None:
-        options = {**self._options(), "dbtable": table, "numPartitions": self.max_connections}
-        rows.write.save(format="jdbc", mode="append", **options)
-
-    def _execute(self, *statements: str) -> None:
-        with closing(self._connect()) as connection:
-            connection.setAutoCommit(False)
-            try:
-                with closing(connection.createStatement()) as runner:
-                    for statement in statements:
-                        runner.execute(statement)
-                connection.commit()
-            except Py4JJavaError:
-                connection.rollback()
-                raise
-
-    def _connect(self) -> JavaObject:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        return java.sql.DriverManager.getConnection(self.url, properties)
+        return {"preferTimestampNTZ": True, **sizes, **self.properties}
 
-    def _quoted(self, column: str) -> str:
-        dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
-        return dialects.get(self.url).quoteIdentifier(column)
+    def _dialect(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftproof.scratch import new_folder
 from shiftproof.sources.control import ControlTable
+from shiftproof.sources.file_table import FileTable
+from shiftproof.sources.jdbc import Database
 from shiftproof.sources.storage import Location
-from shiftproof.sources.target_table import TargetTable
 
 
 def utc_now() -> datetime:
@@ -43,10 +44,13 @@ class Warehouse:
     quarantine/table_name=<name>/run_time=<stamp>/   rejected rows, whole and unchanged
     control/                                         watermarks, statuses and counters
     reports/<kind>/                                  JSON reports of loads and validations
+
+    With a `database`, planned tables are loaded into that instead, and all else stays here.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: Database | None = None):
         self.spark = spark
+        self.database = database
         self.root = Location(spark, root)
         self.control = ControlTable(self.root / "control")
 
@@ -54,9 +58,9 @@ class Warehouse:
         """A path under the root."""
         return f"{self.root.path}/{name}"
 
-    def table(self, name: str, file_format: str = "parquet") -> TargetTable:
-        """The target of this name, which need not exist yet."""
-        return TargetTable(self.spark, self.path(f"tables/{name}"), file_format)
+    def table(self, name: str, file_format: str = "parquet") -> FileTable:
+        """The table of this name under the root, which need not exist yet."""
+        return FileTable(self.spark, self.path(f"tables/{name}"), file_format)
 
     def quarantine(self, table_name: str, run: Run, rejected: DataFrame) -> None:
         """Keep a run's rejected rows, beside those of earlier runs."""

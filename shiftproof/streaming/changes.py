@@ -10,14 +10,14 @@ from shiftproof.operators.keyed import last_per_key
 from shiftproof.operators.mapping import is_loadable, loadable_rows, rejected_rows
 from shiftproof.plans.batch import with_required_keys
 from shiftproof.plans.spec import TablePlan
-from shiftproof.sources.target_table import TargetTable
+from shiftproof.sources.file_table import FileTable
 from shiftproof.sources.warehouse import Warehouse
 from shiftproof.streaming.sinks import append_once, for_each_batch
 
 
-def stream_quarantine(warehouse: Warehouse, plan: TablePlan) -> TargetTable:
+def stream_quarantine(warehouse: Warehouse, plan: TablePlan) -> FileTable:
     """Where the streams into a table keep its rejected rows, each once."""
-    return TargetTable(warehouse.spark, warehouse.path(f"stream_quarantine/{plan.name}"))
+    return FileTable(warehouse.spark, warehouse.path(f"stream_quarantine/{plan.name}"))
 
 
 def upsert_changes(
@@ -45,7 +45,8 @@ def upsert_changes(
     target.create(accepted(changes).schema)
 
     def merge(batch: DataFrame) -> None:
-        target.merge(last_per_key(accepted(batch), plan.keys, version), plan.keys, version)
+        newest = last_per_key(accepted(batch), plan.keys, version)
+        target.merge(newest, plan.keys, newer_by=version)
 
     return _with_quarantine(changes, warehouse, plan, change_id, merge)
 

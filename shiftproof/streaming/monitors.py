@@ -6,12 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shiftproof.operators.alerts import WINDOW_KEY, capacity_windows, failure_windows
 from shiftproof.operators.plan_states import current_states
-from shiftproof.sources.target_table import TargetTable
+from shiftproof.sources.file_table import FileTable
 from shiftproof.streaming.sinks import keep_current
 
 
 def alert_on_failures(
-    log: DataFrame, alerts: TargetTable, checkpoint: str, lateness: str | None = None
+    log: DataFrame, alerts: FileTable, checkpoint: str, lateness: str | None = None
 ) -> DataStreamWriter:
     """Keep an alert for each resource and five-minute window in which a load job failed."""
     return keep_current(failure_windows(log, lateness), alerts, WINDOW_KEY, checkpoint)
@@ -19,7 +19,7 @@ def alert_on_failures(
 
 def alert_on_capacity(
     log: DataFrame,
-    alerts: TargetTable,
+    alerts: FileTable,
     checkpoint: str,
     limit_percent: float = 90,
     lateness: str | None = None,
@@ -32,6 +32,6 @@ def alert_on_capacity(
     return keep_current(capacity_windows(log, lateness), alerts, WINDOW_KEY, checkpoint, overloaded)
 
 
-def track_plan_states(audit: DataFrame, states: TargetTable, checkpoint: str) -> DataStreamWriter:
+def track_plan_states(audit: DataFrame, states: FileTable, checkpoint: str) -> DataStreamWriter:
     """Keep each plan's current state. The stream remembers one row per plan."""
     return keep_current(current_states(audit), states, ["plan_id"], checkpoint)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shiftproof.operators.merge import new_rows
 from shiftproof.session import concurrently
-from shiftproof.sources.target_table import TargetTable
+from shiftproof.sources.file_table import FileTable
 
 
 def for_each_batch(
@@ -35,7 +35,7 @@ def for_each_batch(
 
 def keep_current(
     aggregate: DataFrame,
-    table: TargetTable,
+    table: FileTable,
     keys: Sequence[str],
     checkpoint: str,
     retain: Column | bool = True,
@@ -45,20 +45,20 @@ def keep_current(
 
     def merge(updates: DataFrame) -> None:
         # Counting runs every partition, as a stream needs in order to commit its state.
-        if updates.count():
+        if changed := updates.count():
             # Without rebalancing, every partition would add a small file in every batch.
-            table.merge(updates.hint("rebalance"), keys, retain=retain)
+            table.merge(updates.hint("rebalance"), keys, batch_rows=changed, retain=retain)
 
     return for_each_batch(aggregate, checkpoint, merge)
 
 
-def append_once(table: TargetTable, rows: DataFrame, id_column: str) -> None:
+def append_once(table: FileTable, rows: DataFrame, id_column: str) -> None:
     """Append the rows whose id the table lacks; rows with the same id must be copies.
 
     The table itself is the memory of what was seen, so a copy is recognised however late it comes
     and no state grows. Only ids within the batch's range are read, which skips older files.
     """
-    low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
-    if low is not None:
+    low, high, count = rows.agg(F.min(id_column), F.max(id_column), F.count("*")).first()
+    if count:
         seen = table.read().where(F.col(id_column).between(low, high))
-        table.append(new_rows(rows.distinct(), seen, [id_column]))
+        table.append(new_rows(rows.distinct(), seen, [id_column], count))

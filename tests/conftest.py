@@ -1,9 +1,12 @@
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
+from shiftproof.retries import Retries
 from shiftproof.session import build_session
+from shiftproof.sources.jdbc import Database
 from shiftproof.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
 
@@ -43,6 +46,15 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def database(spark):
+    """An empty Derby database in the memory of the session's JVM; there is no server."""
+    silence = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty("derby.stream.error.method", silence)
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    return Database(spark, url, retries=Retries(first_pause_sec=0))
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -50,6 +50,13 @@ def run_sql(folder, statement):
         return result.columns, result.fetchall()
 
 
+def execute(database, *statements):
+    """Run statements in a database."""
+    with database.transaction() as transaction:
+        for statement in statements:
+            transaction.execute(statement)
+
+
 def failing_on(rows, column, value):
     """The rows, except that computing `column` raises an error where it holds `value`."""
     broken = F.when(F.col(column) == value, F.raise_error("lost the source"))

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from shiftproof.cli import main
+from tests.support import execute
 
 EXAMPLE_PLAN = Path(__file__).parents[1] / "examples" / "order_system.json"
 
@@ -39,6 +40,39 @@ def test_a_faithful_migration_passes_its_validation(run, tmp_path, capsys):
     assert capsys.readouterr().out.endswith("Verdict: PASS\n")
 
 
+def test_a_database_is_planned_moved_compared_and_repaired(database, tmp_path, capsys):
+    execute(
+        database,
+        "CREATE TABLE team (team_id INT PRIMARY KEY, title VARCHAR(9), budget DECIMAL(5,2))",
+        "CREATE TABLE person (id INT PRIMARY KEY, team_id INT REFERENCES team, since TIMESTAMP)",
+        "INSERT INTO team VALUES (1, 'north', 1.5), (2, NULL, NULL)",
+        "INSERT INTO person VALUES (1, 2, '2024-03-10 02:30:00.000001'), (2, NULL, NULL)",
+    )
+    connection, plan = tmp_path / "database.json", tmp_path / "plan.json"
+    connection.write_text(json.dumps({"url": database.url}))
+    source, warehouse = ["--source", str(connection)], ["--warehouse", str(tmp_path / "out")]
+
+    def run(command):
+        return main([command, str(plan), *source, *warehouse, "--target", str(connection)])
+
+    main(["plan", "staff", *source, "--naming=snake_case", "--prefix=new_", "--mode=upsert"])
+    plan.write_text(capsys.readouterr().out)
+    assert [run("migrate"), run("validate")] == [0, 0]
+
+    execute(database, """UPDATE "new_team" SET "budget" = 9 WHERE "team_id" = 1""")
+    assert [run("diff"), run("repair"), run("diff")] == [1, 0, 0]
+    assert "new_team: 1 changed" in capsys.readouterr().out
+
+    main(["status", *warehouse])
+    assert capsys.readouterr().out.count("SUCCESS") == 2
+
+
+def test_a_connection_names_the_variable_that_it_lacks(monkeypatch):
+    monkeypatch.delenv("TARGET_PASSWORD", raising=False)
+    with pytest.raises(SystemExit, match="TARGET_PASSWORD"):
+        main(["plan", "shop", "--source", str(EXAMPLE_PLAN.with_name("connection.json"))])
+
+
 def test_a_misspelt_plan_is_refused(run, tmp_path):
     plan = tmp_path / "plan.json"
     plan.write_text(EXAMPLE_PLAN.read_text().replace("max_length", "max_len"))

@@ -6,8 +6,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import types as T
 
+from shiftproof.plans.drafting import matching_tables
 from shiftproof.plans.staging import load_staged_files, load_through_files
-from shiftproof.sources.folder import find_table, matching_tables
+from shiftproof.sources.folder import Folder, find_table
 from shiftproof.sources.key_ranges import NULL_RANGE, copy_in_ranges
 from tests.awkward_tables import TEXTS
 from tests.support import assert_rows, table
@@ -66,5 +67,5 @@ def test_each_key_range_can_be_read_alone(spark, tmp_path):
 
 def test_tables_are_requested_without_regard_to_case(spark, sample_tables):
     requested = ["REGION", "Nation", "nope"]
-    assert matching_tables(spark, sample_tables, requested) == ["nation", "region"]
+    assert matching_tables(Folder(spark, sample_tables), requested) == ["nation", "region"]
     assert find_table(spark, sample_tables, "nope") is None

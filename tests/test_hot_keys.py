@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shiftproof.operators import ordering
 from shiftproof.operators.keyed import lookup
-from shiftproof.operators.merge import merged_rows
-from shiftproof.operators.salting import clustered, salted_lookup
+from shiftproof.operators.merge import merged_rows, new_rows
+from shiftproof.operators.salting import clustered, salted_full_join, salted_lookup
 from tests.support import assert_rows, final_plan, rows_of, table
 
 
@@ -67,6 +67,22 @@ def test_salting_does_not_change_a_result(spark, how, nulls_match):
     assert_rows(salted_lookup(rows, names, ["key"], how, nulls_match), expected)
 
 
+def test_salting_does_not_change_a_full_join(spark):
+    rows = table(spark, "key bigint", zip([None, 1, 2] * 50 + [3, 4])).coalesce(1)
+    names = table(spark, "key int, name string", [(None, "-"), (1, "hot"), (3, "cold"), (5, "new")])
+    assert_rows(salted_full_join(rows, names, ["key"]), rows_of(rows.join(names, "key", "full")))
+
+
+@pytest.mark.parametrize("operator", [merged_rows, new_rows])
+def test_counting_a_batch_changes_the_plan_but_not_the_result(spark, hot_rows, operator):
+    batch = table(spark, "key bigint, value bigint", [(0, 1), (2, None), (3, 3)])
+    uncounted = operator(target=hot_rows, batch=batch, keys=["key"])
+    counted = operator(target=hot_rows, batch=batch, keys=["key"], batch_rows=3)
+
+    assert_rows(counted, rows_of(uncounted))
+    assert "LeftSemi, BuildRight" in final_plan(counted)
+
+
 def test_a_merge_spreads_the_hot_key_without_sparks_help(spark, configure, hot_rows):
     configure({"spark.sql.adaptive.enabled": "false"})
     batch = spark.range(0, 40_000, 4).select(F.col("id").alias("key"), F.col("id").alias("value"))

@@ -1,81 +1,151 @@
-"""The JDBC source and sink, against the Derby engine inside the session's JVM (no server)."""
+"""Live sources and targets, against the Derby engine inside the session's JVM (no server)."""
 
-from uuid import uuid4
+from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from shiftproof.operators.mapping import ColumnMapping
-from shiftproof.plans.spec import TablePlan
-from shiftproof.plans.staging import copy_between_databases
+from shiftproof.plans.loading import load_table
+from shiftproof.plans.spec import LoadMode, TablePlan
+from shiftproof.plans.watermarks import rows_after
+from shiftproof.retries import TransientError
+from shiftproof.sources.database_table import DatabaseTable
+from shiftproof.sources.interfaces import ForeignKey
 from shiftproof.sources.jdbc import Database
-from tests.support import assert_rows, table
+from shiftproof.sources.warehouse import Warehouse
+from tests.support import assert_rows, execute, initial_plan, rows_of, table
 
 ROWS = "id bigint, amount int"
+SOURCE = "id bigint, memo string, scn bigint"
+PLAN = TablePlan(
+    name="payments",
+    source="old_payments",
+    columns=[ColumnMapping("id"), ColumnMapping("memo", max_length=3)],
+    keys=["id"],
+    mark_column="scn",
+)
 
 
 @pytest.fixture
-def database(spark):
-    silence = "java.io.OutputStream.nullOutputStream"
-    spark._jvm.System.setProperty("derby.stream.error.method", silence)
-    return Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", first_pause_sec=0)
+def target(spark, database):
+    database.insert(table(spark, ROWS, [(9, 9)]), "payments")
+    return DatabaseTable(database, "payments", ["id"])
 
 
-def create(database, name, rows):
-    table(database.spark, ROWS, rows).write.jdbc(database.url, name)
+@pytest.fixture
+def live(spark, database, tmp_path):
+    return Warehouse(spark, str(tmp_path / "live"), database)
 
 
-def test_a_read_in_key_ranges_keeps_the_rows_without_a_key(database):
-    rows = [(None, 0), *((key, 1) for key in range(-20, 20))]
-    create(database, "payments", rows)
+def test_ranges_are_even_despite_gaps_and_keep_the_rows_without_a_key(spark, database):
+    rows = [(None, 0), (90_000, 0), *((key, 1) for key in range(-200, 200))]
+    database.insert(table(spark, ROWS, rows), "payments")
 
-    ranges = database.read("payments", split_by="id", width=10)
+    ranges = replace(database, range_width=10, max_connections=5).read("PAYMENTS", ["id"])
 
-    assert ranges.rdd.getNumPartitions() == 4
     assert_rows(ranges, rows)
+    sizes = [size for _, size in rows_of(ranges.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 5 and max(sizes) < 120
+
+
+def test_the_watermark_reaches_the_database(spark, database):
+    database.insert(table(spark, SOURCE, []), PLAN.source)
+    assert "*GreaterThan(scn,7)" in initial_plan(rows_after(PLAN.source_in(database), "scn", "7"))
+
+
+def test_declared_keys_are_found_in_the_parents_order(database):
+    execute(
+        database,
+        "CREATE TABLE head (a INT, b INT, code INT NOT NULL UNIQUE, PRIMARY KEY (b, a))",
+        "CREATE TABLE line (x INT, y INT, code INT REFERENCES head (code),"
+        " FOREIGN KEY (y, x) REFERENCES head (b, a))",
+    )
+    assert database.table_names() == ["HEAD", "LINE"]
+    assert (database.primary_key("head"), database.primary_key("line")) == (["B", "A"], [])
+    assert database.foreign_keys("line") == [ForeignKey(["Y", "X"], "HEAD")]
+
+
+@pytest.mark.parametrize("mode", list(LoadMode))
+def test_a_database_is_loaded_just_as_a_folder_is(spark, database, live, warehouse, mode):
+    held = table(spark, ROWS, [(1, 7), (2, 7), (2, 8), (None, 7)])
+    database.insert(held, PLAN.name)
+    warehouse.table(PLAN.name).replace(held)
+    changes = [(2, "é'x", 1), (3, None, 2), (4, "too long", 3), (None, "", 4)]
+    database.insert(table(spark, SOURCE, changes), PLAN.source)
+
+    results = [load_table(each, PLAN, PLAN.source_in(database), mode) for each in (live, warehouse)]
+
+    assert len({replace(result, run_id=0, duration_sec=0) for result in results}) == 1
+    assert_rows(database.read(PLAN.name), rows_of(warehouse.table(PLAN.name).read()))
+    assert ("too long", "memo") in rows_of(live.quarantined(PLAN.name).select("memo", "bad_columns"))
 
 
-def test_a_copy_reads_mapped_columns_and_quarantines_what_does_not_fit(warehouse, database):
-    create(database, "old_payments", [(1, 5), (2, None)])
-    create(database, "payments", [(9, 9)])
-    columns = [ColumnMapping("id"), ColumnMapping("amount", required=True)]
+def test_a_missing_target_is_created_with_its_planned_lengths(spark, database, live):
+    by_memo = replace(PLAN, keys=["memo"])
+    for row in [(1, "a", 1), (2, "a", 2)]:
+        load_table(live, by_memo, table(spark, SOURCE, [row]), LoadMode.UPSERT)
 
-    plan = TablePlan("payments", "old_payments", columns, ["id"])
-    copy_between_databases(warehouse, plan, database, database)
+    assert_rows(database.read(PLAN.name), [(2, "a")])
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        execute(database, """INSERT INTO "payments" VALUES (3, 'too long')""")
 
-    assert_rows(database.read("payments"), [(1, 5)])
-    assert_rows(warehouse.quarantined("payments").select("id", "bad_columns"), [(2, "amount")])
 
+def test_a_load_that_stops_after_its_commit_is_not_repeated(spark, database, live, monkeypatch):
+    keyless, source = replace(PLAN, keys=[]), table(spark, SOURCE, [(1, "a", 5)])
 
-def test_rows_that_a_repeated_task_staged_twice_arrive_once(spark, database, monkeypatch):
-    create(database, "payments", [(9, 9)])
-    insert, repeated = Database._insert, []
+    def killed(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Warehouse, "publish_quarantine", killed)
+        load_table(live, keyless, source, LoadMode.INCREMENTAL_APPEND)
+
+    assert load_table(live, keyless, source, LoadMode.INCREMENTAL_APPEND).rows_read == 0
+    assert_rows(database.read(PLAN.name), [(1, "a")])
+
+
+def test_rows_that_a_repeated_task_staged_twice_arrive_once(spark, database, target, monkeypatch):
+    insert, repeated = Database.insert, []
 
     def repeat_once(self, rows, name):
         insert(self, rows, name)
-        if not repeated and not rows.isEmpty():
+        if not repeated:
             repeated.append(name)
             insert(self, rows, name)
 
-    monkeypatch.setattr(Database, "_insert", repeat_once)
-    database.write(table(spark, ROWS, [(1, 5)]), "payments")
+    monkeypatch.setattr(Database, "insert", repeat_once)
+    target.append(table(spark, ROWS, [(1, 5)]))
 
     assert repeated
-    assert_rows(database.read("payments"), [(9, 9), (1, 5)])
-    assert database.read("SYS.SYSTABLES").where("TABLENAME LIKE 'STAGE%'").isEmpty()
+    assert_rows(target.read(), [(9, 9), (1, 5)])
+    assert not any(name.startswith("stage") for name in database.table_names())
+
+
+def test_a_commit_that_was_never_confirmed_is_not_repeated(spark, target, monkeypatch):
+    publish = DatabaseTable._publish
+
+    def lose_the_confirmation(*arguments):
+        publish(*arguments)
+        raise TransientError("The connection dropped")
+
+    monkeypatch.setattr(DatabaseTable, "_publish", lose_the_confirmation)
+    target.append(table(spark, ROWS, [(1, 5)]))
+
+    assert_rows(target.read(), [(9, 9), (1, 5)])
 
 
-def test_a_refused_write_leaves_the_old_rows(spark, database):
-    create(database, "payments", [(9, 9)])
-    database._execute('ALTER TABLE payments ADD CHECK ("amount" > 0)')
+def test_a_refused_write_leaves_the_old_rows(spark, database, target):
+    execute(database, 'ALTER TABLE "payments" ADD CHECK ("amount" > 0)')
 
     with pytest.raises(Py4JJavaError, match="check constraint"):
-        database.write(table(spark, ROWS, [(1, 5), (2, -5)]), "payments", replace=True)
+        target.replace(table(spark, ROWS, [(1, 5), (2, -5)]))
 
-    assert_rows(database.read("payments"), [(9, 9)])
+    assert_rows(target.read(), [(9, 9)])
 
 
 def test_credentials_are_not_printed(spark):
     # The address and password are made up for the test.
     database = Database(spark, "jdbc:example://host;password=hunter2", {"password": "hunter2"})
-    assert "hunter2" not in repr(database)
+    assert "hunter2" not in repr(DatabaseTable(database, "payments"))

@@ -7,7 +7,7 @@ from shiftproof.operators.mapping import ColumnMapping
 from shiftproof.plans.loading import LoadFailed, load_reports, load_table
 from shiftproof.plans.spec import LoadMode, TablePlan
 from shiftproof.plans.watermarks import bootstrap_watermark
-from shiftproof.sources.target_table import TargetTable
+from shiftproof.sources.file_table import FileTable
 from tests.support import assert_rows, rows_of, table
 
 SOURCE = "id bigint, amount string, scn bigint, arrival int"
@@ -101,7 +101,7 @@ def test_a_restart_loses_and_repeats_nothing(spark, warehouse, target, monkeypat
     warehouse.control.update(PLAN.name, last_mark="0")
     keyless = replace(PLAN, keys=[])
     source = table(spark, SOURCE, [(3, "3", 1, 1), (4, "bad", 2, 2)])
-    append = TargetTable.append
+    append = FileTable.append
 
     def killed(self, *arguments, **options):
         if stop.startswith("after"):
@@ -109,7 +109,7 @@ def test_a_restart_loses_and_repeats_nothing(spark, warehouse, target, monkeypat
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(TargetTable, "append", killed)
+        patch.setattr(FileTable, "append", killed)
         load_table(warehouse, keyless, source, LoadMode.INCREMENTAL_APPEND)
     assert warehouse.control.state(PLAN.name).last_mark == "0"
     load_table(warehouse, keyless, source, LoadMode.INCREMENTAL_APPEND)

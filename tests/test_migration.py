@@ -8,8 +8,9 @@ from shiftproof.operators.run_reports import run_verdicts, tables_to_retry
 from shiftproof.plans.migration import load_tables, migrate
 from shiftproof.plans.repair import reload_mismatched
 from shiftproof.plans.run_report import run_reports, table_outcomes
-from shiftproof.plans.spec import ForeignKey, LoadMode, MigrationPlan, TablePlan
+from shiftproof.plans.spec import LoadMode, MigrationPlan, TablePlan
 from shiftproof.plans.validation import gate_tables, reconcile_tables, validation_results
+from shiftproof.sources.interfaces import ForeignKey
 from shiftproof.sources.warehouse import Warehouse
 from tests.support import assert_rows, rows_of, table
 
@@ -125,6 +126,19 @@ def test_a_column_that_the_target_lacks_is_a_warning_beside_the_other_checks(war
     assert not findings.passed and len(findings.checks) > 10
 
 
+@pytest.mark.parametrize(
+    ("leniency", "source", "target"),
+    [
+        ("empty_is_null", [(1, "")], [(1, None)]),
+        ("key_faults_inherited", [(None, "a"), (1, "a"), (1, "a")], [(1, "a")] * 2 + [(None, "a")]),
+    ],
+)
+def test_a_plan_can_accept_known_differences(spark, warehouse, leniency, source, target):
+    sides = [opener(table(spark, "id int, ref string", side)) for side in (source, target)]
+    assert not reconcile_tables(warehouse, [planned("a")], *sides).passed
+    assert reconcile_tables(warehouse, [replace(planned("a"), **{leniency: True})], *sides).passed
+
+
 def test_the_gate_lists_the_targets_types_and_needs_no_key(warehouse, rows):
     twice = opener(rows.union(rows))
     report = gate_tables(warehouse, [replace(planned("a"), keys=[])], twice, twice).first()

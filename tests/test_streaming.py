@@ -12,7 +12,7 @@ from shiftproof.jobs import equivalent_sql
 from shiftproof.jobs.order_system import ORDER_CHANGES
 from shiftproof.jobs.streams import queries
 from shiftproof.sources.folder import table_path
-from shiftproof.sources.target_table import TargetTable
+from shiftproof.sources.file_table import FileTable
 from shiftproof.streaming.changes import land_changes, stream_quarantine, upsert_changes
 from shiftproof.streaming.monitors import alert_on_capacity, alert_on_failures, track_plan_states
 from shiftproof.streaming.replay import catch_up, replay_table
@@ -43,7 +43,7 @@ def run_with_a_crash(spark, awkward_tables, tmp_path, monkeypatch):
     def run(name, start):
         rows, inbox = pq.read_table(table_path(awkward_tables, name)), Inbox(spark, tmp_path, name)
         order = random.Random(3).sample(range(len(rows)), len(rows))
-        write = TargetTable._write
+        write = FileTable._write
 
         def write_and_crash(*arguments):
             write(*arguments)
@@ -53,7 +53,7 @@ def run_with_a_crash(spark, awkward_tables, tmp_path, monkeypatch):
         catch_up(start(inbox.stream()))
         inbox.deliver(rows.take(order[1::2]))
         with monkeypatch.context() as patch:
-            patch.setattr(TargetTable, "_write", write_and_crash)
+            patch.setattr(FileTable, "_write", write_and_crash)
             with pytest.raises(StreamingQueryException, match="stopped"):
                 catch_up(start(inbox.stream()))
         catch_up(start(inbox.stream()))
