@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shiftproof.functions.numbers import FLOATING_TYPES, scale_of
+from shiftproof.functions.numbers import FLOATING_TYPES, scale_of, sum_of_longs
 from shiftproof.functions.text import column_named
 from shiftproof.functions.times import TEMPORAL_TYPES, as_utc_time, microsecond_text
 
@@ -67,8 +67,9 @@ def fingerprint(columns: Iterable[str]) -> Column:
 
 def digest_total(digest: Column) -> Column:
     """Aggregate: the exact sum of digests as text. Unlike XOR, it lets no repeated row cancel."""
-    return F.coalesce(F.sum(digest.cast("decimal(38,0)")).cast("string"), F.lit("0"))
+    return F.coalesce(sum_of_longs(digest).cast("string"), F.lit("0"))
 
 
 def _plain_if_number(text: Column) -> Column:
-    return F.regexp_replace(text, _NUMBER_PARTS, "$1$2$3")
+    # Signs and digits sort before the colon, so most texts are spared the pattern.
+    return F.when(text < ":", F.regexp_replace(text, _NUMBER_PARTS, "$1$2$3")).otherwise(text)

@@ -1,5 +1,7 @@
 """Exact arithmetic, so that a verdict never depends on rounding or on the order of rows."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,6 +9,8 @@ from pyspark.sql import types as T
 MAX_PRECISION = 38
 FLOATING_TYPES = (T.FloatType, T.DoubleType)
 
+_PIECE_BITS = 16
+
 
 def finite_or_null(value: Column) -> Column:
     """The floating-point value, or null for NaN and the infinities."""
@@ -35,6 +39,17 @@ def wide_sum(value: Column, data_type: T.DataType) -> Column:
     return F.sum(value.cast(T.DecimalType(MAX_PRECISION, scale_of(data_type))))
 
 
+def sum_of_longs(value: Column) -> Column:
+    """Aggregate: like `wide_sum`, but faster for values that use all 64 bits.
+
+    Each 16-bit piece has a plain integer sum of its own, which takes 10^14 rows to overflow.
+    """
+    *lower, top = range(0, 64, _PIECE_BITS)
+    pieces = {at: F.shiftright(value, at).bitwiseAND(2**_PIECE_BITS - 1) for at in lower}
+    pieces[top] = F.shiftright(value, top)
+    return sum(F.sum(piece) * Decimal(2**at) for at, piece in pieces.items())
+
+
 def mean(value: Column, data_type: T.DataType) -> Column:
     """Aggregate: the mean as a double, without the rounding of a decimal `avg`."""
     return F.try_divide(wide_sum(value, data_type).cast("double"), F.count(value))

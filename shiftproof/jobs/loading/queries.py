@@ -112,9 +112,11 @@ def delta_window_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_delta_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay a nightly watermark load: what each run copies, and which late rows it misses."""
-    changes = read_table(spark, data_dir, ORDER_CHANGES.source).distinct()
+    changes = read_table(spark, data_dir, ORDER_CHANGES.source)
     warehouse = new_warehouse(spark, "daily-deltas")
-    return replay_daily_loads(warehouse, ORDERS.name, changes, "last_modified", "landed_at")
+    return replay_daily_loads(
+        warehouse, ORDERS.name, changes, "last_modified", "landed_at", change_id="change_id"
+    )
 
 
 def schema_evolution_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,11 +45,12 @@ def table_inventory(catalog: DataFrame) -> DataFrame:
     The guess is the columns that look like ids, or else the first column.
     """
     columns = source_side(catalog)
-    primary = _constraints(PRIMARY_KEY)["key_position"]
+    primary = F.col("primary")
     position = F.array_min(primary)
     in_key_order = F.struct(position.isNull(), position, "entry_id", "column_name")
     in_table_order = F.struct("ordinal_position", "entry_id", "column_name")
-    keys = columns.groupBy(_TABLE).agg(
+    marked = columns.withColumn("primary", _constraints(PRIMARY_KEY)["key_position"])
+    keys = marked.groupBy(_TABLE).agg(
         F.count("*").alias("column_count"),
         _column_list(F.when(F.array_size(primary) > 0, in_key_order)).alias("primary_key"),
         F.coalesce(

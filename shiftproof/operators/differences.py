@@ -9,6 +9,7 @@ from shiftproof.functions.logic import (
     all_filled,
     all_that_apply,
     first_that_applies,
+    holds,
     or_zero,
     pass_or_fail,
     record,
@@ -17,6 +18,9 @@ from shiftproof.functions.logic import (
 from shiftproof.operators.ordering import top_rows
 from shiftproof.operators.pairs import IN_SOURCE, TablePair
 from shiftproof.operators.salting import salted_lookup
+from shiftproof.scratch import materialize
+
+_BUCKETS_PER_KEY = 100
 
 
 def compare_by_key(pair: TablePair) -> DataFrame:
@@ -54,7 +58,8 @@ def key_differences(pair: TablePair) -> DataFrame:
 def compare_sample(pair: TablePair, size: int) -> DataFrame:
     """Compare the `size` source rows whose keys have the lowest MD5: random, yet repeatable."""
     lottery = F.md5(F.concat_ws("|", *[F.col(key).cast("string") for key in pair.keys]))
-    drawn = pair.source.select(*pair.keys).orderBy(lottery, *pair.keys).limit(size)
+    tickets = pair.source.select(lottery.alias("_ticket"), *pair.keys)
+    drawn = tickets.orderBy(tickets.columns).limit(size).drop("_ticket")
     sample = pair.transform(lambda rows: rows.join(drawn, list(pair.keys), "left_semi"))
     outcomes = {"missing": F.col("target_copies") == 0, "changed": F.col("changed_columns") != ""}
     return compare_by_key(sample.unpadded()).select(
@@ -68,19 +73,20 @@ def compare_sample(pair: TablePair, size: int) -> DataFrame:
 def compare_first_keys(pair: TablePair, count: int) -> DataFrame:
     """Line up the `count` lowest keys of each side, and compare the rows of those in both lists."""
     keys = list(pair.keys)
+    openings = pair.unpadded().transform(lambda rows: _opening(rows, keys, count))
+    compared = materialize(compare_by_key(openings))
 
-    def lowest_keys(rows: DataFrame) -> DataFrame:
-        distinct_keys = rows.select(keys).where(all_filled(keys)).distinct()
-        return top_rows(distinct_keys, keys, count, "position")
+    def lowest_keys(side: str) -> DataFrame:
+        on_side = compared.where(F.col(f"{side}_copies") > 0).select(*keys, "changed_columns")
+        return top_rows(on_side, keys, count, f"{side}_position")
 
-    positions = pair.side_by_side(lowest_keys, *keys)
-    listed = pair.transform(lambda rows: rows.join(lowest_keys(pair.source), keys, "left_semi"))
+    listed = lowest_keys("source").join(lowest_keys("target"), [*keys, "changed_columns"], "full")
     outcomes = {
         "source_only": F.col("target_position").isNull(),
         "target_only": F.col("source_position").isNull(),
         "changed": F.col("changed_columns") != "",
     }
-    return positions.join(compare_by_key(listed.unpadded()), keys, "left").select(
+    return listed.select(
         *keys,
         "source_position",
         "target_position",
@@ -131,6 +137,19 @@ def mismatch_causes(source: DataFrame, target: DataFrame, key: str) -> DataFrame
     )
 
 
+def _opening(rows: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """The rows of the `count` lowest keys and perhaps a few more, found without shuffling keys.
+
+    The least keys of different hash buckets are distinct, so the one in place `count` among them
+    is an upper bound. There is none only if the table has hardly more keys than that.
+    """
+    keyed, leading = rows.where(all_filled(keys)), F.col(keys[0])
+    bucket = F.pmod(F.xxhash64(leading), count * _BUCKETS_PER_KEY)
+    least = keyed.groupBy(bucket).agg(F.min(leading).alias("least"))
+    bound = least.agg(F.get(F.sort_array(F.collect_list("least")), count - 1)).scalar()
+    return keyed.where(~holds(leading > bound))
+
+
 def _copies_by_content(pair: TablePair) -> DataFrame:
     return (
         pair.stacked()

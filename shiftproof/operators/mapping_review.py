@@ -15,7 +15,7 @@ from shiftproof.functions.logic import (
 from shiftproof.functions.scores import DEFAULT_SCORE, score_band, unit_score
 from shiftproof.functions.text import name_key
 from shiftproof.operators.keyed import last_per_key, lookup
-from shiftproof.operators.shapes import labelled_union
+from shiftproof.operators.shapes import computed_once, labelled_union
 
 SOURCE_COLUMN = ["schema_name", "source_table", "source_column"]
 
@@ -36,7 +36,8 @@ def narrowing_issues(mappings: DataFrame) -> DataFrame:
 
     Losing only the time zone can be accepted; every other issue loses data.
     """
-    types = mappings.where(F.col("target_type").isNotNull()).select(
+    types = computed_once(
+        mappings.where(F.col("target_type").isNotNull()),
         "mapping_id",
         _parsed_type("source_type").alias("old"),
         _parsed_type("target_type").alias("new"),

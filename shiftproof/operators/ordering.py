@@ -31,6 +31,8 @@ def top_rows(rows: DataFrame, order: Order, count: int, name: str = "place") ->
 
 def with_row_number(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1; without `group`, the whole table's."""
+    if not group:
+        return _numbered_throughout(rows, order, name)
     counted = with_preceding_total(rows, group, order, F.lit(1), name)
     return counted.withColumn(name, F.col(name) + 1)
 
@@ -67,6 +69,15 @@ def with_previous(
     return _completed(sliced, carried, group, name, previous)
 
 
+def _numbered_throughout(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Positions within a slice have no gaps, so each slice only needs to be shifted."""
+    sliced = _sliced(rows, [], order)
+    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("rows"), F.min(_POSITION).alias("first"))
+    earlier_rows = or_zero(F.sum("rows").over(_preceding(_across_slices([]))))
+    shifts = sizes.select(_SLICE, (earlier_rows + 1 - F.col("first")).alias(_CARRIED))
+    return _completed(sliced, shifts, [], name, F.col(_POSITION) + F.col(_CARRIED))
+
+
 def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     # Slice borders come from a sample. Writing the rows fixes them for every later read and retry.
     in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
@@ -77,7 +88,7 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
 def _completed(
     sliced: DataFrame, carried: DataFrame, group: Sequence[str], name: str, result: Column
 ) -> DataFrame:
-    # Only one group can run on into a slice, so fewer rows are broadcast than there are slices.
+    # Only one group can run on into a slice, so at most one row per slice is broadcast.
     continued = F.broadcast(carried.where(F.col(_CARRIED).isNotNull()))
     joined = lookup(sliced, continued, [_SLICE, *group], nulls_match=True)
     return joined.withColumn(name, result).drop(_SLICE, _POSITION, _CARRIED)

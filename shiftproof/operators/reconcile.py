@@ -42,9 +42,7 @@ def pair_checks(
     once for all distinct counts. Trailing spaces never count. Null and repeated keys fail on either
     side, unless `key_faults_inherited`: then the target may have as many as the source.
     """
-    measured = pair.unpadded().side_by_side(
-        lambda rows: _measurements(rows, pair.keys, per_column), "check_name", "column_name"
-    )
+    measured = _measurements(pair.unpadded(), per_column)
     name, source, target = F.col("check_name"), F.col("source_value"), F.col("target_value")
     on_key = name.isin(checks.NULL_KEY, checks.DUPLICATE_KEY)
     growth = target.try_cast("long") - source.try_cast("long")
@@ -170,17 +168,21 @@ def cardinality_screen(pair: TablePair, tolerance_pct: int = 10) -> DataFrame:
     )
 
 
-def _measurements(rows: DataFrame, keys: Sequence[str], per_column: bool) -> DataFrame:
+def _measurements(pair: TablePair, per_column: bool) -> DataFrame:
+    columns = pair.target.schema if per_column else T.StructType()
     totals = [
         _measurement(checks.ROW_COUNT, checks.WHOLE_TABLE, F.count("*")),
-        _measurement(checks.CHECKSUM, checks.WHOLE_TABLE, digest_total(fingerprint(rows.columns))),
+        _measurement(checks.CHECKSUM, checks.WHOLE_TABLE, digest_total(fingerprint(pair.columns))),
+        *(total for field in columns for total in _column_totals(field)),
     ]
-    if per_column:
-        totals += [total for field in rows.schema for total in _column_totals(field)]
-    measured = aggregate_to_rows(rows, totals)
-    if keys or per_column:
-        measured = measured.union(_value_counts(rows, keys, rows.columns if per_column else []))
-    return measured
+
+    def measure(rows: DataFrame) -> DataFrame:
+        measured = aggregate_to_rows(rows, totals)
+        if pair.keys or per_column:
+            return measured.union(_value_counts(rows, pair.keys, columns.names))
+        return measured
+
+    return pair.side_by_side(measure, "check_name", "column_name")
 
 
 def _column_totals(field: T.StructField) -> list[Column]:

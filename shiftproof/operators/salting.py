@@ -65,9 +65,11 @@ def salted_full_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def clustered(
+    rows: DataFrame, columns: Sequence[str], sketched: DataFrame | None = None
+) -> DataFrame:
     """The rows arranged for a partitioned write: each value in as few tasks as its size allows."""
-    salts = _salt_count(rows, columns)
+    salts = _salt_count(sketched or rows, columns)
     if salts is None:
         return rows.hint("rebalance", *columns)
     return _salted(rows, salts).hint("rebalance", *columns, _SALT).drop(_SALT)

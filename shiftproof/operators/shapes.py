@@ -1,4 +1,4 @@
-"""Putting measurements together into long tables."""
+"""Small reshapings that many operators share."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -26,3 +26,8 @@ def labelled_union(label: str, tables: dict[str, DataFrame]) -> DataFrame:
 def aggregate_to_rows(rows: DataFrame, records: Iterable[Column]) -> DataFrame:
     """Evaluate structs of aggregates in a single scan and return one row for each."""
     return rows.agg(F.array(*records).alias("_records")).select(F.inline("_records"))
+
+
+def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Like `select`, for costly columns. Spark would copy them into every filter that follows."""
+    return rows.select(F.inline(F.array(F.struct(*columns))))

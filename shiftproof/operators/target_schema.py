@@ -10,7 +10,7 @@ from shiftproof.functions.text import name_key
 from shiftproof.operators.catalog import source_side, target_side
 from shiftproof.operators.keyed import lookup
 from shiftproof.operators.mapping_review import SOURCE_COLUMN, current_mappings
-from shiftproof.operators.shapes import union_all
+from shiftproof.operators.shapes import computed_once, union_all
 
 _TABLE = ["schema_name", "table_name"]
 _COLUMN = [*_TABLE, "column_name"]
@@ -89,8 +89,8 @@ def column_findings(mappings: DataFrame, catalog: DataFrame) -> DataFrame:
             "nullability_differs": plan["nullability"] != fact["nullability"],
         }
     )
-    faults = newest.select(*_COLUMN, finding.alias("finding")).where(F.col("finding").isNotNull())
-    return lookup(faults, on_both_sides, _TABLE, "inner")
+    findings = computed_once(newest, *_COLUMN, finding.alias("finding"))
+    return lookup(findings.where(F.col("finding").isNotNull()), on_both_sides, _TABLE, "inner")
 
 
 def count_deltas(catalog: DataFrame, mappings: DataFrame) -> DataFrame:

@@ -126,10 +126,12 @@ class TablePlan:
         return DatabaseTable(warehouse.database, self.name, self.keys, lengths)
 
     def require_complete(self) -> None:
-        """Raise unless some column is approved, every key column is, and none is filled twice."""
+        """Raise unless the approved columns include the key and have unambiguous target names."""
         filled = Counter(name.lower() for name in self.target_columns)
         if twice := [name for name, count in filled.items() if count > 1]:
             raise ValueError(f"{self.name} has several approved mappings to each of {twice}")
+        if ambiguous := [name for name in filled if "." in name or "`" in name]:
+            raise ValueError(f"{self.name} needs target names without . and ` for {ambiguous}")
         unmapped = [key for key in self.keys if key.lower() not in filled]
         if unmapped:
             raise ValueError(f"{self.name} has no approved mapping for its key: {unmapped}")

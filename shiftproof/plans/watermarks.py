@@ -68,17 +68,25 @@ def pending_delta(source: DataFrame, mark_column: str, mark: str | None) -> Data
 
 
 def replay_daily_loads(
-    warehouse: Warehouse, table_name: str, changes: DataFrame, mark: str, arrival: str
+    warehouse: Warehouse,
+    table_name: str,
+    changes: DataFrame,
+    mark: str,
+    arrival: str,
+    change_id: str | None = None,
 ) -> DataFrame:
     """Replay a load that runs at the end of every day and follows a time mark, all days at once.
 
     Each day's delta is written under its run date and the last mark is stored. The result has one
-    row per run, with the rows that arrived too late for the mark and were never copied.
+    row per run, with the rows that arrived too late for the mark and were never copied. If there is
+    a `change_id`, rows that share it are copies and count once.
     """
-    marks = materialize(daily_marks(changes, mark, arrival, EARLIEST_TIME_MARK))
+    arrivals = changes.select(change_id, mark, arrival).distinct() if change_id else changes
+    marks = materialize(daily_marks(arrivals, mark, arrival, EARLIEST_TIME_MARK))
     deltas = daily_deltas(changes, marks, mark, arrival)
     path = warehouse.path(f"deltas/{table_name}/{Run().stamp}")
-    clustered(deltas, ["run_date"]).write.partitionBy("run_date").parquet(path)
+    by_day = clustered(deltas.distinct() if change_id else deltas, ["run_date"], sketched=deltas)
+    by_day.write.partitionBy("run_date").parquet(path)
     (last_mark,) = marks.agg(F.max("new_mark").cast("string")).first()
     warehouse.control.update(table_name, last_mark=last_mark or EARLIEST_TIME_MARK)
     return daily_outcomes(marks, warehouse.spark.read.schema(deltas.schema).parquet(path))

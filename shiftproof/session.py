@@ -21,6 +21,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Loading one table generates dozens of classes, which later tables and batches can reuse.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams that wait for late rows keep more state than belongs on an executor's heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -7,12 +7,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shiftproof.scratch import new_folder
 
+_MOST_FILES_PER_BATCH = 10_000
+
 
 def replay_table(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
     """Stream all rows of a Parquet table under a declared schema, in about `batches` batches.
 
     Streams advance file by file. A table with enough files is read where it lies; one with fewer
-    is first cut into pieces in the shared folder.
+    is first cut into pieces in the shared folder. A very large table takes more batches, so that
+    each still fits the cluster's cache.
     """
     stored = spark.read.schema(schema).parquet(path)
     if len(stored.inputFiles()) < max(batches, 2):
@@ -20,7 +23,7 @@ def replay_table(spark: SparkSession, path: str, schema: str, batches: int = 3)
         rows_per_file = math.ceil(stored.count() / batches)
         stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         stored = spark.read.schema(schema).parquet(path)
-    files_per_batch = math.ceil(len(stored.inputFiles()) / batches)
+    files_per_batch = min(math.ceil(len(stored.inputFiles()) / batches), _MOST_FILES_PER_BATCH)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 

@@ -20,10 +20,11 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """Hand each batch to all of the writes at once; it is computed once however often they read."""
     spark = stream.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         # Coalescing also drops the batch's sort order, with which Spark 4.1 fails to cache it.
-        cached = batch.coalesce(spark.sparkContext.defaultParallelism).persist()
+        cached = batch.coalesce(max(shuffle_tasks, spark.sparkContext.defaultParallelism)).persist()
         try:
             concurrently(spark, lambda write: write(cached), writes)
         finally:

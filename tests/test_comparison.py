@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from shiftproof.operators.differences import key_differences
+from shiftproof.operators.differences import compare_first_keys, key_differences
 from shiftproof.operators.pairs import TablePair
 from shiftproof.operators.reconcile import (
     pair_checks,
@@ -57,6 +57,18 @@ def test_rows_are_matched_on_the_whole_composite_key(spark):
     assert_rows(differences, [(1, "y", "changed", 1, "B"), (2, "x", "missing", 0, "")])
 
 
+def test_the_first_keys_are_found_behind_a_key_with_many_copies(spark):
+    source = table(spark, ROWS, [(number // 2, "xy"[number % 2], "") for number in range(900)])
+    target = source.where("id > 0").union(table(spark, ROWS, [(0, "x", "other")] * 500))
+    expected = [
+        (0, "x", 1, 1, "changed"),
+        (0, "y", 2, None, "source_only"),
+        (1, "x", 3, 2, "match"),
+        (1, "y", None, 3, "target_only"),
+    ]
+    assert_rows(compare_first_keys(TablePair.of(source, target, ["id", "a"]), 3), expected)
+
+
 def test_a_deviation_of_exactly_the_tolerance_passes(spark):
     source, target = (table(spark, "x decimal(3,2)", [(Decimal(x),)]) for x in ("1.00", "1.01"))
     deviations = range_deviations(TablePair.of(source, target), ["x"], {"exact": 0, "near": 1})

@@ -12,9 +12,10 @@ from shiftproof.functions.code_text import normalised_code
 from shiftproof.functions.conversion import convert, date_problem
 from shiftproof.functions.json_text import is_json_document
 from shiftproof.functions.naming import pascal_case, snake_case
+from shiftproof.functions.numbers import sum_of_longs
 from shiftproof.functions.scores import score_band, unit_score
 from shiftproof.functions.times import as_instant, as_utc_time, epoch_seconds
-from tests.support import evaluate
+from tests.support import evaluate, table
 
 
 def assert_maps(spark, function, data_type, cases):
@@ -55,6 +56,13 @@ def test_text_converts_only_as_written(spark, target_type, cases):
     assert_maps(spark, lambda text: convert(text, T.StringType(), parsed_type), "string", cases)
 
 
+@pytest.mark.parametrize("values", [[2**63 - 1] * 5, [-(2**63)] * 5, [-1, 0, 65_536, None], []])
+def test_sums_of_longs_are_exact_beyond_their_range(spark, values):
+    rows = table(spark, "value bigint", zip(values))
+    expected = sum(filter(None, values)) if values else None
+    assert rows.agg(sum_of_longs(rows.value)).first()[0] == expected
+
+
 def test_date_problems(spark):
     cases = {
         "0001-01-01": None,
