@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shiftproof.functions.logic import first_that_applies, or_zero
-from shiftproof.functions.text import INTEGER_PATTERN, wholly_matches
+from shiftproof.functions.text import INTEGER_PATTERN, contains_any, wholly_matches
 
 UNLIMITED_LENGTH = -1
 
@@ -76,6 +76,16 @@ def type_integer(compact: Column, position: int) -> Column:
     return F.get(integers, position).try_cast("decimal(38,0)")
 
 
+def needs_length(data_type: Column | str) -> Column:
+    """Whether the type is only fully declared with a length."""
+    return contains_any(F.upper(data_type), ["CHAR", "RAW", "BINARY"])
+
+
+def needs_digits(data_type: Column | str) -> Column:
+    """Whether the type is only fully declared with a precision and a scale."""
+    return contains_any(F.upper(data_type), ["NUMBER", "DECIMAL", "NUMERIC", "FLOAT"])
+
+
 def sizes_match(compact: Column, length: Column, precision: Column, scale: Column) -> Column:
     """Whether the sizes written in a compact type are the given ones; true if it states none."""
     name = type_name(compact)

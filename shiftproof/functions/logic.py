@@ -52,6 +52,12 @@ def translated(value: Column, table: Mapping[str, object]) -> Column:
     return F.coalesce(*[F.when(value == key, F.lit(entry)) for key, entry in table.items()])
 
 
+def by_threshold(value: Column, steps: Mapping[int, object]) -> Column:
+    """The entry of the greatest threshold that `value` reaches, or null if it reaches none."""
+    falling = sorted(steps, reverse=True)
+    return F.coalesce(*[F.when(value >= least, F.lit(steps[least])) for least in falling])
+
+
 def replaced_where(condition: Column, values: Mapping[str, Column]) -> dict[str, Column]:
     """For `withColumns`: the named columns with new values where the condition is true."""
     return {name: F.when(condition, new).otherwise(F.col(name)) for name, new in values.items()}

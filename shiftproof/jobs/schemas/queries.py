@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftproof.functions.language_model import configured_model
-from shiftproof.operators import catalog, dependencies, mapping_review, target_schema
+from shiftproof.operators import catalog, dependencies, mapping_review, oversight, target_schema
+from shiftproof.operators.constraints import constraint_ddl
 from shiftproof.operators.type_advice import Adviser, advised_types, model_adviser
+from shiftproof.plans.spec import LoadMode
 from shiftproof.sources.folder import read_table
 from shiftproof.sources.warehouse import new_warehouse
 
@@ -84,6 +86,11 @@ def target_table_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
     return target_schema.table_ddl(_mappings(spark, data_dir), _columns(spark, data_dir))
 
 
+def target_constraint_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft the statement that gives the target each source key and index, or name the obstacle."""
+    return constraint_ddl(_columns(spark, data_dir), _mappings(spark, data_dir))
+
+
 def schema_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the target columns that differ from the plan in presence, type, size or nullability."""
     return target_schema.column_findings(_mappings(spark, data_dir), _columns(spark, data_dir))
@@ -110,6 +117,24 @@ def manager_chain_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.chain_levels(staff, "employee_id", "manager_id")
 
 
+def migration_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the source columns that need a person's attention before their table may move."""
+    return oversight.blocked_columns(_columns(spark, data_dir), _mappings(spark, data_dir))
+
+
+def table_copy_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advise how to copy each source table, and estimate from past reloads how long it takes."""
+    reports = read_table(spark, data_dir, "run_reports")
+    return oversight.copy_settings(_columns(spark, data_dir), reports, LoadMode.TRUNCATE_RELOAD)
+
+
+def migration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per schema what is mapped, approved and deployed, and how its latest run ended."""
+    objects = read_table(spark, data_dir, "code_objects")
+    reports = read_table(spark, data_dir, "run_reports")
+    return oversight.progress_report(_mappings(spark, data_dir), objects, reports)
+
+
 def _columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "catalog_columns")
 

@@ -6,14 +6,20 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftproof.functions.declared_types import base_type, conversion_risk, target_type
+from shiftproof.functions.declared_types import (
+    base_type,
+    conversion_risk,
+    needs_digits,
+    needs_length,
+    target_type,
+)
 from shiftproof.functions.logic import any_of, first_that_applies, holds, translated
 from shiftproof.functions.naming import looks_like_key, pascal_case, snake_case
-from shiftproof.functions.text import contains_any
 from shiftproof.operators.keyed import last_per_key, lookup
 
 PRIMARY_KEY = "P"
 FOREIGN_KEY = "R"
+COLUMN_KEY = ["schema_name", "table_name", "column_name"]
 
 _TABLE = ["schema_name", "table_name"]
 _TRANSFORMATIONS = {"Low": "Direct", "Medium": "Type Conversion", "High": "Review Required"}
@@ -39,6 +45,28 @@ def target_side(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("db_side") == "target")
 
 
+def caseless_columns(catalog: DataFrame) -> DataFrame:
+    """The source columns, with their `COLUMN_KEY` in the form in which mappings are matched."""
+    return source_side(catalog).withColumns({name: F.upper(name) for name in COLUMN_KEY[1:]})
+
+
+def newest_mappings(mappings: DataFrame, **values: Column) -> DataFrame:
+    """Per `COLUMN_KEY` of a caseless column: its newest `mapping_id`, and the given values of it."""
+    keyed = mappings.select(
+        "schema_name",
+        F.upper("source_table").alias("table_name"),
+        F.upper("source_column").alias("column_name"),
+        "mapping_id",
+        *[value.alias(name) for name, value in values.items()],
+    )
+    return last_per_key(keyed, COLUMN_KEY, ["mapping_id"])
+
+
+def key_entries(kind: str) -> Column:
+    """A column's entries in the primary keys or the foreign keys of its table."""
+    return F.filter("key_refs", lambda entry: entry["constraint_type"] == kind)
+
+
 def table_inventory(catalog: DataFrame) -> DataFrame:
     """One row per source table: its declared key, a key guessed from names, and its counts.
 
@@ -49,7 +77,7 @@ def table_inventory(catalog: DataFrame) -> DataFrame:
     position = F.array_min(primary)
     in_key_order = F.struct(position.isNull(), position, "entry_id", "column_name")
     in_table_order = F.struct("ordinal_position", "entry_id", "column_name")
-    marked = columns.withColumn("primary", _constraints(PRIMARY_KEY)["key_position"])
+    marked = columns.withColumn("primary", key_entries(PRIMARY_KEY)["key_position"])
     keys = marked.groupBy(_TABLE).agg(
         F.count("*").alias("column_count"),
         _column_list(F.when(F.array_size(primary) > 0, in_key_order)).alias("primary_key"),
@@ -58,7 +86,7 @@ def table_inventory(catalog: DataFrame) -> DataFrame:
             F.min(in_table_order)["column_name"],
         ).alias("guessed_key"),
     )
-    foreign_keys = _constraints(FOREIGN_KEY)["constraint_name"]
+    foreign_keys = key_entries(FOREIGN_KEY)["constraint_name"]
     names = F.create_map(F.lit("foreign_key"), foreign_keys, F.lit("index"), "index_names")
     counts = (
         columns.select(*_TABLE, F.explode(names).alias("kind", "names"))
@@ -140,27 +168,16 @@ def readiness(catalog: DataFrame, mappings: DataFrame) -> DataFrame:
 
 
 def _readiness_checks(catalog: DataFrame, mappings: DataFrame) -> DataFrame:
-    column_key = [*_TABLE, "column_name"]
-    opinions = mappings.select(
-        "schema_name",
-        F.upper("source_table").alias("table_name"),
-        F.upper("source_column").alias("column_name"),
-        "mapping_id",
-        ((F.col("review_status") == "Compatible") & (F.col("risk") == "Low")).alias("is_safe"),
-    )
-    data_type = F.upper("data_type")
-    needs_digits = contains_any(data_type, ["NUMBER", "DECIMAL", "NUMERIC", "FLOAT"])
+    is_safe = (F.col("review_status") == "Compatible") & (F.col("risk") == "Low")
     has_digits = F.col("data_precision").isNotNull() & F.col("data_scale").isNotNull()
-    needs_length = contains_any(data_type, ["CHAR", "RAW", "BINARY"])
+    has_length = F.col("data_length").isNotNull()
     return (
-        source_side(catalog)
-        .withColumns({name: F.upper(name) for name in ("table_name", "column_name")})
-        .transform(lookup, last_per_key(opinions, column_key, ["mapping_id"]), column_key)
+        lookup(caseless_columns(catalog), newest_mappings(mappings, is_safe=is_safe), COLUMN_KEY)
         .groupBy(_TABLE)
         .agg(
             F.bool_and(holds(F.col("is_safe"))).alias("types_ok"),
-            F.bool_and(~needs_digits | has_digits).alias("precision_ok"),
-            F.bool_and(~needs_length | F.col("data_length").isNotNull()).alias("length_ok"),
+            F.bool_and(~needs_digits("data_type") | has_digits).alias("precision_ok"),
+            F.bool_and(~needs_length("data_type") | has_length).alias("length_ok"),
             F.bool_and(F.col("is_nullable").isNotNull()).alias("nullable_ok"),
             F.when(F.count("key_refs") > 0, True).alias("primary_keys_ok"),
             F.when(F.count("key_refs") > 0, True).alias("foreign_keys_ok"),
@@ -169,10 +186,6 @@ def _readiness_checks(catalog: DataFrame, mappings: DataFrame) -> DataFrame:
     )
 
 
-def _constraints(kind: str) -> Column:
-    return F.filter("key_refs", lambda entry: entry["constraint_type"] == kind)
-
-
 def _column_list(sortable: Column) -> Column:
     """Aggregate: the column names of the non-null structs, in order, each once; null if none."""
     names = F.array_distinct(F.sort_array(F.collect_list(sortable))["column_name"])

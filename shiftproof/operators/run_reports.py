@@ -94,7 +94,7 @@ def status_by_kind(reports: DataFrame) -> DataFrame:
     )
 
 
-def run_verdicts(reports: DataFrame) -> DataFrame:
+def run_verdicts(reports: DataFrame, *run_columns: str) -> DataFrame:
     """Per run: its rows, checks, tables and verdict. Any warning counts as one failed check.
 
     A report holds all of its entries, so this works within each row and needs no shuffle.
@@ -115,6 +115,7 @@ def run_verdicts(reports: DataFrame) -> DataFrame:
     failing = F.filter(checks, lambda check: ~check["status"].eqNullSafe(PASS))
     return reports.withColumn("failures", failing).select(
         "run_id",
+        *run_columns,
         total("rows_read").alias("rows_read"),
         (total("rows_written") + total("rows_updated")).alias("rows_loaded"),
         total("failed_rows").alias("rejected_rows"),

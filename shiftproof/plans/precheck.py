@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftproof.functions.logic import by_threshold
 from shiftproof.operators.mapping import is_loadable
 from shiftproof.operators.shapes import labelled_union, union_all
 from shiftproof.plans.spec import OpenTable, TablePlan
@@ -38,11 +39,10 @@ def dry_run(
     )
     all_tables = Window.partitionBy()
     total = F.sum("source_rows").over(all_tables)
-    sizes = [F.when(total >= least, size) for least, size in _BATCH_SIZES.items()]
     return tables.withColumns(
         {
             "estimated_rows": total,
-            "batch_size": F.coalesce(*sizes),
+            "batch_size": by_threshold(total, _BATCH_SIZES),
             "ready": F.bool_and("target_exists").over(all_tables),
         }
     )

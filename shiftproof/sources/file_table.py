@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from posixpath import dirname
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -22,7 +23,8 @@ from shiftproof.operators.shapes import no_rows
 from shiftproof.sources.interfaces import Note, RowCounts
 from shiftproof.sources.storage import Journal, Location
 
-# The paths of data files, each with its size in bytes.
+# Paths with their sizes in bytes. One that ends in a slash stands for all files of that folder, so
+# that a write of any size is a single entry until a merge replaces some of its files.
 Files = Mapping[str, int]
 
 # Finding the files that hold a key costs about as much as rewriting this many bytes.
@@ -146,17 +148,17 @@ class FileTable:
         rows for which `retain` does not hold leave the table, or never enter it.
         """
         version = self._current()
-        hit = version.files
+        hit, untouched = version.files, {}
         if self._is_large(hit):
             batch_rows = batch.count() if batch_rows is None else batch_rows
-            hit = self._files_hit(version, batch, keys, batch_rows)
+            if batch_rows * _BYTES_WORTH_ONE_KEY <= sum(hit.values()):
+                hit, untouched = self._split(hit, self._holding(version, batch, keys, batch_rows))
         if hit:
             held = self._scan(version.schema_with(batch.schema), hit)
             counted = batch_rows if self._is_large(hit) else None
             merged = merged_rows(held, batch, keys, newer_by, counted)
         else:
             merged = batch.withColumn(ROW_ACTION, F.lit(INSERTED))
-        untouched = {path: size for path, size in version.files.items() if path not in hit}
         self._write(version, merged.where(F.lit(retain)), untouched, note)
 
     def superseded_files(self) -> list[str]:
@@ -166,29 +168,35 @@ class FileTable:
         """
         in_use = self._current().files
         stored = (path for write in self._data.names() for path in (self._data / write).files())
-        return [path for path in stored if path not in in_use]
+        return [path for path in stored if path not in in_use and f"{dirname(path)}/" not in in_use]
 
     def _is_large(self, files: Files) -> bool:
         return sum(files.values()) > self.small_table_bytes
 
-    def _files_hit(
+    def _holding(
         self, version: _Version, batch: DataFrame, keys: Sequence[str], batch_rows: int
-    ) -> Files:
-        """The files that hold a key of the batch; all of them if it does not pay to look."""
-        files = version.files
-        if batch_rows * _BYTES_WORTH_ONE_KEY > sum(files.values()):
-            return files
-        file_name = F.col("_metadata.file_name").alias("_file")
-        stored = self._scan(version.schema, files).select(*keys, file_name)
+    ) -> set[str]:
+        """The files that hold a key of the batch, each as <folder name>/<file name>."""
+        file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
+        stored = self._scan(version.schema, version.files).select(*keys, file)
         hit = matched_rows(stored, batch, keys, batch_rows).select("_file").distinct()
-        names = {unquote(name) for (name,) in hit.collect()}
-        return {path: size for path, size in files.items() if path.rpartition("/")[2] in names}
+        return {unquote(name) for (name,) in hit.collect()}
+
+    def _split(self, files: Files, names: set[str]) -> tuple[Files, Files]:
+        """The named files and the others. Only folders with a named file are listed."""
+        folders, listed = {f"{dirname(name)}/" for name in names}, {}
+        for path, size in files.items():
+            listed |= Location(self.spark, path).files() if _tail(path) in folders else {path: size}
+        named = {path: size for path, size in listed.items() if _tail(path) in names}
+        if lost := names.difference(map(_tail, named)):
+            raise FileNotFoundError(f"Rows came from files that the table does not list: {lost}")
+        return named, {path: size for path, size in listed.items() if path not in named}
 
     def _write(self, base: _Version, rows: DataFrame, inherited: Files, note: Note) -> None:
         schema = base.schema_with(rows.drop(ROW_ACTION).schema)
         folder = self._data / uuid4().hex
         rows.write.options(**MICROSECOND_OPTIONS).save(folder.path, self._format)
-        self._publish(replace(base, note=note or base.note), schema, inherited, folder.files())
+        self._publish(replace(base, note=note or base.note), schema, inherited, folder.as_folder())
 
     def _publish(
         self, base: _Version, schema: T.StructType, inherited: Files, written: Files
@@ -213,3 +221,7 @@ class FileTable:
         if not version.number:
             raise FileNotFoundError(f"No table has been written to {self._data.path}")
         return version
+
+
+def _tail(path: str) -> str:
+    return "/".join(path.split("/")[-2:])

@@ -34,6 +34,11 @@ class Location:
         files = (entry for entry in self._entries() if entry.isFile())
         return {entry.getPath().toString(): entry.getLen() for entry in files}
 
+    def as_folder(self) -> dict[str, int]:
+        """This folder's full path, ending in a slash, and the size in bytes of all that it holds."""
+        path = self._file_system.makeQualified(self._path).toString()
+        return {f"{path}/": self._file_system.getContentSummary(self._path).getLength()}
+
     def read_json(self) -> Any:
         """The single JSON document in this file."""
         stream = self._file_system.open(self._path)
@@ -69,23 +74,24 @@ class Journal:
 
     def __init__(self, folder: Location):
         self._folder = folder
-        self._known = 0
+        self._number, self._entry = 0, None
 
     def latest(self) -> tuple[int, dict[str, Any] | None]:
         """The last entry's number and content; 0 and None while the journal is empty."""
-        if not self._known:
-            numbers = (int(name.removesuffix(".json")) for name in self._folder.names())
-            self._known = max(numbers, default=0)
-        while (self._folder / self._name(self._known + 1)).exists():
-            self._known += 1
-        if not self._known:
-            return 0, None
-        return self._known, (self._folder / self._name(self._known)).read_json()
+        number = self._number or self._last_listed()
+        while (self._folder / self._name(number + 1)).exists():
+            number += 1
+        if number > self._number:
+            self._number, self._entry = number, (self._folder / self._name(number)).read_json()
+        return self._number, self._entry
 
     def append(self, entry: Mapping[str, Any], after: int) -> None:
         """Add the entry that follows number `after`; fail if another writer got there first."""
         self._folder.create_json(self._name(after + 1), [entry])
 
+    def _last_listed(self) -> int:
+        return max((int(name.removesuffix(".json")) for name in self._folder.names()), default=0)
+
     @staticmethod
     def _name(number: int) -> str:
         return f"{number:012d}.json"

@@ -68,6 +68,19 @@ def test_a_merge_rewrites_only_the_files_that_it_hits(spark, target):
     assert_rows(target.read_with_actions(), [(2, None, "updated")] * 2 + others)
 
 
+def test_a_merge_keeps_the_other_files_of_the_same_write(spark, target):
+    target.small_table_bytes = 0
+    target.replace(spark.range(4, numPartitions=4).withColumn("name", F.lit("old")))
+    before = set(target.read().inputFiles())
+
+    for key in (0, 1):
+        target.merge(table(spark, ROWS, [(key, "new")]), ["id"])
+
+    assert_rows(target.read(), [(0, "new"), (1, "new"), (2, "old"), (3, "old")])
+    assert len(before.intersection(target.read().inputFiles())) == 2
+    assert len(target.superseded_files()) == 2
+
+
 def test_a_table_of_only_key_columns_can_be_merged(spark, target):
     for links in ([(1, 1)], [(1, 1), (1, 2)]):
         target.merge(table(spark, "a int, b int", links), ["a", "b"])
