@@ -26,6 +26,7 @@ from shiftproof.plans.repair import reload_mismatched
 from shiftproof.plans.run_report import run_reports, table_outcomes
 from shiftproof.plans.spec import LoadMode, MigrationPlan, TablePlan
 from shiftproof.plans.validation import Findings, planned_pair, reconcile_tables, status_of
+from shiftproof.plans.watermarks import bootstrap_watermark
 from shiftproof.session import build_session
 from shiftproof.sources.folder import Folder
 from shiftproof.sources.interfaces import Source
@@ -69,8 +70,11 @@ def _parser() -> ArgumentParser:
     draft.add_argument("--mode", choices=list(map(str, LoadMode)), default=LoadMode.APPEND)
 
     planned_command("check", _check)
-    resumable = planned_command("migrate", _migrate)
-    resumable.add_argument("--resume", action="store_true", help="skip finished tables")
+    move = planned_command("migrate", _migrate)
+    move.add_argument("--resume", action="store_true", help="skip finished tables")
+    move.add_argument(
+        "--bootstrap", action="store_true", help="take filled targets without a mark to be current"
+    )
     planned_command("validate", _validate)
     planned_command("diff", _diff)
     planned_command("repair", _repair)
@@ -108,6 +112,10 @@ def _check(options: Namespace) -> int:
 def _migrate(options: Namespace) -> int:
     """Load all tables of a plan, validate them and write a run report."""
     sides = _Sides.of(options)
+    for table in sides.plan.tables:
+        if options.bootstrap and table.mark_column:
+            source, target = sides.open_source(table), sides.find_target(table)
+            bootstrap_watermark(sides.warehouse.control, table, source, target)
     result = migrate(sides.warehouse, sides.plan, sides.open_source, options.resume)
     report = run_reports(sides.warehouse).where(F.col("run_id") == result.run.id)
     sides.show(table_outcomes(report))

@@ -39,6 +39,9 @@ _WORD_START = r"(?<![\p{L}\p{N}_])"
 _WORD_END = r"(?![\p{L}\p{N}_])"
 _VERB = r"(?:CREATE\s+OR\s+ALTER|ALTER|CREATE)"
 _PROCEDURE_HEAD = rf"(?=[AC]){_WORD_START}{_VERB}\s+PROC(?:EDURE)?{_WORD_END}"
+# Each match starts where the last one ended, so the search stops at the first unclosed comment
+# instead of reading the rest of the text again from every later one.
+_UP_TO_BLOCK_COMMENT = r"(?s)\G((?:[^/]++|/(?!\*))*+)/\*.*?\*/"
 
 
 def signals_in(upper_code: Column, signals: tuple[str, ...]) -> Column:
@@ -49,7 +52,7 @@ def signals_in(upper_code: Column, signals: tuple[str, ...]) -> Column:
 
 def normalised_code(code: Column) -> Column:
     """A definition without its cosmetics: comments, case, quoting, default schema and spacing."""
-    uncommented = _rewritten(code, [(r"--[^\n]*", " "), (r"(?s)/\*.*?\*/", " ")])
+    uncommented = _rewritten(code, [(r"--[^\n]*", " "), (_UP_TO_BLOCK_COMMENT, "$1 ")])
     headed = F.regexp_replace(F.upper(uncommented), _PROCEDURE_HEAD, "CREATE PROCEDURE")
     unquoted = F.translate(headed, "[]", "")
     return F.trim(_rewritten(unquoted, [(rf"(?=D){_WORD_START}DBO\.", ""), (r"\s+", " ")]))

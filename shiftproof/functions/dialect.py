@@ -81,7 +81,7 @@ REWRITES = (
         "$1CONCAT($2)",
     ),
     Rewrite("||", rf"(\bCONCAT\(|\G(?!\A))({_OPERAND})\s*+\|\|\s*+", "$1$2, "),
-    Rewrite("DUAL", r"\s++FROM\s+DUAL\b", ""),
+    Rewrite("DUAL", r"(?<!\s)\s++FROM\s+DUAL\b", ""),
     Rewrite(
         "ROWNUM",
         rf"\bDELETE\s+FROM\s+({_PATH})\s+WHERE\s+ROWNUM\s*<=\s*([0-9]++)\s*;",

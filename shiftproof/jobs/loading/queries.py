@@ -162,7 +162,7 @@ def watermark_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     system = OrderSystem(spark, data_dir)
     source, filled = system.source(ORDERS), system.target(ORDERS)
 
-    def start(target: DataFrame, stored_mark: str | None = None) -> DataFrame:
+    def start(target: DataFrame | None, stored_mark: str | None = None) -> DataFrame:
         control = new_warehouse(spark, "bootstrap").control
         if stored_mark:
             control.update(ORDERS.name, last_mark=stored_mark)
@@ -176,7 +176,7 @@ def watermark_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     scenarios = {
         "filled_no_mark": start(filled),
-        "empty_no_mark": start(filled.limit(0)),
+        "empty_no_mark": start(target=None),
         "filled_with_mark": start(filled, LAST_LOAD_SCN),
     }
     return labelled_union("scenario", scenarios)

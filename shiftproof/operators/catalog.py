@@ -51,7 +51,7 @@ def caseless_columns(catalog: DataFrame) -> DataFrame:
 
 
 def newest_mappings(mappings: DataFrame, **values: Column) -> DataFrame:
-    """Per `COLUMN_KEY` of a caseless column: its newest `mapping_id`, and the given values of it."""
+    """Per `COLUMN_KEY` of a caseless column: its newest `mapping_id` and the given values."""
     keyed = mappings.select(
         "schema_name",
         F.upper("source_table").alias("table_name"),

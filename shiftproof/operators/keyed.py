@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftproof.functions.logic import all_filled
+from shiftproof.scratch import materialize
 
 
 def lookup(
@@ -29,6 +30,17 @@ def lookup(
     return rows.join(table.withColumnsRenamed(names), same_key, how).drop(*names.values())
 
 
+def per_distinct(
+    rows: DataFrame, columns: Sequence[str], enrich: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the costly columns that `enrich` derives from `columns`, once per distinct combination.
+
+    The answers are written down first, so neither a retry nor a second read asks for them again.
+    """
+    answers = materialize(enrich(rows.select(*columns).distinct()))
+    return lookup(rows, answers, columns, nulls_match=True)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is least in `order`. Every task sends on just one row per key."""
     return _one_per_key(rows, keys, order, F.min_by)

@@ -32,7 +32,7 @@ _INDEX_STRATEGIES = {10**7: "disable_and_rebuild", 10**6: "defer_secondary", 0:
 def blocked_columns(catalog: DataFrame, mappings: DataFrame) -> DataFrame:
     """The source columns that someone must look at before their table moves, with the reasons.
 
-    Approving a mapping accepts its risk and its narrower type, but makes up for no missing metadata.
+    An approval accepts a risk or a narrower type, but does not make up for missing metadata.
     """
     narrowing = narrowing_issues(mappings).select("mapping_id", "recommendation")
     pending = ~holds(F.col("approved"))

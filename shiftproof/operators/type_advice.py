@@ -20,8 +20,7 @@ from shiftproof.functions.logic import replaced_where
 from shiftproof.functions.scores import DEFAULT_SCORE, unit_score
 from shiftproof.functions.text import wholly_matches
 from shiftproof.operators.catalog import rule_confidence, source_side
-from shiftproof.operators.keyed import lookup
-from shiftproof.scratch import materialize
+from shiftproof.operators.keyed import per_distinct
 
 SIGNATURE = ["base_type", "data_length", "data_precision", "data_scale"]
 
@@ -89,7 +88,4 @@ def advised_types(catalog: DataFrame, adviser: Adviser | None = None) -> DataFra
     Without an adviser the rules apply, which are cheap enough to run on each row during the scan.
     """
     columns = source_side(catalog).withColumn("base_type", base_type("data_type"))
-    if adviser is None:
-        return rule_adviser(columns)
-    advice = materialize(adviser(columns.select(SIGNATURE).distinct()))
-    return lookup(columns, advice, SIGNATURE, nulls_match=True)
+    return per_distinct(columns, SIGNATURE, adviser) if adviser else rule_adviser(columns)

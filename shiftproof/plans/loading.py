@@ -1,6 +1,7 @@
 """Loading one table: screen the source, write the target, and record what happened."""
 
 import logging
+import re
 import time
 from dataclasses import asdict, dataclass, replace
 
@@ -27,6 +28,7 @@ from shiftproof.statuses import (
 
 log = logging.getLogger(__name__)
 
+_PASSWORD = re.compile(r"(?i)\b(password|pwd)=[^;&\s]*")
 _REPORT_KIND = "loads"
 _REPORT_SCHEMA = """
     table_name string, load_mode string, run_id bigint, status string, outcome string,
@@ -116,8 +118,9 @@ def load_reports(warehouse: Warehouse) -> DataFrame:
 
 
 def error_summary(error: Exception) -> str:
-    """An error's kind and message, without the stack trace or query plan that Spark appends."""
+    """An error's kind and message, without stack trace, query plan or an address's password."""
     message = str(error).partition("\n\tat ")[0].partition(";\n")[0]
+    message = _PASSWORD.sub(r"\1=***", message)
     return f"{type(error).__name__}: {' '.join(message.split())}"
 
 

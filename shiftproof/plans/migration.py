@@ -16,6 +16,7 @@ from shiftproof.plans.validation import (
     CheckResult,
     Findings,
     check_tables,
+    last_rejections,
     planned_pair,
     run_wide_checks,
 )
@@ -99,15 +100,14 @@ def _verify(
 ) -> Findings:
     target = table.target_in(warehouse)
     copy = copy_summary(planned_pair(table, source, target.read())).first()
-    rejected = warehouse.control.state(table.name).last_failed_rows
     orphans = sum(_orphans(warehouse, plan, table, key) for key in table.foreign_keys)
     counts = [
         (check_names.ROW_COUNT, check_names.COMPLETENESS, copy.source_rows, copy.target_rows),
-        (check_names.REJECTED_ROWS, check_names.COMPLETENESS, 0, rejected),
         (check_names.CHANGED_ROWS, check_names.ACCURACY, 0, copy.changed_rows),
         (check_names.ORPHAN_ROWS, check_names.INTEGRITY, 0, orphans),
     ]
-    return Findings([CheckResult.of_counts(table.name, *entry) for entry in counts])
+    checks = [CheckResult.of_counts(table.name, *entry) for entry in counts]
+    return Findings(checks) + last_rejections(warehouse, table)
 
 
 def _orphans(warehouse: Warehouse, plan: MigrationPlan, table: TablePlan, key: ForeignKey) -> int:

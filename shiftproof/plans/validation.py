@@ -120,7 +120,7 @@ def reconcile_tables(
         pair = planned_pair(plan, open_source(plan), open_target(plan))
         results = pair_checks(pair, per_column, plan.key_faults_inherited).collect()
         checks = [CheckResult(plan.name, **result.asDict()) for result in results]
-        return Findings(checks) + _missing_columns(plan, pair)
+        return Findings(checks) + last_rejections(warehouse, plan) + _missing_columns(plan, pair)
 
     findings = check_tables(warehouse, plans, reconcile)
     findings += run_wide_checks(findings.checks, len(plans))
@@ -128,6 +128,15 @@ def reconcile_tables(
     return findings
 
 
+def last_rejections(warehouse: Warehouse, plan: TablePlan) -> Findings:
+    """Check that the table's last load rejected no row; nothing if no load is on record."""
+    state = warehouse.control.state(plan.name)
+    if state.last_status is None:
+        return Findings()
+    check = plan.name, check_names.REJECTED_ROWS, check_names.COMPLETENESS
+    return Findings([CheckResult.of_counts(*check, expected=0, found=state.last_failed_rows)])
+
+
 def run_wide_checks(checks: Sequence[CheckResult], table_count: int) -> Findings:
     """Compare the summed row counts, and the share of tables whose row counts agree."""
     counts = [check for check in checks if check.check_name == check_names.ROW_COUNT]

@@ -112,9 +112,11 @@ class Database:
         """A lazy scan; column choices and filters become part of the statements sent.
 
         Tasks read ranges of the first numeric key side by side. Rows in which that column is null
-        are a range of their own.
+        are a range of their own. `table` may also be a query in parentheses with an alias, for
+        instance to expose a pseudo-column as the watermark.
         """
-        name, reader = self.qualified(table), self.spark.read.options(**self._options())
+        name = table if table.startswith("(") else self.qualified(table)
+        reader = self.spark.read.options(**self._options())
         whole = reader.jdbc(self.url, name)
         key_fields = whole.select(*map(column_named, keys)).schema
         numeric = [key.name for key in key_fields if isinstance(key.dataType, T.NumericType)]

@@ -35,7 +35,7 @@ class Location:
         return {entry.getPath().toString(): entry.getLen() for entry in files}
 
     def as_folder(self) -> dict[str, int]:
-        """This folder's full path, ending in a slash, and the size in bytes of all that it holds."""
+        """This folder's full path, ending in a slash, and the bytes of all that it holds."""
         path = self._file_system.makeQualified(self._path).toString()
         return {f"{path}/": self._file_system.getContentSummary(self._path).getLength()}
 

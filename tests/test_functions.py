@@ -110,6 +110,7 @@ def test_cosmetic_differences_in_code_vanish(spark):
     cases = {
         "create or\nalter proc [dbo].[p] -- new\nas /* a\nb */ x": "CREATE PROCEDURE P AS X",
         "alter procs mydbo.p": "ALTER PROCS MYDBO.P",
+        "a//**/b/*/c*/d/*e": "A/ B D/*E",
     }
     assert_maps(spark, normalised_code, "string", cases)
 

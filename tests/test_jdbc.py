@@ -50,6 +50,11 @@ def test_ranges_are_even_despite_gaps_and_keep_the_rows_without_a_key(spark, dat
     assert len(sizes) == 5 and max(sizes) < 120
 
 
+def test_a_query_can_stand_in_for_a_table(database, target):
+    query = """(SELECT "id", "amount" * 2 AS scn FROM "payments") changes"""
+    assert_rows(database.read(query, ["id"]), [(9, 18)])
+
+
 def test_the_watermark_reaches_the_database(spark, database):
     database.insert(table(spark, SOURCE, []), PLAN.source)
     assert "*GreaterThan(scn,7)" in initial_plan(rows_after(PLAN.source_in(database), "scn", "7"))
@@ -79,7 +84,8 @@ def test_a_database_is_loaded_just_as_a_folder_is(spark, database, live, warehou
 
     assert len({replace(result, run_id=0, duration_sec=0) for result in results}) == 1
     assert_rows(database.read(PLAN.name), rows_of(warehouse.table(PLAN.name).read()))
-    assert ("too long", "memo") in rows_of(live.quarantined(PLAN.name).select("memo", "bad_columns"))
+    rejected = live.quarantined(PLAN.name).select("memo", "bad_columns")
+    assert ("too long", "memo") in rows_of(rejected)
 
 
 def test_a_missing_target_is_created_with_its_planned_lengths(spark, database, live):

@@ -2,9 +2,10 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from shiftproof.operators.mapping import ColumnMapping
-from shiftproof.plans.loading import LoadFailed, load_reports, load_table
+from shiftproof.plans.loading import LoadFailed, error_summary, load_reports, load_table
 from shiftproof.plans.spec import LoadMode, TablePlan
 from shiftproof.plans.watermarks import bootstrap_watermark
 from shiftproof.sources.file_table import FileTable
@@ -119,6 +120,34 @@ def test_a_restart_loses_and_repeats_nothing(spark, warehouse, target, monkeypat
     assert warehouse.control.state(PLAN.name).last_mark == "2"
 
 
+@pytest.mark.parametrize("mode", [LoadMode.APPEND, LoadMode.FULL, LoadMode.INCREMENTAL])
+def test_lost_tasks_change_neither_rows_nor_counters(spark, warehouse, tmp_path, mode):
+    def lose_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    rows = [(number % 40, str(number), number, number) for number in range(120)]
+    table(spark, SOURCE, rows).repartition(2).write.parquet(str(tmp_path / "source"))
+    steady = spark.read.parquet(str(tmp_path / "source"))
+    sources = {"steady": steady, "shaky": steady.mapInArrow(lose_the_first_attempt, SOURCE)}
+
+    results = []
+    for name, source in sources.items():
+        warehouse.table(name).replace(table(spark, TARGET, [(1, Decimal(1), 7)] * 9))
+        results.append(counters(load_table(warehouse, replace(PLAN, name=name), source, mode)))
+
+    assert results[0] == results[1]
+    assert_rows(warehouse.table("shaky").read(), rows_of(warehouse.table("steady").read()))
+    assert warehouse.quarantined("shaky").count() == 20
+
+
+def test_a_recorded_error_keeps_no_password():
+    # The address and password are made up for the test.
+    error = ConnectionError("No driver for jdbc:example://host;Password=hunter2;user=ann")
+    assert error_summary(error).endswith("host;Password=***;user=ann")
+
+
 def test_the_schema_change_is_reported(spark, warehouse):
     source = table(spark, SOURCE, [(1, "1", 1, 1)])
     wider = replace(PLAN, columns=[*PLAN.columns, ColumnMapping("scn")])

@@ -106,6 +106,17 @@ def test_orphans_fail_the_validation(spark, warehouse):
     assert (outcome.orphan_rows, outcome.load_status, outcome.validation) == (1, "SUCCESS", "FAIL")
 
 
+def test_a_reconciliation_reports_the_rows_that_the_last_load_rejected(warehouse, rows):
+    strict = TablePlan("a", "a", [ColumnMapping("ref", required=True)])
+    load_tables(warehouse, plan_of(strict), opener(rows))
+
+    findings = reconcile_tables(warehouse, [strict], opener(rows), opener(rows))
+
+    assert [(each.check_name, each.target_value) for each in findings.failures] == [
+        ("Rejected Rows", "1")
+    ]
+
+
 def test_an_unreadable_pair_fails_the_run_but_stops_no_other(warehouse, rows):
     tables = [planned("sound"), planned("gone")]
     findings = reconcile_tables(warehouse, tables, opener(rows), opener(rows, unreachable=["gone"]))
