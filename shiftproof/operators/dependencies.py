@@ -7,23 +7,22 @@ join-based algorithms of `graphs`, which give the same answers at any size.
 
 from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftproof.functions.logic import first_that_applies, record
-from shiftproof.operators import graphs, small_graphs
+from shiftproof.functions.logic import first_that_applies
+from shiftproof.operators import graphs
 from shiftproof.operators.catalog import FOREIGN_KEY, source_side
 from shiftproof.operators.keyed import lookup
+from shiftproof.operators.salting import salted_lookup
 from shiftproof.scratch import materialize
 
 MAX_REFERENCES_PER_TASK = 50_000
 
 _TABLE = ["schema_name", "table_name"]
 
-# The solver travels with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(small_graphs)
+# Gives each node of a large graph its `component` and `wave`, given the most edges for one task.
+_Solver = Callable[[DataFrame, int], DataFrame]
 
 
 def load_waves(catalog: DataFrame, max_per_task: int = MAX_REFERENCES_PER_TASK) -> DataFrame:
@@ -104,47 +103,37 @@ def _with_groups(tables: DataFrame, places: DataFrame, **totals: Column) -> Data
     return lookup(placed, sizes, group)
 
 
-def _solved(
-    references: DataFrame, max_per_task: int, by_joins: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _solved(references: DataFrame, max_per_task: int, by_joins: _Solver) -> DataFrame:
     """The `group_name` and `wave` of every table that has or is a parent."""
-    sizes = references.groupBy("schema_name").count()
-    large = sizes.where(F.col("count") > max_per_task).select("schema_name")
-    if large.isEmpty():
-        return _in_tasks(references)
-    edges = lookup(references, large, ["schema_name"], "left_semi").select(
-        F.struct(*_TABLE).alias("node"),
-        record(schema_name=F.col("schema_name"), table_name=F.col("parent")).alias("parent"),
+    edges = references.select(*_TABLE, "parent").toDF("part", "node", "parent")
+    small, large = graphs.split_by_size(edges, max_per_task)
+    places = graphs.solved_in_tasks(small)
+    if large is not None:
+        places = places.unionByName(_solved_by_ids(large, max_per_task, by_joins))
+    return places.toDF(*_TABLE, "group_name", "wave")
+
+
+def _solved_by_ids(edges: DataFrame, max_per_task: int, by_joins: _Solver) -> DataFrame:
+    """Solve all large schemas as one graph of numbers, which join much faster than names."""
+    tables = edges.select("part", F.explode(F.array("node", "parent")).alias("node")).distinct()
+    ids = materialize(tables.withColumn("id", F.monotonically_increasing_id()))
+    for end in ("node", "parent"):
+        with_id = salted_lookup(edges, ids.withColumnRenamed("node", end), ["part", end])
+        edges = with_id.withColumn(end, F.col("id")).drop("id")
+    solved = by_joins(materialize(edges.drop("part")), max_per_task)
+    named = materialize(ids.join(solved.withColumnRenamed("node", "id"), "id"))
+    least_names = named.groupBy("component").agg(F.min("node").alias("least"))
+    return lookup(named, least_names, ["component"]).select(
+        "part", "node", F.col("least").alias("component"), "wave"
     )
-    group_name = F.col("component.table_name").alias("group_name")
-    in_large = by_joins(edges).select("node.*", group_name, "wave")
-    return _in_tasks(lookup(references, large, ["schema_name"], "left_anti")).unionByName(in_large)
-
-
-def _in_tasks(references: DataFrame) -> DataFrame:
-    def solve(schema: pa.Table) -> pa.Table:
-        parents: dict[str, list[str]] = {}
-        for table, parent in zip(schema["table_name"].to_pylist(), schema["parent"].to_pylist()):
-            parents.setdefault(table, []).append(parent)
-            parents.setdefault(parent, [])
-        name = schema["schema_name"][0].as_py()
-        return pa.Table.from_pylist(
-            [
-                {"schema_name": name, "table_name": table, "group_name": group, "wave": wave}
-                for table, (group, wave) in small_graphs.load_groups(parents).items()
-            ]
-        )
-
-    result = "schema_name string, table_name string, group_name string, wave long"
-    return references.groupBy("schema_name").applyInArrow(solve, result)
 
 
-def _waves_by_joins(edges: DataFrame) -> DataFrame:
-    groups = materialize(graphs.strong_components(edges))
+def _waves_by_joins(edges: DataFrame, max_per_task: int) -> DataFrame:
+    groups = materialize(graphs.strong_components(edges, max_per_task))
     depths = graphs.longest_paths(materialize(graphs.contracted(edges, groups)))
     waves = depths.select(F.col("node").alias("component"), (F.col("length") + 1).alias("wave"))
     return lookup(groups, waves, ["component"])
 
 
-def _sets_by_joins(edges: DataFrame) -> DataFrame:
-    return graphs.connected_components(edges).withColumn("wave", F.lit(1))
+def _sets_by_joins(edges: DataFrame, max_per_task: int) -> DataFrame:
+    return graphs.connected_components(edges, max_per_task).withColumn("wave", F.lit(1))

@@ -3,17 +3,65 @@
 A graph is a table of `node` and `parent`, of any one orderable type. Every pass is written to the
 shared folder. Where a walk would advance one link per pass, nodes also jump to where their own
 walk has got so far, so that a chain of n links takes about log2(n) passes.
+
+Passes shrink a graph or break it into parts. A part that is counted to have at most `max_per_task`
+edges needs no more of them: it is finished inside a task.
 """
 
+from collections.abc import Iterator
+from itertools import groupby, islice
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shiftproof.functions.logic import record
+from shiftproof.operators import small_graphs
 from shiftproof.operators.keyed import lookup
 from shiftproof.operators.salting import salted_lookup
 from shiftproof.operators.shapes import union_all
 from shiftproof.scratch import materialize
 
+_ROWS_PER_BATCH = 10_000
+
+# The solver travels with each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(small_graphs)
+
+
+def split_by_size(edges: DataFrame, max_per_task: int) -> tuple[DataFrame, DataFrame | None]:
+    """The edges whose `part` fits a task, and those of the larger parts if there are any."""
+    large = edges.groupBy("part").count().where(F.col("count") > max_per_task).select("part")
+    if large.isEmpty():
+        return edges, None
+    return lookup(edges, large, ["part"], "left_anti"), lookup(edges, large, ["part"], "left_semi")
+
+
+def solved_in_tasks(edges: DataFrame) -> DataFrame:
+    """Per `part` and `node`: its strong `component`, and its `wave` from 1 with parents first.
+
+    Each part is a graph of its own. A task holds one part in memory at a time.
+    """
+    outcome = [F.col("node").alias("component"), F.lit(1).cast("long").alias("wave")]
+    schema = edges.select("part", "node", *outcome).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for part, its_rows in groupby(rows, lambda row: row[0]):
+            graph = small_graphs.parents_by_table(row[1:] for row in its_rows)
+            for node, place in small_graphs.load_groups(graph).items():
+                yield part, node, *place
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = places(batches)
+        while rows := list(islice(found, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+
+    by_part = edges.select("part", "node", "parent").repartition("part")
+    return by_part.sortWithinPartitions("part").mapInArrow(solve, schema)
+
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow each node's single parent for as long as it leads on.
@@ -46,43 +94,45 @@ def follow_chains(links: DataFrame) -> DataFrame:
     return union_all([*(each.where(arrived) for each in passes), endless])
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_per_task: int = 0) -> DataFrame:
     """Give each `node` on an edge its `component`: the least node linked to it in any direction.
 
     Each pass hooks every node to its least neighbour and contracts the trees that form.
     """
     members = _nodes(edges).withColumn("component", F.col("node"))
     edges = materialize(_between_distinct_nodes(edges))
-    while not edges.isEmpty():
+    while edges.count() > max_per_task:
         least = F.min("parent")
         hook = F.when(least < F.col("node"), least).alias("parent")
         hooks = _both_ways(edges).groupBy("node").agg(hook)
         roots = follow_chains(hooks).select("node", F.col("top").alias("component"))
         members = materialize(_relabelled(members, "component", roots))
         edges = materialize(contracted(edges, roots))
-    return members
+    # With every edge going both ways, linked nodes are exactly those that reach each other.
+    rest = solved_in_tasks(_both_ways(edges).withColumn("part", F.lit(0)))
+    return _relabelled(members, "component", rest)
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
+def strong_components(edges: DataFrame, max_per_task: int = 0) -> DataFrame:
     """Give each `node` on an edge its `component`: the least node on a cycle with it, or itself.
 
     Each node is marked with the least node ahead of it and the least behind it. Where both are
     the same node, that node's cycle is found. An edge between different marks lies on no cycle and
     is dropped for the next pass. Nodes compete in hash order, which cuts long chains evenly.
     """
-    nodes = _nodes(edges)
-    found = [nodes.select("node", F.col("node").alias("leader")).limit(0)]
-    edges = materialize(_between_distinct_nodes(edges))
-    while not edges.isEmpty():
-        marks = materialize(_least_ahead_and_behind(edges))
+    nodes, found = _nodes(edges), []
+    unsolved = _between_distinct_nodes(edges)
+    while unsolved is not None:
+        unsolved = materialize(unsolved.select("node", "parent"))
+        marks = materialize(_least_ahead_and_behind(unsolved))
         on_cycle = F.col("ahead") == F.col("behind")
         found.append(marks.where(on_cycle).select("node", F.col("ahead").alias("leader")))
-        undecided = marks.where(~on_cycle)
-        marked = lookup(edges, undecided, ["node"], "inner")
-        parent_marks = undecided.withColumnRenamed("node", "parent")
-        kept = lookup(marked, parent_marks, ["parent", "ahead", "behind"], "left_semi")
-        edges = materialize(kept.select("node", "parent"))
-    members = union_all(found)
+        parts = marks.where(~on_cycle).select("node", F.struct("ahead", "behind").alias("part"))
+        marked = lookup(unsolved, parts, ["node"], "inner")
+        kept = lookup(marked, parts.toDF("parent", "part"), ["parent", "part"], "left_semi")
+        small, unsolved = split_by_size(materialize(kept), max_per_task)
+        found.append(solved_in_tasks(small).select("node", F.col("component").alias("leader")))
+    members = materialize(union_all(found))
     names = members.groupBy("leader").agg(F.min("node").alias("component"))
     named = lookup(members, names, ["leader"]).select("node", "component")
     return _relabelled(nodes.withColumn("component", F.col("node")), "component", named)

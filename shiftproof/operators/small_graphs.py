@@ -1,25 +1,36 @@
 """Load order for a dependency graph that is small enough for one task."""
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from typing import TypeVar
 
-Graph = Mapping[str, Collection[str]]
+Table = TypeVar("Table", str, int)
+Graph = Mapping[Table, Collection[Table]]
 
 
-def load_groups(parents: Graph) -> dict[str, tuple[str, int]]:
-    """For each table: the least name in its cycle, or else its own, and its wave from 1.
+def parents_by_table(references: Iterable[tuple[Table, Table]]) -> Graph:
+    """The graph of pairs of a table and its parent."""
+    parents: dict[Table, list[Table]] = {}
+    for table, parent in references:
+        parents.setdefault(table, []).append(parent)
+        parents.setdefault(parent, [])
+    return parents
+
+
+def load_groups(parents: Graph) -> dict[Table, tuple[Table, int]]:
+    """For each table: the least table in its cycle, or else itself, and its wave from 1.
 
     Every parent must be a key of `parents`. This is Kosaraju's algorithm, which finds the groups
     of mutually reachable tables in an order where parents come first.
     """
-    children: dict[str, list[str]] = {table: [] for table in parents}
+    children: dict[Table, list[Table]] = {table: [] for table in parents}
     for table, its_parents in parents.items():
         for parent in its_parents:
             children[parent].append(table)
-    visited: set[str] = set()
+    visited: set[Table] = set()
     children_first = [table for start in parents for table in _walk(start, children, visited)]
 
-    places: dict[str, tuple[str, int]] = {}
-    grouped: set[str] = set()
+    places: dict[Table, tuple[Table, int]] = {}
+    grouped: set[Table] = set()
     for start in reversed(children_first):
         if group := list(_walk(start, parents, grouped)):
             referenced = {parent for table in group for parent in parents[table]}
@@ -28,7 +39,7 @@ def load_groups(parents: Graph) -> dict[str, tuple[str, int]]:
     return places
 
 
-def _walk(start: str, neighbours: Graph, visited: set[str]) -> Iterator[str]:
+def _walk(start: Table, neighbours: Graph, visited: set[Table]) -> Iterator[Table]:
     """Visit what is reachable and new, depth first; a table follows all that it leads to."""
     if start in visited:
         return

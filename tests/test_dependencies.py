@@ -55,7 +55,8 @@ def test_the_task_solver_follows_chains_deeper_than_the_call_stack():
     assert load_groups(chain)["19999"] == ("19999", 20_000)
 
 
-def test_cycles_found_by_joins_equal_brute_force(spark):
+@pytest.mark.parametrize("max_per_task", [0, 3])
+def test_cycles_found_by_joins_equal_brute_force(spark, max_per_task):
     parents = {
         f"{seed}{name}": [f"{seed}{parent}" for parent in above]
         for seed in range(12)
@@ -64,8 +65,8 @@ def test_cycles_found_by_joins_equal_brute_force(spark):
     edges = [(name, parent) for name, above in parents.items() for parent in above]
     places = brute_force(parents)
     expected = {(name, places[name][0]) for edge in edges for name in edge}
-    components = graphs.strong_components(table(spark, "node string, parent string", edges))
-    assert_rows(components, expected)
+    graph = table(spark, "node string, parent string", edges)
+    assert_rows(graphs.strong_components(graph, max_per_task), expected)
 
 
 @pytest.mark.parametrize(
