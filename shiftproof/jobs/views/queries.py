@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftproof.functions.logic import or_zero
-from shiftproof.operators.keyed import lookup
 from shiftproof.operators.ordering import top_rows, with_rank, with_row_number
 from shiftproof.operators.salting import salted_lookup
 from shiftproof.sources.folder import read_table
@@ -28,7 +27,7 @@ def employee_department_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     staff = _staff(spark, data_dir).where(F.col("department_id").isNotNull())
     totals = _department_totals(staff)
     ranked = with_rank(staff, _DEPARTMENT, "salary", "dept_salary_rank")
-    return lookup(ranked, totals, _DEPARTMENT).select(
+    return salted_lookup(ranked, totals, _DEPARTMENT, sketched=staff).select(
         "employee_id", *_name_and_pay(), "dept_salary_rank", *totals.drop(*_DEPARTMENT).columns
     )
 

@@ -117,6 +117,8 @@ def _offences(rows: DataFrame, mapping: Sequence[ColumnMapping]) -> dict[str, Co
 
 def _faults(rows: DataFrame, column: ColumnMapping) -> list[Column]:
     source_type, target_type = _types(rows, column)
+    if source_type == target_type and not column.required and column.max_length is None:
+        return []
     mapped = mapped_value(rows, column)
     faults = []
     if column.required:

@@ -18,26 +18,15 @@ _QUANTILE_ACCURACY = 10_000
 
 
 def column_counts(rows: DataFrame) -> DataFrame:
-    """Rows, nulls, filled cells and exact distinct values of every column.
-
-    All cells are counted by column and value in one shuffle. A cell travels with one slot per
-    data type, not per column, so the shuffle grows only linearly with the width of the table.
-    """
-    types = list(dict.fromkeys(field.dataType for field in rows.schema))
-    slots = {data_type: f"slot_{number}" for number, data_type in enumerate(types)}
-    vacant = {slot: F.lit(None).cast(data_type) for data_type, slot in slots.items()}
-    cells = [
-        record(column_no=number, **{**vacant, slots[field.dataType]: column_named(field.name)})
-        for number, field in enumerate(rows.schema)
-    ]
-    is_null = all_of(F.col(slot).isNull() for slot in vacant)
+    """Rows, nulls, filled cells and exact distinct values of every column, in one shuffle."""
+    cells = _cells(rows)
+    is_null = all_of(F.isnull(slot) for slot in cells.columns[1:])
     values = (
-        rows.select(F.inline(F.array(*cells)))
-        .groupBy("column_no", *vacant)
+        cells.groupBy(cells.columns)
         .agg(F.count("*").alias("cells"))
         .select("column_no", "cells", is_null.alias("is_null"))
     )
-    every_column = rows.sparkSession.range(len(cells), numPartitions=1).toDF("column_no")
+    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).toDF("column_no")
     return (
         values.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_no")
@@ -137,3 +126,21 @@ def length_quantiles(
 
     positions = range(len(percents))
     return aggregate_to_rows(rows, [quantile(name, at) for name in columns for at in positions])
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """One row per cell: its `column_no`, and its value in the slot for its data type.
+
+    With one slot per type, not per column, the size grows only linearly with the table's width.
+    The cells are written as SQL because wide tables would take thousands of calls into the JVM.
+    """
+    types = [field.dataType for field in rows.schema]
+
+    def cell(number: int) -> str:
+        values = dict.fromkeys(types, "NULL") | {types[number]: f"value_{number}"}
+        slots = [f"{value} AS slot_{slot}" for slot, value in enumerate(values.values())]
+        return f"struct({number} AS column_no, {', '.join(slots)})"
+
+    numbers = range(len(types))
+    numbered = rows.toDF(*[f"value_{number}" for number in numbers])
+    return numbered.selectExpr(f"inline(array({', '.join(map(cell, numbers))}))")

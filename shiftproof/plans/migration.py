@@ -98,9 +98,13 @@ def _parents_first(tables: Sequence[TablePlan]) -> Iterator[list[TablePlan]]:
 def _verify(
     warehouse: Warehouse, plan: MigrationPlan, table: TablePlan, source: DataFrame
 ) -> Findings:
-    target = table.target_in(warehouse)
-    copy = copy_summary(planned_pair(table, source, target.read())).first()
-    orphans = sum(_orphans(warehouse, plan, table, key) for key in table.foreign_keys)
+    target = table.target_in(warehouse).read()
+    summaries = [
+        copy_summary(planned_pair(table, source, target)),
+        *(_orphans(warehouse, plan, target, key) for key in table.foreign_keys),
+    ]
+    copy, *references = concurrently(warehouse.spark, lambda summary: summary.first(), summaries)
+    orphans = sum(reference.orphan_rows for reference in references)
     counts = [
         (check_names.ROW_COUNT, check_names.COMPLETENESS, copy.source_rows, copy.target_rows),
         (check_names.CHANGED_ROWS, check_names.ACCURACY, 0, copy.changed_rows),
@@ -110,7 +114,8 @@ def _verify(
     return Findings(checks) + last_rejections(warehouse, table)
 
 
-def _orphans(warehouse: Warehouse, plan: MigrationPlan, table: TablePlan, key: ForeignKey) -> int:
+def _orphans(
+    warehouse: Warehouse, plan: MigrationPlan, children: DataFrame, key: ForeignKey
+) -> DataFrame:
     parent = next(other for other in plan.tables if other.name == key.parent)
-    children, parents = table.target_in(warehouse).read(), parent.target_in(warehouse).read()
-    return orphan_summary(children, key.columns, parents, parent.keys).first().orphan_rows
+    return orphan_summary(children, key.columns, parent.target_in(warehouse).read(), parent.keys)

@@ -1,10 +1,11 @@
 """The Spark session, and running independent Spark actions side by side."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -32,11 +33,15 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session; without `master`, spark-submit decides where it runs."""
+    """Start or reuse a session; without `master`, spark-submit decides where it runs.
+
+    What spark-submit was given overrides `DEFAULT_SETTINGS`, and `settings` override both.
+    """
     builder = SparkSession.builder.appName("shiftproof")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**DEFAULT_SETTINGS, **_submitted_settings(), **(settings or {})}
+    return builder.config(map=chosen).getOrCreate()
 
 
 def concurrently(
@@ -49,3 +54,11 @@ def concurrently(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _submitted_settings() -> dict[str, str]:
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        return {}
+    # A SparkConf only sees them once Python has connected to the JVM that spark-submit started.
+    SparkContext._ensure_initialized()
+    return {name: value for name, value in SparkConf().getAll() if name in DEFAULT_SETTINGS}

@@ -26,6 +26,17 @@ def test_a_table_of_any_types_equals_itself_in_any_order(spark, awkward_tables):
     assert key_differences(pair).isEmpty()
 
 
+def test_a_wide_table_is_reconciled_column_by_column(spark):
+    types = ["int", "string", "decimal(9,2)", "double"]
+    columns = [f"CAST(id + {number} AS {types[number % 4]}) AS c{number}" for number in range(150)]
+    source = spark.range(5, numPartitions=1).selectExpr(columns)
+    pair = TablePair.of(source, source.replace("77", "wrong", "c77"), ["c0"])
+
+    failed = pair_checks(pair).where("status = 'FAIL'").select("check_name")
+    assert_rows(failed, [("Checksum Match",)])
+    assert_rows(key_differences(pair), [(0, "changed", 1, "c77")])
+
+
 @pytest.mark.parametrize(
     ("source", "target", "status"),
     [

@@ -144,7 +144,7 @@ def test_lost_tasks_change_neither_rows_nor_counters(spark, warehouse, tmp_path,
 
 def test_a_recorded_error_keeps_no_password():
     # The address and password are made up for the test.
-    error = ConnectionError("No driver for jdbc:example://host;Password=hunter2;user=ann")
+    error = ConnectionError("Cannot reach jdbc:example://host;Password=hunter2;user=ann")
     assert error_summary(error).endswith("host;Password=***;user=ann")
 
 
