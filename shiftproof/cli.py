@@ -132,7 +132,10 @@ def _validate(options: Namespace) -> int:
 def _diff(options: Namespace) -> int:
     """Write the missing, surplus, changed and repeated keys of every table that has a key."""
     sides, run, differs = _Sides.of(options), Run(), False
-    for table in (table for table in sides.plan.tables if table.keys):
+    for table in sides.plan.tables:
+        if not table.keys:
+            print(f"{table.name}: not compared, as it has no key")
+            continue
         pair = planned_pair(table, sides.open_source(table), sides.open_target(table))
         path = sides.warehouse.path(f"differences/{table.name}/{run.stamp}")
         key_differences(pair).write.parquet(path)

@@ -1 +1,12 @@
-"""DataFrame operators: they take tables, return tables and know nothing of where either lies."""
+"""Transformations from DataFrames to DataFrames.
+
+Moving rows       mapping, merge, redaction
+Measuring them    profile, type_fit, integrity
+Comparing sides   pairs, reconcile, differences, check_names
+Planning schemas  catalog, type_advice, mapping_review, target_schema, constraints, dependencies,
+                  oversight
+Stored code       code_objects, translation
+Past runs         run_reports, load_history, failure_guidance
+Logs              service_log, plan_states, alerts
+Building blocks   keyed, salting, ordering, graphs, small_graphs, shapes
+"""

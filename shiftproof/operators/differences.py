@@ -18,6 +18,7 @@ from shiftproof.functions.logic import (
 from shiftproof.operators.ordering import top_rows
 from shiftproof.operators.pairs import IN_SOURCE, TablePair
 from shiftproof.operators.salting import salted_lookup
+from shiftproof.operators.shapes import for_sketching
 from shiftproof.scratch import materialize
 
 _BUCKETS_PER_KEY = 100
@@ -59,7 +60,7 @@ def compare_sample(pair: TablePair, size: int) -> DataFrame:
     """Compare the `size` source rows whose keys have the lowest MD5: random, yet repeatable."""
     lottery = F.md5(F.concat_ws("|", *[F.col(key).cast("string") for key in pair.keys]))
     tickets = pair.source.select(lottery.alias("_ticket"), *pair.keys)
-    drawn = tickets.orderBy(tickets.columns).limit(size).drop("_ticket")
+    drawn = for_sketching(tickets).orderBy(tickets.columns).limit(size).drop("_ticket")
     sample = pair.transform(lambda rows: rows.join(drawn, list(pair.keys), "left_semi"))
     outcomes = {"missing": F.col("target_copies") == 0, "changed": F.col("changed_columns") != ""}
     return compare_by_key(sample.unpadded()).select(

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shiftproof.functions.numbers import scale_of
+
 IN_SOURCE = "_in_source"
 
 
@@ -26,8 +28,9 @@ class TablePair:
         """
         in_source = {name.lower() for name in source.columns}
         common = [name for name in target.columns if name.lower() in in_source]
-        widened = target.select(common).union(source.select(common)).schema
-        columns = [F.col(field.name).cast(field.dataType).alias(field.name) for field in widened]
+        source, target = source.select(common), target.select(common)
+        types = map(_lossless, target.union(source).schema, source.schema, target.schema)
+        columns = [F.col(name).cast(to).alias(name) for name, to in zip(common, types)]
         spelling = {name.lower(): name for name in common}
         keys = [spelling.get(key.lower(), key) for key in keys]
         return cls(source.select(columns), target.select(columns), keys)
@@ -77,3 +80,10 @@ class TablePair:
             if name not in on
         ]
         return measured.stacked().groupBy(*on).agg(*values)
+
+
+def _lossless(widened: T.StructField, *sides: T.StructField) -> T.DataType:
+    """Spark's common type, except that it would give up decimals to stay within 38 digits."""
+    if not isinstance(widened.dataType, T.DecimalType):
+        return widened.dataType
+    return T.DecimalType(widened.dataType.precision, max(scale_of(of.dataType) for of in sides))

@@ -9,7 +9,7 @@ from shiftproof.functions.cleaning import storable
 from shiftproof.functions.logic import all_of, or_zero, pass_or_fail, record, sum_where
 from shiftproof.functions.numbers import mean, wide_sum
 from shiftproof.functions.text import column_named
-from shiftproof.operators.shapes import aggregate_to_rows
+from shiftproof.operators.shapes import aggregate_to_rows, for_sketching
 
 # 2^16 buckets give distinct counts a standard error of 0.4 percent.
 _SKETCH_BITS = 16
@@ -55,7 +55,7 @@ def estimated_distinct_counts(rows: DataFrame) -> DataFrame:
         distinct = F.hll_sketch_estimate(sketch)
         return record(column_name=name, filled=F.count(value), distinct=distinct)
 
-    return aggregate_to_rows(rows, map(estimate, rows.columns))
+    return aggregate_to_rows(for_sketching(rows), map(estimate, rows.columns))
 
 
 def blank_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -125,7 +125,8 @@ def length_quantiles(
         )
 
     positions = range(len(percents))
-    return aggregate_to_rows(rows, [quantile(name, at) for name in columns for at in positions])
+    quantiles = [quantile(name, at) for name in columns for at in positions]
+    return aggregate_to_rows(for_sketching(rows), quantiles)
 
 
 def _cells(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shiftproof.functions.logic import all_filled
 from shiftproof.functions.text import column_named
 from shiftproof.operators.keyed import lookup
+from shiftproof.operators.shapes import for_sketching
 
 _SALT = "_salt"
 _MOST_SALTED_KEYS = 1_000
@@ -82,7 +83,7 @@ def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     key_hash = F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in key_types])
     sizes = map(F.lit, (_MOST_SALTED_KEYS, _SKETCHED_KEYS))
     sketch = F.call_function("approx_top_k", key_hash, *sizes)
-    total, frequent = rows.agg(F.count("*"), sketch).first()
+    total, frequent = for_sketching(rows).agg(F.count("*"), sketch).first()
 
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     all_salts = min(tasks * _SALTS_PER_TASK, total)

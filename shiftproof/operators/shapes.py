@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_MOST_SKETCHING_TASKS = 4_000
+
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that it costs no task."""
@@ -31,3 +33,12 @@ def aggregate_to_rows(rows: DataFrame, records: Iterable[Column]) -> DataFrame:
 def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Like `select`, for costly columns. Spark would copy them into every filter that follows."""
     return rows.select(F.inline(F.array(F.struct(*columns))))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in a bounded number of tasks, without a shuffle.
+
+    Every task's sketch or top list goes to the one task that merges them. With a task for each
+    file of a very large table, those alone would add up to hundreds of gigabytes.
+    """
+    return rows.coalesce(_MOST_SKETCHING_TASKS)

@@ -127,7 +127,7 @@ def error_summary(error: Exception) -> str:
 def _load(
     warehouse: Warehouse, plan: TablePlan, source: DataFrame, mode: LoadMode, run: Run
 ) -> LoadResult:
-    _require_loadable(plan, mode)
+    plan.require_loadable(mode)
     target = plan.target_in(warehouse)
     _settle_last_write(warehouse, plan.name, target)
     mark = warehouse.control.state(plan.name).last_mark
@@ -146,7 +146,7 @@ def _load(
         rows_read=batch.rows_read,
         failed_rows=batch.failed_rows,
         previous_mark=mark,
-        new_mark=mark if batch.greatest_mark is None else batch.greatest_mark,
+        new_mark=_mark_after(batch, mode) or mark,
     )
     if not batch.rows_read and (mode is LoadMode.FULL or mode.follows_mark):
         target.create(batch.accepted.schema)
@@ -161,12 +161,9 @@ def _load(
     return _with_counters(result, target, batch, mode)
 
 
-def _require_loadable(plan: TablePlan, mode: LoadMode) -> None:
-    plan.require_complete()
-    if mode.merges and not plan.keys:
-        raise ValueError(f"A load in mode {mode} needs key columns")
-    if mode.follows_mark and not plan.mark_column:
-        raise ValueError(f"A load in mode {mode} needs a mark column")
+def _mark_after(batch: Batch, mode: LoadMode) -> str | None:
+    """An append by key skips changes to known rows, so it must leave them above the watermark."""
+    return None if mode is LoadMode.APPEND and batch.plan.keys else batch.greatest_mark
 
 
 def _repeatable(source: DataFrame, plan: TablePlan) -> DataFrame:

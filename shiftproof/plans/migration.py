@@ -75,11 +75,11 @@ def load_tables(
             for parent in table.parents & results.keys():
                 if results[parent].status == FAILED:
                     raise RuntimeError(f"Its parent table {parent} was not loaded")
-            return load_table(warehouse, table, open_source(table), plan.load_mode, run)
+            return load_table(warehouse, table, open_source(table), plan.mode_of(table), run)
         except LoadFailed as failure:
             return failure.result
         except Exception as error:
-            return record_failure(warehouse, table, plan.load_mode, run, error)
+            return record_failure(warehouse, table, plan.mode_of(table), run, error)
 
     for wave in _parents_first(unfinished):
         loaded = concurrently(warehouse.spark, load, wave, plan.tables_at_once)

@@ -54,7 +54,7 @@ class TablePlan:
 
     `keys` and foreign keys use the target's column names. The other two use the source's:
     `mark_column` rises with every change and steers incremental loads, and `arrival_order` tells
-    rows with the same key apart.
+    rows with the same key apart. A `load_mode` overrides that of the migration.
 
     Two settings make validation more lenient. `empty_is_null` suits a system that stores empty
     text as null. `key_faults_inherited` accepts as many null or repeated keys as the source has.
@@ -67,6 +67,7 @@ class TablePlan:
     foreign_keys: Sequence[ForeignKey] = ()
     mark_column: str | None = None
     arrival_order: Sequence[str] = ()
+    load_mode: LoadMode | None = None
     empty_is_null: bool = False
     key_faults_inherited: bool = False
 
@@ -85,6 +86,8 @@ class TablePlan:
         ]
         if "foreign_keys" in entry:
             parts["foreign_keys"] = [ForeignKey(**key) for key in entry["foreign_keys"]]
+        if "load_mode" in entry:
+            parts["load_mode"] = LoadMode(entry["load_mode"])
         return cls(**parts)
 
     @property
@@ -136,6 +139,14 @@ class TablePlan:
         if unmapped:
             raise ValueError(f"{self.name} has no approved mapping for its key: {unmapped}")
 
+    def require_loadable(self, mode: LoadMode) -> None:
+        """Raise unless the plan is complete and has all that the mode needs."""
+        self.require_complete()
+        if mode.merges and not self.keys:
+            raise ValueError(f"Loading {self.name} in mode {mode} needs key columns")
+        if mode.follows_mark and not self.mark_column:
+            raise ValueError(f"Loading {self.name} in mode {mode} needs a mark column")
+
 
 @dataclass(frozen=True)
 class MigrationPlan:
@@ -158,13 +169,17 @@ class MigrationPlan:
         """The plan's JSON form, without the fields that have their default."""
         return _json_form(self)
 
+    def mode_of(self, table: TablePlan) -> LoadMode:
+        """How one of the plan's tables is loaded."""
+        return LoadMode(table.load_mode or self.load_mode)
+
     def require_complete(self) -> None:
-        """Raise unless every table has its approved mapping and every parent is planned."""
+        """Raise unless every table can be loaded as planned and every parent is planned."""
         names = [table.name for table in self.tables]
         if not names or len(set(names)) < len(names):
             raise ValueError("A plan needs at least one table, and each target only once")
         for table in self.tables:
-            table.require_complete()
+            table.require_loadable(self.mode_of(table))
             if unknown := sorted(table.parents.difference(names)):
                 raise ValueError(f"{table.name} refers to tables outside the plan: {unknown}")
 

@@ -57,16 +57,25 @@ class _Staged:
         columns, keys = ", ".join(self.columns), self.merge_keys
         if not keys:
             return f"INSERT INTO {self.target} ({columns}) SELECT {columns} FROM {self.staging}"
-        same_key = " AND ".join(f"t.{key} = s.{key}" for key in keys)
         updates = ", ".join(f"{name} = s.{name}" for name in self.columns if name not in keys)
         values = ", ".join(f"s.{name}" for name in self.columns)
         clauses = [
-            f"MERGE INTO {self.target} t USING {self.staging} s ON ({same_key})",
+            f"MERGE INTO {self.target} t USING {self.staging} s ON ({self._same_key()})",
             f"WHEN MATCHED THEN UPDATE SET {updates}" if updates else "",
             f"WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({values})",
         ]
         return " ".join(clauses) + (";" if self.product == "sqlserver" else "")
 
+    def new_rows(self) -> str:
+        """The staged rows that the move will insert, as the text that follows FROM."""
+        if not self.merge_keys:
+            return self.staging
+        matches = f"SELECT 1 FROM {self.target} t WHERE {self._same_key()}"
+        return f"{self.staging} s WHERE NOT EXISTS ({matches})"
+
+    def _same_key(self) -> str:
+        return " AND ".join(f"t.{key} = s.{key}" for key in self.merge_keys)
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -198,9 +207,8 @@ class DatabaseTable:
                 raise TransientError(f"Staged {found} rows for {self.name}, not {expected}")
             if clear:
                 transaction.execute(f"DELETE FROM {staged.target}")
-            before = transaction.count(staged.target)
+            text = json.dumps({**receipt, "inserted": transaction.count(staged.new_rows())})
             transaction.execute(staged.move())
-            text = json.dumps({**receipt, "inserted": transaction.count(staged.target) - before})
             transaction.execute(f"DELETE FROM {receipts} WHERE table_name = ?", self.name.lower())
             transaction.execute(f"INSERT INTO {receipts} VALUES (?, ?)", self.name.lower(), text)
 

@@ -19,6 +19,8 @@ from shiftproof.sources.key_ranges import DEFAULT_WIDTH
 # Counts rows in any dialect; in some, COUNT(*) overflows at two billion.
 _ROW_COUNT = "COALESCE(SUM(CAST(1 AS DECIMAL(19))), 0)"
 _MOST_COUNTED_RANGES = 10_000
+_TABLE_KINDS = ("TABLE", "PARTITIONED TABLE")
+_EXACT_NUMBERS = (T.IntegralType, T.DecimalType)
 
 
 @dataclass(frozen=True)
@@ -38,9 +40,9 @@ class Transaction:
             result = prepared.executeQuery()
             return result.getString(1) if result.next() else None
 
-    def count(self, qualified_table: str) -> int:
-        """The rows of a table."""
-        return int(self.value(f"SELECT {_ROW_COUNT} FROM {qualified_table}"))
+    def count(self, rows: str) -> int:
+        """The number of rows, which are named by the text that would follow FROM."""
+        return int(self.value(f"SELECT {_ROW_COUNT} FROM {rows}"))
 
     def _prepared(self, statement: str, values: Sequence[str]) -> JavaObject:
         prepared = self.connection.prepareStatement(statement)
@@ -53,8 +55,8 @@ class Transaction:
 class Database:
     """A `Source` behind JDBC. `url` and `properties` may hold credentials and are not printed.
 
-    Tables are those of `schema`, or else of the user's default schema, and are found regardless of
-    case. At most `max_connections` tasks read or write one table at a time.
+    Tables are those of `schema`, or else of the user's default schema, and are also found if stored
+    in upper or lower case. At most `max_connections` tasks read or write one table at a time.
     """
 
     spark: SparkSession
@@ -73,13 +75,15 @@ class Database:
 
     def table_names(self) -> list[str]:
         """The names of all tables, as they are stored."""
-        entries = self._dictionary("getTables", ["%", None], ["TABLE_NAME", "TABLE_TYPE"])
-        return sorted(name for name, kind in entries if kind in ("TABLE", "PARTITIONED TABLE"))
+        return sorted(name for name, kind in self._tables_like("%") if kind in _TABLE_KINDS)
 
     def stored_name(self, table: str) -> str | None:
-        """How the database spells the table's name; None if it has no such table."""
-        alike = [name for name in self.table_names() if name.lower() == table.lower()]
-        return table if table in alike else next(iter(alike), None)
+        """How the database spells the name of a table or view; None if it has no such thing."""
+        for spelling in dict.fromkeys([table, table.upper(), table.lower()]):
+            for name, _ in self._tables_like(spelling):
+                if name.lower() == table.lower():
+                    return name
+        return None
 
     def qualified(self, table: str) -> str:
         """The table's name as statements need it, whether or not the table exists."""
@@ -119,7 +123,7 @@ class Database:
         reader = self.spark.read.options(**self._options())
         whole = reader.jdbc(self.url, name)
         key_fields = whole.select(*map(column_named, keys)).schema
-        numeric = [key.name for key in key_fields if isinstance(key.dataType, T.NumericType)]
+        numeric = [key.name for key in key_fields if isinstance(key.dataType, _EXACT_NUMBERS)]
         ranges = self._even_ranges(name, self.quoted(numeric[0])) if numeric else []
         return reader.jdbc(self.url, name, predicates=ranges) if ranges else whole
 
@@ -180,6 +184,9 @@ class Database:
         inner = [f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(borders)]
         return [f"{key} IS NULL", f"{key} < {borders[0]}", *inner, f"{key} >= {borders[-1]}"]
 
+    def _tables_like(self, pattern: str) -> list[tuple[str, str]]:
+        return self._dictionary("getTables", [pattern, None], ["TABLE_NAME", "TABLE_TYPE"])
+
     def _dictionary(self, listing: str, arguments: list[Any], fields: Sequence[str]) -> list[tuple]:
         """Some fields of one of the listings that JDBC offers about a schema."""
         with self.transaction() as transaction:

@@ -61,6 +61,12 @@ def test_the_portable_checksum_does_not_depend_on_types(spark):
     assert portable_checksum(typed).first() == portable_checksum(texts).first()
 
 
+def test_rounding_is_noticed_between_the_widest_decimals(spark):
+    source = table(spark, "id int, x decimal(38,10)", [(1, Decimal("1.005")), (2, Decimal(7))])
+    target = table(spark, "id int, x decimal(38,2)", [(1, Decimal("1.01")), (2, Decimal(7))])
+    assert_rows(key_differences(TablePair.of(source, target, ["id"])), [(1, "changed", 1, "x")])
+
+
 def test_rows_are_matched_on_the_whole_composite_key(spark):
     source = table(spark, ROWS, [(1, "x", "same"), (1, "y", "old"), (2, "x", "lost")])
     target = table(spark, "ID int, A string, B string", [(1, "x", "same"), (1, "y", "new")])

@@ -54,6 +54,13 @@ def test_loading_twice_equals_loading_once(spark, warehouse, target, mode):
     assert_rows(target.read(), once)
 
 
+def test_an_update_that_an_append_skipped_still_reaches_the_target(spark, warehouse, target):
+    source = table(spark, SOURCE, [(1, "9", 5, 1)])
+    for mode in (LoadMode.APPEND, LoadMode.INCREMENTAL):
+        load_table(warehouse, PLAN, source, mode)
+    assert_rows(target.read(), [(1, 9, 7), (2, 2, 7)])
+
+
 def test_an_upsert_refuses_repeated_keys_and_records_why(spark, warehouse, target):
     source = table(spark, SOURCE, [(5, "1", 1, 1), (5, "2", 2, 2)])
     with pytest.raises(LoadFailed, match="repeat a key"):

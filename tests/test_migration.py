@@ -100,6 +100,16 @@ def test_nothing_moves_while_one_table_has_no_approved_mapping(warehouse, rows):
     assert not warehouse.root.exists()
 
 
+def test_a_table_that_cannot_be_merged_stops_the_plan_unless_it_has_its_own_mode(warehouse, rows):
+    keyless = replace(planned("log"), keys=[])
+    with pytest.raises(ValueError, match="needs key columns"):
+        load_tables(warehouse, MigrationPlan("shop", [keyless], LoadMode.UPSERT), opener(rows))
+
+    tables = [planned("a"), replace(keyless, load_mode=LoadMode.FULL)]
+    results = load_tables(warehouse, MigrationPlan("shop", tables, LoadMode.UPSERT), opener(rows))
+    assert [(each.load_mode, each.target_rows) for each in results] == [("upsert", 2), ("full", 2)]
+
+
 def test_orphans_fail_the_validation(spark, warehouse):
     migrate(warehouse, plan_of(planned("a", "a")), opener(table(spark, ROWS, [(1, 1), (2, 9)])))
     outcome = table_outcomes(run_reports(warehouse)).first()

@@ -7,6 +7,7 @@ import pytest
 from shiftproof.jobs import all_jobs
 from shiftproof.jobs.order_system import CUSTOMERS, ORDERS, OrderSystem
 from shiftproof.operators.mapping import loadable_rows
+from shiftproof.operators.profile import length_quantiles
 from shiftproof.operators.reconcile import pair_checks
 from shiftproof.plans.watermarks import rows_after
 from shiftproof.session import concurrently
@@ -74,6 +75,11 @@ def test_the_watermark_reaches_the_scan(system):
     assert "GreaterThan(row_scn,9000000000)" in initial_plan(delta)
 
 
+def test_a_sketch_reads_only_its_column(system):
+    plan = initial_plan(length_quantiles(system.source(ORDERS), ["notes"]))
+    assert "ReadSchema: struct<notes:string>" in plan and "Coalesce" in plan
+
+
 def test_a_load_reads_only_mapped_columns(system):
     plan = initial_plan(loadable_rows(system.source(CUSTOMERS), CUSTOMERS.columns[:2]))
     assert "ReadSchema: struct<customer_id:bigint,customer_name:string>" in plan
