@@ -1,6 +1,7 @@
 """The watermark control table: for each loaded table, how far it got and how its last load went."""
 
 from dataclasses import asdict, dataclass, replace
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -48,6 +49,7 @@ class ControlTable:
 
     def __init__(self, folder: Location):
         self._folder = folder
+        self._journal = cache(lambda table_name: Journal(folder / f"tables/{table_name}"))
 
     def state(self, table_name: str) -> TableState:
         """The table's row; a blank one if it was never loaded."""
@@ -80,6 +82,3 @@ class ControlTable:
             return no_rows(tables.spark, T.StructType.fromDDL(_SCHEMA))
         history = tables.spark.read.json(tables.path, _SCHEMA, recursiveFileLookup=True)
         return last_per_key(history, ["table_name"], ["revision"]).drop("revision")
-
-    def _journal(self, table_name: str) -> Journal:
-        return Journal(self._folder / f"tables/{table_name}")

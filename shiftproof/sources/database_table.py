@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from shiftproof.operators.merge import added_fields
-from shiftproof.operators.shapes import no_rows
 from shiftproof.retries import TransientError
 from shiftproof.sources.interfaces import Note, RowCounts
-from shiftproof.sources.jdbc import Database
+from shiftproof.sources.jdbc import Database, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -118,21 +117,14 @@ class DatabaseTable:
 
     def create(self, columns: T.StructType) -> None:
         """Make sure that the table exists and has these columns, without touching any row."""
-        held = self.schema
-        added = added_fields(held, columns)
-        sized = {
-            column.name: f"varchar({self.text_lengths[column.name]})"
-            for column in added
-            if column.name in self.text_lengths and isinstance(column.dataType, T.StringType)
-        }
-        if not held.fields:
-            declared = ", ".join(f"`{name}` {data_type}" for name, data_type in sized.items())
-            options = {"createTableColumnTypes": declared} if sized else {}
-            self.database.insert(no_rows(self.database.spark, columns), self.name, **options)
-            return
-        for column in added:
-            data_type = sized.get(column.name, column.dataType.simpleString())
-            self.database.add_column(self.name, column.name, data_type)
+        held, target = self.schema, self.database.qualified(self.name)
+        added = [self._definition(column) for column in added_fields(held, columns)]
+        with self.database.transaction() as transaction:
+            if held.fields:
+                for definition in added:
+                    transaction.execute(f"ALTER TABLE {target} ADD {definition}")
+            else:
+                transaction.execute(f"CREATE TABLE {target} ({', '.join(added)})")
 
     def replace(self, rows: DataFrame, note: Note = None) -> None:
         """Make `rows` the whole content."""
@@ -152,6 +144,10 @@ class DatabaseTable:
         """Update or insert a batch with one row per key. `batch_rows` saves counting it again."""
         self._write(batch, batch.count() if batch_rows is None else batch_rows, note, keys)
 
+    def _definition(self, column: T.StructField) -> str:
+        data_type = self.database.column_type(column.dataType, self.text_lengths.get(column.name))
+        return f"{self.database.quoted(column.name)} {data_type}"
+
     def _write(
         self,
         rows: DataFrame,
@@ -202,13 +198,19 @@ class DatabaseTable:
         self, staged: _Staged, expected: int, receipt: Mapping[str, Any], clear: bool
     ) -> None:
         receipts = self._receipts_table()
-        with self.database.transaction() as transaction:
+
+        def require_staged_once(transaction: Transaction) -> None:
             if (found := transaction.count(staged.staging)) != expected:
                 raise TransientError(f"Staged {found} rows for {self.name}, not {expected}")
+
+        with self.database.transaction() as transaction:
+            require_staged_once(transaction)
             if clear:
                 transaction.execute(f"DELETE FROM {staged.target}")
             text = json.dumps({**receipt, "inserted": transaction.count(staged.new_rows())})
             transaction.execute(staged.move())
+            # A task that Spark had given up on may have committed in the meantime.
+            require_staged_once(transaction)
             transaction.execute(f"DELETE FROM {receipts} WHERE table_name = ?", self.name.lower())
             transaction.execute(f"INSERT INTO {receipts} VALUES (?, ?)", self.name.lower(), text)
 

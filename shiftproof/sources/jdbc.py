@@ -11,6 +11,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shiftproof.functions.declared_types import LONGEST_SIZED_TEXT
 from shiftproof.functions.text import column_named
 from shiftproof.retries import Retries
 from shiftproof.sources.interfaces import ForeignKey
@@ -127,21 +128,20 @@ class Database:
         ranges = self._even_ranges(name, self.quoted(numeric[0])) if numeric else []
         return reader.jdbc(self.url, name, predicates=ranges) if ranges else whole
 
-    def insert(self, rows: DataFrame, table: str, **options: str) -> None:
+    def insert(self, rows: DataFrame, table: str) -> None:
         """Add the rows in batches, creating a missing table. Every task commits by itself."""
-        writer = rows.write.options(**self._options(), **options)
-        writer = writer.option("numPartitions", self.max_connections)
+        writer = rows.write.options(**self._options(), numPartitions=self.max_connections)
         writer.jdbc(self.url, self.qualified(table), mode="append")
 
-    def add_column(self, table: str, name: str, spark_type: str) -> None:
-        """Add a column with the database's counterpart of a Spark type such as 'varchar(9)'."""
+    def column_type(self, data_type: T.DataType, max_length: int | None = None) -> str:
+        """The database's counterpart of a Spark type. `max_length` only matters for text."""
+        if max_length and isinstance(data_type, T.StringType) and max_length <= LONGEST_SIZED_TEXT:
+            # There, a plain VARCHAR would turn most of Unicode into question marks.
+            return f"{'NVARCHAR' if self.product == 'sqlserver' else 'VARCHAR'}({max_length})"
         sql = self.spark._jvm.org.apache.spark.sql
-        data_type, dialect = sql.types.DataType.fromDDL(spark_type), self._dialect()
-        counterpart = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(data_type, dialect)
-        definition = f"{self.quoted(name)} {counterpart.databaseTypeDefinition()}"
-        statement = f"ALTER TABLE {self.qualified(table)} ADD {definition}"
-        with self.transaction() as transaction:
-            transaction.execute(statement)
+        in_jvm = sql.types.DataType.fromJson(data_type.json())
+        counterpart = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(in_jvm, self._dialect())
+        return counterpart.databaseTypeDefinition()
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -163,18 +163,13 @@ class Database:
 
         The database counts the rows per narrow range of keys, and neighbours are then put together.
         """
-        ((low, high),) = self._query(f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}")
-        if low is None:
+        extent = f"SELECT MIN({key}) AS lo, MAX({key}) AS hi, {_ROW_COUNT} AS n FROM {table}"
+        ((low, high, keyed_rows),) = self._query(f"{extent} WHERE {key} IS NOT NULL")
+        if not keyed_rows or high - low < self.range_width:
             return []
-        width = max(self.range_width, math.ceil((high - low) / _MOST_COUNTED_RANGES))
-        counts = self._query(
-            f"SELECT MIN(k) AS lo, {_ROW_COUNT} AS n FROM"
-            f" (SELECT {key} AS k, FLOOR({key} / {width}) AS r FROM {table}) keyed"
-            " WHERE k IS NOT NULL GROUP BY r"
-        )
-        rows_per_part = sum(rows for _, rows in counts) / max(self.max_connections - 1, 1)
+        rows_per_part = int(keyed_rows) / max(self.max_connections - 1, 1)
         borders, rows_in_part = [], 0
-        for start, rows in sorted(counts):
+        for start, rows in self._counted_ranges(table, key, (low, high), rows_per_part):
             if rows_in_part >= rows_per_part:
                 borders.append(start)
                 rows_in_part = 0
@@ -184,6 +179,23 @@ class Database:
         inner = [f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(borders)]
         return [f"{key} IS NULL", f"{key} < {borders[0]}", *inner, f"{key} >= {borders[-1]}"]
 
+    def _counted_ranges(
+        self, table: str, key: str, extent: tuple[int, int], most_rows: float
+    ) -> Iterator[tuple[int, int]]:
+        """The least key and the rows of each range, in order. Crowded ones are cut up further."""
+        low, high = extent
+        width = max(self.range_width, math.ceil((high - low) / _MOST_COUNTED_RANGES))
+        counts = self._query(
+            f"SELECT MIN(k) AS lo, MAX(k) AS hi, {_ROW_COUNT} AS n FROM"
+            f" (SELECT {key} AS k, FLOOR({key} / {width}) AS r FROM {table}"
+            f" WHERE {key} BETWEEN {low} AND {high}) keyed GROUP BY r"
+        )
+        for least, greatest, rows in sorted(counts):
+            if rows > most_rows and width > self.range_width and len(counts) > 1:
+                yield from self._counted_ranges(table, key, (least, greatest), most_rows)
+            else:
+                yield least, int(rows)
+
     def _tables_like(self, pattern: str) -> list[tuple[str, str]]:
         return self._dictionary("getTables", [pattern, None], ["TABLE_NAME", "TABLE_TYPE"])
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shiftproof.functions.logic import or_zero
 from shiftproof.operators.salting import clustered
 
 RANGE_NO = "range_no"
@@ -13,6 +14,10 @@ NULL_RANGE = -1
 DEFAULT_WIDTH = 50_000
 
 _FOLDER = "from_range"
+_RANGES_PER_FOLDER = 256
+# However far apart its keys lie, a copy gets no more folders than these allow.
+_FOLDERS_OF_ANY_COPY = 64
+_ROWS_PER_FURTHER_FOLDER = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -30,7 +35,7 @@ class RangedCopy:
     key: str
     low: int
     width: int = DEFAULT_WIDTH
-    ranges_per_folder: int = 256
+    ranges_per_folder: int = _RANGES_PER_FOLDER
 
     def read(self) -> DataFrame:
         """All rows, with their `range_no`."""
@@ -76,8 +81,11 @@ class RangedCopy:
 
 def copy_in_ranges(rows: DataFrame, path: str, key: str, width: int = DEFAULT_WIDTH) -> RangedCopy:
     """Copy a table in ranges that start at its least key, and verify that no row was lost."""
-    low, source_rows = rows.agg(F.min(key), F.count("*")).first()
-    copy = RangedCopy(rows.sparkSession, path, rows.schema, key, low or 0, width)
+    extremes = or_zero(F.min(key)), or_zero(F.max(key))
+    low, high, source_rows = rows.agg(*extremes, F.count("*")).first()
+    most_folders = _FOLDERS_OF_ANY_COPY + source_rows // _ROWS_PER_FURTHER_FOLDER
+    per_folder = max(_RANGES_PER_FOLDER, (high - low) // width // most_folders + 1)
+    copy = RangedCopy(rows.sparkSession, path, rows.schema, key, low, width, per_folder)
     copy.write(rows)
     copied_rows = copy.read().count()
     if copied_rows != source_rows:

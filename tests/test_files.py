@@ -65,6 +65,14 @@ def test_each_key_range_can_be_read_alone(spark, tmp_path):
     assert copy.ranges().count() == 4
 
 
+def test_scattered_keys_do_not_get_a_folder_each(spark, tmp_path):
+    rows = spark.range(5_000).selectExpr("xxhash64(id) AS id")
+    copy = copy_in_ranges(rows, str(tmp_path / "copy"), "id")
+
+    assert copy.ranges().count() == 5_000
+    assert len(list((tmp_path / "copy").glob("from_range=*"))) <= 64
+
+
 def test_tables_are_requested_without_regard_to_case(spark, sample_tables):
     requested = ["REGION", "Nation", "nope"]
     assert matching_tables(Folder(spark, sample_tables), requested) == ["nation", "region"]

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shiftproof.operators.mapping import ColumnMapping
 from shiftproof.plans.loading import load_table
@@ -39,8 +40,9 @@ def live(spark, database, tmp_path):
     return Warehouse(spark, str(tmp_path / "live"), database)
 
 
-def test_ranges_are_even_despite_gaps_and_keep_the_rows_without_a_key(spark, database):
-    rows = [(None, 0), (90_000, 0), *((key, 1) for key in range(-200, 200))]
+@pytest.mark.parametrize("outlier", [90_000, 2**63 - 1, -(2**62)])
+def test_ranges_are_even_despite_gaps_and_keep_the_rows_without_a_key(spark, database, outlier):
+    rows = [(None, 0), (outlier, 0), *((key, 1) for key in range(-200, 200))]
     database.insert(table(spark, ROWS, rows), "payments")
 
     ranges = replace(database, range_width=10, max_connections=5).read("PAYMENTS", ["id"])
@@ -151,6 +153,13 @@ def test_a_refused_write_leaves_the_old_rows(spark, database, target):
     assert_rows(target.read(), [(9, 9)])
 
 
+def test_created_text_columns_hold_unicode(spark):
+    # The address is made up for the test, and never connected to.
+    database = Database(spark, "jdbc:sqlserver://db.example.com")
+    types = [database.column_type(T.StringType(), length) for length in (20, 9000, None)]
+    assert types == ["NVARCHAR(20)", "NVARCHAR(MAX)", "NVARCHAR(MAX)"]
+
+
 def test_credentials_are_not_printed(spark):
     # The address and password are made up for the test.
     database = Database(spark, "jdbc:example://host;password=hunter2", {"password": "hunter2"})
