@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shiftproof.functions.logic import PASS
 from shiftproof.functions.naming import CONVENTIONS
 from shiftproof.jobs import all_jobs
-from shiftproof.operators.differences import key_differences
+from shiftproof.operators.differences import key_differences, suspect_rows
 from shiftproof.operators.failure_guidance import guidance_for
 from shiftproof.plans.drafting import Naming, draft_tables, matching_tables
 from shiftproof.plans.migration import migrate
@@ -138,7 +138,7 @@ def _diff(options: Namespace) -> int:
             continue
         pair = planned_pair(table, sides.open_source(table), sides.open_target(table))
         path = sides.warehouse.path(f"differences/{table.name}/{run.stamp}")
-        key_differences(pair).write.parquet(path)
+        key_differences(suspect_rows(pair)).write.parquet(path)
         tally = sides.warehouse.spark.read.parquet(path).groupBy("diff_type").count().collect()
         found = ", ".join(f"{count} {kind}" for kind, count in sorted(tally))
         print(f"{table.name}: {found}; see {path}" if found else f"{table.name}: no differences")

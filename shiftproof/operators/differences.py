@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shiftproof.functions.canonical import fingerprint
+from shiftproof.functions.canonical import digest_total, fingerprint
 from shiftproof.functions.logic import (
     all_filled,
     all_that_apply,
@@ -56,6 +56,27 @@ def key_differences(pair: TablePair) -> DataFrame:
     )
 
 
+def suspect_rows(pair: TablePair, buckets: int = 50_000) -> TablePair:
+    """The pair without the hash buckets of keys in which the checksums of both sides agree.
+
+    This costs a scan that shuffles only sums. If few keys differ, little is left to compare by key.
+    """
+    bucket = F.pmod(F.xxhash64(*pair.keys), buckets)
+    source_sum = digest_total(F.when(F.col(IN_SOURCE), F.col("_print")))
+    target_sum = digest_total(F.when(~F.col(IN_SOURCE), F.col("_print")))
+    differing = (
+        pair.unpadded()
+        .stacked()
+        .withColumn("_print", fingerprint(pair.columns))
+        .groupBy(bucket.alias("_bucket"))
+        .agg((source_sum != target_sum).alias("differs"))
+        .where("differs")
+    )
+    # Bounded by the number of buckets.
+    suspects = F.broadcast(materialize(differing))
+    return pair.transform(lambda rows: rows.join(suspects, bucket == suspects["_bucket"], "semi"))
+
+
 def compare_sample(pair: TablePair, size: int) -> DataFrame:
     """Compare the `size` source rows whose keys have the lowest MD5: random, yet repeatable."""
     lottery = F.md5(F.concat_ws("|", *[F.col(key).cast("string") for key in pair.keys]))

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from shiftproof.operators.differences import compare_first_keys, key_differences
+from shiftproof.operators.differences import compare_first_keys, key_differences, suspect_rows
 from shiftproof.operators.pairs import TablePair
 from shiftproof.operators.reconcile import (
     pair_checks,
@@ -14,7 +14,7 @@ from shiftproof.operators.reconcile import (
     range_deviations,
 )
 from shiftproof.sources.folder import read_table
-from tests.support import assert_rows, table
+from tests.support import assert_rows, rows_of, table
 
 ROWS = "id bigint, a string, b string"
 
@@ -74,6 +74,15 @@ def test_rows_are_matched_on_the_whole_composite_key(spark):
     assert_rows(differences, [(1, "y", "changed", 1, "B"), (2, "x", "missing", 0, "")])
 
 
+def test_narrowing_by_checksums_drops_rows_but_no_difference(spark, awkward_tables):
+    sides = [read_table(spark, awkward_tables, name) for name in ("src_orders", "tgt_orders")]
+    pair = TablePair.of(*sides, ["order_id"])
+    narrowed = suspect_rows(pair, buckets=300)
+
+    assert narrowed.source.count() < pair.source.count()
+    assert_rows(key_differences(narrowed), rows_of(key_differences(pair)))
+
+
 def test_the_first_keys_are_found_behind_a_key_with_many_copies(spark):
     source = table(spark, ROWS, [(number // 2, "xy"[number % 2], "") for number in range(900)])
     target = source.where("id > 0").union(table(spark, ROWS, [(0, "x", "other")] * 500))
