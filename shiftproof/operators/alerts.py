@@ -5,6 +5,10 @@ passes the filter, and every window. `lateness`, such as '1 day', bounds that me
 is dropped, and so are rows that arrive later than that.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,18 +43,27 @@ def capacity_windows(log: DataFrame, lateness: str | None = None) -> DataFrame:
 
 
 def _once_each(log: DataFrame, lateness: str | None) -> DataFrame:
-    events = log.select(
-        "log_id",
-        "resource_name",
-        "logged_at",
-        "metric_value",
-        as_instant(F.col("logged_at")).alias("event_time"),
-    )
+    events = _thinned(log.select("log_id", "resource_name", "logged_at", "metric_value"))
+    events = events.withColumn("event_time", as_instant(F.col("logged_at")))
     if lateness:
         events = events.withWatermark("event_time", lateness)
     return events.dropDuplicates(["log_id", "event_time"])
 
 
+def _thinned(log: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together before they are shuffled.
+
+    A stream drops duplicates only after its shuffle, where one task would get all copies of a row.
+    """
+
+    def first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["log_id"]
+            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
+
+    return log.mapInArrow(first_of_each_id, log.schema) if log.isStreaming else log
+
+
 def _sliding(events: DataFrame, length: str, step: str, measures: dict[str, Column]) -> DataFrame:
     return (
         events.groupBy("resource_name", F.window("event_time", length, step))

@@ -120,6 +120,21 @@ def test_a_late_reading_withdraws_an_alert_unless_it_is_too_late(
     assert counts == [3, 3, alerts_left]
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, warehouse, tmp_path):
+    inbox, alerts = Inbox(spark, tmp_path, "service_log"), warehouse.table("alerts")
+    failure = (1, NOON, "JobRuns", "db", "job", "Failed", None)
+    inbox.deliver(table(spark, inbox.schema, [failure]).toArrow().take([0] * 30_000))
+
+    writer = alert_on_failures(inbox.stream(), alerts, warehouse.path("state"))
+    stream = writer.trigger(availableNow=True).start()
+    stream.awaitTermination()
+
+    assert_rows(alerts.read().select("failed_runs"), [(1,)] * 5)
+    steps = stream.recentProgress[0].stateOperators
+    (copies,) = (step.customMetrics for step in steps if step.operatorName == "dedupe")
+    assert copies["numDroppedDuplicateRows"] < 10
+
+
 def test_a_table_in_one_file_is_replayed_in_several_batches(spark, awkward_tables, tmp_path):
     sizes = []
     stream = replay_table(spark, table_path(awkward_tables, "audit_log"), "audit_id bigint")
