@@ -21,7 +21,7 @@ from shiftproof.jobs.order_system import (
     OrderSystem,
 )
 from shiftproof.operators.mapping import ColumnMapping, apply_mapping, offending_columns
-from shiftproof.operators.merge import INSERTED, ROW_ACTION
+from shiftproof.operators.merge import INSERTED
 from shiftproof.operators.shapes import labelled_union, union_all
 from shiftproof.plans.loading import load_reports, load_table
 from shiftproof.plans.migration import migrate
@@ -126,9 +126,8 @@ def schema_evolution_load(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [*ORDERS.columns, ColumnMapping("sales_channel")]
     plan = replace(ORDER_CHANGES, columns=columns, keys=[])
     load_table(warehouse, plan, system.source(plan).distinct(), LoadMode.APPEND)
-    origin = F.when(F.col(ROW_ACTION) == INSERTED, "appended").otherwise("existing")
-    target = warehouse.table(plan.name).read_with_actions()
-    return target.withColumn("origin", origin).drop(ROW_ACTION)
+    origin = F.when(F.col("origin") == INSERTED, "appended").otherwise("existing")
+    return warehouse.table(plan.name).read_with_actions("origin").withColumn("origin", origin)
 
 
 def load_mode_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from shiftproof.functions.logic import first_that_applies, replaced_where
 from shiftproof.operators.salting import salted_full_join, salted_lookup
 
-ROW_ACTION = "row_action"
+ROW_ACTION = "_row_action"
 INSERTED = "inserted"
 UPDATED = "updated"
 KEPT = "kept"
@@ -47,7 +47,7 @@ def merged_rows(
     version: Sequence[str] = (),
     batch_rows: int | None = None,
 ) -> DataFrame:
-    """The target after a merge, with each row's `row_action`. Batch keys are unique and not null.
+    """The target after a merge, with each row's `ROW_ACTION`. Batch keys are unique and not null.
 
     Every target row with a batch row's key takes that row's values and keeps the columns that the
     batch lacks; the other batch rows are inserted. If `version` names columns, a batch row only

@@ -91,17 +91,17 @@ class FileTable:
         version = self._existing()
         return self._scan(version.schema, version.files)
 
-    def read_with_actions(self) -> DataFrame:
-        """The table with a `row_action`: whether the last write inserted, updated or kept a row."""
+    def read_with_actions(self, name: str = "row_action") -> DataFrame:
+        """The table with one more column: if the last write inserted, updated or kept each row."""
         version = self._existing()
         schema = T.StructType([*version.schema, T.StructField(ROW_ACTION, T.StringType())])
         kept = self._scan(version.schema, version.inherited).withColumn(ROW_ACTION, F.lit(KEPT))
-        return kept.union(self._scan(schema, version.written))
+        return kept.union(self._scan(schema, version.written)).withColumnRenamed(ROW_ACTION, name)
 
     def row_counts(self) -> RowCounts:
         """Count in the files, so that no repeated task can count a row twice."""
         inserted = F.count_if(F.col(ROW_ACTION) == INSERTED)
-        return RowCounts(*self.read_with_actions().agg(F.count("*"), inserted).first())
+        return RowCounts(*self.read_with_actions(ROW_ACTION).agg(F.count("*"), inserted).first())
 
     def create(self, columns: T.StructType) -> None:
         """Make sure that the table exists and has these columns, without touching any row."""

@@ -31,10 +31,11 @@ def upsert_changes(
 
     The target gains a column for each of the plan's version columns, called as `version_names`
     says or else applied_<name>. They are what stops a late or repeated delivery from overwriting
-    newer data. `change_id` is the column that identifies a delivery's content.
+    newer data. `change_id` is the column that identifies a delivery's content and settles ties.
     """
     plan = with_required_keys(plan)
-    names = {name: f"applied_{name}" for name in plan.version_columns} | dict(version_names or {})
+    names = {name: f"applied_{name}" for name in [*plan.version_columns, change_id]}
+    names.update(version_names or {})
     version = list(names.values())
 
     def accepted(rows: DataFrame) -> DataFrame:

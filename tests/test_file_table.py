@@ -81,6 +81,13 @@ def test_a_merge_keeps_the_other_files_of_the_same_write(spark, target):
     assert len(target.superseded_files()) == 2
 
 
+def test_a_column_may_be_called_row_action(spark, target):
+    for rows in ([(1, "pay"), (2, "ship")], [(2, "return")]):
+        target.merge(table(spark, "id int, row_action string", rows), ["id"])
+    assert_rows(target.read(), [(1, "pay"), (2, "return")])
+    assert target.row_counts() == (2, 0)
+
+
 def test_a_table_of_only_key_columns_can_be_merged(spark, target):
     for links in ([(1, 1)], [(1, 1), (1, 2)]):
         target.merge(table(spark, "a int, b int", links), ["a", "b"])

@@ -1,6 +1,7 @@
 """Streams must reach the same tables however their rows are batched, repeated or interrupted."""
 
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -76,6 +77,15 @@ def test_upserts_survive_a_crash(warehouse, awkward_tables, run_with_a_crash):
     assert_rows(target.read().drop("applied_change_id"), expected)
 
 
+def test_the_change_id_settles_ties_that_the_plan_leaves(spark, warehouse, tmp_path):
+    inbox, plan = Inbox(spark, tmp_path, "order_deltas"), replace(ORDER_CHANGES, arrival_order=[])
+    for change_id in (1, 2):
+        change = {"change_id": change_id, "order_id": 7, "row_scn": 5, "quantity": change_id}
+        inbox.deliver(table(spark, inbox.schema, [change]).toArrow())
+        catch_up(upsert_changes(inbox.stream(), warehouse, plan, "change_id"))
+    assert_rows(warehouse.table(plan.name).read().select("quantity"), [(2,)])
+
+
 def test_changes_land_once_despite_a_crash(warehouse, awkward_tables, run_with_a_crash):
     start = partial(land_changes, warehouse=warehouse, plan=ORDER_CHANGES, change_id="change_id")
     run_with_a_crash("order_deltas", start)
