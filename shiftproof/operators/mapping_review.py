@@ -32,13 +32,19 @@ def current_mappings(mappings: DataFrame, *columns: str) -> DataFrame:
 
 
 def narrowing_issues(mappings: DataFrame) -> DataFrame:
-    """The mappings whose target type cannot hold all that the source type can.
+    """The mappings whose target type cannot hold all that the source type can."""
+    judged = with_narrowing(mappings.select("mapping_id", "source_type", "target_type"))
+    return judged.where(F.col("issues") != "").select("mapping_id", "issues", "recommendation")
+
+
+def with_narrowing(mappings: DataFrame) -> DataFrame:
+    """Add each mapping's `issues`, empty if there are none, and the `recommendation` that follows.
 
     Losing only the time zone can be accepted; every other issue loses data.
     """
     types = computed_once(
-        mappings.where(F.col("target_type").isNotNull()),
-        "mapping_id",
+        mappings,
+        *mappings.columns,
         _parsed_type("source_type").alias("old"),
         _parsed_type("target_type").alias("new"),
     )
@@ -55,9 +61,9 @@ def narrowing_issues(mappings: DataFrame) -> DataFrame:
             "zone_loss": old["text"].contains("TIMEZONE") & ~new["text"].contains("OFFSET"),
         }
     )
-    recommendation = F.when(F.col("issues") == "zone_loss", "approve").otherwise("reject")
-    flawed = types.select("mapping_id", issues.alias("issues")).where(F.col("issues") != "")
-    return flawed.withColumn("recommendation", recommendation)
+    recommendation = F.when(F.col("issues").isin("", "zone_loss"), "approve").otherwise("reject")
+    judged = types.select(*mappings.columns, issues.alias("issues"))
+    return judged.withColumn("recommendation", recommendation)
 
 
 def banded_confidence(mappings: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from shiftproof.functions.text import name_key
 from shiftproof.operators.catalog import COLUMN_KEY, caseless_columns, newest_mappings, source_side
 from shiftproof.operators.keyed import lookup
 from shiftproof.operators.load_history import copy_time_lines
-from shiftproof.operators.mapping_review import narrowing_issues
+from shiftproof.operators.mapping_review import SOURCE_COLUMN, with_narrowing
 from shiftproof.operators.run_reports import run_verdicts
 from shiftproof.operators.shapes import union_all
 
@@ -34,10 +34,10 @@ def blocked_columns(catalog: DataFrame, mappings: DataFrame) -> DataFrame:
 
     An approval accepts a risk or a narrower type, but does not make up for missing metadata.
     """
-    narrowing = narrowing_issues(mappings).select("mapping_id", "recommendation")
+    opinions = ["mapping_id", "source_type", "target_type", "risk", "approved"]
     pending = ~holds(F.col("approved"))
     concerns = newest_mappings(
-        mappings.join(narrowing, "mapping_id", "left"),
+        with_narrowing(mappings.select(*SOURCE_COLUMN, *opinions)),
         high_risk=pending & (name_key("risk") == "HIGH"),
         narrows=pending & (F.col("recommendation") == "reject"),
     )
