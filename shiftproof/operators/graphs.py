@@ -9,7 +9,7 @@ edges needs no more of them: it is finished inside a task.
 """
 
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import count, groupby, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -25,6 +25,8 @@ from shiftproof.operators.shapes import union_all
 from shiftproof.scratch import materialize
 
 _ROWS_PER_BATCH = 10_000
+# How many passes marks get to settle, beyond those that a plain chain of all edges would take.
+_SPARE_PASSES = 4
 
 # The solver travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(small_graphs)
@@ -119,28 +121,35 @@ def strong_components(edges: DataFrame, max_per_task: int = 0) -> DataFrame:
     Each node is marked with the least node ahead of it and the least behind it. Where both are
     the same node, that node's cycle is found. An edge between different marks lies on no cycle and
     is dropped for the next pass. Nodes compete in hash order, which cuts long chains evenly.
+
+    Along a chain of cycles, walks go back and forth and the marks settle slowly. The cycles found
+    so far are then contracted, and the marking starts again in a new order. It gets twice the
+    passes if the contraction removed less than a quarter of the edges.
     """
-    nodes, found = _nodes(edges), []
+    members = _nodes(edges).withColumn("component", F.col("node"))
     unsolved = _between_distinct_nodes(edges)
+    patience, seeds = edges.count().bit_length() + _SPARE_PASSES, count()
     while unsolved is not None:
         unsolved = materialize(unsolved.select("node", "parent"))
-        marks = materialize(_least_ahead_and_behind(unsolved))
+        marks, settled = _least_ahead_and_behind(unsolved, patience, next(seeds))
         on_cycle = F.col("ahead") == F.col("behind")
-        found.append(marks.where(on_cycle).select("node", F.col("ahead").alias("leader")))
-        parts = marks.where(~on_cycle).select("node", F.struct("ahead", "behind").alias("part"))
-        marked = lookup(unsolved, parts, ["node"], "inner")
-        kept = lookup(marked, parts.toDF("parent", "part"), ["parent", "part"], "left_semi")
-        small, unsolved = split_by_size(materialize(kept), max_per_task)
-        found.append(solved_in_tasks(small).select("node", F.col("component").alias("leader")))
-    members = materialize(union_all(found))
-    names = members.groupBy("leader").agg(F.min("node").alias("component"))
-    named = lookup(members, names, ["leader"]).select("node", "component")
-    return _relabelled(nodes.withColumn("component", F.col("node")), "component", named)
+        cycles = marks.where(on_cycle).select("node", F.col("ahead").alias("component"))
+        if settled:
+            rest = _between_equal_marks(unsolved, marks.where(~on_cycle))
+        else:
+            rest = contracted(unsolved, cycles).withColumn("part", F.lit(0))
+            if rest.count() > unsolved.count() * 3 / 4:
+                patience *= 2
+        small, unsolved = split_by_size(materialize(rest), max_per_task)
+        members = _relabelled(members, "component", cycles)
+        members = materialize(_relabelled(members, "component", solved_in_tasks(small)))
+    least_nodes = members.groupBy("component").agg(F.min("node")).toDF("node", "component")
+    return _relabelled(members, "component", least_nodes)
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
     """Give each `node` of a graph without cycles the `length` of the longest path up from it."""
-    walks = _spread(edges, label=F.lit(0), until_stable="length")
+    walks, _ = _spread(edges, label=F.lit(0), until_stable="length")
     return walks.select("node", F.col("length").cast("long"))
 
 
@@ -150,34 +159,42 @@ def contracted(edges: DataFrame, components: DataFrame) -> DataFrame:
     return _between_distinct_nodes(relabelled)
 
 
-def _least_ahead_and_behind(edges: DataFrame) -> DataFrame:
+def _between_equal_marks(edges: DataFrame, marks: DataFrame) -> DataFrame:
+    parts = marks.select("node", F.struct("ahead", "behind").alias("part"))
+    marked = lookup(edges, parts, ["node"], "inner")
+    return lookup(marked, parts.toDF("parent", "part"), ["parent", "part"], "left_semi")
+
+
+def _least_ahead_and_behind(
+    edges: DataFrame, most_passes: int, seed: int
+) -> tuple[DataFrame, bool]:
     def copy(forward: bool, start: str, end: str) -> DataFrame:
         ends = [record(forward=forward, id=F.col(name)) for name in (start, end)]
         return edges.select(ends).toDF("node", "parent")
 
     both_directions = copy(True, "node", "parent").union(copy(False, "parent", "node"))
-    label = record(priority=F.xxhash64("node.id"), id=F.col("node.id"))
+    label = record(priority=F.xxhash64(F.lit(seed), "node.id"), id=F.col("node.id"))
     forward, least = F.col("node.forward"), F.col("least.id")
-    return (
-        _spread(both_directions, label, until_stable="least")
-        .groupBy(F.col("node.id").alias("node"))
-        .agg(
-            F.min(F.when(forward, least)).alias("ahead"),
-            F.min(F.when(~forward, least)).alias("behind"),
-        )
+    walks, settled = _spread(both_directions, label, "least", most_passes)
+    marks = walks.groupBy(F.col("node.id").alias("node")).agg(
+        F.min(F.when(forward, least)).alias("ahead"),
+        F.min(F.when(~forward, least)).alias("behind"),
     )
+    return materialize(marks), settled
 
 
-def _spread(edges: DataFrame, label: Column, until_stable: str) -> DataFrame:
+def _spread(
+    edges: DataFrame, label: Column, until_stable: str, most_passes: int | None = None
+) -> tuple[DataFrame, bool]:
     """Per node: the `least` label that it reaches and the `length` and `end` of its longest walk.
 
-    Every pass asks all parents, so a pass that changes nothing proves `until_stable` final. The
-    length is a double because on a cycle it doubles without limit.
+    Every pass asks all parents, so a pass that changes nothing proves `until_stable` final; the
+    flag says whether that happened. The length is a double as on a cycle it doubles without limit.
     """
     walks = _nodes(edges).select(
         "node", label.alias("least"), F.lit(0.0).alias("length"), F.col("node").alias("end")
     )
-    while True:
+    for passes in count(1):
         via_parents = edges.select("node", F.col("parent").alias("end"), F.lit(1.0).alias("length"))
         routes = via_parents.unionByName(walks.drop("least"))
         onward = walks.select(F.col("node").alias("end"), F.struct("*").alias("next"))
@@ -195,8 +212,9 @@ def _spread(edges: DataFrame, label: Column, until_stable: str) -> DataFrame:
             .select("node", "least", "longest.*", "before")
         )
         walks = best.drop("before")
-        if best.where(F.col(until_stable) != F.col("before")).isEmpty():
-            return walks
+        stable = best.where(F.col(until_stable) != F.col("before")).isEmpty()
+        if stable or passes == most_passes:
+            return walks, stable
 
 
 def _relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:

@@ -92,6 +92,15 @@ def test_long_chains_take_few_passes(spark, passes):
     assert len(passes) <= 12
 
 
+def test_a_long_chain_of_cycles_takes_few_passes(spark, passes):
+    onward = [(number, number + 1) for number in range(399)]
+    back = [(later, earlier) for earlier, later in onward if later != 200]
+    components = graphs.strong_components(table(spark, "node int, parent int", onward + back), 300)
+
+    assert_rows(components, [(number, number // 200 * 200) for number in range(400)])
+    assert len(passes) <= 40
+
+
 def test_long_paths_take_few_passes_despite_shortcuts(spark, passes):
     parents = F.explode(F.array(F.col("id") - 1, F.lit(0))).alias("parent")
     edges = spark.range(1, 200, numPartitions=1).select(F.col("id").alias("node"), parents)
