@@ -19,7 +19,8 @@ from shiftproof.functions.naming import CONVENTIONS
 from shiftproof.jobs import all_jobs
 from shiftproof.operators.differences import key_differences, suspect_rows
 from shiftproof.operators.failure_guidance import guidance_for
-from shiftproof.plans.drafting import Naming, draft_tables, matching_tables
+from shiftproof.plans.drafting import Naming, draft_tables, matching_tables, proven_key
+from shiftproof.plans.from_mappings import tables_from_mappings
 from shiftproof.plans.migration import migrate
 from shiftproof.plans.precheck import dry_run
 from shiftproof.plans.repair import reload_mismatched
@@ -67,6 +68,7 @@ def _parser() -> ArgumentParser:
     draft.add_argument("--exclude", nargs="+", default=[], metavar="TABLE.COLUMN")
     draft.add_argument("--naming", choices=CONVENTIONS, default="preserve")
     draft.add_argument("--prefix", default="", help="put before every target table's name")
+    draft.add_argument("--mappings", help="a Parquet table of reviewed mappings to follow instead")
     draft.add_argument("--mode", choices=list(map(str, LoadMode)), default=LoadMode.APPEND)
 
     planned_command("check", _check)
@@ -89,17 +91,31 @@ def _parser() -> ArgumentParser:
 
 
 def _plan(options: Namespace) -> int:
-    """Discover a source's tables and keys, and print a plan for review."""
+    """Print a plan for review, from a source's tables and keys or from approved mappings."""
     spark = build_session()
-    source = _source(spark, options.source)
+    planned = _mapped_tables if options.mappings else _discovered_tables
+    tables = planned(spark, _source(spark, options.source), options)
+    plan = MigrationPlan(options.name, tables, LoadMode(options.mode))
+    print(json.dumps(plan.to_json(), indent=2, ensure_ascii=False))
+    return 0
+
+
+def _discovered_tables(spark: SparkSession, source: Source, options: Namespace) -> list[TablePlan]:
     names = matching_tables(source, options.tables) if options.tables else source.table_names()
     if not names:
         raise SystemExit(f"Found no table to move in {options.source}")
     naming = Naming(options.naming, options.prefix)
-    tables = draft_tables(spark, source, names, naming, options.exclude)
-    plan = MigrationPlan(options.name, tables, LoadMode(options.mode))
-    print(json.dumps(plan.to_json(), indent=2, ensure_ascii=False))
-    return 0
+    return draft_tables(spark, source, names, naming, options.exclude)
+
+
+def _mapped_tables(spark: SparkSession, source: Source, options: Namespace) -> list[TablePlan]:
+    def key_of(table: str) -> list[str]:
+        return source.primary_key(table) or proven_key(source.read(table))
+
+    try:
+        return tables_from_mappings(spark.read.parquet(options.mappings), options.name, key_of)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _check(options: Namespace) -> int:
@@ -116,7 +132,7 @@ def _migrate(options: Namespace) -> int:
         if options.bootstrap and table.mark_column:
             source, target = sides.open_source(table), sides.find_target(table)
             bootstrap_watermark(sides.warehouse.control, table, source, target)
-    result = migrate(sides.warehouse, sides.plan, sides.open_source, options.resume)
+    result = migrate(sides.warehouse, sides.plan, sides.source, options.resume)
     report = run_reports(sides.warehouse).where(F.col("run_id") == result.run.id)
     sides.show(table_outcomes(report))
     return _verdict(result.findings)

@@ -26,6 +26,11 @@ def oversize_number(text: Column) -> Column:
     return F.when(too_long, finite_or_null(text.try_cast("double")))
 
 
+def nearest_double(text: Column) -> Column:
+    """The nearest finite double if the text is a number of any length, else null."""
+    return F.when(_significant_digits(text).isNotNull(), finite_or_null(text.try_cast("double")))
+
+
 def interval_text(seconds: Column) -> Column:
     """Whole seconds as a signed day-to-second interval: '+1 12:30:45'."""
     days = F.abs(F.call_function("div", seconds, F.lit(_SECONDS_PER_DAY)))

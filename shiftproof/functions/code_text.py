@@ -1,39 +1,40 @@
 """Rules about the text of stored procedures and views."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Constructs of the source dialect, as literal upper-case text. The first kind has no counterpart
-# in the target and needs a redesign; the second only needs rewording.
-HIGH_SIGNALS = (
-    "SYS_REFCURSOR",
-    "%ROWTYPE",
-    "%TYPE",
-    "DBMS_",
-    "BULK COLLECT",
-    "FORALL",
-    "PRAGMA",
-    "UTL_",
-    "EXECUTE IMMEDIATE",
-    "CURSOR ",
-    "EXCEPTION",
-)
-MEDIUM_SIGNALS = (
-    "NVL",
-    "SYSDATE",
-    "DECODE",
-    "TO_DATE",
-    "TO_CHAR",
-    "TO_NUMBER",
-    "ROWNUM",
-    "DUAL",
-    "||",
-    "MERGE",
-    "SEQUENCE",
-    ".NEXTVAL",
-)
+# Constructs of the source dialect, as literal upper-case text, with advice on rewriting each. The
+# first kind has no counterpart in the target and needs a redesign; the second only needs rewording.
+HIGH_SIGNALS = {
+    "SYS_REFCURSOR": "Drop the cursor variable and let the procedure end in the SELECT itself.",
+    "%ROWTYPE": "Declare one variable for each column that is used, or a table variable.",
+    "%TYPE": "Look up the column's target type and write it out in the DECLARE.",
+    "DBMS_": "Replace each package call: PRINT for output, WAITFOR DELAY for sleeping.",
+    "BULK COLLECT": "Fill a table variable or temporary table with INSERT ... SELECT.",
+    "FORALL": "Write one INSERT, UPDATE or DELETE that joins the rows it loops over.",
+    "PRAGMA": "Remove it. An autonomous transaction needs a connection of its own.",
+    "UTL_": "Use CONVERT for raw data, and move file, mail and web access out of the database.",
+    "EXECUTE IMMEDIATE": "Call sp_executesql with parameters, and translate its statement too.",
+    "CURSOR ": "Prefer one set-based statement; else use a LOCAL cursor with @@FETCH_STATUS.",
+    "EXCEPTION": "Use BEGIN TRY and BEGIN CATCH. A missing row raises nothing: test @@ROWCOUNT.",
+}
+MEDIUM_SIGNALS = {
+    "NVL": "Use COALESCE, and IIF for NVL2. Empty text is not null in the target.",
+    "SYSDATE": "Use GETDATE(), and DATEADD where days are added to it.",
+    "DECODE": "Use CASE, with IS NULL wherever a null is meant to match.",
+    "TO_DATE": "Use CONVERT to DATETIME2 with the style number of the format.",
+    "TO_CHAR": "Use CAST to NVARCHAR, or FORMAT where a format is given.",
+    "TO_NUMBER": "Use CAST to a DECIMAL that states its precision and scale.",
+    "ROWNUM": "Use TOP for a limit and ROW_NUMBER() for numbering, each with an ORDER BY.",
+    "DUAL": "Leave out the FROM clause; a SELECT needs none.",
+    "||": "Use CONCAT, which skips nulls as the source does; + would not.",
+    "MERGE": "End MERGE with a semicolon, and move each WHERE into its WHEN ... AND.",
+    "SEQUENCE": "Create the sequence in the target, starting above its current value.",
+    ".NEXTVAL": "Use NEXT VALUE FOR, which may not stand in a subquery or a view.",
+}
 
 _WORD_START = r"(?<![\p{L}\p{N}_])"
 _WORD_END = r"(?![\p{L}\p{N}_])"
@@ -44,7 +45,7 @@ _PROCEDURE_HEAD = rf"(?=[AC]){_WORD_START}{_VERB}\s+PROC(?:EDURE)?{_WORD_END}"
 _UP_TO_BLOCK_COMMENT = r"(?s)\G((?:[^/]++|/(?!\*))*+)/\*.*?\*/"
 
 
-def signals_in(upper_code: Column, signals: tuple[str, ...]) -> Column:
+def signals_in(upper_code: Column, signals: Iterable[str]) -> Column:
     """The names of the signals that upper-cased code contains anywhere, in the given order."""
     hits = [F.when(upper_code.contains(signal), signal.strip()) for signal in signals]
     return F.array_compact(F.array(*hits))

@@ -44,9 +44,9 @@ INTEGER_DIGITS = {"SMALLINT": 4, "INT": 9, "BIGINT": 18}
 # The longest text that the target stores without resorting to MAX.
 LONGEST_SIZED_TEXT = 4000
 # Source types that the target has nothing for.
-_UNSUPPORTED = ["BFILE", "ANYDATA"]
+UNSUPPORTED_TYPES = ["BFILE", "ANYDATA"]
 # Source types whose conversion is risky at any size.
-_HIGH_RISK = ["LONG", "LONG RAW", "IMAGE", "SQL_VARIANT", "GEOGRAPHY", "GEOMETRY", *_UNSUPPORTED]
+_HIGH_RISK = ["LONG RAW", *"LONG IMAGE SQL_VARIANT GEOGRAPHY GEOMETRY".split(), *UNSUPPORTED_TYPES]
 _MEDIUM_RISK = "CLOB NCLOB BLOB XMLTYPE TEXT NTEXT HIERARCHYID MONEY DATE FLOAT RAW".split()
 
 
@@ -81,6 +81,11 @@ def needs_length(data_type: Column | str) -> Column:
     return contains_any(F.upper(data_type), ["CHAR", "RAW", "BINARY"])
 
 
+def passes_length_on(base: Column) -> Column:
+    """Whether the target type is sized by this source type's length."""
+    return base.isin([name for names in _SIZED_TARGETS.values() for name in names])
+
+
 def needs_digits(data_type: Column | str) -> Column:
     """Whether the type is only fully declared with a precision and a scale."""
     return contains_any(F.upper(data_type), ["NUMBER", "DECIMAL", "NUMERIC", "FLOAT"])
@@ -118,7 +123,7 @@ def target_type(base: Column, length: Column, precision: Column, scale: Column)
         .when(base.isin("DECIMAL", "NUMERIC"), F.concat_ws("", base, digits))
         .when(base.endswith("TIME ZONE"), "DATETIMEOFFSET(7)")
         .when(base.startswith("INTERVAL"), "VARCHAR(50)")
-        .when(~base.isin(_UNSUPPORTED), F.coalesce(fixed, F.concat(sized, size), base))
+        .when(~base.isin(UNSUPPORTED_TYPES), F.coalesce(fixed, F.concat(sized, size), base))
     )
 
 

@@ -18,7 +18,11 @@ _PATH = rf"{_NAME}(?:\.{_NAME})*+"
 _PARENTHESES = r"\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\)"
 _ARGUMENT = rf"\s*+((?:[^(),;]++|{_PARENTHESES})++)"
 _OPERAND = rf"(?:{_STRING}|[0-9]++|{_PATH}(?:{_PARENTHESES})?+)"
-_OPENING = r"\A((?:\s++|/\*[0-9A-F]*+\*/)*+)"
+_OWN_NAME = r"(?<![\p{L}0-9_$#@.'])"
+_NAME_END = r"(?![\p{L}0-9_$#])"
+_BLANKS = r"(?:\s++|/\*[0-9A-F]*+\*/)*+"
+_OPENING = rf"\A({_BLANKS})"
+_OUT_CURSOR = r"\s++OUT\s++SYS_REFCURSOR"
 _STATEMENT_START = r"((?:;|\*/|\b(?:BEGIN|THEN|ELSE|[IA]S))\s++)"
 
 # Date formats of the source dialect, each with the target's style number for it.
@@ -27,12 +31,38 @@ _DATE_STYLES = {"YYYYMMDD": 112, "YYYY-MM-DD": 23, "YYYY-MM-DD HH24:MI:SS": 120}
 _VARIABLE_TYPES = {"NUMBER": "DECIMAL(38,10)", "VARCHAR2": "NVARCHAR(MAX)", "DATE": "DATETIME2"}
 _TYPE = rf"({'|'.join(_VARIABLE_TYPES)})(?:{_PARENTHESES})?+"
 
-# What the target cannot run.
+# What may stand before a parenthesis in the target: keywords, then types, then functions that mean
+# there what they mean in the source or that only the target has.
+_KNOWN_CALLS = """
+    ALL AND ANY AS BETWEEN BY CASE DISTINCT ELSE EXCEPT EXEC EXISTS FROM HAVING IF IN INSERT
+    INTERSECT JOIN LIKE NOT ON OR OVER PRINT RETURN ROLLUP SELECT TABLE THEN TOP UNION USING VALUES
+    WHEN WHERE WHILE
+    CHAR DATETIME2 DECIMAL NCHAR NUMERIC NVARCHAR VARBINARY VARCHAR
+    ABS AVG CAST CEILING CHARINDEX COALESCE CONCAT CONVERT COUNT DATEADD DATEDIFF DENSE_RANK
+    ERROR_MESSAGE EXP FLOOR FORMAT GETDATE IIF ISNULL LAG LEAD LEN LOWER LTRIM MAX MIN NULLIF POWER
+    RANK REPLACE ROW_NUMBER RTRIM SIGN SQRT SUBSTRING SUM TRIM UPPER
+""".split()
+# What the target cannot run: words and signs of the source, and any call that is not known.
 _SOURCE_ONLY = (
     r"\b(?:(?:SYS_REF)?CURSOR|(?:DBMS|UTL)_\w++|BULK|FORALL|PRAGMA|IMMEDIATE|EXCEPTION|LOOP|ELSIF"
-    r"|END IF|NUMBER|N?VARCHAR2|PLS_INTEGER|NVL2|DECODE|TO_DATE|TO_CHAR|TO_NUMBER|ROWNUM"
-    r"|(?<!INSERT\s|MERGE\s)INTO)\b|%(?:ROW)?TYPE\b|:=|\|\|"
+    r"|END\s++(?:IF|CASE)|NUMBER|N?VARCHAR2|PLS_INTEGER|BOOLEAN|N?CLOB|BLOB|ROWNUM|ROWID|CURRVAL"
+    r"|CONNECT\s++BY|START\s++WITH|NULLS\s++(?:FIRST|LAST)|FETCH\s++FIRST|FOR\s++UPDATE|NATURAL"
+    r"|RETURNING|RAISE|SQLCODE|INTERVAL|SYSTIMESTAMP|CURRENT_DATE|READ\s++ONLY"
+    r"|(?:DATE|TIMESTAMP)(?=\s*+')|USING(?=\s*+\((?!\s*+SELECT))|(?<!INSERT\s|MERGE\s)INTO)\b"
+    r"|%(?:ROWTYPE|TYPE|ROWCOUNT|(?:NOT)?FOUND)\b|:=|=>|\|\||\(\s*+\+\s*+\)"
+    rf"|{_OWN_NAME}(?<!INTO\s|VIEW\s|PROCEDURE\s)(?!(?:{'|'.join(_KNOWN_CALLS)})\s*+\()"
+    rf"{_PATH}(?=\s*+\((?!\s*+\+\s*+\)))"
 )
+# The words with which a statement of the target can start, or that are named as open by themselves.
+_KNOWN_STATEMENTS = """
+    BEGIN CATCH DECLARE DELETE ELSE END EXEC IF INSERT MERGE PRINT RETURN SELECT SET THROW TRUNCATE
+    TRY UPDATE WAITFOR WHEN WHILE WITH
+""".split()
+_UNKNOWN_STATEMENT = (
+    rf"(?:;|\bBEGIN\b|\bDECLARE\b){_BLANKS}(?!(?:{'|'.join(_KNOWN_STATEMENTS)})\b)({_NAME})"
+)
+# How variables are usually told from columns.
+_VARIABLE_PREFIX = r"(?i)\A(?:[GILOPV]|IN|IO|OUT)_"
 
 
 @dataclass(frozen=True)
@@ -81,6 +111,29 @@ REWRITES = (
         "$1CONCAT($2)",
     ),
     Rewrite("||", rf"(\bCONCAT\(|\G(?!\A))({_OPERAND})\s*+\|\|\s*+", "$1$2, "),
+    Rewrite("MINUS", r"\bMINUS(?=[\s(]++SELECT\b)", "EXCEPT"),
+    Rewrite("CEIL", r"\bCEIL(?=\s*\()", "CEILING"),
+    # Only from a constant place on: the source counts negative places from the end.
+    Rewrite(
+        "SUBSTR",
+        rf"\bSUBSTR\s*\({_ARGUMENT},\s*([1-9][0-9]*+)\s*,\s*([1-9][0-9]*+)\s*\)",
+        "SUBSTRING($1, $2, $3)",
+    ),
+    Rewrite("SQLERRM", r"\bSQLERRM\b(?!\s*\()", "ERROR_MESSAGE()"),
+    Rewrite("RAISE", r"\bRAISE\s*+;", "THROW;"),
+    # The target refuses to end a transaction that was never begun.
+    *(
+        Rewrite(verb, rf"\b{verb}(?:\s++WORK)?\s*+;", f"IF @@TRANCOUNT > 0 {verb};")
+        for verb in ("COMMIT", "ROLLBACK")
+    ),
+    Rewrite("PROCEDURE", rf"\bEND\s++(?!(?:IF|LOOP|CASE)\b){_NAME}\s*+;(?={_BLANKS}\z)", "END;"),
+    # A cursor that is handed out and opened once becomes the procedure's result set.
+    Rewrite(
+        "SYS_REFCURSOR",
+        rf"(?s)\A([^;]*?)(?:,\s*+({_NAME}){_OUT_CURSOR}|\(\s*+({_NAME}){_OUT_CURSOR}\s*+\))"
+        r"(?>(.*?)\bOPEN\s++(?:\2|\3)\s++FOR\s++)(?=SELECT\b)",
+        "$1$4",
+    ),
     Rewrite("DUAL", r"(?<!\s)\s++FROM\s+DUAL\b", ""),
     Rewrite(
         "ROWNUM",
@@ -142,11 +195,31 @@ def with_view_header(name: Column, code: Column) -> Column:
     return F.when(code.rlike(rf"(?i){_OPENING}CREATE\b"), code).otherwise(headed)
 
 
-def with_variables_marked(code: Column) -> Column:
-    """The code with @ before every further use of the variables that the rewrites have marked."""
-    names = _found(code, f"@({_NAME})")
+def clashing_names(upper_code: Column) -> Column:
+    """The marked variables that a statement on tables uses where it may just as well mean a column.
+
+    In the source the column wins, which only the table's definition can tell. A name is taken for
+    the variable if it has a variable's prefix and is nowhere qualified, set or inserted into.
+    """
+    verbs = r"\b(?:SELECT|INSERT|UPDATE|DELETE|MERGE)\b"
+    statements = F.array_join(_found(upper_code, rf"({verbs}[^;]*+)"), ";")
+    column_lists = _found(upper_code, rf"\bINSERT(?:\s++INTO\s++{_PATH})?\s*+\(([^()]*+)\)")
+    assignments = _found(statements, r"\bSET\b((?:(?!\bWHERE\b)[^;])*+)")
+    columns = F.concat(
+        _found(statements, rf"\.({_NAME})"),
+        _found(F.array_join(column_lists, ","), f"({_NAME})"),
+        _found(F.array_join(assignments, ","), rf"(?:\A|,)\s*+({_NAME})\s*+="),
+    )
+    used = F.array_intersect(_variables(upper_code), _found(statements, f"{_OWN_NAME}({_NAME})"))
+    unprefixed = F.filter(used, lambda name: ~name.rlike(_VARIABLE_PREFIX))
+    return F.array_union(unprefixed, F.array_intersect(used, columns))
+
+
+def with_variables_marked(code: Column, clashes: Column) -> Column:
+    """The code with @ before every further use of the marked variables, except the `clashes`."""
+    names = F.array_except(_variables(F.upper(code)), clashes)
     any_name = _enclosed(r"(?:\Q", F.array_join(names, r"\E|\Q"), r"\E)")
-    uses = _enclosed(r"(?i)(?<![\p{L}0-9_$#@.'])", any_name, r"(?![\p{L}0-9_$#])")
+    uses = _enclosed(f"(?iu){_OWN_NAME}", any_name, rf"{_NAME_END}(?!\s*+\()")
     marked = F.regexp_replace(code, uses, F.lit("@$0"))
     return F.when(code.contains("@") & (F.array_size(names) > 0), marked).otherwise(code)
 
@@ -154,12 +227,20 @@ def with_variables_marked(code: Column) -> Column:
 def open_constructs(upper_code: Column) -> Column:
     """What keeps upper-cased code from running on the target, joined with commas.
 
-    That is the source dialect's words, variables that are never declared, and a missing header.
+    That is a missing header, the source dialect's words, calls and statements that the target is
+    not known to have, parameters that were not rewritten, and variables that are never declared.
     """
     declared = _found(upper_code, rf"(@{_NAME})\s++(?:DECIMAL|\w*CHAR|DATE\w*|\w*INT|BIT|TABLE)\b")
     undeclared = F.array_except(_found(upper_code, f"(?<!@)(@{_NAME})"), declared)
+    listed = rf"\bPROCEDURE\s++{_PATH}\s*+({_PARENTHESES})"
+    parameters = _found(F.regexp_extract(upper_code, listed, 1), rf"(?:\A\(|,){_BLANKS}({_NAME})")
+    words = [_found(upper_code, pattern) for pattern in (f"({_SOURCE_ONLY})", _UNKNOWN_STATEMENT)]
     header = F.when(~upper_code.rlike(rf"{_OPENING}CREATE OR ALTER "), "HEADER")
-    return F.concat_ws(",", header, _found(upper_code, f"({_SOURCE_ONLY})"), undeclared)
+    return F.concat_ws(",", header, F.array_distinct(F.concat(*words, parameters, undeclared)))
+
+
+def _variables(code: Column) -> Column:
+    return _found(code, f"(?<!@)@({_NAME})")
 
 
 def _segments(code: Column) -> Column:

@@ -1,24 +1,49 @@
 """Strict validation of JSON text."""
 
+import operator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shiftproof.functions.logic import holds
+from shiftproof.functions.arrays import let, running
+from shiftproof.functions.logic import record
 from shiftproof.functions.text import wholly_matches
 
 _SPACE = r"[ \t\r\n]"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_TOKEN = rf"{_SPACE}|[\[\]{{}}:,]|{_STRING}|-?[0-9][0-9.eE+-]*+|true|false|null"
+_OTHER_SCALAR = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null"
+_TOKEN = rf"{_SPACE}|[\[\]{{}}:,]|{_STRING}|{_OTHER_SCALAR}"
+# An array or object in which s stands for a string and v for any other value.
+_FLAT_CONTAINER = r"\[(?:[sv](?:,[sv])*+)?\]|\{(?:s:[sv](?:,s:[sv])*+)?\}"
 
 
 def is_json_document(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object or array; null for null.
 
-    Spark's JSON functions accept single quotes and ignore whatever follows the first value. So
-    the tokens are checked by pattern, and the parser only has to find a marker put right behind
-    the document. The document's own strings are emptied first, so it cannot supply that marker.
+    Spark's parser accepts single quotes and trailing text, and refuses deep nesting and long
+    numbers. So tokens are checked by one pattern and the structure, once flattened, by another.
     """
     strict_tokens = wholly_matches(text, rf"{_SPACE}*+[\[{{](?:{_TOKEN})*+")
-    marked = F.concat(F.lit("["), F.regexp_replace(text, _STRING, '""'), F.lit(',"end"]'))
-    one_value = holds(F.get_json_object(marked, "$[1]") == "end")
+    outline = F.regexp_replace(F.regexp_replace(text, _STRING, "s"), _OTHER_SCALAR, "v")
+    flat = let(F.regexp_extract_all(outline, F.lit(r"\S"), 0), _level_by_level)
+    one_value = wholly_matches(flat, f"v(?:{_FLAT_CONTAINER})++")
     return F.when(text.isNotNull(), strict_tokens & one_value)
+
+
+def _level_by_level(symbols: Column) -> Column:
+    """The symbols in order of their depth, with a v in the place that each container leaves."""
+
+    def opens(symbol: Column) -> Column:
+        return symbol.isin("[", "{").cast("int")
+
+    def closes(symbol: Column) -> Column:
+        return symbol.isin("]", "}").cast("int")
+
+    def placed(depth_after: Column, at: Column) -> Column:
+        symbol = symbols[at]
+        itself = record(level=depth_after + closes(symbol), at=at, symbol=symbol)
+        stand_in = record(level=depth_after - 1, at=at, symbol="v")
+        return F.when(opens(symbol) == 1, F.array(itself, stand_in)).otherwise(F.array(itself))
+
+    depths = running(F.transform(symbols, lambda each: opens(each) - closes(each)), operator.add)
+    return F.array_join(F.sort_array(F.flatten(F.transform(depths, placed)))["symbol"], "")

@@ -2,11 +2,14 @@
 
 Jobs never change that folder: what they write goes to a new warehouse under the shared folder.
 Where SQL can state a job's result, a DuckDB statement of the same name lies beside its code.
+In it, <name.sql> stands for the result of another statement in the same folder.
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from importlib import import_module, resources
+from importlib.resources.abc import Traversable
 from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,5 +31,10 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB statement that computes the job's result from the same tables, if there is one."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+    folder, name = resources.files(job.__module__.rpartition(".")[0]), f"{job.__name__}.sql"
+    return _statement(folder, name) if (folder / name).is_file() else None
+
+
+def _statement(folder: Traversable, name: str) -> str:
+    text = (folder / name).read_text(encoding="utf-8")
+    return re.sub(r"<(\w+\.sql)>", lambda other: f"({_statement(folder, other[1])})", text)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftproof.functions.cleaning import exact_number_text, interval_text, oversize_number
+from shiftproof.functions.logic import pass_or_fail
 from shiftproof.functions.numbers import finite_or_null
 from shiftproof.jobs.order_system import (
     CUSTOMERS,
@@ -20,18 +21,26 @@ from shiftproof.jobs.order_system import (
     ORDERS,
     OrderSystem,
 )
-from shiftproof.operators.mapping import ColumnMapping, apply_mapping, offending_columns
+from shiftproof.operators.mapping import (
+    BAD_COLUMNS,
+    ColumnMapping,
+    apply_mapping,
+    offending_columns,
+)
 from shiftproof.operators.merge import INSERTED
 from shiftproof.operators.shapes import labelled_union, union_all
+from shiftproof.plans.from_mappings import tables_from_mappings
 from shiftproof.plans.loading import load_reports, load_table
 from shiftproof.plans.migration import migrate
 from shiftproof.plans.precheck import dry_run
+from shiftproof.plans.recovery import recover_rejected
 from shiftproof.plans.run_report import run_reports, table_outcomes
 from shiftproof.plans.spec import LoadMode, MigrationPlan
 from shiftproof.plans.staging import load_through_files, split_batch
 from shiftproof.plans.watermarks import bootstrap_watermark, pending_delta, replay_daily_loads
+from shiftproof.scratch import materialize
 from shiftproof.session import concurrently
-from shiftproof.sources.folder import read_table
+from shiftproof.sources.folder import Folder, read_table
 from shiftproof.sources.key_ranges import copy_in_ranges
 from shiftproof.sources.warehouse import new_warehouse
 
@@ -46,6 +55,31 @@ _TYPED_CUSTOMER_COLUMNS = [
     ColumnMapping("postal_code", data_type="int", approved=False),
 ]
 
+# The reviewed mappings of a leaner copy of the order system. Per table, each is a source column and
+# its type, the target column and its type, and whether that takes nulls.
+_LEAN_MAPPINGS = {
+    "customers": [
+        ("customer_id", "NUMBER(18)", "customer_id", "BIGINT", "N"),
+        ("customer_name", "VARCHAR2(4000)", "full_name", "NVARCHAR(50)", "Y"),
+        ("email", "CLOB", "email", "NVARCHAR(MAX)", "N"),
+    ],
+    "orders": [
+        ("order_id", "NUMBER(18)", "order_id", "BIGINT", "N"),
+        ("quantity", "NUMBER(10)", "quantity", "SMALLINT", "N"),
+        ("total_amount", "NUMBER(18,4)", "total_amount", "DECIMAL(10,2)", "Y"),
+    ],
+    "employees": [
+        ("employee_id", "NUMBER(18)", "employee_id", "BIGINT", "N"),
+        ("review_score", "BINARY_DOUBLE", "review_score", "FLOAT", "Y"),
+        ("annual_bonus", "NUMBER", "annual_bonus", "FLOAT", "Y"),
+        ("notice_seconds", "INTERVAL DAY TO SECOND", "notice_text", "VARCHAR(50)", "Y"),
+    ],
+}
+_MAPPING_COLUMNS = """
+    mapping_id schema_name source_table target_table source_column source_type target_column
+    target_type is_nullable approved
+""".split()
+
 
 def migrate_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move customers, staff and orders into empty targets, validate those and report per table."""
@@ -55,6 +89,29 @@ def migrate_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_outcomes(run_reports(warehouse)).drop("run_id")
 
 
+def mapping_driven_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and validate what approved mappings say; show each source row as loaded or rejected."""
+    warehouse, source = new_warehouse(spark, "mapped-migration"), Folder(spark, data_dir)
+    tables = tables_from_mappings(
+        _lean_mappings(spark), "order_system", key_of=lambda name: source.read(name).columns[:1]
+    )
+    plan = MigrationPlan("order_system", tables, LoadMode.TRUNCATE_RELOAD)
+    mismatched = migrate(warehouse, plan, source).findings.mismatched_tables
+
+    def loaded_and_rejected(name: str) -> DataFrame:
+        (key,) = next(table for table in tables if table.name == name).key_mappings
+        rows = warehouse.table(name).read().withColumnRenamed(key.name, "row_key")
+        rows = rows.select("row_key", F.lit("").alias(BAD_COLUMNS), *rows.drop("row_key").columns)
+        if rejected := warehouse.quarantined(name):
+            rejected = rejected.select(F.col(key.source).alias("row_key"), BAD_COLUMNS)
+            return union_all([rows, rejected])
+        return rows
+
+    by_table = {name: loaded_and_rejected(name) for name in _LEAN_MAPPINGS}
+    rows = labelled_union("table_name", by_table)
+    return rows.withColumn("validation", pass_or_fail(~F.col("table_name").isin(mismatched)))
+
+
 def pre_migration_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run the migration: count both sides, foresee rejected rows and advise a batch size."""
     system = OrderSystem(spark, data_dir)
@@ -125,7 +182,7 @@ def schema_evolution_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = system.rehearsal("schema-evolution", [ORDERS])
     columns = [*ORDERS.columns, ColumnMapping("sales_channel")]
     plan = replace(ORDER_CHANGES, columns=columns, keys=[])
-    load_table(warehouse, plan, system.source(plan).distinct(), LoadMode.APPEND)
+    load_table(warehouse, plan, materialize(system.source(plan).distinct()), LoadMode.APPEND)
     origin = F.when(F.col("origin") == INSERTED, "appended").otherwise("existing")
     return warehouse.table(plan.name).read_with_actions("origin").withColumn("origin", origin)
 
@@ -203,6 +260,26 @@ def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recover_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the orders, widen the target for those rejected and add them from the quarantine."""
+    warehouse = new_warehouse(spark, "recovery")
+    load = load_table(warehouse, ORDERS, Folder(spark, data_dir), LoadMode.TRUNCATE_RELOAD)
+    recovery = recover_rejected(warehouse, ORDERS, load)
+    if recovery.missing_rows:
+        raise RuntimeError(f"{recovery.missing_rows} of {load.rows_read} orders are still missing")
+    orders = warehouse.table(ORDERS.name).read_with_actions("row_origin")
+    recovered = (F.col("row_origin") == INSERTED) & F.lit(load.failed_rows > 0)
+    lengths = {column.name: column.max_length for column in recovery.plan.columns}
+    return orders.withColumns(
+        {
+            "total_amount": F.col("total_amount").cast("decimal(18,2)"),
+            "row_origin": F.when(recovered, "recovered").otherwise("first_load"),
+            "notes_length": F.lit(lengths["notes"]),
+            "amount_precision": F.lit(orders.schema["total_amount"].dataType.precision),
+        }
+    )
+
+
 def apply_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the customers' text columns to real types, naming the values that do not convert."""
     customers = read_table(spark, data_dir, CUSTOMERS.source)
@@ -221,3 +298,9 @@ def clean_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         interval_text(F.col("notice_seconds")).alias("notice_text"),
         F.lower(F.hex("badge")).alias("badge_hex"),
     )
+
+
+def _lean_mappings(spark: SparkSession) -> DataFrame:
+    listed = [(f"src_{name}", name, *each) for name, its in _LEAN_MAPPINGS.items() for each in its]
+    rows = [(number, "order_system", *mapping, True) for number, mapping in enumerate(listed)]
+    return spark.createDataFrame(rows, _MAPPING_COLUMNS)

@@ -41,6 +41,11 @@ def illegal_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_states.forbidden_steps(_audit(spark, data_dir))
 
 
+def approval_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every approval request with who decided it and when, marking those that expired."""
+    return plan_states.approval_requests(_audit(spark, data_dir))
+
+
 def plan_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the plans left in mid-run, and decide from their last job where each resumes."""
     return plan_states.resume_points(_audit(spark, data_dir), _log(spark, data_dir))

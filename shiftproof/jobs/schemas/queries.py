@@ -81,6 +81,16 @@ def schema_drift_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return target_schema.drift_plan(_mappings(spark, data_dir), _columns(spark, data_dir))
 
 
+def orphaned_target_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the target tables that no load or validation reaches, and say why."""
+    return target_schema.unfed_tables(_mappings(spark, data_dir), _columns(spark, data_dir))
+
+
+def normalize_target_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite every proposed type in the target's dialect, deriving those that are missing."""
+    return mapping_review.normalized_types(_mappings(spark, data_dir))
+
+
 def target_table_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft the statement that creates each planned target table or adds its missing columns."""
     return target_schema.table_ddl(_mappings(spark, data_dir), _columns(spark, data_dir))

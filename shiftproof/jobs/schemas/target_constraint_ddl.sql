@@ -1,11 +1,17 @@
 WITH newest AS (
-    SELECT schema_name, upper(source_table) AS table_key, upper(source_column) AS column_key,
-           approved, replace(upper(target_type), ' ', '') AS new_type,
-           '[' || replace(schema_name, ']', ']]') || '].['
-               || replace(trim(target_table, ' '), ']', ']]') || ']' AS new_table,
-           '[' || replace(trim(target_column, ' '), ']', ']]') || ']' AS new_column
-    FROM column_mappings
-    QUALIFY mapping_id = max(mapping_id) OVER (PARTITION BY schema_name, table_key, column_key)
+    SELECT m.schema_name, upper(source_table) AS table_key, upper(source_column) AS column_key,
+           approved, required,
+           regexp_replace(replace(replace(final_type, ',0)', ')'), 'INTEGER', 'INT'),
+                          '(TIME2?|OFFSET)\(7\)', '\1') AS new_type,
+           '[' || replace(m.schema_name, ']', ']]') || '].['
+               || replace(trim(m.target_table, ' '), ']', ']]') || ']' AS new_table,
+           '[' || replace(trim(m.target_column, ' '), ']', ']]') || ']' AS new_column
+    FROM column_mappings m
+    LEFT JOIN <planned_columns.sql> p
+        ON p.schema_name = m.schema_name AND p.table_key = upper(trim(m.target_table, ' '))
+        AND p.column_key = upper(trim(m.target_column, ' '))
+    QUALIFY m.mapping_id = max(m.mapping_id)
+        OVER (PARTITION BY m.schema_name, upper(source_table), upper(source_column))
 ),
 entries AS (
     SELECT schema_name, table_name, column_name, entry_id, k.constraint_name,
@@ -36,6 +42,10 @@ drafts AS (
                     THEN 'unmapped_parent'
                 WHEN count(DISTINCT upper(own.new_table)) > 1
                     OR count(DISTINCT upper(parent.new_table)) > 1 THEN 'several_tables'
+                WHEN bool_or(regexp_full_match(
+                    own.new_type, '.*\(MAX\)|N?TEXT|IMAGE|XML|GEOGRAPHY|GEOMETRY') IS NOT FALSE)
+                    THEN 'unindexable_type'
+                WHEN kind = 'primary_key' AND bool_or(NOT own.required) THEN 'nullable_key'
                 WHEN bool_or(own.new_type <> parent.new_type) THEN 'type_mismatch' END AS obstacle,
            '[' || replace(constraint_name, ']', ']]') || ']' AS quoted,
            first(own.new_table ORDER BY place, entry_id) AS own_table,
@@ -50,6 +60,14 @@ drafts AS (
         ON parent.approved AND parent.schema_name = m.schema_name
         AND parent.table_key = parent_table AND parent.column_key = parent_column
     GROUP BY m.schema_name, source_table, kind, constraint_name
+),
+judged AS (
+    SELECT * REPLACE (coalesce(obstacle, if(kind = 'foreign_key' AND NOT EXISTS (
+        FROM drafts k
+        WHERE k.kind = 'primary_key' AND k.obstacle IS NULL AND k.schema_name = d.schema_name
+            AND upper(k.own_table || k.own_columns) = upper(d.referenced)
+    ), 'parent_not_a_key', NULL)) AS obstacle)
+    FROM drafts d
 )
 SELECT schema_name, source_table AS table_name, kind, constraint_name, obstacle,
        CASE WHEN obstacle IS NOT NULL THEN NULL
@@ -58,4 +76,4 @@ SELECT schema_name, source_table AS table_name, kind, constraint_name, obstacle,
                 || if(kind = 'primary_key', ' PRIMARY KEY' || own_columns,
                       ' FOREIGN KEY' || own_columns || ' REFERENCES ' || referenced)
        END || ';' AS statement
-FROM drafts
+FROM judged

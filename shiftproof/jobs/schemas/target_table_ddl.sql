@@ -1,39 +1,20 @@
-WITH newest AS (
-    FROM column_mappings
-    QUALIFY mapping_id = max(mapping_id)
-        OVER (PARTITION BY schema_name, source_table, source_column)
-),
-needed AS (
-    SELECT *, upper(trim(target_table, ' ')) AS table_key,
-           upper(trim(target_column, ' ')) AS column_key
-    FROM newest
-    WHERE approved
-    QUALIFY mapping_id = max(mapping_id) OVER (PARTITION BY schema_name, table_key, column_key)
-),
-actual AS (
-    SELECT schema_name, upper(trim(table_name, ' ')) AS table_key,
-           list(upper(trim(column_name, ' '))) AS present
-    FROM catalog_columns
-    WHERE db_side = 'target'
-    GROUP BY ALL
-),
-drafts AS (
-    SELECT schema_name, table_key, count(present) = 0 AS is_new,
+WITH drafts AS (
+    SELECT schema_name, table_key, is_new, bool_or(final_type IS NULL) AS unsupported,
+           bool_or(is_missing) AS grows,
            '[' || replace(schema_name, ']', ']]') || '].['
                || replace(trim(arg_max(target_table, mapping_id), ' '), ']', ']]') || ']' AS quoted,
            string_agg(
-               '[' || replace(trim(target_column, ' '), ']', ']]') || '] '
-               || coalesce(replace(upper(target_type), ' ', ''), 'NVARCHAR(MAX)')
-               || if(present IS NULL AND upper(trim(is_nullable, ' ')) IN ('N', 'NO'),
-                     ' NOT NULL', ' NULL'),
+               '[' || replace(trim(target_column, ' '), ']', ']]') || '] ' || final_type
+               || if(required, ' NOT NULL', ' NULL'),
                e',\n    ' ORDER BY mapping_id
-           ) FILTER (list_contains(present, column_key) IS NOT TRUE) AS definitions
-    FROM needed LEFT JOIN actual USING (schema_name, table_key)
-    GROUP BY schema_name, table_key
+           ) FILTER (is_missing) AS definitions
+    FROM <planned_columns.sql>
+    GROUP BY schema_name, table_key, is_new
 )
 SELECT schema_name, table_key AS target_table,
-       CASE WHEN is_new THEN 'create' WHEN definitions IS NOT NULL THEN 'alter'
-            ELSE 'no_change' END AS ddl_action,
-       if(is_new, 'CREATE TABLE ' || quoted || e' (\n    ' || definitions || e'\n);',
-          'ALTER TABLE ' || quoted || e' ADD\n    ' || definitions || ';') AS statement
+       CASE WHEN is_new THEN 'create' WHEN grows THEN 'alter' ELSE 'no_change' END AS ddl_action,
+       if(unsupported, 'unsupported_type', NULL) AS obstacle,
+       CASE WHEN unsupported THEN NULL
+            WHEN is_new THEN 'CREATE TABLE ' || quoted || e' (\n    ' || definitions || e'\n);'
+            ELSE 'ALTER TABLE ' || quoted || e' ADD\n    ' || definitions || ';' END AS statement
 FROM drafts

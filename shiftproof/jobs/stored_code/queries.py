@@ -18,6 +18,11 @@ def code_signal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return code_objects.signals_per_schema(_objects(spark, data_dir))
 
 
+def code_review_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advise how to rewrite each construct, and approve low-risk objects that nobody decided on."""
+    return code_objects.review_advice(_objects(spark, data_dir))
+
+
 def code_translation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft all procedures and views in the target's dialect, keeping their approvals."""
     return translated_objects(_objects(spark, data_dir), configured_model(spark))

@@ -3,12 +3,21 @@
 import base64
 import json
 import os
+import re
 from pathlib import Path
 
 from tokenizers import Tokenizer
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 _MOST_FILE_BYTES = 64 << 20
+# Latin, Greek or Cyrillic letters after at most one space are always exactly one pre-token.
+_ONE_PRE_TOKEN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+# A byte-level vocabulary writes these bytes as the characters from U+0100 on, and others as such.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = [
+    0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte
+    for byte in range(256)
+]
 
 
 def tokenizer_file(name: str) -> str:
@@ -48,16 +57,20 @@ class WordEncoder:
         self._pre_tokenize = self._tokenizer.pre_tokenizer.pre_tokenize_str
         self._merge = self._tokenizer.model.tokenize
         added_tokens = self._tokenizer.get_added_tokens_decoder().values()
-        self._added = [token.content for token in added_tokens]
+        self._added = re.compile("|".join(re.escape(t.content) for t in added_tokens) or "(?!)")
         self._whole_tokens = whole_tokens
 
     def encode(self, word: bytes) -> tuple[list[int], int]:
         """The word's ids, and how many of them were found without merging."""
         text = word.decode()
-        if any(added in text for added in self._added):
+        if self._added.search(text):
             return self._tokenizer.encode(text, add_special_tokens=False).ids, 0
+        if _ONE_PRE_TOKEN.fullmatch(text):
+            pre_tokens = [word.decode("latin-1").translate(_BYTE_SPELLINGS)]
+        else:
+            pre_tokens = [pre_token for pre_token, _ in self._pre_tokenize(text)]
         ids, whole = [], 0
-        for pre_token, _ in self._pre_tokenize(text):
+        for pre_token in pre_tokens:
             if pre_token in self._whole_tokens:
                 ids.append(self._whole_tokens[pre_token])
                 whole += 1
@@ -74,13 +87,13 @@ def _read(path: str) -> str:
 
 def _encodes_word_by_word(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
-    reaches_over_blanks = (
-        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+    reaches_across_words = (
+        token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
         for token in definition["added_tokens"]
     )
     return (
         (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter.get("use_regex", True)
         and not (definition["normalizer"] or splitter["add_prefix_space"] or model.get("dropout"))
-        and not any(reaches_over_blanks)
+        and not any(reaches_across_words)
     )

@@ -1,7 +1,7 @@
 """Work on Arrow batches of text that is done once per distinct word instead of per occurrence.
 
-A word here is a run of white space together with what follows it up to the next run. No piece of a
-byte-level vocabulary reaches across such a border, so words can be segmented on their own.
+A word here starts with a run of white space, or with a full stop or comma that follows a letter. No
+piece of a byte-level vocabulary reaches across such a border, so words can be segmented alone.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 
 _SLICE_BYTES = 4 << 20
 _MEMO_BYTES = 32 << 20
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def slices(texts: pa.Array, size: int) -> list[slice]:
@@ -45,6 +46,8 @@ def split_words(texts: pa.Array) -> pa.LargeListArray:
     may_be_blank = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
     is_border = np.zeros(len(data) + 1, bool)
     is_border[blanks[(last > ord(" ")) & ~may_be_blank]] = True
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_border[marks[_IS_LETTER[data.take(marks - 1, mode="clip")]]] = True
     is_border[offsets] = True
 
     borders = np.flatnonzero(is_border)

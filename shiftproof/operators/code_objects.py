@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftproof.functions.code_text import HIGH_SIGNALS, MEDIUM_SIGNALS, normalised_code, signals_in
-from shiftproof.functions.logic import FAIL, PASS, first_that_applies, holds
+from shiftproof.functions.logic import FAIL, PASS, first_that_applies, holds, translated
 from shiftproof.operators.catalog import source_side, target_side
 from shiftproof.operators.keyed import last_per_key, lookup
 
@@ -13,16 +13,37 @@ _NAME = ["schema_name", "upper_name"]
 
 def conversion_risks(objects: DataFrame) -> DataFrame:
     """Rate each source object by the dialect constructs that occur anywhere in its text."""
-    high_hits, medium_hits = F.array_size("high"), F.array_size("medium")
     return _with_signals(objects).select(
         "object_id",
-        first_that_applies({"High": high_hits > 0, "Medium": medium_hits > 0}, "Low").alias("risk"),
-        high_hits.alias("high_hits"),
-        medium_hits.alias("medium_hits"),
+        "risk",
+        F.array_size("high").alias("high_hits"),
+        F.array_size("medium").alias("medium_hits"),
         F.concat_ws(",", "high", "medium").alias("signals"),
     )
 
 
+def review_advice(objects: DataFrame) -> DataFrame:
+    """Per source object and construct in it, or 'NONE': how to rewrite that, and the approval.
+
+    An earlier decision is 'kept'. Otherwise an object of low risk is approved, as 'auto', and any
+    other is 'pending'.
+    """
+    risk, approved, signal = F.col("risk"), F.col("approved"), F.col("signal_name")
+    is_safe = risk == "Low"
+    signals = F.when(is_safe, F.lit(["NONE"])).otherwise(F.concat("high", "medium"))
+    advice = {name.strip(): text for name, text in (HIGH_SIGNALS | MEDIUM_SIGNALS).items()}
+    decision = first_that_applies({"kept": approved.isNotNull(), "auto": is_safe}, "pending")
+    by_signal = _with_signals(objects).select(
+        "object_id",
+        F.explode(signals).alias("signal_name"),
+        risk,
+        translated(risk, {"High": "reject", "Medium": "approve"}).alias("recommendation"),
+        F.coalesce(approved, is_safe).alias("approved"),
+        decision.alias("decision"),
+    )
+    return by_signal.withColumn("guidance", translated(signal, advice))
+
+
 def signals_per_schema(objects: DataFrame) -> DataFrame:
     """Per schema and construct: how many source objects use it, and which share of all that is.
 
@@ -95,7 +116,9 @@ def _upper_cased(objects: DataFrame) -> DataFrame:
 def _with_signals(objects: DataFrame) -> DataFrame:
     code = F.col("upper_code")
     hits = {"high": signals_in(code, HIGH_SIGNALS), "medium": signals_in(code, MEDIUM_SIGNALS)}
-    return _upper_cased(objects).withColumns(hits)
+    risks = {"High": F.array_size("high") > 0, "Medium": F.array_size("medium") > 0}
+    rating = first_that_applies(risks, "Low")
+    return _upper_cased(objects).withColumns(hits).withColumn("risk", rating)
 
 
 def _name() -> list[Column]:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftproof.functions.declared_types import compact_type
-from shiftproof.functions.logic import first_that_applies, record, translated
+from shiftproof.functions.logic import first_that_applies, holds, translated
 from shiftproof.functions.naming import bracketed
+from shiftproof.functions.target_types import is_indexable, without_default_sizes
 from shiftproof.operators.catalog import (
     COLUMN_KEY,
     FOREIGN_KEY,
@@ -17,6 +17,8 @@ from shiftproof.operators.catalog import (
 from shiftproof.operators.keyed import first_per_key, lookup
 from shiftproof.operators.salting import salted_lookup
 from shiftproof.operators.shapes import union_all
+from shiftproof.operators.target_schema import planned_columns
+from shiftproof.scratch import materialize
 
 _KINDS = {PRIMARY_KEY: "primary_key", FOREIGN_KEY: "foreign_key"}
 _CONSTRAINT = ["schema_name", "table_name", "kind", "constraint_name"]
@@ -25,16 +27,13 @@ _CONSTRAINT = ["schema_name", "table_name", "kind", "constraint_name"]
 def constraint_ddl(catalog: DataFrame, mappings: DataFrame) -> DataFrame:
     """Per named key and index of the source: the T-SQL that adds it, or the `obstacle` to that.
 
-    The obstacles are a column without an approved mapping on either end, columns that go to
-    different tables, and a foreign key whose ends get different types. The statements are meant
-    for after the load, foreign keys last, so cycles among the tables need no special care.
+    Columns are judged as they are once the tables' own statements have run. The obstacles are a
+    column without an approved mapping on either end, columns that go to different tables, a type
+    that no index can hold, a nullable column in a primary key, and a foreign key whose ends get
+    different types or whose parent columns get no primary key. The statements are meant for after
+    the load, foreign keys last, so cycles among the tables need no special care.
     """
-    place = record(
-        table=F.trim("target_table"),
-        column=F.trim("target_column"),
-        type=compact_type("target_type"),
-    )
-    places = newest_mappings(mappings, place=F.when(F.col("approved"), place)).drop("mapping_id")
+    places = materialize(_places(catalog, mappings))
     parent_key = ["schema_name", "referenced_table", "referenced_column"]
     members = _members(catalog)
     placed = salted_lookup(
@@ -44,11 +43,14 @@ def constraint_ddl(catalog: DataFrame, mappings: DataFrame) -> DataFrame:
         sketched=members,
     )
 
-    own, parent, is_foreign = F.col("place"), F.col("parent"), F.col("kind") == "foreign_key"
+    own, parent = F.col("place"), F.col("parent")
+    is_primary, is_foreign = F.col("kind") == "primary_key", F.col("kind") == "foreign_key"
     obstacles = {
         "unmapped_column": F.bool_or(own.isNull()),
         "unmapped_parent": F.bool_or(is_foreign & parent.isNull()),
         "several_tables": _varies(F.upper(own["table"])) | _varies(F.upper(parent["table"])),
+        "unindexable_type": ~F.bool_and(holds(is_indexable(own["type"]))),
+        "nullable_key": is_primary & ~F.bool_and(own["required"]),
         "type_mismatch": F.bool_or(own["type"] != parent["type"]),
     }
     member = F.struct("position", "entry_id", own, parent)
@@ -56,8 +58,33 @@ def constraint_ddl(catalog: DataFrame, mappings: DataFrame) -> DataFrame:
         first_that_applies(obstacles).alias("obstacle"),
         F.sort_array(F.collect_list(member)).alias("members"),
     )
-    statement = F.when(F.col("obstacle").isNull(), _statement(F.col("members")))
-    return constraints.select(*_CONSTRAINT, "obstacle", statement.alias("statement"))
+
+    is_clear = F.col("obstacle").isNull()
+    keys = constraints.where(is_primary & is_clear).select(
+        "schema_name", F.upper(_table_and_columns("place")).alias("key"), F.lit(True).alias("found")
+    )
+    referring = constraints.withColumn("key", F.upper(_table_and_columns("parent")))
+    keyless_parent = F.when(is_foreign & F.col("found").isNull(), "parent_not_a_key")
+    return (
+        lookup(referring, keys.distinct(), ["schema_name", "key"])
+        .withColumn("obstacle", F.coalesce("obstacle", keyless_parent))
+        .select(*_CONSTRAINT, "obstacle", F.when(is_clear, _statement()).alias("statement"))
+    )
+
+
+def _places(catalog: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Per source column with an approved mapping: its `place` in the target."""
+    table, column = F.trim("target_table"), F.trim("target_column")
+    newest = newest_mappings(mappings, table=table, column=column, approved=F.col("approved"))
+    its_target = F.array("schema_name", F.upper("table"), F.upper("column"))
+    targets = planned_columns(mappings, catalog).select(
+        F.array(*COLUMN_KEY).alias("target"),
+        without_default_sizes(F.col("data_type")).alias("type"),
+        "required",
+    )
+    placed = lookup(newest.where("approved").withColumn("target", its_target), targets, ["target"])
+    place = F.struct("table", "column", "type", "required")
+    return placed.select(*COLUMN_KEY, place.alias("place"))
 
 
 def _members(catalog: DataFrame) -> DataFrame:
@@ -96,19 +123,26 @@ def _varies(value: Column) -> Column:
     return F.min(value) != F.max(value)
 
 
-def _statement(members: Column) -> Column:
-    def table(end: str) -> Column:
-        return F.concat_ws(".", *map(bracketed, (F.col("schema_name"), members[0][end]["table"])))
+def _table(end: str) -> Column:
+    name = F.col("members")[0][end]["table"]
+    return F.concat_ws(".", bracketed(F.col("schema_name")), bracketed(name))
+
+
+def _columns(end: str) -> Column:
+    return F.array_join(F.transform(F.col("members")[end]["column"], bracketed), ", ")
+
+
+def _table_and_columns(end: str) -> Column:
+    return F.format_string("%s (%s)", _table(end), _columns(end))
 
-    def columns(end: str) -> Column:
-        return F.array_join(F.transform(members[end]["column"], bracketed), ", ")
 
-    name, on, of = bracketed(F.col("constraint_name")), table("place"), columns("place")
-    add = F.format_string("ALTER TABLE %s ADD CONSTRAINT %s", on, name)
-    parent = F.format_string("%s (%s)", table("parent"), columns("parent"))
+def _statement() -> Column:
+    name, of = bracketed(F.col("constraint_name")), _columns("place")
+    add = F.format_string("ALTER TABLE %s ADD CONSTRAINT %s", _table("place"), name)
+    own, parent = _table_and_columns("place"), _table_and_columns("parent")
     statements = {
         "primary_key": F.format_string("%s PRIMARY KEY (%s);", add, of),
         "foreign_key": F.format_string("%s FOREIGN KEY (%s) REFERENCES %s;", add, of, parent),
-        "index": F.format_string("CREATE INDEX %s ON %s (%s);", name, on, of),
+        "index": F.format_string("CREATE INDEX %s ON %s;", name, own),
     }
     return translated(F.col("kind"), statements)

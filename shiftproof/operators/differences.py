@@ -1,5 +1,7 @@
 """Comparing a source and its target row by row."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,40 +11,55 @@ from shiftproof.functions.logic import (
     all_filled,
     all_that_apply,
     first_that_applies,
-    holds,
     or_zero,
     pass_or_fail,
     record,
     sum_where,
 )
+from shiftproof.functions.numbers import sum_of_longs
 from shiftproof.operators.ordering import top_rows
 from shiftproof.operators.pairs import IN_SOURCE, TablePair
 from shiftproof.operators.salting import salted_lookup
-from shiftproof.operators.shapes import for_sketching
+from shiftproof.operators.shapes import as_constant, for_sketching
 from shiftproof.scratch import materialize
 
 _BUCKETS_PER_KEY = 100
 
 
+class CopySummary(NamedTuple):
+    """The rows of both sides, and how many of the target's equal no source row."""
+
+    source_rows: int
+    target_rows: int
+    changed_rows: int
+
+
 def compare_by_key(pair: TablePair) -> DataFrame:
     """Per key, null included: its rows on each side and the columns on which they do not agree.
 
     There is no join. Both sides are grouped together, and a column agrees if the least and the
     greatest 64-bit fingerprint of its cells are equal. So no long text is shuffled, and a key with
     any number of copies shrinks to one row per task before the shuffle.
+
+    A source may itself hold unequal rows under one key. Those are no fault if the target holds just
+    the same rows, which shows in the fingerprints of both sides cancelling out.
     """
     prints = {name: f"_print_{number}" for number, name in enumerate(pair.value_columns)}
     source_copies, target_copies = F.count_if(F.col(IN_SOURCE)), F.count_if(~F.col(IN_SOURCE))
     differing = all_that_apply({name: F.min(cell) != F.max(cell) for name, cell in prints.items()})
     on_both_sides = (source_copies > 0) & (target_copies > 0)
+    # Halved, because the least 64-bit number has no opposite.
+    row_print = F.shiftright(F.xxhash64(F.lit(0), *prints.values()), 1)
+    unequal = on_both_sides & (sum_of_longs(F.col("_signed_print")) != 0)
     return (
         pair.stacked()
         .withColumns({cell: fingerprint([name]) for name, cell in prints.items()})
+        .withColumn("_signed_print", F.when(F.col(IN_SOURCE), 1).otherwise(-1) * row_print)
         .groupBy(*pair.keys)
         .agg(
             source_copies.alias("source_copies"),
             target_copies.alias("target_copies"),
-            F.when(on_both_sides, differing).otherwise("").alias("changed_columns"),
+            F.when(unequal, differing).otherwise("").alias("changed_columns"),
         )
     )
 
@@ -127,13 +144,18 @@ def unpaired_rows(pair: TablePair) -> DataFrame:
     )
 
 
-def copy_summary(pair: TablePair) -> DataFrame:
-    """One row: each side's rows, and the target rows that equal no source row, padding included."""
-    return _copies_by_content(pair).agg(
-        or_zero(F.sum("source_copies")).alias("source_rows"),
-        or_zero(F.sum("target_copies")).alias("target_rows"),
-        sum_where(F.col("source_copies") == 0, F.col("target_copies")).alias("changed_rows"),
-    )
+def copy_summary(pair: TablePair) -> CopySummary:
+    """Count each side's rows, and the target rows that equal no source row, padding included.
+
+    Checksums prove a perfect copy without shuffling a row. Only if they differ are rows matched.
+    """
+    totals = F.count("*").alias("rows"), digest_total(fingerprint(pair.columns)).alias("digest")
+    found = pair.side_by_side(lambda rows: rows.agg(*totals)).first()
+    if found.source_digest == found.target_digest:
+        return CopySummary(found.source_rows, found.target_rows, changed_rows=0)
+    unmatched = sum_where(F.col("source_copies") == 0, F.col("target_copies"))
+    (changed_rows,) = _copies_by_content(pair).agg(unmatched).first()
+    return CopySummary(found.source_rows, found.target_rows, changed_rows)
 
 
 def mismatch_causes(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
@@ -168,8 +190,8 @@ def _opening(rows: DataFrame, keys: list[str], count: int) -> DataFrame:
     keyed, leading = rows.where(all_filled(keys)), F.col(keys[0])
     bucket = F.pmod(F.xxhash64(leading), count * _BUCKETS_PER_KEY)
     least = keyed.groupBy(bucket).agg(F.min(leading).alias("least"))
-    bound = least.agg(F.get(F.sort_array(F.collect_list("least")), count - 1)).scalar()
-    return keyed.where(~holds(leading > bound))
+    bound = as_constant(least.agg(F.get(F.sort_array(F.collect_list("least")), count - 1)))
+    return keyed if bound is None else keyed.where(leading <= bound)
 
 
 def _copies_by_content(pair: TablePair) -> DataFrame:

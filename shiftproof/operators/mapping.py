@@ -7,14 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shiftproof.functions.cleaning import storable
+from shiftproof.functions.cleaning import interval_text, nearest_double, storable
 from shiftproof.functions.conversion import convert, is_parsed
 from shiftproof.functions.logic import all_that_apply, any_of, holds
+from shiftproof.functions.numbers import FLOATING_TYPES
 from shiftproof.functions.text import column_named, trimmed_or_null
 
 BAD_COLUMNS = "bad_columns"
 # Where a reader leaves the text of a record that it could not parse. No such row is loadable.
 UNPARSED_RECORD = "unparsed_record"
+NUMBER, INTERVAL = "number", "interval"
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,11 @@ class ColumnMapping:
     `data_type` is a Spark type such as 'decimal(10,2)'. `max_length` counts code points, trailing
     spaces included. A `required` column takes no nulls. Mappings that are not `approved` are
     ignored, and their columns never read.
+
+    NaN and the infinities always become null. `cleanup` says what a column's values stand for, so
+    that they too are made storable instead of rejected. A 'number' of any length, kept as text,
+    goes to a floating-point column as its nearest value, or as null if it is no number. An
+    'interval' kept as seconds goes to a text column as '+1 12:30:45'.
     """
 
     source: str
@@ -32,6 +39,11 @@ class ColumnMapping:
     max_length: int | None = None
     required: bool = False
     approved: bool = True
+    cleanup: str | None = None
+
+    def __post_init__(self):
+        if self.cleanup not in (None, NUMBER, INTERVAL):
+            raise ValueError(f"{self.source} has the unknown cleanup {self.cleanup}")
 
     @property
     def name(self) -> str:
@@ -49,8 +61,7 @@ def approved_columns(mapping: Sequence[ColumnMapping]) -> list[ColumnMapping]:
 
 def mapped_value(rows: DataFrame, column: ColumnMapping) -> Column:
     """One column's value as the target stores it; null if it does not convert."""
-    source_type, target_type = _types(rows, column)
-    value = storable(column_named(column.source), source_type)
+    value, source_type, target_type = _cleaned(rows, column)
     if source_type == target_type:
         return value
     return storable(convert(value, source_type, target_type), target_type)
@@ -90,14 +101,25 @@ def faithful_copy(rows: DataFrame, mapping: Sequence[ColumnMapping]) -> DataFram
     """What the target would hold if nothing were lost: all rows mapped, but no number rounded."""
 
     def expected(column: ColumnMapping) -> Column:
-        source_type, target_type = _types(rows, column)
+        value, source_type, target_type = _cleaned(rows, column)
         if isinstance(source_type, T.NumericType) and isinstance(target_type, T.NumericType):
-            return storable(column_named(column.source), source_type)
+            return value
         return mapped_value(rows, column)
 
     return rows.select([expected(each).alias(each.name) for each in approved_columns(mapping)])
 
 
+def _cleaned(rows: DataFrame, column: ColumnMapping) -> tuple[Column, T.DataType, T.DataType]:
+    """A source value after its clean-up, the type that it then has, and the type that it needs."""
+    value, (source_type, target_type) = column_named(column.source), _types(rows, column)
+    match source_type, target_type:
+        case T.StringType(), T.FloatType() | T.DoubleType() if column.cleanup == NUMBER:
+            return nearest_double(value), T.DoubleType(), target_type
+        case T.IntegralType(), T.StringType() if column.cleanup == INTERVAL:
+            return interval_text(value), target_type, target_type
+    return storable(value, source_type), source_type, target_type
+
+
 def _types(rows: DataFrame, column: ColumnMapping) -> tuple[T.DataType, T.DataType]:
     for field in rows.schema:
         if field.name.lower() == column.source.lower():
@@ -116,7 +138,7 @@ def _offences(rows: DataFrame, mapping: Sequence[ColumnMapping]) -> dict[str, Co
 
 
 def _faults(rows: DataFrame, column: ColumnMapping) -> list[Column]:
-    source_type, target_type = _types(rows, column)
+    given, source_type, target_type = _cleaned(rows, column)
     if source_type == target_type and not column.required and column.max_length is None:
         return []
     mapped = mapped_value(rows, column)
@@ -124,7 +146,6 @@ def _faults(rows: DataFrame, column: ColumnMapping) -> list[Column]:
     if column.required:
         faults.append(mapped.isNull())
     elif source_type != target_type:
-        given = storable(column_named(column.source), source_type)
         if is_parsed(source_type, target_type):
             given = trimmed_or_null(given)
         faults.append(given.isNotNull() & mapped.isNull())

@@ -13,7 +13,8 @@ from shiftproof.functions.logic import (
     translated,
 )
 from shiftproof.functions.scores import DEFAULT_SCORE, score_band, unit_score
-from shiftproof.functions.text import name_key
+from shiftproof.functions.target_types import normalized_type
+from shiftproof.functions.text import name_key, trimmed_or_null
 from shiftproof.operators.keyed import last_per_key, lookup
 from shiftproof.operators.shapes import computed_once, labelled_union
 
@@ -31,6 +32,15 @@ def current_mappings(mappings: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(narrow, SOURCE_COLUMN, ["mapping_id"])
 
 
+def normalized_types(mappings: DataFrame) -> DataFrame:
+    """Each mapping's target type in the target's dialect, and whether it had to be `derived`."""
+    return mappings.select(
+        "mapping_id",
+        normalized_type(F.col("source_type"), F.col("target_type")).alias("normalized_type"),
+        trimmed_or_null("target_type").isNull().alias("derived"),
+    )
+
+
 def narrowing_issues(mappings: DataFrame) -> DataFrame:
     """The mappings whose target type cannot hold all that the source type can."""
     judged = with_narrowing(mappings.select("mapping_id", "source_type", "target_type"))

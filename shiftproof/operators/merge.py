@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftproof.functions.logic import first_that_applies, replaced_where
+from shiftproof.functions.text import column_named
 from shiftproof.operators.salting import salted_full_join, salted_lookup
 
 ROW_ACTION = "_row_action"
@@ -60,6 +61,13 @@ def merged_rows(
     return merged.unionByName(others.withColumn(ROW_ACTION, F.lit(KEPT)))
 
 
+def in_key_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows sorted by key and cut into even partitions, of which a hot key may fill several."""
+    scatter = F.xxhash64(F.spark_partition_id(), *map(column_named, rows.columns))
+    ranged = rows.withColumn("_scatter", scatter).repartitionByRange(*keys, "_scatter")
+    return ranged.sortWithinPartitions(*keys).drop("_scatter")
+
+
 def added_fields(target: T.StructType, batch: T.StructType) -> list[T.StructField]:
     """The batch's columns that the target lacks, whatever their case."""
     held = {name.lower() for name in target.names}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftproof.functions.declared_types import needs_length
+from shiftproof.functions.declared_types import base_type, conversion_risk, passes_length_on
 from shiftproof.functions.logic import (
     FAIL,
     PASS,
@@ -13,7 +13,8 @@ from shiftproof.functions.logic import (
     holds,
     or_zero,
 )
-from shiftproof.functions.text import name_key
+from shiftproof.functions.target_types import creatable_type
+from shiftproof.functions.text import name_key, trimmed_or_null
 from shiftproof.operators.catalog import COLUMN_KEY, caseless_columns, newest_mappings, source_side
 from shiftproof.operators.keyed import lookup
 from shiftproof.operators.load_history import copy_time_lines
@@ -32,20 +33,29 @@ _INDEX_STRATEGIES = {10**7: "disable_and_rebuild", 10**6: "defer_secondary", 0:
 def blocked_columns(catalog: DataFrame, mappings: DataFrame) -> DataFrame:
     """The source columns that someone must look at before their table moves, with the reasons.
 
-    An approval accepts a risk or a narrower type, but does not make up for missing metadata.
+    A risk is high if either the proposer or the rules for the source type say so. An approval
+    accepts a risk or a narrower type, but does not make up for missing metadata, or for a target
+    type that is not stated or cannot be created.
     """
     opinions = ["mapping_id", "source_type", "target_type", "risk", "approved"]
     pending = ~holds(F.col("approved"))
     concerns = newest_mappings(
         with_narrowing(mappings.select(*SOURCE_COLUMN, *opinions)),
-        high_risk=pending & (name_key("risk") == "HIGH"),
+        pending=pending,
+        rated_high=name_key("risk") == "HIGH",
+        untyped=trimmed_or_null("target_type").isNull(),
+        unsupported=creatable_type(F.col("source_type"), F.col("target_type")).isNull(),
         narrows=pending & (F.col("recommendation") == "reject"),
     )
-    lacks_length = needs_length("data_type") & F.col("data_length").isNull()
+    base, length = base_type("data_type"), F.col("data_length")
+    lacks_length = passes_length_on(base) & length.isNull()
+    is_risky = conversion_risk(base, length, F.col("data_precision")) == "High"
     blockers = {
         "incomplete_metadata": lacks_length | F.col("is_nullable").isNull(),
         "unmapped": F.col("mapping_id").isNull(),
-        "unapproved_high_risk": F.col("high_risk"),
+        "no_target_type": F.col("untyped"),
+        "unsupported_type": F.col("unsupported"),
+        "unapproved_high_risk": F.col("pending") & (F.col("rated_high") | is_risky),
         "unapproved_narrowing": F.col("narrows"),
     }
     return (

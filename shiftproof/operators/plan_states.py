@@ -1,12 +1,15 @@
 """The life cycle of migration plans, as their audit log tells it."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftproof.functions.logic import all_filled, any_of, first_that_applies
+from shiftproof.functions.logic import all_filled, any_of, first_that_applies, holds
 from shiftproof.functions.text import name_key
+from shiftproof.functions.times import epoch_seconds
 from shiftproof.operators.ordering import with_previous
-from shiftproof.operators.service_log import JOB_RUNS
+from shiftproof.operators.service_log import JOB_RUNS, WEEK
 from shiftproof.statuses import BROKE_OFF, SUCCEEDED
 
 FIRST_STATE = "DRAFT"
@@ -63,6 +66,41 @@ def forbidden_steps(audit: DataFrame) -> DataFrame:
     )
 
 
+def approval_requests(audit: DataFrame, expiry: timedelta = WEEK) -> DataFrame:
+    """Each request for approval, with who decided it, how and after how long.
+
+    A request lasts while its plan keeps awaiting approval, however often that is logged. An open
+    one has waited until the newest event of the log. A wait beyond `expiry` voids the request.
+    """
+    order = ["logged_at", "audit_id"]
+    steps = transitions(audit).withColumn("waits", F.col("state") == "AWAITING_APPROVAL")
+    turns = (
+        with_previous(steps, ["plan_id"], order, "waits", "waited")
+        .where(F.col("waits") != holds(F.col("waited")))
+        .withColumn("step", F.struct("logged_at", "actor", "state"))
+    )
+    answered = with_previous(turns, ["plan_id"], list(map(F.desc, order)), "step", "decision")
+    decision, wait = F.col("decision"), F.col("wait_seconds")
+    end = F.coalesce(decision["logged_at"], audit.agg(F.max("logged_at")).scalar())
+    seconds = F.floor(epoch_seconds(end) - epoch_seconds(F.col("logged_at")))
+    outcomes = {
+        "expired": wait > expiry.total_seconds(),
+        "pending": F.col("decided_at").isNull(),
+        "approved": F.col("outcome") == "APPROVED",
+        "rejected": F.col("outcome") == FIRST_STATE,
+    }
+    requests = answered.where("waits").select(
+        "audit_id",
+        "plan_id",
+        F.col("logged_at").alias("requested_at"),
+        decision["logged_at"].alias("decided_at"),
+        decision["actor"].alias("decided_by"),
+        seconds.cast("long").alias("wait_seconds"),
+        decision["state"].alias("outcome"),
+    )
+    return requests.withColumn("outcome", first_that_applies(outcomes, "irregular"))
+
+
 def resume_points(audit: DataFrame, log: DataFrame) -> DataFrame:
     """The plans left in mid-run, each with its last job in that state and the step to take next."""
     plans = (

@@ -24,12 +24,13 @@ from shiftproof.functions.logic import (
 from shiftproof.functions.numbers import FLOATING_TYPES, wide_sum
 from shiftproof.functions.times import TEMPORAL_TYPES, as_utc_time, epoch_seconds
 from shiftproof.operators import check_names as checks
+from shiftproof.operators.exact_sums import exact_sums
 from shiftproof.operators.integrity import key_statistics
 from shiftproof.operators.pairs import IN_SOURCE, TablePair
 from shiftproof.operators.profile import blank_counts, column_counts, estimated_distinct_counts
 from shiftproof.operators.shapes import aggregate_to_rows, union_all
 
-# Sums and means are taken in this type where doubles would make them depend on the order of rows.
+# Means are taken in this type where doubles would make them depend on the order of rows.
 _ORDER_FREE = T.DecimalType(34, 10)
 
 
@@ -39,8 +40,9 @@ def pair_checks(
     """Run the count, key and checksum checks of a pair and, if asked, those of each column.
 
     Each side is scanned twice, however many columns it has: once for all totals and extremes and
-    once for all distinct counts. Trailing spaces never count. Null and repeated keys fail on either
-    side, unless `key_faults_inherited`: then the target may have as many as the source.
+    once for all distinct counts; only floating-point columns are read again, for exact sums.
+    Trailing spaces never count. Null and repeated keys fail on either side, unless
+    `key_faults_inherited`: then the target may have as many as the source.
     """
     measured = _measurements(pair.unpadded(), per_column)
     name, source, target = F.col("check_name"), F.col("source_value"), F.col("target_value")
@@ -175,9 +177,12 @@ def _measurements(pair: TablePair, per_column: bool) -> DataFrame:
         _measurement(checks.CHECKSUM, checks.WHOLE_TABLE, digest_total(fingerprint(pair.columns))),
         *(total for field in columns for total in _column_totals(field)),
     ]
+    floating = [field.name for field in columns if isinstance(field.dataType, FLOATING_TYPES)]
 
     def measure(rows: DataFrame) -> DataFrame:
         measured = aggregate_to_rows(rows, totals)
+        if floating:
+            measured = measured.union(exact_sums(rows, floating).select(F.lit(checks.SUM), "*"))
         if pair.keys or per_column:
             return measured.union(_value_counts(rows, pair.keys, columns.names))
         return measured
@@ -192,7 +197,8 @@ def _column_totals(field: T.StructField) -> list[Column]:
         totals[checks.MIN] = canonical_text(F.min(value), data_type)
         totals[checks.MAX] = canonical_text(F.max(value), data_type)
     if isinstance(data_type, FLOATING_TYPES):
-        totals[checks.SUM] = plain_number(F.sum(value.try_cast(_ORDER_FREE)), _ORDER_FREE)
+        # The exact sum joins this later, if the column has a finite value.
+        totals[checks.SUM] = F.lit(None)
     elif isinstance(data_type, T.NumericType):
         totals[checks.SUM] = plain_number(wide_sum(value, data_type), data_type)
     elif isinstance(data_type, T.StringType):

@@ -2,6 +2,9 @@
 
 Look-backs count from the newest event in the log, so a result depends on the log alone. Rows
 with the same `log_id` are copies; they are dropped after filtering, when few rows are left.
+
+Spark skips no Parquet rows by a time without a zone. Partition a large log by `log_date`, the day
+of `logged_at`: only the days that a look-back touches are then read.
 """
 
 from datetime import timedelta
@@ -10,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftproof.operators.ordering import top_rows, with_row_number
-from shiftproof.operators.shapes import union_all
+from shiftproof.operators.shapes import as_constant, union_all
 from shiftproof.statuses import BROKE_OFF, SUCCEEDED
 
 JOB_RUNS = "JobRuns"
+LOG_DATE = "log_date"
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -83,8 +87,9 @@ def secret_accesses(
     log: DataFrame, reads_within: timedelta = DAY, denials_within: timedelta = WEEK
 ) -> DataFrame:
     """The recent attempts to 'read' a secret and those 'denied'; an event may be in both lists."""
-    was_read = (F.col("operation_name") == "SecretGet") & _within(reads_within, log)
-    was_denied = ~F.col("status").eqNullSafe("Success") & _within(denials_within, log)
+    now = _newest_event(log)
+    was_read = (F.col("operation_name") == "SecretGet") & _after(now - F.lit(reads_within), log)
+    was_denied = ~F.col("status").eqNullSafe("Success") & _after(now - F.lit(denials_within), log)
     reports = F.array_compact(F.array(F.when(was_read, "read"), F.when(was_denied, "denied")))
     details = "log_id logged_at caller caller_ip operation_name secret_name status".split()
     return (
@@ -99,8 +104,8 @@ def secret_accesses(
 
 def timeline(audit: DataFrame, log: DataFrame, look_back: timedelta = DAY) -> DataFrame:
     """Recent plan events, job runs and workflow runs in one sequence, numbered by `seq_no`."""
-    recent, category = _within(look_back, log), F.col("category")
-    plan_events = audit.where(recent).select(
+    start, category = _newest_event(log) - F.lit(look_back), F.col("category")
+    plan_events = audit.where(_after(start, audit)).select(
         F.lit("audit").alias("origin"),
         F.col("audit_id").alias("event_id"),
         "logged_at",
@@ -109,7 +114,7 @@ def timeline(audit: DataFrame, log: DataFrame, look_back: timedelta = DAY) -> Da
         F.col("new_status").alias("status"),
         "actor",
     )
-    runs = log.where(category.isin(JOB_RUNS, "WorkflowRuntime") & recent).select(
+    runs = log.where(category.isin(JOB_RUNS, "WorkflowRuntime") & _after(start, log)).select(
         F.when(category == JOB_RUNS, "job").otherwise("workflow").alias("origin"),
         F.col("log_id").alias("event_id"),
         "logged_at",
@@ -124,4 +129,16 @@ def timeline(audit: DataFrame, log: DataFrame, look_back: timedelta = DAY) -> Da
 
 
 def _within(look_back: timedelta, log: DataFrame) -> Column:
-    return F.col("logged_at") > log.agg(F.max("logged_at")).scalar() - F.lit(look_back)
+    return _after(_newest_event(log) - F.lit(look_back), log)
+
+
+def _after(start: Column, log: DataFrame) -> Column:
+    later = F.col("logged_at") > start
+    return later & (F.col(LOG_DATE) >= start.cast("date")) if LOG_DATE in log.columns else later
+
+
+def _newest_event(log: DataFrame) -> Column:
+    if LOG_DATE in log.columns:
+        log = log.where(F.col(LOG_DATE) == as_constant(log.agg(F.max(LOG_DATE))))
+    newest = as_constant(log.agg(F.max("logged_at")))
+    return F.lit(newest).cast(log.schema["logged_at"].dataType)

@@ -30,6 +30,18 @@ def aggregate_to_rows(rows: DataFrame, records: Iterable[Column]) -> DataFrame:
     return rows.agg(F.array(*records).alias("_records")).select(F.inline("_records"))
 
 
+def as_constant(cell: DataFrame) -> Column | None:
+    """Compute a table of one cell and return it as a constant of its type; None if it is null.
+
+    Unlike a subquery, a constant lets a filter skip files, and reaches a database.
+    """
+    data_type = cell.schema[0].dataType
+    # Text spares a time without a zone the detour through the zone of this process.
+    portable = T.StringType() if isinstance(data_type, T.TimestampNTZType) else data_type
+    (value,) = cell.toDF("value").select(F.col("value").cast(portable)).first()
+    return None if value is None else F.lit(value).cast(data_type)
+
+
 def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Like `select`, for costly columns. Spark would copy them into every filter that follows."""
     return rows.select(F.inline(F.array(F.struct(*columns))))

@@ -1,13 +1,21 @@
 """Holding the approved mappings against the tables that the target databases really have."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftproof.functions.declared_types import compact_type, sizes_match, type_name
-from shiftproof.functions.logic import first_that_applies, translated
+from shiftproof.functions.logic import first_that_applies, holds, translated
 from shiftproof.functions.naming import bracketed
+from shiftproof.functions.target_types import creatable_type, is_required, stored_type
 from shiftproof.functions.text import name_key
-from shiftproof.operators.catalog import source_side, target_side
+from shiftproof.operators.catalog import (
+    COLUMN_KEY,
+    PRIMARY_KEY,
+    caseless_columns,
+    key_entries,
+    source_side,
+    target_side,
+)
 from shiftproof.operators.keyed import lookup
 from shiftproof.operators.mapping_review import SOURCE_COLUMN, current_mappings
 from shiftproof.operators.shapes import computed_once, union_all
@@ -22,46 +30,106 @@ _NEXT_ACTIONS = {
     "target_ahead": "Review required",
     "unchanged": "Skip",
 }
-_TYPE_IF_UNSTATED = "NVARCHAR(MAX)"
 
 
 def drift_plan(mappings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per planned target table: 'create', 'alter' or 'no_change', and the columns to add."""
     to_add = F.when(F.col("is_missing"), F.col("column_name"))
-    return _planned_tables(
-        _needed_and_actual(current_mappings(mappings, *_NAMING), catalog),
-        F.count("needed").alias("needed_columns"),
-        F.array_join(F.sort_array(F.collect_list(to_add)), ",").alias("new_columns"),
+    actions = {"create": F.bool_and("is_missing"), "alter": F.bool_or("is_missing")}
+    return (
+        _needed_and_actual(current_mappings(mappings, *_NAMING), catalog)
+        .groupBy("schema_name", F.col("table_name").alias("target_table"))
+        .agg(
+            first_that_applies(actions, "no_change").alias("ddl_action"),
+            F.count("needed").alias("needed_columns"),
+            F.array_join(F.sort_array(F.collect_list(to_add)), ",").alias("new_columns"),
+        )
+        .where(F.col("needed_columns") > 0)
     )
 
 
-def table_ddl(mappings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per planned target table: the T-SQL that creates it or adds its missing columns, if any.
+def unfed_tables(mappings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The target tables that no approved mapping feeds from an existing source table, and why."""
+    sources = source_side(catalog).select(*_names("table_name"), F.lit(True).alias("exists"))
+    routes = current_mappings(mappings, "target_table", "approved").groupBy(
+        *_names("source_table"), name_key("target_table").alias("target_table")
+    )
+    feeds = (
+        lookup(routes.agg(F.bool_or("approved").alias("approved")), sources.distinct(), _TABLE)
+        .groupBy(*_names("target_table"))
+        .agg(
+            F.bool_or(holds(F.col("exists"))).alias("has_source"),
+            F.bool_or(F.col("exists") & F.col("approved")).alias("is_fed"),
+        )
+    )
+    reasons = {"no_mapping": F.col("has_source").isNull(), "source_gone": ~F.col("has_source")}
+    return (
+        _row_counts(target_side(catalog), "target_rows")
+        .join(feeds, _TABLE, "left")
+        .where(~holds(F.col("is_fed")))
+        .select(*_TABLE, first_that_applies(reasons, "not_approved").alias("reason"), "target_rows")
+    )
+
 
-    Columns keep the order of their mappings. An added column is always nullable, because the
-    table's present rows have no value for it.
+def planned_columns(mappings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each column that the target `needed`, with its `data_type` and `required` after `table_ddl`.
+
+    An existing column stays as it is. One that is added to an existing table is nullable, because
+    the table's present rows have no value for it. In a new table, the source's key is required.
     """
-    current = current_mappings(mappings, *_NAMING, "target_type", "is_nullable")
-    needed = F.col("needed")
-    tables = _planned_tables(
-        _needed_and_actual(current, catalog),
-        F.max(needed)["target_table"].alias("spelling"),
-        F.sort_array(F.collect_list(F.when(F.col("is_missing"), needed))).alias("to_add"),
+    current = current_mappings(mappings, *_NAMING, "source_type", "target_type", "is_nullable")
+    origin = F.array("schema_name", F.upper("source_table"), F.upper("source_column"))
+    key_columns = caseless_columns(catalog).where(F.array_size(key_entries(PRIMARY_KEY)) > 0)
+    keyed = key_columns.select(F.array(*COLUMN_KEY).alias("origin"), F.lit(True).alias("in_key"))
+    typed = current.withColumn("origin", origin).join(keyed.distinct(), "origin", "left")
+    proposals = typed.select(
+        *SOURCE_COLUMN,
+        "mapping_id",
+        *_NAMING,
+        creatable_type(F.col("source_type"), F.col("target_type")).alias("data_type"),
+        (is_required("is_nullable") | holds(F.col("in_key"))).alias("required"),
+    )
+    sizes = map(F.col, ("data_type", "data_length", "data_precision", "data_scale"))
+    stored = stored_type(*sizes).alias("data_type"), is_required("is_nullable").alias("required")
+    is_new = F.bool_and("is_missing").over(Window.partitionBy(_TABLE))
+    return (
+        _needed_and_actual(proposals, catalog, *stored)
+        .withColumn("data_type", F.coalesce("actual.data_type", "needed.data_type"))
+        .withColumn("required", F.coalesce("actual.required", is_new & F.col("needed.required")))
+        .withColumn("is_new", is_new)
+        .where(F.col("needed").isNotNull())
+        .drop("actual")
     )
-    creates = F.col("ddl_action") == "create"
 
-    def definition(column: Column) -> Column:
-        data_type = F.coalesce(compact_type(column["target_type"]), F.lit(_TYPE_IF_UNSTATED))
-        required = creates & name_key(column["is_nullable"]).isin("N", "NO")
-        nullability = F.when(required, "NOT NULL").otherwise("NULL")
-        return F.concat_ws(" ", bracketed(F.trim(column["target_column"])), data_type, nullability)
 
+def table_ddl(mappings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per planned target table: the T-SQL that creates it or adds its missing columns, if any.
+
+    Columns keep the order of their mappings. If the target has no type for one of them, there is an
+    `obstacle` instead of a statement.
+    """
+    column = bracketed(F.trim("needed.target_column"))
+    nullability = F.when(F.col("required"), "NOT NULL").otherwise("NULL")
+    definition = F.concat_ws(" ", column, "data_type", nullability).alias("definition")
+    to_add = F.when(F.col("is_missing"), F.struct("needed.mapping_id", definition))
+    actions = {"create": F.bool_and("is_new"), "alter": F.bool_or("is_missing")}
+    tables = (
+        planned_columns(mappings, catalog)
+        .groupBy("schema_name", F.col("table_name").alias("target_table"))
+        .agg(
+            first_that_applies(actions, "no_change").alias("ddl_action"),
+            F.when(F.bool_or(F.col("data_type").isNull()), "unsupported_type").alias("obstacle"),
+            F.max_by("needed.target_table", "needed.mapping_id").alias("spelling"),
+            F.sort_array(F.collect_list(to_add)).alias("to_add"),
+        )
+    )
     name = F.concat_ws(".", bracketed(F.col("schema_name")), bracketed(F.trim("spelling")))
-    definitions = F.array_join(F.transform("to_add", definition), ",\n    ")
+    definitions = F.array_join("to_add.definition", ",\n    ")
     create = F.format_string("CREATE TABLE %s (\n    %s\n);", name, definitions)
     alter = F.format_string("ALTER TABLE %s ADD\n    %s;", name, definitions)
     statement = translated(F.col("ddl_action"), {"create": create, "alter": alter})
-    return tables.select("schema_name", "target_table", "ddl_action", statement.alias("statement"))
+    drafted = tables.withColumn("statement", F.when(F.col("obstacle").isNull(), statement))
+    return drafted.drop("spelling", "to_add")
 
 
 def column_findings(mappings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -130,31 +198,19 @@ def count_deltas(catalog: DataFrame, mappings: DataFrame) -> DataFrame:
     )
 
 
-def _needed_and_actual(current: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per target column: the newest approved mapping that needs it, and whether it exists."""
+def _needed_and_actual(current: DataFrame, catalog: DataFrame, *facts: Column) -> DataFrame:
+    """Per target column: the newest approved mapping that needs it, and `facts` if it exists."""
     needed = current.where("approved").select(
         *_names("target_table", "target_column"),
         F.struct(*current.drop(*SOURCE_COLUMN).columns).alias("needed"),
     )
-    actual = target_side(catalog).select(*_names("table_name", "column_name"), "entry_id")
+    entry = F.struct("entry_id", *facts).alias("actual")
+    actual = target_side(catalog).select(*_names("table_name", "column_name"), entry)
     return (
         union_all([needed, actual])
         .groupBy(_COLUMN)
-        .agg(F.max("needed").alias("needed"), (F.count("entry_id") == 0).alias("is_missing"))
-    )
-
-
-def _planned_tables(columns: DataFrame, *aggregates: Column) -> DataFrame:
-    actions = {"create": F.bool_and("is_missing"), "alter": F.bool_or("is_missing")}
-    return (
-        columns.groupBy("schema_name", F.col("table_name").alias("target_table"))
-        .agg(
-            (F.count("needed") > 0).alias("is_planned"),
-            first_that_applies(actions, "no_change").alias("ddl_action"),
-            *aggregates,
-        )
-        .where("is_planned")
-        .drop("is_planned")
+        .agg(F.max("needed").alias("needed"), F.max("actual").alias("actual"))
+        .withColumn("is_missing", F.col("actual").isNull())
     )
 
 

@@ -43,7 +43,11 @@ def _by_rules(objects: DataFrame) -> DataFrame:
     )
     for rewrite in dialect.REWRITES:
         drafts = drafts.withColumn("draft", rewrite.apply(draft, F.col("original")))
-    return drafts.withColumn("draft", dialect.with_variables_marked(draft)).select(
+    drafts = drafts.withColumn("clashes", dialect.clashing_names(F.upper(draft)))
+    clashes = F.transform("clashes", lambda name: F.concat(F.lit("NAME CLASH "), name))
+    others = F.nullif(dialect.open_constructs(F.upper(draft)), F.lit(""))
+    marked = drafts.withColumn("draft", dialect.with_variables_marked(draft, F.col("clashes")))
+    return marked.select(
         "object_id",
         "schema_name",
         "object_name",
@@ -51,7 +55,7 @@ def _by_rules(objects: DataFrame) -> DataFrame:
         holds(F.col("approved")).alias("approved"),
         dialect.unmasked(draft).alias("target_code"),
         F.when(draft.isNotNull(), "rules").alias("translated_by"),
-        dialect.open_constructs(F.upper(draft)).alias("open_constructs"),
+        F.concat_ws(",", others, clashes).alias("open_constructs"),
     )
 
 

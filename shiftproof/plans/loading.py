@@ -11,10 +11,10 @@ from shiftproof.functions.text import column_named
 from shiftproof.operators.merge import added_fields, new_rows
 from shiftproof.plans.batch import Batch
 from shiftproof.plans.spec import LoadMode, TablePlan
-from shiftproof.plans.watermarks import rows_after
+from shiftproof.plans.watermarks import rows_after, rows_up_to
 from shiftproof.retries import Retries
 from shiftproof.scratch import materialize
-from shiftproof.sources.interfaces import Note, Target
+from shiftproof.sources.interfaces import Note, Source, Target
 from shiftproof.sources.warehouse import Run, Warehouse
 from shiftproof.statuses import (
     BROKE_OFF,
@@ -78,7 +78,7 @@ class LoadFailed(RuntimeError):
 def load_table(
     warehouse: Warehouse,
     plan: TablePlan,
-    source: DataFrame,
+    source: DataFrame | Source,
     mode: LoadMode | str = LoadMode.APPEND,
     run: Run | None = None,
 ) -> LoadResult:
@@ -87,7 +87,8 @@ def load_table(
     Rows that the target cannot take go to the quarantine and stop nothing. They show there, and the
     watermark moves, only once the target is written; should the job stop in between, the next load
     catches up on both. `source` is scanned more than once. Unless it is read from files, what the
-    load needs of it is therefore first copied to the shared folder.
+    load needs of it is therefore first copied to the shared folder. Given a whole folder or
+    database, the load opens the plan's table itself, and can size its read by the watermark.
     """
     mode, run, started = LoadMode(mode), run or Run(), time.perf_counter()
     try:
@@ -102,11 +103,20 @@ def load_table(
 def record_failure(
     warehouse: Warehouse, plan: TablePlan, mode: LoadMode, run: Run, error: Exception
 ) -> LoadResult:
-    """Note in the control table and the reports that a table's load broke off."""
+    """Note in the control table and the reports that a table's load broke off.
+
+    Each break counts as one more failed row, so the check for rejected rows cannot pass after it.
+    """
     result = LoadResult(plan.name, mode, run.id, FAILED, BROKE_OFF, error_text=error_summary(error))
     log.error("Loading %s failed: %s", plan.name, result.error_text)
+    before = warehouse.control.state(plan.name)
     warehouse.control.update(
-        plan.name, last_status=FAILED, last_error=result.error_text, last_run_id=run.id
+        plan.name,
+        last_status=FAILED,
+        last_mode=before.last_mode or mode,
+        last_error=result.error_text,
+        last_run_id=run.id,
+        last_failed_rows=before.last_failed_rows + 1,
     )
     warehouse.write_report(_REPORT_KIND, f"{run.stamp}-{plan.name}", [asdict(result)])
     return result
@@ -125,16 +135,21 @@ def error_summary(error: Exception) -> str:
 
 
 def _load(
-    warehouse: Warehouse, plan: TablePlan, source: DataFrame, mode: LoadMode, run: Run
+    warehouse: Warehouse, plan: TablePlan, source: DataFrame | Source, mode: LoadMode, run: Run
 ) -> LoadResult:
     plan.require_loadable(mode)
     target = plan.target_in(warehouse)
     _settle_last_write(warehouse, plan.name, target)
     mark = warehouse.control.state(plan.name).last_mark
+    if not isinstance(source, DataFrame):
+        source = plan.source_in(source, mark if mode.follows_mark else None)
     if mode.follows_mark:
         source = rows_after(source, plan.mark_column, mark)
     source = _repeatable(source, plan)
     batch = Batch.screen(source, plan, by_key=not mode.replaces, keys_required=mode.merges)
+    if mode.follows_mark:
+        # Rows that arrive from now on lie above the new mark, and belong to the next load.
+        batch = replace(batch, source=rows_up_to(source, plan.mark_column, batch.greatest_mark))
     if mode is LoadMode.UPSERT and batch.repeats:
         raise ValueError(f"{batch.repeats} source rows repeat a key, so the merge is ambiguous")
 

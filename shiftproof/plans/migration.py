@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,7 @@ from shiftproof.plans.validation import (
     run_wide_checks,
 )
 from shiftproof.session import concurrently
-from shiftproof.sources.interfaces import ForeignKey
+from shiftproof.sources.interfaces import ForeignKey, Source
 from shiftproof.sources.warehouse import Run, Warehouse
 from shiftproof.statuses import FAILED
 
@@ -36,11 +37,12 @@ class MigrationResult:
 
 
 def migrate(
-    warehouse: Warehouse, plan: MigrationPlan, open_source: OpenTable, resume: bool = False
+    warehouse: Warehouse, plan: MigrationPlan, source: Source | OpenTable, resume: bool = False
 ) -> MigrationResult:
     """Run a whole migration and write its run report. An incomplete plan moves nothing."""
     run = Run()
-    loads = load_tables(warehouse, plan, open_source, run, resume)
+    loads = load_tables(warehouse, plan, source, run, resume)
+    open_source = source if callable(source) else partial(TablePlan.source_in, source=source)
     findings = check_tables(
         warehouse, plan.tables, lambda table: _verify(warehouse, plan, table, open_source(table))
     )
@@ -54,7 +56,7 @@ def migrate(
 def load_tables(
     warehouse: Warehouse,
     plan: MigrationPlan,
-    open_source: OpenTable,
+    source: Source | OpenTable,
     run: Run | None = None,
     resume: bool = False,
 ) -> list[LoadResult]:
@@ -75,7 +77,8 @@ def load_tables(
             for parent in table.parents & results.keys():
                 if results[parent].status == FAILED:
                     raise RuntimeError(f"Its parent table {parent} was not loaded")
-            return load_table(warehouse, table, open_source(table), plan.mode_of(table), run)
+            its_source = source(table) if callable(source) else source
+            return load_table(warehouse, table, its_source, plan.mode_of(table), run)
         except LoadFailed as failure:
             return failure.result
         except Exception as error:
@@ -100,10 +103,10 @@ def _verify(
 ) -> Findings:
     target = table.target_in(warehouse).read()
     summaries = [
-        copy_summary(planned_pair(table, source, target)),
-        *(_orphans(warehouse, plan, target, key) for key in table.foreign_keys),
+        partial(copy_summary, planned_pair(table, source, target)),
+        *(_orphans(warehouse, plan, target, key).first for key in table.foreign_keys),
     ]
-    copy, *references = concurrently(warehouse.spark, lambda summary: summary.first(), summaries)
+    copy, *references = concurrently(warehouse.spark, lambda compute: compute(), summaries)
     orphans = sum(reference.orphan_rows for reference in references)
     counts = [
         (check_names.ROW_COUNT, check_names.COMPLETENESS, copy.source_rows, copy.target_rows),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from shiftproof.operators.mapping import ColumnMapping, approved_columns
 from shiftproof.sources.database_table import DatabaseTable
-from shiftproof.sources.interfaces import ForeignKey, Source, Target
+from shiftproof.sources.interfaces import ForeignKey, Mark, Source, Target
 from shiftproof.sources.warehouse import Warehouse
 
 
@@ -117,9 +117,10 @@ class TablePlan:
         """The other tables that this one refers to."""
         return {key.parent for key in self.foreign_keys} - {self.name}
 
-    def source_in(self, source: Source) -> DataFrame:
-        """A lazy scan of the table that is to be moved."""
-        return source.read(self.source, [column.source for column in self.key_mappings])
+    def source_in(self, source: Source, mark: str | None = None) -> DataFrame:
+        """A lazy scan of the table that is to be moved, laid out for reading on from `mark`."""
+        after = None if mark is None else Mark(self.mark_column, mark)
+        return source.read(self.source, [column.source for column in self.key_mappings], after)
 
     def target_in(self, warehouse: Warehouse) -> Target:
         """The table that is to be loaded: in the warehouse's database, if it has one."""

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftproof.functions.text import column_named
@@ -28,11 +28,20 @@ class StartingPoint:
 
 
 def rows_after(source: DataFrame, mark_column: str, mark: str | None) -> DataFrame:
-    """The rows strictly above the mark. The filter reaches the scan, which skips older files."""
+    """The rows strictly above the mark.
+
+    The filter reaches the scan. A database applies it, and Parquet skips older files by it unless
+    the mark is a time without a zone.
+    """
     if mark is None:
         return source
+    return source.where(column_named(mark_column) > _typed(mark, source, mark_column))
+
+
+def rows_up_to(source: DataFrame, mark_column: str, mark: str | None) -> DataFrame:
+    """The rows that `rows_after` will not find later: those up to the mark or without one."""
     column = column_named(mark_column)
-    return source.where(column > F.lit(mark).cast(source.select(column).schema[0].dataType))
+    return source.where(column.isNull() | (column <= _typed(mark, source, mark_column)))
 
 
 def bootstrap_watermark(
@@ -58,8 +67,7 @@ def bootstrap_watermark(
 
 def pending_delta(source: DataFrame, mark_column: str, mark: str | None) -> DataFrame:
     """One row: how many source rows lie above the mark, and the mark that loading them leaves."""
-    column = column_named(mark_column)
-    start = F.lit(mark).cast(source.select(column).schema[0].dataType)
+    column, start = column_named(mark_column), _typed(mark, source, mark_column)
     return rows_after(source, mark_column, mark).agg(
         start.alias("start_mark"),
         F.count("*").alias("delta_rows"),
@@ -90,3 +98,7 @@ def replay_daily_loads(
     (last_mark,) = marks.agg(F.max("new_mark").cast("string")).first()
     warehouse.control.update(table_name, last_mark=last_mark or EARLIEST_TIME_MARK)
     return daily_outcomes(marks, warehouse.spark.read.schema(deltas.schema).parquet(path))
+
+
+def _typed(mark: str | None, source: DataFrame, mark_column: str) -> Column:
+    return F.lit(mark).cast(source.select(column_named(mark_column)).schema[0].dataType)

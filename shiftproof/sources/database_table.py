@@ -98,7 +98,7 @@ class DatabaseTable:
     @property
     def schema(self) -> T.StructType:
         """The table's columns; none if it does not exist."""
-        return self.database.read(self.name).schema if self.exists() else T.StructType()
+        return self.database.columns(self.name) if self.exists() else T.StructType()
 
     @property
     def note(self) -> Note:

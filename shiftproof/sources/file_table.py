@@ -16,10 +16,11 @@ from shiftproof.operators.merge import (
     KEPT,
     ROW_ACTION,
     added_fields,
+    in_key_ranges,
     matched_rows,
     merged_rows,
 )
-from shiftproof.operators.shapes import no_rows
+from shiftproof.operators.shapes import as_constant, no_rows
 from shiftproof.sources.interfaces import Note, RowCounts
 from shiftproof.sources.storage import Journal, Location
 
@@ -40,19 +41,17 @@ class _Version:
     inherited: Files = field(default_factory=dict)
     written: Files = field(default_factory=dict)
     note: Note = None
+    inherited_rows: int | None = None
 
     @property
     def files(self) -> Files:
         return {**self.inherited, **self.written}
 
     def schema_with(self, columns: T.StructType) -> T.StructType:
-        """The schema after a write of these columns. Old files stay, so no type may change."""
-        held = {column.name.lower(): column.dataType.simpleString() for column in self.schema}
-        for column in columns:
-            given = column.dataType.simpleString()
-            if (stored := held.get(column.name.lower(), given)) != given:
-                raise ValueError(f"Column {column.name} is {stored} in the target, not {given}")
-        return T.StructType([*self.schema, *added_fields(self.schema, columns)]).toNullable()
+        """The schema after a write of these columns, under which the old files stay readable."""
+        given = {column.name.lower(): column for column in columns}
+        held = [_holding_both(each, given.get(each.name.lower(), each)) for each in self.schema]
+        return T.StructType([*held, *added_fields(self.schema, columns)]).toNullable()
 
 
 class FileTable:
@@ -70,6 +69,7 @@ class FileTable:
         self.spark = spark
         self._data = Location(spark, f"{path}/data")
         self._versions = Journal(Location(spark, f"{path}/versions"))
+        self._counts = Location(spark, f"{path}/counts")
         self._format = file_format
 
     def exists(self) -> bool:
@@ -93,22 +93,29 @@ class FileTable:
 
     def read_with_actions(self, name: str = "row_action") -> DataFrame:
         """The table with one more column: if the last write inserted, updated or kept each row."""
-        version = self._existing()
-        schema = T.StructType([*version.schema, T.StructField(ROW_ACTION, T.StringType())])
-        kept = self._scan(version.schema, version.inherited).withColumn(ROW_ACTION, F.lit(KEPT))
-        return kept.union(self._scan(schema, version.written)).withColumnRenamed(ROW_ACTION, name)
+        return self._scan_with_actions(self._existing()).withColumnRenamed(ROW_ACTION, name)
 
     def row_counts(self) -> RowCounts:
-        """Count in the files, so that no repeated task can count a row twice."""
+        """Count in the files, so that no repeated task can count a row twice.
+
+        The result is kept, so after the next write only the files that it changed are opened.
+        """
+        version = self._existing()
+        if counts := self._counted(version):
+            return counts
+        uncounted = version if version.inherited_rows is None else replace(version, inherited={})
+        total = F.count("*") + (version.inherited_rows or 0)
         inserted = F.count_if(F.col(ROW_ACTION) == INSERTED)
-        return RowCounts(*self.read_with_actions(ROW_ACTION).agg(F.count("*"), inserted).first())
+        counts = RowCounts(*self._scan_with_actions(uncounted).agg(total, inserted).first())
+        self._counts.create_json(f"{version.number}.json", [counts._asdict()])
+        return counts
 
     def create(self, columns: T.StructType) -> None:
         """Make sure that the table exists and has these columns, without touching any row."""
         version = self._current()
         schema = version.schema_with(columns)
         if len(schema) > len(version.schema):
-            self._publish(version, schema, version.files, {})
+            self._publish(replace(self._keeping(version, version.files), schema=schema))
 
     def clone(self, path: str) -> None:
         """Become a copy of the plain table at `path`, by sharing its files instead of copying them.
@@ -119,18 +126,20 @@ class FileTable:
         original = self.spark.read.load(path, self._format)
         files = Location(self.spark, path).files()
         if len(files) == len(original.inputFiles()):
-            self._publish(self._current(), original.schema, files, {})
+            self._publish(_Version(self._current().number, original.schema, files, note=self.note))
         else:
             self.replace(original)
 
     def replace(self, rows: DataFrame, note: Note = None) -> None:
         """Make `rows` the whole content."""
-        self._write(self._current(), rows.withColumn(ROW_ACTION, F.lit(INSERTED)), {}, note)
+        emptied = self._keeping(self._current(), {})
+        self._write(emptied, rows.withColumn(ROW_ACTION, F.lit(INSERTED)), note)
 
     def append(self, rows: DataFrame, note: Note = None) -> None:
         """Add `rows`, without reading or rewriting the rows that are there."""
         version = self._current()
-        self._write(version, rows.withColumn(ROW_ACTION, F.lit(INSERTED)), version.files, note)
+        whole = self._keeping(version, version.files)
+        self._write(whole, rows.withColumn(ROW_ACTION, F.lit(INSERTED)), note)
 
     def merge(
         self,
@@ -145,7 +154,8 @@ class FileTable:
         """Update or insert a batch with one row per key, rewriting only the files that it hits.
 
         With `newer_by`, a row is only replaced by one that is greater in those columns. Merged
-        rows for which `retain` does not hold leave the table, or never enter it.
+        rows for which `retain` does not hold leave the table, or never enter it. A large table is
+        written in ranges of the key, so that a later batch of neighbouring keys hits few files.
         """
         version = self._current()
         hit, untouched = version.files, {}
@@ -159,7 +169,10 @@ class FileTable:
             merged = merged_rows(held, batch, keys, newer_by, counted)
         else:
             merged = batch.withColumn(ROW_ACTION, F.lit(INSERTED))
-        self._write(version, merged.where(F.lit(retain)), untouched, note)
+        merged = merged.where(F.lit(retain))
+        if self._is_large(version.files, more_bytes=(batch_rows or 0) * _BYTES_WORTH_ONE_KEY):
+            merged = in_key_ranges(merged, keys)
+        self._write(self._keeping(version, untouched, hit), merged, note)
 
     def superseded_files(self) -> list[str]:
         """The data files that the table no longer uses.
@@ -170,16 +183,32 @@ class FileTable:
         stored = (path for write in self._data.names() for path in (self._data / write).files())
         return [path for path in stored if path not in in_use and f"{dirname(path)}/" not in in_use]
 
-    def _is_large(self, files: Files) -> bool:
-        return sum(files.values()) > self.small_table_bytes
+    def _is_large(self, files: Files, more_bytes: int = 0) -> bool:
+        return sum(files.values()) + more_bytes > self.small_table_bytes
+
+    def _counted(self, version: _Version) -> RowCounts | None:
+        kept = self._counts / f"{version.number}.json"
+        return RowCounts(**kept.read_json()) if kept.exists() else None
+
+    def _keeping(self, version: _Version, kept: Files, dropped: Collection[str] = ()) -> _Version:
+        """What the next version starts from: the kept files and, if it is known, their rows."""
+        rows = None if kept else 0
+        if kept and (counts := self._counted(version)):
+            rows = counts.total - (self._scan(version.schema, dropped).count() if dropped else 0)
+        return replace(version, inherited=kept, written={}, inherited_rows=rows)
 
     def _holding(
         self, version: _Version, batch: DataFrame, keys: Sequence[str], batch_rows: int
     ) -> set[str]:
-        """The files that hold a key of the batch, each as <folder name>/<file name>."""
+        """The files that hold a key of the batch, each as <folder name>/<file name>.
+
+        Files outside the batch's range of keys are skipped by their statistics.
+        """
+        low, high = (as_constant(batch.agg(extreme(keys[0]))) for extreme in (F.min, F.max))
         file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
         stored = self._scan(version.schema, version.files).select(*keys, file)
-        hit = matched_rows(stored, batch, keys, batch_rows).select("_file").distinct()
+        in_range = stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
+        hit = matched_rows(in_range, batch, keys, batch_rows).select("_file").distinct()
         return {unquote(name) for (name,) in hit.collect()}
 
     def _split(self, files: Files, names: set[str]) -> tuple[Files, Files]:
@@ -192,17 +221,22 @@ class FileTable:
             raise FileNotFoundError(f"Rows came from files that the table does not list: {lost}")
         return named, {path: size for path, size in listed.items() if path not in named}
 
-    def _write(self, base: _Version, rows: DataFrame, inherited: Files, note: Note) -> None:
+    def _write(self, base: _Version, rows: DataFrame, note: Note) -> None:
         schema = base.schema_with(rows.drop(ROW_ACTION).schema)
         folder = self._data / uuid4().hex
         rows.write.options(**MICROSECOND_OPTIONS).save(folder.path, self._format)
-        self._publish(replace(base, note=note or base.note), schema, inherited, folder.as_folder())
+        written = folder.as_folder()
+        self._publish(replace(base, schema=schema, written=written, note=note or base.note))
 
-    def _publish(
-        self, base: _Version, schema: T.StructType, inherited: Files, written: Files
-    ) -> None:
-        entry = {"schema": schema.jsonValue(), "inherited": inherited, "written": written}
-        self._versions.append({**entry, "note": base.note}, after=base.number)
+    def _publish(self, version: _Version) -> None:
+        """Make this the successor of the version whose number it still has."""
+        entry = {**vars(version), "schema": version.schema.jsonValue()}
+        self._versions.append(entry, after=entry.pop("number"))
+
+    def _scan_with_actions(self, version: _Version) -> DataFrame:
+        schema = T.StructType([*version.schema, T.StructField(ROW_ACTION, T.StringType())])
+        kept = self._scan(version.schema, version.inherited).withColumn(ROW_ACTION, F.lit(KEPT))
+        return kept.union(self._scan(schema, version.written))
 
     def _scan(self, schema: T.StructType, files: Collection[str]) -> DataFrame:
         if not files:
@@ -213,8 +247,7 @@ class FileTable:
         number, entry = self._versions.latest()
         if entry is None:
             return _Version()
-        schema = T.StructType.fromJson(entry["schema"])
-        return _Version(number, schema, entry["inherited"], entry["written"], entry["note"])
+        return _Version(number, **{**entry, "schema": T.StructType.fromJson(entry["schema"])})
 
     def _existing(self) -> _Version:
         version = self._current()
@@ -223,5 +256,15 @@ class FileTable:
         return version
 
 
+def _holding_both(stored: T.StructField, given: T.StructField) -> T.StructField:
+    """Old files stay, so a type may not change. Only decimals can be read with more digits."""
+    old, new = stored.dataType, given.dataType
+    if isinstance(old, T.DecimalType) and isinstance(new, T.DecimalType) and old.scale == new.scale:
+        return T.StructField(stored.name, max(old, new, key=lambda decimal: decimal.precision))
+    if (was := old.simpleString()) != (now := new.simpleString()):
+        raise ValueError(f"Column {given.name} is {was} in the target, not {now}")
+    return stored
+
+
 def _tail(path: str) -> str:
     return "/".join(path.split("/")[-2:])

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftproof.sources.interfaces import ForeignKey
+from shiftproof.sources.interfaces import ForeignKey, Mark
 from shiftproof.sources.storage import Location
 
 _SUFFIX = ".parquet"
@@ -39,7 +39,7 @@ class Folder:
         stored = Location(self.spark, self.path).names()
         return [name.removesuffix(_SUFFIX) for name in stored if name.endswith(_SUFFIX)]
 
-    def read(self, table: str, keys: Sequence[str] = ()) -> DataFrame:
+    def read(self, table: str, keys: Sequence[str] = (), after: Mark | None = None) -> DataFrame:
         """A lazy scan. Files are split between tasks without the help of keys."""
         return read_table(self.spark, self.path, table)
 

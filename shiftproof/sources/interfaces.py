@@ -19,6 +19,13 @@ class ForeignKey:
     parent: str
 
 
+class Mark(NamedTuple):
+    """A watermark: the column that it follows and, as text, the value that it has reached."""
+
+    column: str
+    value: str
+
+
 class RowCounts(NamedTuple):
     """The rows that a target holds, and how many of them its last write inserted."""
 
@@ -32,8 +39,8 @@ class Source(Protocol):
     def table_names(self) -> list[str]:
         """The names of all tables, as they are stored."""
 
-    def read(self, table: str, keys: Sequence[str] = ()) -> DataFrame:
-        """A lazy scan. `keys` may help to read the table in parallel."""
+    def read(self, table: str, keys: Sequence[str] = (), after: Mark | None = None) -> DataFrame:
+        """A lazy scan of all rows. `keys` may help to share those `after` a mark between tasks."""
 
     def primary_key(self, table: str) -> list[str]:
         """The columns of the declared key; none if there is no declaration."""

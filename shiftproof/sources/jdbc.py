@@ -4,24 +4,32 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from itertools import groupby, pairwise
+from decimal import Decimal
+from itertools import groupby
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 from shiftproof.functions.declared_types import LONGEST_SIZED_TEXT
-from shiftproof.functions.text import column_named
 from shiftproof.retries import Retries
-from shiftproof.sources.interfaces import ForeignKey
-from shiftproof.sources.key_ranges import DEFAULT_WIDTH
+from shiftproof.sources.interfaces import ForeignKey, Mark
+from shiftproof.sources.jdbc_ranges import Range, RangeCutter
 
 # Counts rows in any dialect; in some, COUNT(*) overflows at two billion.
 _ROW_COUNT = "COALESCE(SUM(CAST(1 AS DECIMAL(19))), 0)"
-_MOST_COUNTED_RANGES = 10_000
+_ALL_ROWS = "1 = 1"
+_STANDARD_ROW_AT = "OFFSET {} ROWS FETCH NEXT 1 ROWS ONLY"
+_ROW_AT = dict.fromkeys(["mysql", "mariadb", "sqlite"], "LIMIT 1 OFFSET {}")
 _TABLE_KINDS = ("TABLE", "PARTITIONED TABLE")
-_EXACT_NUMBERS = (T.IntegralType, T.DecimalType)
+# The codes in java.sql.Types of the columns that can be cut into ranges, each with its kind.
+_SORTABLE_TYPES = {
+    **dict.fromkeys([-6, -5, 2, 3, 4, 5], "number"),
+    **dict.fromkeys([-15, -9, 1, 12], "text"),
+    91: "Date",
+    93: "Timestamp",
+}
 
 
 @dataclass(frozen=True)
@@ -45,6 +53,17 @@ class Transaction:
         """The number of rows, which are named by the text that would follow FROM."""
         return int(self.value(f"SELECT {_ROW_COUNT} FROM {rows}"))
 
+    def sortable_columns(self, table: str) -> dict[str, str]:
+        """The kind of each column that can be compared with a literal; large objects cannot."""
+        with closing(self._prepared(f"SELECT * FROM {table} WHERE 1 = 0", ())) as prepared:
+            columns, kinds = prepared.executeQuery().getMetaData(), {}
+            for at in range(1, columns.getColumnCount() + 1):
+                is_uuid = columns.getColumnTypeName(at).lower() == "uuid"
+                kind = "text" if is_uuid else _SORTABLE_TYPES.get(columns.getColumnType(at))
+                if kind:
+                    kinds[columns.getColumnLabel(at)] = kind
+            return kinds
+
     def _prepared(self, statement: str, values: Sequence[str]) -> JavaObject:
         prepared = self.connection.prepareStatement(statement)
         for position, value in enumerate(values, start=1):
@@ -66,7 +85,7 @@ class Database:
     schema: str | None = None
     batch_size: int = 5_000
     max_connections: int = 32
-    range_width: int = DEFAULT_WIDTH
+    least_part_rows: int = 50_000
     retries: Retries = Retries()
 
     @property
@@ -113,20 +132,21 @@ class Database:
                 declared.append(ForeignKey([referring[column] for column in key], parent))
         return declared
 
-    def read(self, table: str, keys: Sequence[str] = ()) -> DataFrame:
+    def read(self, table: str, keys: Sequence[str] = (), after: Mark | None = None) -> DataFrame:
         """A lazy scan; column choices and filters become part of the statements sent.
 
-        Tasks read ranges of the first numeric key side by side. Rows in which that column is null
-        are a range of their own. `table` may also be a query in parentheses with an alias, for
-        instance to expose a pseudo-column as the watermark.
+        A table of more than `least_part_rows` is read in even parts side by side. They are cut by
+        the keys and, where those do not suffice, by its other numbers, times and short texts. The
+        parts share no snapshot, so a table without keys should be at rest. `table` may also be a
+        query in parentheses with an alias, for instance to expose a pseudo-column as the watermark.
         """
         name = table if table.startswith("(") else self.qualified(table)
-        reader = self.spark.read.options(**self._options())
-        whole = reader.jdbc(self.url, name)
-        key_fields = whole.select(*map(column_named, keys)).schema
-        numeric = [key.name for key in key_fields if isinstance(key.dataType, _EXACT_NUMBERS)]
-        ranges = self._even_ranges(name, self.quoted(numeric[0])) if numeric else []
-        return reader.jdbc(self.url, name, predicates=ranges) if ranges else whole
+        parts = self.retries.run(lambda: self._even_parts(name, keys, after))
+        return self._reader().jdbc(self.url, name, predicates=parts)
+
+    def columns(self, table: str) -> T.StructType:
+        """A table's columns, found without counting or reading its rows."""
+        return self._reader().jdbc(self.url, self.qualified(table)).schema
 
     def insert(self, rows: DataFrame, table: str) -> None:
         """Add the rows in batches, creating a missing table. Every task commits by itself."""
@@ -158,43 +178,37 @@ class Database:
                 raise
             connection.commit()
 
-    def _even_ranges(self, table: str, key: str) -> list[str]:
-        """Conditions that cut a table into parts of like size, whatever gaps its keys have.
-
-        The database counts the rows per narrow range of keys, and neighbours are then put together.
-        """
-        extent = f"SELECT MIN({key}) AS lo, MAX({key}) AS hi, {_ROW_COUNT} AS n FROM {table}"
-        ((low, high, keyed_rows),) = self._query(f"{extent} WHERE {key} IS NOT NULL")
-        if not keyed_rows or high - low < self.range_width:
-            return []
-        rows_per_part = int(keyed_rows) / max(self.max_connections - 1, 1)
-        borders, rows_in_part = [], 0
-        for start, rows in self._counted_ranges(table, key, (low, high), rows_per_part):
-            if rows_in_part >= rows_per_part:
-                borders.append(start)
-                rows_in_part = 0
-            rows_in_part += rows
-        if not borders:
-            return []
-        inner = [f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(borders)]
-        return [f"{key} IS NULL", f"{key} < {borders[0]}", *inner, f"{key} >= {borders[-1]}"]
-
-    def _counted_ranges(
-        self, table: str, key: str, extent: tuple[int, int], most_rows: float
-    ) -> Iterator[tuple[int, int]]:
-        """The least key and the rows of each range, in order. Crowded ones are cut up further."""
-        low, high = extent
-        width = max(self.range_width, math.ceil((high - low) / _MOST_COUNTED_RANGES))
-        counts = self._query(
-            f"SELECT MIN(k) AS lo, MAX(k) AS hi, {_ROW_COUNT} AS n FROM"
-            f" (SELECT {key} AS k, FLOOR({key} / {width}) AS r FROM {table}"
-            f" WHERE {key} BETWEEN {low} AND {high}) keyed GROUP BY r"
-        )
-        for least, greatest, rows in sorted(counts):
-            if rows > most_rows and width > self.range_width and len(counts) > 1:
-                yield from self._counted_ranges(table, key, (least, greatest), most_rows)
-            else:
-                yield least, int(rows)
+    def _even_parts(self, table: str, keys: Sequence[str], after: Mark | None) -> list[str]:
+        """Conditions that cover all rows once, and share out evenly those above the mark."""
+        with self.transaction() as transaction:
+            kinds = transaction.sortable_columns(table)
+            spelling = {name.lower(): name for name in kinds}
+            wanted = _ALL_ROWS
+            if after and (marked := spelling.get(after.column.lower())):
+                wanted = f"{self.quoted(marked)} > {self._literal(after.value, kinds[marked])}"
+            usable_keys = filter(None, (spelling.get(key.lower()) for key in keys))
+            columns = {self.quoted(name): kinds[name] for name in [*usable_keys, *kinds]}
+
+            def count(condition: str) -> int:
+                return transaction.count(f"{table} WHERE {wanted} AND {condition}")
+
+            def value_at(column: str, condition: str, offset: int) -> str | None:
+                query = f"SELECT {column} FROM {table} WHERE {wanted} AND {condition}"
+                one_row = _ROW_AT.get(self.product, _STANDARD_ROW_AT).format(offset)
+                text = transaction.value(f"{query} ORDER BY {column} {one_row}")
+                return None if text is None else self._literal(text, columns[column])
+
+            whole = Range(_ALL_ROWS, count(_ALL_ROWS))
+            part_rows = max(self.least_part_rows, math.ceil(whole.rows / self.max_connections))
+            cutter = RangeCutter(count, value_at, part_rows)
+            return cutter.parts(cutter.ranges(whole, list(columns)))
+
+    def _literal(self, text: str, kind: str) -> str:
+        if kind == "number":
+            return f"{Decimal(text):f}"
+        if kind == "text":
+            return ("N" if self.product == "sqlserver" else "") + self._dialect().compileValue(text)
+        return self._dialect().compileValue(getattr(self.spark._jvm.java.sql, kind).valueOf(text))
 
     def _tables_like(self, pattern: str) -> list[tuple[str, str]]:
         return self._dictionary("getTables", [pattern, None], ["TABLE_NAME", "TABLE_TYPE"])
@@ -210,9 +224,8 @@ class Database:
                     entries.append(tuple(map(result.getObject, fields)))
             return entries
 
-    def _query(self, statement: str) -> list[tuple]:
-        reader = self.spark.read.options(**self._options())
-        return reader.load(format="jdbc", url=self.url, query=statement).collect()
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.options(**self._options())
 
     def _options(self) -> dict[str, object]:
         sizes = {"fetchsize": self.batch_size, "batchsize": self.batch_size}

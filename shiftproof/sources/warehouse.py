@@ -75,7 +75,7 @@ class Warehouse:
         """Add the run's drafted rows to the quarantine, if there are any."""
         draft = self._draft_of(table_name, run)
         if draft.exists():
-            draft.publish_as(self._quarantine_of(table_name) / f"run_time={run.stamp}")
+            draft.publish_as(self._rejects_of(table_name, run))
 
     def quarantined(self, table_name: str) -> DataFrame | None:
         """A table's rejected rows of all runs, with `table_name` and `run_time`; None if none."""
@@ -85,6 +85,10 @@ class Warehouse:
         reader = self.spark.read.options(basePath=self.path("quarantine"), mergeSchema=True)
         return reader.parquet(folder.path)
 
+    def quarantined_by(self, table_name: str, run: Run) -> DataFrame:
+        """The rows that one run rejected, which must have rejected some."""
+        return self.spark.read.parquet(self._rejects_of(table_name, run).path)
+
     def write_report(self, kind: str, name: str, records: Iterable[Mapping[str, Any]]) -> None:
         """Add a JSON report to those of its kind."""
         (self.root / f"reports/{kind}").create_json(f"{name}.json", records)
@@ -96,6 +100,9 @@ class Warehouse:
     def _quarantine_of(self, table_name: str) -> Location:
         return self.root / f"quarantine/table_name={table_name}"
 
+    def _rejects_of(self, table_name: str, run: Run) -> Location:
+        return self._quarantine_of(table_name) / f"run_time={run.stamp}"
+
     def _draft_of(self, table_name: str, run: Run) -> Location:
         return self.root / f"quarantine/_drafts/{table_name}/{run.stamp}"
 

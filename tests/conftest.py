@@ -58,6 +58,8 @@ def database(spark):
 
 @pytest.fixture(scope="session")
 def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -74,6 +74,23 @@ def final_plan(frame):
     return initial_plan(frame).partition("== Initial Plan ==")[0]
 
 
+def scanned_rows(frame):
+    """How many rows the query's file scans produce, after all that they could skip."""
+
+    def scanned(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return scanned(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return scanned(node.plan())
+        return sum(scanned(node.children().apply(at)) for at in range(node.children().size()))
+
+    frame.collect()
+    return scanned(frame._jdf.queryExecution().executedPlan())
+
+
 def _alike(row, other):
     return len(row) == len(other) and all(map(_same_value, row, other))
 

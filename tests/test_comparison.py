@@ -1,11 +1,16 @@
 """Properties of the comparisons that hold for any pair of tables."""
 
+import math
+import random
 from datetime import date
-from decimal import Decimal
+from decimal import Decimal, localcontext
+from itertools import zip_longest
 
 import pytest
 
+from shiftproof.operators import differences
 from shiftproof.operators.differences import compare_first_keys, key_differences, suspect_rows
+from shiftproof.operators.exact_sums import exact_sums
 from shiftproof.operators.pairs import TablePair
 from shiftproof.operators.reconcile import (
     pair_checks,
@@ -14,7 +19,7 @@ from shiftproof.operators.reconcile import (
     range_deviations,
 )
 from shiftproof.sources.folder import read_table
-from tests.support import assert_rows, rows_of, table
+from tests.support import assert_rows, rows_of, scanned_rows, table
 
 ROWS = "id bigint, a string, b string"
 
@@ -99,3 +104,49 @@ def test_a_deviation_of_exactly_the_tolerance_passes(spark):
     source, target = (table(spark, "x decimal(3,2)", [(Decimal(x),)]) for x in ("1.00", "1.01"))
     deviations = range_deviations(TablePair.of(source, target), ["x"], {"exact": 0, "near": 1})
     assert_rows(deviations.select("deviation_pct", "exact", "near"), [(1.0, False, True)] * 3)
+
+
+def test_sums_of_doubles_are_exact_at_every_magnitude(spark):
+    chance = random.Random(3)
+    scattered = [chance.uniform(-1, 1) * 10.0 ** chance.randint(-323, 308) for _ in range(300)]
+    columns = {
+        "large": [1e25, 2e25, 9e25, 1.0],
+        "small": [1e-30, -3e-30],
+        "plain": [0.1, 0.2, math.nan, math.inf],
+        "nothing": [-2.5, 2.5, -0.0],
+        "overflowing": [-1.7e308, -1.7e308, 5.0],
+        "scattered": [float(f"{value:.9e}") for value in scattered if abs(value) > 1e-300],
+    }
+    rows = table(spark, ",".join(f"{name} double" for name in columns), zip_longest(*columns.values()))
+    with localcontext(prec=1000):
+        totals = {
+            name: f"{sum(Decimal(repr(x)) for x in values if math.isfinite(x)).normalize():f}"
+            for name, values in columns.items()
+        }
+    assert_rows(exact_sums(rows.repartition(3), list(columns)), totals.items())
+
+
+def test_a_sum_check_notices_a_change_in_very_large_doubles(spark):
+    source, target = (
+        table(spark, "x double, none float", zip([1e25, middle, 9e25, 1.0])) for middle in (2e25, 5e25)
+    )
+    sums = pair_checks(TablePair.of(source, target)).where("check_name = 'SUM'").drop("category")
+    differing = ("SUM", "x", str(12 * 10**25 + 1), str(15 * 10**25 + 1), "FAIL")
+    assert_rows(sums, [differing, ("SUM", "none", None, None, "PASS")])
+
+
+def test_unequal_rows_under_one_key_are_no_difference_if_both_sides_have_them(spark, sample_tables):
+    orders = read_table(spark, sample_tables, "tgt_orders")
+    assert key_differences(TablePair.of(orders, orders, ["order_id"])).isEmpty()
+
+    source = table(spark, ROWS, [(1, "a", "x"), (1, "b", "y")])
+    crossed = table(spark, ROWS, [(1, "a", "y"), (1, "b", "x")])
+    assert_rows(key_differences(TablePair.of(source, crossed, ["id"])), [(1, "changed", 2, "a,b")])
+
+
+def test_the_first_keys_are_read_from_the_first_files_only(spark, tmp_path, monkeypatch):
+    spark.range(1000, numPartitions=10).selectExpr("id", "'x' AS a").write.parquet(f"{tmp_path}/t")
+    rows, compared = spark.read.parquet(f"{tmp_path}/t"), []
+    monkeypatch.setattr(differences, "materialize", lambda step: compared.append(step) or step)
+    compare_first_keys(TablePair.of(rows, rows, ["id"]), 10)
+    assert list(map(scanned_rows, compared)) == [200]

@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +84,36 @@ def test_a_merge_keeps_the_other_files_of_the_same_write(spark, target):
     assert len(target.superseded_files()) == 2
 
 
+def test_a_narrow_batch_after_a_large_merge_leaves_most_files_alone(spark, target, configure):
+    many_parts = {"spark.sql.shuffle.partitions": "16"}
+    configure({**many_parts, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    target.small_table_bytes = 0
+    hot_key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id")
+    target.replace(spark.range(9000, numPartitions=8).select(hot_key, F.lit("old").alias("name")))
+    target.merge(spark.range(12_000).withColumn("name", F.lit("new")), ["id"])
+    sizes = target.read().groupBy(F.input_file_name()).count().agg(F.max("count"), F.count("*"))
+    (largest, files), before = sizes.first(), set(target.read().inputFiles())
+
+    target.merge(table(spark, ROWS, [(key, "newer") for key in range(5000, 5050)]), ["id"])
+
+    assert largest < 2000 and files > 12
+    assert len(before.difference(target.read().inputFiles())) <= 2
+    assert target.row_counts() == (14_999, 0)
+
+
+def test_counting_opens_only_the_files_that_changed(spark, target):
+    target.small_table_bytes = 0
+    target.replace(spark.range(4, numPartitions=2).withColumn("name", F.lit("old")))
+    assert target.row_counts() == (4, 4)
+    target.merge(table(spark, ROWS, [(3, "new"), (4, "new")]), ["id"])
+    (untouched,) = target.read().where("id = 0").select(F.input_file_name()).first()
+    Path(urlparse(untouched).path).write_text("Corrupted on purpose, so that opening it fails.")
+
+    assert target.row_counts() == (5, 1)
+    target.append(table(spark, ROWS, [(9, "new")]))
+    assert target.row_counts() == (6, 1)
+
+
 def test_a_column_may_be_called_row_action(spark, target):
     for rows in ([(1, "pay"), (2, "ship")], [(2, "return")]):
         target.merge(table(spark, "id int, row_action string", rows), ["id"])

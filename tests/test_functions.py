@@ -2,6 +2,7 @@ import json
 import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import types as T
@@ -129,9 +130,16 @@ def test_json_validation_agrees_with_a_strict_parser(spark):
         text = chance.choice(['{"a": [1, -2.5e3, "x\\n"], "a": {"b": true}}', "[[], {}]", "[0]"])
         at = chance.randint(0, len(text))
         texts.add(text[:at] + chance.choice(pieces) + text[at + chance.randint(0, 1) :])
+    texts.update(map("".join, product(["[", "]", "{", "}", ",", '"":', "1"], repeat=5)))
     assert_maps(spark, is_json_document, "string", {text: is_document(text) for text in texts})
 
 
+def test_json_validation_has_no_limit_on_depth_or_digits(spark):
+    deep = '[{"a":' * 5000 + "1" + "}]" * 5000
+    cases = {deep: True, deep[:-1]: False, deep[:-2] + "]}": False, f'{{"a": {"9" * 1200}}}': True}
+    assert_maps(spark, is_json_document, "string", cases)
+
+
 def test_times_do_not_depend_on_the_session_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
     skipped_there = datetime(2025, 3, 9, 2, 30, 0, 5)

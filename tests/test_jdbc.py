@@ -1,6 +1,7 @@
 """Live sources and targets, against the Derby engine inside the session's JVM (no server)."""
 
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftproof.operators.mapping import ColumnMapping
+from shiftproof.plans import loading
 from shiftproof.plans.loading import load_table
 from shiftproof.plans.spec import LoadMode, TablePlan
 from shiftproof.plans.watermarks import rows_after
@@ -29,6 +31,10 @@ PLAN = TablePlan(
 )
 
 
+def part_sizes(rows):
+    return [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+
+
 @pytest.fixture
 def target(spark, database):
     database.insert(table(spark, ROWS, [(9, 9)]), "payments")
@@ -45,13 +51,43 @@ def test_ranges_are_even_despite_gaps_and_keep_the_rows_without_a_key(spark, dat
     rows = [(None, 0), (outlier, 0), *((key, 1) for key in range(-200, 200))]
     database.insert(table(spark, ROWS, rows), "payments")
 
-    ranges = replace(database, range_width=10, max_connections=5).read("PAYMENTS", ["id"])
+    ranges = replace(database, least_part_rows=10, max_connections=5).read("PAYMENTS", ["id"])
 
     assert_rows(ranges, rows)
-    sizes = [size for _, size in rows_of(ranges.groupBy(F.spark_partition_id()).count())]
+    sizes = part_sizes(ranges)
     assert len(sizes) == 5 and max(sizes) < 120
 
 
+@pytest.mark.parametrize("keys", [["tenant", "line"], ["code"], ["day"], ["at"], []])
+def test_any_key_or_none_gives_even_parts(spark, database, keys):
+    def row(line):
+        at = datetime(2025, 1, 1) + timedelta(hours=line, microseconds=line)
+        return "large object", [None, 1, 1, 2][line % 4], line, f"é'{line % 97} {line}", at.date(), at
+
+    columns = '"memo" CLOB, "tenant" INT, "line" INT, "code" VARCHAR(20), "day" DATE, "at" TIMESTAMP'
+    execute(database, f"CREATE TABLE lines ({columns})")
+    schema = "memo string, tenant int, line int, code string, day date, at timestamp_ntz"
+    database.insert(table(spark, schema, map(row, range(600))), "lines")
+
+    parts = replace(database, least_part_rows=10, max_connections=6).read("lines", keys)
+
+    assert_rows(parts, map(row, range(600)))
+    sizes = part_sizes(parts)
+    assert len(sizes) >= 5 and max(sizes) <= 150
+
+
+def test_a_delta_is_cut_into_even_parts_of_its_own(spark, database, warehouse, monkeypatch):
+    database.insert(table(spark, SOURCE, [(key, "a", key) for key in range(1000)]), PLAN.source)
+    warehouse.control.update(PLAN.name, last_mark="899")
+    deltas = []
+    monkeypatch.setattr(loading, "materialize", lambda delta: deltas.append(delta) or delta)
+
+    source = replace(database, least_part_rows=10, max_connections=4)
+    load_table(warehouse, PLAN, source, LoadMode.INCREMENTAL)
+
+    assert list(map(part_sizes, deltas)) == [[25] * 4]
+
+
 def test_a_query_can_stand_in_for_a_table(database, target):
     query = """(SELECT "id", "amount" * 2 AS scn FROM "payments") changes"""
     assert_rows(database.read(query, ["id"]), [(9, 18)])

@@ -5,6 +5,7 @@ import pytest
 from pyspark import TaskContext
 
 from shiftproof.operators.mapping import ColumnMapping
+from shiftproof.plans.batch import Batch
 from shiftproof.plans.loading import LoadFailed, error_summary, load_reports, load_table
 from shiftproof.plans.spec import LoadMode, TablePlan
 from shiftproof.plans.watermarks import bootstrap_watermark
@@ -189,3 +190,15 @@ def test_a_bootstrapped_mark_is_stored_with_a_warning(spark, warehouse, target,
     assert (first.mark, first.bootstrapped, again.bootstrapped) == ("41", True, False)
     assert "no watermark" in caplog.text
     assert load_table(warehouse, PLAN, source, LoadMode.INCREMENTAL).rows_read == 0
+
+
+def test_a_row_that_arrives_during_a_delta_load_waits_for_the_next(spark, warehouse, monkeypatch):
+    keyless, screen = replace(PLAN, keys=[]), Batch.screen
+    source = table(spark, SOURCE, [(1, "1", 1, 1), (2, "2", 2, 2), (3, "bad", 2, 3)])
+    with monkeypatch.context() as patch:
+        patch.setattr(Batch, "screen", lambda rows, *a, **b: screen(rows.where("scn < 2"), *a, **b))
+        first = load_table(warehouse, keyless, source, LoadMode.INCREMENTAL_APPEND)
+    second = load_table(warehouse, keyless, source, LoadMode.INCREMENTAL_APPEND)
+
+    assert (counters(first), counters(second)) == ((1, 0, 0, 0), (1, 0, 0, 1))
+    assert_rows(warehouse.table(PLAN.name).read(), [(1, 1), (2, 2)])

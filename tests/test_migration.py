@@ -3,6 +3,7 @@ from dataclasses import replace
 
 import pytest
 
+from shiftproof.operators.load_history import replayed_control_table
 from shiftproof.operators.mapping import ColumnMapping
 from shiftproof.operators.run_reports import run_verdicts, tables_to_retry
 from shiftproof.plans.migration import load_tables, migrate
@@ -176,3 +177,14 @@ def test_a_repair_leaves_sound_targets_untouched(warehouse, rows):
     failed = report.where("status = 'FAIL'").select("table_name", "stage")
     assert_rows(failed, [("short", "before")])
     assert warehouse.table("sound").read().inputFiles() == files
+
+
+def test_the_live_control_table_equals_the_one_replayed_from_reports(warehouse, rows):
+    plan = plan_of(planned("never"), planned("once"))
+    for unreachable in (["never"], ["never", "once"]):
+        migrate(warehouse, plan, opener(rows, unreachable))
+
+    fields = ["last_status", "last_mode", "last_failed_rows"]
+    expected = [("FAILED", "truncate_reload", 2), ("FAILED", "truncate_reload", 1)]
+    assert_rows(warehouse.control.read().select(fields), expected)
+    assert_rows(replayed_control_table(run_reports(warehouse)).select(fields), expected)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shiftproof.jobs import all_jobs
 from shiftproof.jobs.order_system import CUSTOMERS, ORDERS, OrderSystem
@@ -21,11 +22,19 @@ def system(spark, sample_tables):
     return OrderSystem(spark, sample_tables)
 
 
-def test_no_result_needs_a_cross_join_or_python(spark, empty_tables):
-    results = concurrently(spark, lambda job: job(spark, empty_tables), JOBS.values(), at_once=8)
+def test_no_result_or_written_step_needs_a_cross_join_or_python(spark, awkward_tables, monkeypatch):
+    written, start_writer = [], DataFrameWriter.__init__
+
+    def watched(writer, rows):
+        written.append(initial_plan(rows))
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", watched)
+    results = concurrently(spark, lambda job: job(spark, awkward_tables), JOBS.values(), at_once=8)
     plans = map(initial_plan, results)
     forbidden = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
     assert [name for name, plan in zip(JOBS, plans) if forbidden.search(plan)] == []
+    assert len(written) > 50 and list(filter(forbidden.search, written)) == []
 
 
 @pytest.mark.parametrize(
@@ -33,11 +42,13 @@ def test_no_result_needs_a_cross_join_or_python(spark, empty_tables):
     [
         "apply_column_mapping",
         "clean_cells",
+        "code_review_advice",
         "code_risk_scan",
         "code_translation",
         "confidence_bands",
         "explain_failures",
         "narrowing_review",
+        "normalize_target_types",
         "out_of_range_dates",
         "redacted_export",
         "run_verdict",

@@ -22,8 +22,10 @@ def test_expressions_with_a_counterpart_are_reworded(spark):
         "SELECT nvl(a, NVL(b, 0)) FROM t": "SELECT COALESCE(a, COALESCE(b, 0)) FROM t",
         "SELECT SYSDATE - 7 FROM dual": "SELECT DATEADD(day, -7, GETDATE())",
         "SELECT s.ids.NEXTVAL FROM t": "SELECT NEXT VALUE FOR s.ids FROM t",
-        "SELECT DECODE(a, 'x', f(1, 2), 0)": "SELECT CASE a WHEN 'x' THEN f(1, 2) ELSE 0 END",
+        "SELECT DECODE(a,'x',POWER(1, 2),0)": "SELECT CASE a WHEN 'x' THEN POWER(1, 2) ELSE 0 END",
         "SELECT to_date(a, 'yyyymmdd')": "SELECT CONVERT(DATETIME2, a, 112)",
+        "SELECT CEIL(a) MINUS SELECT b": "SELECT CEILING(a) EXCEPT SELECT b",
+        "SELECT SUBSTR(a, 2, 3)": "SELECT SUBSTRING(a, 2, 3)",
         "SELECT é || ' ' || t.b AS c": "SELECT CONCAT(é, ' ', t.b) AS c",
         "SELECT 'it''s NVL(a) -- ||' -- SYSDATE'": "SELECT 'it''s NVL(a) -- ||' -- SYSDATE'",
     }
@@ -36,7 +38,7 @@ def test_a_procedure_gets_its_header_parameters_and_variables(spark):
     source = """PROCEDURE count_of (p_key IN NUMBER, p_text OUT VARCHAR2) IS
   v_n NUMBER(9);
 BEGIN
-  SELECT COUNT(*) INTO v_n FROM t WHERE t.p_key = 2*p_key;
+  SELECT COUNT(*) INTO v_n FROM t WHERE t.own_key = 2*p_key;
   p_text := 'v_n: ' || TO_CHAR(v_n);
 END;"""
     expected = """\
@@ -44,7 +46,7 @@ CREATE OR ALTER PROCEDURE count_of (@p_key DECIMAL(38,10), @p_text NVARCHAR(MAX)
 SET NOCOUNT ON;
   DECLARE @v_n DECIMAL(38,10);
 BEGIN
-  SELECT @v_n = COUNT(*) FROM t WHERE t.p_key = 2*@p_key;
+  SELECT @v_n = COUNT(*) FROM t WHERE t.own_key = 2*@p_key;
   SET @p_text = CONCAT('v_n: ', CAST(@v_n AS NVARCHAR(MAX)));
 END;"""
     (draft,) = translate(spark, "PROCEDURE", [source])
@@ -57,12 +59,60 @@ def test_what_has_no_certain_counterpart_is_named_and_left_alone(spark):
         "SELECT a || b + 1 FROM t;": "||",
         "dbms_lock.sleep(1); EXCEPTION WHEN OTHERS THEN NULL;": "DBMS_LOCK,EXCEPTION",
         "total := 1;": "@TOTAL",
+        "SELECT SUBSTR(a, -2), INSTR(a, 'x') FROM t;": "SUBSTR,INSTR",
+        "SELECT TRUNC(a), ADD_MONTHS(a, 1), own.tax(a) FROM t;": "TRUNC,ADD_MONTHS,OWN.TAX",
+        "SELECT 1 FROM t, u WHERE t.a = u.a(+) CONNECT BY PRIOR a = b;": "(+),CONNECT BY",
+        "RAISE_APPLICATION_ERROR(-20001, 'no');": "RAISE_APPLICATION_ERROR",
+        "refresh_all; NULL;": "REFRESH_ALL,NULL",
     }
     drafts = translate(spark, "PROCEDURE", [f"PROCEDURE p IS BEGIN {body} END;" for body in cases])
     assert [draft.open_constructs for draft in drafts] == list(cases.values())
     assert {draft.status for draft in drafts} == {"needs_review"}
 
 
+@pytest.mark.parametrize(
+    ("name", "statement"),
+    [
+        ("salary", "UPDATE emp SET salary = salary * 2;"),
+        ("salary", "DELETE FROM emp WHERE salary > 9;"),
+        ("p_pay", "UPDATE emp SET a = 1, p_pay = 2;"),
+        ("p_pay", "INSERT INTO emp (a, p_pay) VALUES (1, p_pay);"),
+        ("p_key", "DELETE FROM t WHERE t.p_key = 2*p_key;"),
+    ],
+)
+def test_a_variable_that_may_be_a_column_is_left_to_a_person(spark, name, statement):
+    source = f"PROCEDURE p ({name} NUMBER) IS BEGIN {statement} END p;"
+    (draft,) = translate(spark, "PROCEDURE", [source])
+    assert draft.target_code.endswith(f"BEGIN {statement} END;")
+    assert (draft.open_constructs, draft.status) == (f"NAME CLASH {name.upper()}", "needs_review")
+
+
+def test_declarations_that_no_rule_knows_stay_open(spark):
+    source = "PROCEDURE p (p_a IN INTEGER) IS v_b CONSTANT INTEGER; BEGIN COMMIT; END;"
+    (draft,) = translate(spark, "PROCEDURE", [source])
+    assert draft.open_constructs == "V_B,P_A" and "IF @@TRANCOUNT > 0 COMMIT;" in draft.target_code
+
+
+def test_a_returned_cursor_becomes_the_result_set(spark):
+    source = """PROCEDURE lines_of (p_head IN NUMBER, p_lines OUT SYS_REFCURSOR) AS
+BEGIN
+  OPEN p_lines FOR SELECT l.a FROM line l WHERE l.head = p_head;
+EXCEPTION WHEN OTHERS THEN
+  DBMS_OUTPUT.PUT_LINE('failed: ' || SQLERRM);
+  RAISE;
+END lines_of;"""
+    expected = """CREATE OR ALTER PROCEDURE lines_of (@p_head DECIMAL(38,10)) AS
+SET NOCOUNT ON;
+BEGIN
+  SELECT l.a FROM line l WHERE l.head = @p_head;
+EXCEPTION WHEN OTHERS THEN
+  PRINT (CONCAT('failed: ', ERROR_MESSAGE()));
+  THROW;
+END;"""
+    (draft,) = translate(spark, "PROCEDURE", [source])
+    assert (draft.target_code, draft.open_constructs) == (expected, "EXCEPTION")
+
+
 def test_a_model_finishes_only_what_the_rules_leave_open(spark):
     def model(prompt):
         # A stand-in for a language model, with replies made up for the test.
