@@ -8,8 +8,8 @@ In it, <name.sql> stands for the result of another statement in the same folder.
 import inspect
 import re
 from collections.abc import Callable
-from importlib import import_module, resources
-from importlib.resources.abc import Traversable
+from importlib import import_module
+from pathlib import Path
 from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +31,10 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB statement that computes the job's result from the same tables, if there is one."""
-    folder, name = resources.files(job.__module__.rpartition(".")[0]), f"{job.__name__}.sql"
+    folder, name = Path(inspect.getfile(job)).parent, f"{job.__name__}.sql"
     return _statement(folder, name) if (folder / name).is_file() else None
 
 
-def _statement(folder: Traversable, name: str) -> str:
+def _statement(folder: Path, name: str) -> str:
     text = (folder / name).read_text(encoding="utf-8")
     return re.sub(r"<(\w+\.sql)>", lambda other: f"({_statement(folder, other[1])})", text)
