@@ -2,7 +2,8 @@
 
 Every language has its own probabilities for the pieces of one fixed vocabulary. They are learned by
 expectation maximisation over the word counts of all labelled texts, and a text belongs to the
-language under which the forward algorithm finds it most probable. Case is ignored.
+language under which the forward algorithm finds it most probable. Case is ignored, and words
+without a letter say nothing.
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,6 +26,9 @@ UNDETERMINED = "und"
 _MOST_PARAMETERS = 16_000_000
 # The probability that is spread evenly over all pieces, so that none is impossible.
 _SMOOTHING = 1e-3
+# The probability that a word is taken from any language. It bounds the weight of a single word, so
+# that a foreign quotation cannot outweigh the longer text around it.
+_BORROWING = 0.05
 _LATTICE_BYTES = 256 << 10
 _LATTICE_CELLS = 4 << 20
 
@@ -77,7 +81,10 @@ def train_language_models(
 def identify_languages(
     docs: DataFrame, models: LanguageModels, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Per row: its id, the most probable language as `lang_pred`, and that probability as `score`.
+    """Per row: its id, the most probable language as `lang_pred`, and a `score` from 0 to 1.
+
+    The score is that language's probability given one average word. Unlike the probability given
+    all words, it stays low for mixed and ambiguous texts however long they are.
 
     The answer is 'und' with score 0 for a text that is null or has no letter, and for all texts if
     the models know no language. A tie goes to the language that sorts first. Texts of any length
@@ -96,9 +103,10 @@ def identify_languages(
     parameters = docs.sparkSession.sparkContext.broadcast((models.trie, models.log_probabilities))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = WordMemo(lambda words: _log_likelihoods(words, *parameters.value))
+        memo = WordMemo(lambda words: _evidence(words, *parameters.value))
         for batch in bounded_batches(batches):
-            scores = memo.totals(pc.utf8_lower(batch["text"])) + log_priors
+            totals = memo.totals(pc.utf8_lower(batch["text"]))
+            scores = (totals[:, 1:] + log_priors) / np.maximum(totals[:, :1], 1)
             best = pa.array(languages).take(scores.argmax(axis=1))
             posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
             blank = pc.equal(batch["text"], "")
@@ -144,8 +152,15 @@ def _expected_uses(
     return totals
 
 
-def _log_likelihoods(words: pa.Array, trie: Trie, log_probabilities: np.ndarray) -> pa.Array:
+def _evidence(words: pa.Array, trie: Trie, log_probabilities: np.ndarray) -> pa.Array:
+    """Per word with a letter: 1, then its log likelihood in each language. Other words get zeros."""
     width = log_probabilities.shape[1]
     parts = slices(words, min(_LATTICE_BYTES, _LATTICE_CELLS // width))
-    rows = [Lattice(trie, words[part]).log_likelihoods(log_probabilities) for part in parts]
-    return pa.FixedSizeListArray.from_arrays(np.concatenate(rows).ravel(), width)
+    own = np.vstack([Lattice(trie, words[part]).log_likelihoods(log_probabilities) for part in parts])
+    # Only the ratios between languages matter, and these stay within the range of doubles.
+    relative = np.exp(own - own.max(axis=1, keepdims=True))
+    mixed = (1 - _BORROWING) * relative + _BORROWING * relative.mean(axis=1, keepdims=True)
+    has_letter = pc.match_substring_regex(words.cast(pa.large_string()), r"\pL")
+    counted = has_letter.to_numpy(zero_copy_only=False)[:, None]
+    rows = np.hstack([counted, counted * np.log(mixed)])
+    return pa.FixedSizeListArray.from_arrays(rows.ravel(), width + 1)

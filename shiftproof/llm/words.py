@@ -1,9 +1,10 @@
 """Work on Arrow batches of text that is done once per distinct word instead of per occurrence.
 
-A word here starts with a run of white space, or with a full stop or comma that follows a letter. No
+A word here starts with a run of white space, or with one of the `MARKS` that follows a letter. No
 piece of a byte-level vocabulary reaches across such a border, so words can be segmented alone.
 """
 
+import string
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -11,9 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# ASCII punctuation, except what special tokens such as <|end_of_text|> or [SEP] hold after a letter.
+MARKS = "".join(mark for mark in string.punctuation if mark not in "_|>]")
 _SLICE_BYTES = 4 << 20
 _MEMO_BYTES = 32 << 20
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_MARK = np.array([chr(byte) in MARKS for byte in range(256)])
 
 
 def slices(texts: pa.Array, size: int) -> list[slice]:
@@ -46,7 +50,7 @@ def split_words(texts: pa.Array) -> pa.LargeListArray:
     may_be_blank = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
     is_border = np.zeros(len(data) + 1, bool)
     is_border[blanks[(last > ord(" ")) & ~may_be_blank]] = True
-    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    marks = np.flatnonzero(_IS_MARK[data])
     is_border[marks[_IS_LETTER[data.take(marks - 1, mode="clip")]]] = True
     is_border[offsets] = True
 

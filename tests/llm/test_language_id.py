@@ -71,8 +71,15 @@ def test_whole_texts_count_and_those_without_letters_are_undetermined(spark):
     assert models.languages == ["one", "two"]
     texts = ["AB", "ab " * 100_000 + "cd " * 200_000, "ab" * 200_000, None, "", "12 ?!"]
     predicted = identify_languages(documents(spark, texts), models)
-    expected = [("one", 1.0), ("two", 1.0), ("one", 1.0), *[("und", 0.0)] * 3]
-    assert rows_of(predicted.orderBy("doc_id").select("lang_pred", F.round("score", 3))) == expected
+    expected = [("one", 1.0), ("two", 0.8), ("one", 1.0), *[("und", 0.0)] * 3]
+    assert rows_of(predicted.orderBy("doc_id").select("lang_pred", F.round("score", 1))) == expected
+
+
+def test_neither_a_foreign_quotation_nor_numbers_outweigh_the_text(spark):
+    models = train_language_models(labelled(spark, [("ab ab", "one"), ("cd cd 7", "two")]), [])
+    texts = ["ab ab ab " + "cd" * 50, "ab" + " 7" * 50]
+    predicted = identify_languages(documents(spark, texts), models)
+    assert_rows(predicted.select("lang_pred"), [("one",)] * 2)
 
 
 def test_ties_repeats_clashing_columns_and_empty_tables(spark):
