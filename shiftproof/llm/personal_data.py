@@ -2,20 +2,27 @@
 
 import operator
 import re
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftproof.functions.arrays import let, running
 from shiftproof.functions.logic import holds, or_zero, record
 from shiftproof.functions.text import column_named
-from shiftproof.llm.expressions import let, matches, running, text_or_empty, with_fields
+from shiftproof.llm.expressions import matches, text_or_empty, with_fields
 
 MIN_SCORE = 0.5
 _CONTEXT_CHARS = 40
 _SUPPORT = 0.35
 _DOUBT = 0.15
+_CARD_WORDS = ("card", "credit", "debit", "mastercard", "payment", "visa")
+_OTHER_NUMBER_WORDS = ("isbn", "order", "serial", "tracking")
+_PHONE_WORDS = ("call", "fax", "mobile", "phone", "tel")
+# Java looks listed characters up in a table, which is several times faster than trying ranges.
+_ALNUM = string.ascii_letters + string.digits
 _UTF32_BYTES = 4
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
@@ -81,7 +88,7 @@ def _digits(text: Column) -> Column:
 RECOGNIZERS = (
     Recognizer(
         "email",
-        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        rf"(?:\G|(?<![{_ALNUM}._%+-]))[{_ALNUM}._%+-]++@[{_ALNUM}-]++(?:\.[{_ALNUM}-]++)++",
         score=0.85,
         supporting=("contact", "email", "mail", "write"),
         doubting=("git", "ssh"),
@@ -99,15 +106,31 @@ RECOGNIZERS = (
         r"[0-9](?:[ -]?[0-9])++",
         score=0.75,
         confirm=is_card_number,
-        supporting=("card", "credit", "debit", "mastercard", "payment", "visa"),
-        doubting=("isbn", "order", "serial", "tracking"),
+        supporting=_CARD_WORDS,
+        doubting=_OTHER_NUMBER_WORDS,
     ),
     Recognizer(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
         score=0.7,
         confirm=_is_phone_number,
-        supporting=("call", "fax", "mobile", "phone", "tel"),
+        supporting=_PHONE_WORDS,
+    ),
+    # The last two take in a number that adjoins, such as an expiry date, and then fail their check.
+    # These two find the card or phone number in such a row of numbers by its usual layout.
+    Recognizer(
+        "pan",
+        r"(?=\d)(?:(?<!\d)(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3})(?=[ -]\d)|(?<=\d[ -])\d{15,16}(?!\d))",
+        score=0.55,
+        confirm=is_card_number,
+        supporting=_CARD_WORDS,
+        doubting=_OTHER_NUMBER_WORDS,
+    ),
+    Recognizer(
+        "tel",
+        r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{4}(?=[ ().-]++\d)",
+        score=0.55,
+        supporting=_PHONE_WORDS,
     ),
     Recognizer(
         "iban",
@@ -126,11 +149,19 @@ RECOGNIZERS = (
         "landline",
         r"(?<![0-9+]|[0-9][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])",
         score=0.3,
-        supporting=("call", "fax", "mobile", "phone", "tel"),
+        supporting=_PHONE_WORDS,
+    ),
+    # The published forms of AWS access key ids and GitHub tokens.
+    Recognizer("apikey", r"AKIA[A-Z0-9]{16}\b|gh[oprsu]_[A-Za-z0-9]{36}\b", score=0.8),
+    Recognizer(
+        "password",
+        r"(?i)passw(?:or)?d ?[=:] ?\S{6,}+",
+        score=0.6,
+        confirm=_mixes_letters_and_digits,
     ),
     Recognizer(
         "secret",
-        r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}+={0,2}",
+        rf"(?<![{_ALNUM}_+/-])[{_ALNUM}_+/-]{{20,}}+=?=?",
         score=0.25,
         confirm=_mixes_letters_and_digits,
         supporting=("apikey", "bearer", "key", "password", "secret", "token"),

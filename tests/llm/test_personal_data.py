@@ -60,11 +60,19 @@ def test_base_spans_equal_a_plain_search(spark, sample_tables, tmp_path):
         ("GB82 WEST 1234 5698 7654 32", [("iban", 0.8)]),
         ("GB83 WEST 1234 5698 7654 32", []),
         ("4111 1111 1111 1112", []),
+        ("4111 1111 1111 1111", [("card", 0.75)]),
+        ("card 4111 1111 1111 1111 12/31", [("pan", 0.9)]),
+        ("order 7 4111111111111111", []),
+        ("+1 (202) 555-0100", [("phone", 0.7)]),
+        ("+1 (202) 555-0100 4111111111111111", [("pan", 0.55), ("tel", 0.55)]),
         ("my SSN is 123-45-6789", [("ssn", 0.7)]),
         ("part 123-45-6789", []),
         ("SSN" + " far" * 20 + " 123-45-6789", []),
         ("call (202) 555-0100", [("landline", 0.65)]),
         ('api_key = "0a1b2c3d4e5f6a7b8c9d0e1f"', [("secret", 0.6)]),
+        ("AKIA" + "EXAMPLE0" * 2, [("apikey", 0.8)]),
+        ("Password=example123", [("password", 0.6)]),
+        ("password: forgotten", []),
         ("commit 0a1b2c3d4e5f6a7b8c9d0e1f", []),
     ],
 )
