@@ -12,14 +12,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftproof.functions.arrays import let
 from shiftproof.functions.logic import record
 from shiftproof.functions.text import column_named
-from shiftproof.llm.expressions import ascii_lower, constant_table, let, matches, text_or_empty
+from shiftproof.llm.expressions import (
+    ascii_lower,
+    constant_table,
+    matches,
+    text_or_empty,
+    with_fields,
+)
 from shiftproof.llm.license_templates import TEMPLATES, Template
 from shiftproof.operators.keyed import lookup
+from shiftproof.scratch import materialize
 
-# Runs of digits, small letters and anything beyond ASCII.
-_WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are runs of letters, digits and anything beyond ASCII. Java looks listed characters up in a
+# table, which is several times faster than trying ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD_PATTERN = f"[^{_SEPARATORS}]+"
 # Bounds the word counts that are collected and the index that is broadcast.
 _MOST_TEMPLATE_WORDS = 100_000
 _INDEX_SCHEMA = (
@@ -57,13 +67,17 @@ def scan_licenses(
     order = _rarest_first(texts, words, templates)
     index = _prefix_index(templates, order, threshold)
 
-    blocks = texts.select("document", F.inline(_blocks(words, block_words, order, index)))
+    def surveyed(its_words: Column) -> Column:
+        n_words = F.size(its_words).cast("long")
+        return record(n_words=n_words, blocks=_blocks(its_words, block_words, order, index))
+
+    scanned = materialize(with_fields(texts, let(words, surveyed)).drop("text"))
+    blocks = scanned.select("document", F.inline("blocks"))
     findings = _findings(_similar_pairs(blocks, index), block_words)
     by_document = findings.groupBy("document").agg(F.collect_set("finding").alias("findings"))
 
-    lengths = texts.select("document", F.size(words).cast("long").alias("n_words"))
     found = F.sort_array(F.coalesce("findings", F.array()))
-    return lookup(lengths, by_document, ["document"]).select(
+    return lookup(scanned, by_document, ["document"]).select(
         F.col("document.id").alias(id_column),
         "n_words",
         found.alias("findings"),
@@ -116,25 +130,26 @@ def _prefix_index(templates: Sequence[Template], order: list[str], threshold: fl
 
 
 def _blocks(words: Column, block_words: int, order: list[str], index: list[dict]) -> Column:
-    """The blocks that hold an indexed word, each with its template words as ordered `tokens`."""
+    """The blocks that hold an indexed word, each with its template words as ordered `tokens`.
+
+    Other words are blanked in the `block`, which only serves to find verbatim templates.
+    """
     indexed = sorted({entry["token"] for entry in index})
 
     def can_match(some_words: Column) -> Column:
         return F.exists(some_words, lambda word: word.isin(indexed))
 
-    def cut(all_words: Column) -> Column:
-        def block_at(start: Column) -> Column:
-            return F.slice(all_words, start + 1, block_words)
-
-        def described(start: Column) -> Column:
-            tokens = F.array_intersect(F.split(F.lit(" ".join(order)), " "), block_at(start))
-            return record(block_start=start, block=block_at(start), tokens=tokens)
+    def block_at(start: Column) -> Column:
+        return F.slice(words, start + 1, block_words)
 
-        starts = F.sequence(F.lit(0), F.size(all_words) - 1, F.lit(block_words // 2))
-        promising = F.filter(starts, lambda start: can_match(block_at(start)))
-        return F.when(can_match(all_words), F.transform(promising, described))
+    def described(start: Column) -> Column:
+        tokens = F.array_intersect(F.split(F.lit(" ".join(order)), " "), block_at(start))
+        block = F.transform(block_at(start), lambda word: F.when(word.isin(order), word))
+        return record(block_start=start, block=block, tokens=tokens)
 
-    return let(words, cut)
+    starts = F.sequence(F.lit(0), F.size(words) - 1, F.lit(block_words // 2))
+    promising = F.filter(starts, lambda start: can_match(block_at(start)))
+    return F.when(can_match(words), F.transform(promising, described))
 
 
 def _similar_pairs(blocks: DataFrame, index: list[dict]) -> DataFrame:
