@@ -2,38 +2,16 @@
 
 import json
 import string
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shiftproof.functions.logic import or_zero
 from shiftproof.functions.text import column_named
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once, even where `body` uses it for every array item."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each number of an array combined with all before it; 0 must be neutral to `combine`.
-
-    Appending to an array copies it, so a fold would be quadratic. Doubling the reach is not.
-    """
-
-    def extended(partial: Column, exponent: Column) -> Column:
-        reach = F.pow(2, exponent).cast("int")
-        return F.transform(partial, lambda x, at: combine(x, or_zero(F.get(partial, at - reach))))
-
-    def scanned(items: Column) -> Column:
-        exponents = F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1)))
-        return F.aggregate(exponents, items, extended)
-
-    return let(values, scanned)
+# In Java, only the space and the controls from tab to carriage return are white space.
+WORD_PATTERN = r"\S+"
 
 
 def text_or_empty(name: str) -> Column:

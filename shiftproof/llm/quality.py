@@ -7,8 +7,9 @@ from math import inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftproof.functions.arrays import let
 from shiftproof.functions.logic import record
-from shiftproof.llm.expressions import WORD_PATTERN, let, matches, text_or_empty, with_fields
+from shiftproof.llm.expressions import WORD_PATTERN, matches, text_or_empty, with_fields
 
 _WINDOW_WORDS = 3
 _POSITION_BITS = 32
