@@ -5,9 +5,10 @@ in the window centred on the other. A pair at the threshold does so with a known
 count is binomial, and the count that it reaches with the wanted recall decides which pairs have
 their cosine computed.
 
-A window holds a fixed share of all rows, so counting within a whole large label would be quadratic.
-Such a label is therefore halved along further lines until its buckets are small, and that is
-repeated with new lines until a pair at the threshold shares a bucket with the wanted recall.
+A task counts for one slab of queries against one slab of rows. A window holds a fixed share of all
+rows, though, so that work is quadratic. Where it saves work, a large label is therefore first halved
+along further lines until its buckets are small. That is repeated with new lines until a pair at the
+threshold shares a bucket with the wanted recall, which thus holds at every size.
 """
 
 import math
@@ -29,6 +30,7 @@ from shiftproof.scratch import materialize
 # Half the width of a window, in distances between two unit vectors at the threshold.
 _WINDOW_RADII = 1.5
 _COUNTING, _HALVING = 0, 1
+_BUCKET_BITS = 63
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,12 @@ class CollisionCounting:
         together = (1 - math.acos(self.threshold) / math.pi) ** halvings
         return math.ceil(math.log(self._allowed_loss) / math.log1p(-together)) if halvings else 1
 
+    @property
+    def least_halvings(self) -> int:
+        """The fewest halvings whose buckets, over all repetitions, leave under half the pairs."""
+        saving = (n for n in range(_BUCKET_BITS) if 2 * self.repetitions(n) < 2**n)
+        return next(saving, _BUCKET_BITS)
+
     def lines(self, purpose: int, dimensions: int, count: int) -> np.ndarray:
         """Random directions as columns, the same in every task."""
         return np.random.default_rng([self.seed, purpose]).standard_normal((dimensions, count))
@@ -134,7 +142,8 @@ def _links(nodes: DataFrame, settings: CollisionCounting) -> DataFrame:
         return _tile_links(tile.sort_by([("slab", "ascending"), ("node", "ascending")]), settings)
 
     shaped = nodes.withColumn("dimensions", F.size("vector"))
-    halvings = F.greatest(F.ceil(F.log2(F.count("*") / settings.bucket_rows)), F.lit(0))
+    needed = F.ceil(F.log2(F.count("*") / settings.bucket_rows))
+    halvings = F.when(needed >= settings.least_halvings, needed).otherwise(0)
     spaces = shaped.groupBy("label", "dimensions").agg(
         F.min("node").alias("space"), F.count("*").alias("size"), halvings.alias("halvings")
     )
@@ -180,17 +189,18 @@ def _buckets(vectors: pa.ListArray, halvings: np.ndarray, settings: CollisionCou
 
 
 def _tile_links(tile: pa.Table, settings: CollisionCounting) -> pa.Table:
-    """The rows of the first slab are the queries; the partners follow them in the tile."""
+    """The rows of the first slab, which the tile starts with, look for partners in the second."""
     units = _unit_rows(tile["vector"].combine_chunks())
     earlier = _matrix(tile["earlier_buckets"].combine_chunks())
     nodes, copies, slabs = (tile[name].to_numpy() for name in ("node", "copies", "slab"))
-    first_slab, second_slab = (tile[name][0].as_py() for name in TILE)
+    queries, others = (np.flatnonzero(slabs == tile[name][0].as_py()) for name in TILE)
 
-    counts = _collisions(units, np.count_nonzero(slabs == first_slab), settings)
-    passing = np.triu(counts >= settings.least_collisions, 1) & (slabs == second_slab)
+    places = units @ settings.lines(_COUNTING, units.shape[1], settings.projections)
+    counts = _collisions(places[queries], places[others], settings.half_window)
+    passing = (counts >= settings.least_collisions) & (queries[:, None] < others)
     roots, partners = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
     for query in np.flatnonzero(passing.any(axis=1)):
-        candidates = np.flatnonzero(passing[query])
+        candidates = others[passing[query]]
         # A pair is counted only in the first bucket that it shares.
         candidates = candidates[(earlier[candidates] != earlier[query]).all(axis=1)]
         near = candidates[units[candidates] @ units[query] >= settings.threshold]
@@ -201,13 +211,13 @@ def _tile_links(tile: pa.Table, settings: CollisionCounting) -> pa.Table:
     return found.filter(partners > 0)
 
 
-def _collisions(units: np.ndarray, queries: int, settings: CollisionCounting) -> np.ndarray:
-    """For each of the first `queries` rows and every row: on how many lines they collide."""
-    counts = np.zeros((queries, len(units)), np.uint8)
-    for places in (units @ settings.lines(_COUNTING, units.shape[1], settings.projections)).T:
-        in_order, centres = np.sort(places), places[:queries, None]
+def _collisions(queries: np.ndarray, others: np.ndarray, half_window: float) -> np.ndarray:
+    """On how many lines each of the others lies in each query's window; columns are the lines."""
+    counts = np.zeros((len(queries), len(others)), np.uint8)
+    for centres, places in zip(queries.T[:, :, None], others.T):
+        in_order = np.sort(places)
         ranks = np.searchsorted(in_order, places).astype(np.uint16)
-        first = np.searchsorted(in_order, centres - settings.half_window).astype(np.uint16)
-        end = np.searchsorted(in_order, centres + settings.half_window, "right").astype(np.uint16)
+        first = np.searchsorted(in_order, centres - half_window).astype(np.uint16)
+        end = np.searchsorted(in_order, centres + half_window, "right").astype(np.uint16)
         counts += (first <= ranks) & (ranks < end)
     return counts

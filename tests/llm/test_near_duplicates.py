@@ -99,7 +99,7 @@ def vector_table(spark, vectors, labels):
     return table(spark, VECTORS, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
 
 
-@pytest.mark.parametrize("bucket_rows", [4096, 60])
+@pytest.mark.parametrize("bucket_rows", [4096, 60, 30])
 def test_vector_groups_equal_comparing_all_pairs(spark, bucket_rows):
     draw = np.random.default_rng(8)
     centres = draw.standard_normal((100, 32))[[*[0] * 400, *draw.integers(100, size=700)]]
@@ -110,13 +110,13 @@ def test_vector_groups_equal_comparing_all_pairs(spark, bucket_rows):
     assert_rows(found, by_all_cosines(vectors, labels))
 
 
-@pytest.mark.parametrize("recall", [0.9, 0.9999])
-def test_pairs_just_above_the_threshold_reach_the_recall_and_none_below_link(spark, recall):
+@pytest.mark.parametrize(("recall", "bucket_rows"), [(0.9, 512), (0.9, 128), (0.9999, 128)])
+def test_pairs_at_the_threshold_reach_the_recall_and_none_below_link(spark, recall, bucket_rows):
     planes = np.linalg.qr(np.random.default_rng(9).standard_normal((3000, 64, 2))).Q
     cosines = np.repeat([0.93 + 1e-9, 0.93 - 1e-9], [2500, 500])[:, None]
     partners = cosines * planes[..., 0] + np.sqrt(1 - cosines**2) * planes[..., 1]
     rows = vector_table(spark, np.vstack([planes[..., 0], partners]), np.zeros(6000, int))
-    found = embedding_groups(rows, CollisionCounting(recall=recall), label_column=None)
+    found = embedding_groups(rows, CollisionCounting(recall=recall, bucket_rows=bucket_rows))
     links = np.array(rows_of(found.orderBy("vec_id").select("n_links")))
     assert links[:2500].mean() >= recall - 0.001 and not links[2500:3000].any()
 
@@ -125,7 +125,7 @@ def test_a_long_chain_of_vectors_is_joined_by_distributed_passes(spark, monkeypa
     monkeypatch.setattr(linking, "LINKS_PER_TASK", 0)
     steps = np.random.default_rng(10).permutation(60)
     vectors = np.array([[float(at <= axis < at + 20) for axis in range(80)] for at in steps])
-    found = embedding_groups(vector_table(spark, vectors, np.zeros(60, int)))
+    found = embedding_groups(vector_table(spark, vectors, np.arange(60)), label_column=None)
     assert_rows(found, [(at, 1 + (0 < step < 59), 0, at == 0) for at, step in enumerate(steps)])
 
 
