@@ -6,15 +6,19 @@ All but the last return the columns of `documents`; further columns pass through
 empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftproof.llm.expressions import unused_name
 from shiftproof.llm.mixing import cycling_weights, mix_sources
 from shiftproof.llm.personal_data import redact_personal_data
 from shiftproof.llm.quality import keep_good_documents
 from shiftproof.llm.queries import MAX_COPIES, NEAR_TEXTS, WEIGHT_CYCLE, checksummed_pieces
 from shiftproof.llm.simhash import drop_near_duplicates
 from shiftproof.scratch import materialize
+from shiftproof.session import build_session
 from shiftproof.sources.folder import read_table
 
 
@@ -35,11 +39,14 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data anywhere in a text by placeholders, and count `n_chars` anew.
+    """Replace personal data anywhere in a text by placeholders, and count its `n_chars` anew.
 
-    Every row stays, repeated or not. A null text stays null and has a null length.
+    Every row stays, repeated or not. One without personal data, or without a text, is unchanged.
     """
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    original = unused_name(docs, "original")
+    redacted = redact_personal_data(docs.withColumn(original, F.col("text")))
+    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under spark-submit."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("source", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
