@@ -95,9 +95,8 @@ def secret_accesses(
     return (
         log.where((F.col("category") == "SecretAudit") & (was_read | was_denied))
         .withColumnRenamed("subject_name", "secret_name")
-        .select(details)
+        .select(*details, reports.alias("reports"))
         .distinct()
-        .withColumn("reports", reports)
         .select(F.explode("reports").alias("report"), *details)
     )
 
