@@ -19,8 +19,7 @@ actual AS (
 )
 SELECT schema_name, table_key, column_key, mapping_id, target_table, target_column,
        entry_id IS NULL AS is_missing,
-       NOT EXISTS (FROM actual t WHERE t.schema_name = n.schema_name AND t.table_key = n.table_key)
-           AS is_new,
+       table_exists IS NULL AS is_new,
        if(is_missing, new_type, concat(base, '(' || CASE
            WHEN base IN ('DECIMAL', 'NUMERIC') THEN data_precision || ',' || coalesce(data_scale, 0)
            WHEN base IN ('NVARCHAR', 'VARCHAR', 'VARBINARY') AND data_length = -1 THEN 'MAX'
@@ -35,3 +34,5 @@ SELECT schema_name, table_key, column_key, mapping_id, target_table, target_colu
                   AND list_contains([k.constraint_type FOR k IN s.key_refs], 'P')),
           (upper(trim(a.is_nullable, ' ')) IN ('N', 'NO')) IS TRUE) AS required
 FROM needed n LEFT JOIN actual a USING (schema_name, table_key, column_key)
+LEFT JOIN (SELECT DISTINCT schema_name, table_key, true AS table_exists FROM actual)
+    USING (schema_name, table_key)

@@ -19,7 +19,7 @@ from shiftproof.operators.reconcile import (
     range_deviations,
 )
 from shiftproof.sources.folder import read_table
-from tests.support import assert_rows, rows_of, scanned_rows, table
+from tests.support import assert_rows, evaluate, rows_of, scanned_rows, table
 
 ROWS = "id bigint, a string, b string"
 
@@ -115,12 +115,17 @@ def test_sums_of_doubles_are_exact_at_every_magnitude(spark):
         "plain": [0.1, 0.2, math.nan, math.inf],
         "nothing": [-2.5, 2.5, -0.0],
         "overflowing": [-1.7e308, -1.7e308, 5.0],
-        "scattered": [float(f"{value:.9e}") for value in scattered if abs(value) > 1e-300],
+        "scattered": scattered,
     }
-    rows = table(spark, ",".join(f"{name} double" for name in columns), zip_longest(*columns.values()))
+    schema = ",".join(f"{name} double" for name in columns)
+    rows = table(spark, schema, zip_longest(*columns.values()))
+    # Java prints a few doubles with more digits than Python does.
+    finite = [x for values in columns.values() for x in values if math.isfinite(x)]
+    printed = dict(zip(finite, evaluate(spark, lambda x: x.cast("string"), "double", finite)))
+    assert all(float(text) == x for x, text in printed.items())
     with localcontext(prec=1000):
         totals = {
-            name: f"{sum(Decimal(repr(x)) for x in values if math.isfinite(x)).normalize():f}"
+            name: f"{sum(Decimal(printed.get(x, 0)) for x in values).normalize():f}"
             for name, values in columns.items()
         }
     assert_rows(exact_sums(rows.repartition(3), list(columns)), totals.items())
