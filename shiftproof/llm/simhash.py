@@ -20,13 +20,14 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftproof.functions.logic import record
 from shiftproof.functions.text import column_named
-from shiftproof.llm.expressions import text_or_empty, unused_name
+from shiftproof.llm.expressions import text_or_empty
 from shiftproof.llm.linking import TILE, joined_trees, tiled, with_leaders
+from shiftproof.operators.keyed import lookup
 from shiftproof.operators.salting import salted_lookup
 from shiftproof.scratch import materialize
 
@@ -86,19 +87,23 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Exactly one row of each of the `simhash_groups`, unchanged: one with its least id."""
+    """Exactly one row of each of the `simhash_groups`, unchanged: one with its least id.
+
+    The texts pass through one join. Only those whose id and text both repeat are grouped after it.
+    """
     members = _members(docs, settings, id_column, text_column)
-    key, place = unused_name(docs, "member"), unused_name(docs, "place")
     leading = _groups(members, settings).where(F.col("first") == F.col("leader"))
-    whole_row = F.xxhash64(F.struct("*").cast("string"))
-    among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(place))
-    return (
-        docs.withColumns({key: _member(id_column, text_column), place: whole_row})
-        .withColumn(place, among_repeats)
-        .where(F.col(place) == 1)
-        .join(leading.select(F.col("leader").alias(key)), key, "left_semi")
-        .drop(key, place)
-    )
+    leaders = leading.select(F.col("leader").alias("member"))
+    staying = materialize(members.groupBy("member").count().join(leaders, "member"))
+    unique, repeated = staying.where(F.col("count") == 1), staying.where(F.col("count") > 1)
+
+    rows = docs.select(_member(id_column, text_column).alias("member"), F.struct("*").alias("row"))
+    kept = lookup(rows, unique, ["member"], "left_semi")
+    if not repeated.isEmpty():
+        one = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+        repeats = lookup(rows, repeated, ["member"], "left_semi")
+        kept = kept.union(repeats.groupBy("member").agg(one))
+    return kept.select("row.*")
 
 
 def near_fingerprints(nodes: DataFrame, settings: SimHash) -> DataFrame:
