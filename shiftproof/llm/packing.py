@@ -6,7 +6,7 @@ blends their sources. Each shard is packed on its own: see `tiers` for the layou
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count, groupby, pairwise
+from itertools import count, groupby, islice, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from tokenizers import Tokenizer
 
 from shiftproof.functions.text import column_named
 from shiftproof.llm.expressions import id_and, text_or_empty
@@ -32,6 +31,7 @@ _PIECE_COLUMNS = (
 # repeats on they stay together, as ever smaller shards would be mostly padding.
 _SEPARATED_COPIES = 4
 _IDS_PER_SHARD = 1 << 36
+_PIECES_PER_BATCH = 500
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,8 @@ def pack_documents(
             sequence_ids, step_ids = count(shard * _IDS_PER_SHARD), count(shard * _IDS_PER_SHARD)
             for pool in _pools(documents, 2 * layout.shard_bytes):
                 pieces = _pieces(pool, shuffled_type, layout, sequence_ids, step_ids)
-                yield pa.record_batch(list(zip(*pieces)), schema=arrow_schema)
+                while some := list(islice(pieces, _PIECES_PER_BATCH)):
+                    yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
     return sharded.mapInArrow(pack, schema).withColumnRenamed("id", id_column)
 
@@ -116,14 +117,13 @@ def training_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
 
 def _tokenized(texts: DataFrame, tokenizer_path: str, end_id: int) -> tuple[DataFrame, np.dtype]:
     """Each text's `tokens` as bytes, in the narrowest type that holds them, and that type."""
-    definition, whole_tokens = read_byte_bpe(tokenizer_path)
-    highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    id_type = np.min_scalar_type(highest_id).newbyteorder("<")
-    vocabulary = texts.sparkSession.sparkContext.broadcast((definition, whole_tokens))
+    tokenizer = read_byte_bpe(tokenizer_path)
+    id_type = np.min_scalar_type(max(end_id, tokenizer.highest_id)).newbyteorder("<")
+    vocabulary = texts.sparkSession.sparkContext.broadcast(tokenizer)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(*vocabulary.value)
-        memo = WordMemo(lambda words: _ids(encoder, words))
+        encoder = WordEncoder(vocabulary.value)
+        memo = WordMemo(lambda words: encoder.encode(words)[0])
         for batch in bounded_batches(batches):
             words = split_words(batch["text"])
             known, positions = memo.look_up(words.values)
@@ -137,10 +137,6 @@ def _tokenized(texts: DataFrame, tokenizer_path: str, end_id: int) -> tuple[Data
     return texts.mapInArrow(tokenize, id_and(texts, "tokens binary")), id_type
 
 
-def _ids(encoder: WordEncoder, words: pa.Array) -> pa.Array:
-    return pa.array([encoder.encode(word)[0] for word in words.to_pylist()], pa.list_(pa.uint32()))
-
-
 def _sharded(tokenized: DataFrame, shards: int) -> DataFrame:
     """The documents sorted by shard within their partitions, after a single shuffle."""
     identity = F.xxhash64("id", F.when(F.col("id").isNull(), F.col("tokens")))

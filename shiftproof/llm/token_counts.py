@@ -26,7 +26,7 @@ def count_tokens(
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_byte_bpe(tokenizer_path))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(*vocabulary.value)
+        encoder = WordEncoder(vocabulary.value)
         memo = WordMemo(lambda words: _counts(encoder, words))
         for batch in bounded_batches(batches):
             tokens, whole = memo.totals(batch["text"]).astype(np.int64).T
@@ -44,5 +44,6 @@ def count_tokens(
 
 
 def _counts(encoder: WordEncoder, words: pa.Array) -> pa.Array:
-    counts = [(len(ids), whole) for ids, whole in map(encoder.encode, words.to_pylist())]
-    return pa.array(counts, pa.list_(pa.int32(), 2))
+    ids, whole = encoder.encode(words)
+    counts = np.column_stack([ids.value_lengths(), whole]).astype(np.int32)
+    return pa.FixedSizeListArray.from_arrays(counts.ravel(), 2)

@@ -4,20 +4,37 @@ import base64
 import json
 import os
 import re
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
+
+from shiftproof.llm.words import MARKS
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 _MOST_FILE_BYTES = 64 << 20
 # Latin, Greek or Cyrillic letters after at most one space are always exactly one pre-token.
 _ONE_PRE_TOKEN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+_WORD_BORDER = re.compile(rf"\s|[A-Za-z][{re.escape(MARKS)}]")
+# Merging by rank is quadratic, so longer words are left to the tokenizer itself.
+_MOST_WORD_CHARS = 500
 # A byte-level vocabulary writes these bytes as the characters from U+0100 on, and others as such.
-_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLINGS = [
-    0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte
-    for byte in range(256)
-]
+_INVISIBLE_BYTES = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], start=0x100))
+
+
+class ByteBpe(NamedTuple):
+    """A tokenizer's JSON, with the ids of the strings that encode alone as one token."""
+
+    definition: str
+    whole_tokens: dict[bytes, int]
+    added_tokens: list[str]
+    highest_id: int
 
 
 def tokenizer_file(name: str) -> str:
@@ -32,51 +49,69 @@ def read_pieces(path: str) -> list[bytes]:
     return [base64.b64decode(line.split()[0]) for line in _read(path).splitlines() if line]
 
 
-def read_byte_bpe(path: str) -> tuple[str, dict[str, int]]:
-    """The definition of a byte-level BPE tokenizer, and its whole tokens with their ids.
+def read_byte_bpe(path: str) -> ByteBpe:
+    """Read a byte-level BPE tokenizer, and prove which of its entries are whole tokens.
 
     Being in the vocabulary does not make a string one token, as earlier merges may tear it apart.
     So the merges are run on every entry once, and those that come out whole are proven.
     """
-    definition = _read(path)
-    if not _encodes_word_by_word(json.loads(definition)):
+    tokenizer = Tokenizer.from_str(_read(path))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    definition = tokenizer.to_str()
+    settings = json.loads(definition)
+    if not (_encodes_word_by_word(settings) and _merges_in_order_of_ids(settings["model"])):
         raise ValueError(f"{path} is no plain byte-level BPE tokenizer")
-    tokenizer = Tokenizer.from_str(definition)
-    merge, entries = tokenizer.model.tokenize, tokenizer.get_vocab(with_added_tokens=False)
-    whole = {text: id_ for text, id_ in entries.items() if [t.id for t in merge(text)] == [id_]}
-    return definition, whole
+    whole_tokens = {
+        text.translate(_INVISIBLE_BYTES).encode("latin-1"): id_
+        for text, id_ in settings["model"]["vocab"].items()
+        if [token.id for token in tokenizer.model.tokenize(text)] == [id_]
+    }
+    added_tokens = [token["content"] for token in settings["added_tokens"]]
+    return ByteBpe(definition, whole_tokens, added_tokens, max(tokenizer.get_vocab().values()))
 
 
 class WordEncoder:
-    """Encodes words as the tokenizer does, but runs merges only where a pre-token is not whole."""
-
-    def __init__(self, definition: str, whole_tokens: dict[str, int]):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._pre_tokenize = self._tokenizer.pre_tokenizer.pre_tokenize_str
-        self._merge = self._tokenizer.model.tokenize
-        added_tokens = self._tokenizer.get_added_tokens_decoder().values()
-        self._added = re.compile("|".join(re.escape(t.content) for t in added_tokens) or "(?!)")
-        self._whole_tokens = whole_tokens
-
-    def encode(self, word: bytes) -> tuple[list[int], int]:
-        """The word's ids, and how many of them were found without merging."""
-        text = word.decode()
-        if self._added.search(text):
-            return self._tokenizer.encode(text, add_special_tokens=False).ids, 0
-        if _ONE_PRE_TOKEN.fullmatch(text):
-            pre_tokens = [word.decode("latin-1").translate(_BYTE_SPELLINGS)]
-        else:
-            pre_tokens = [pre_token for pre_token, _ in self._pre_tokenize(text)]
-        ids, whole = [], 0
-        for pre_token in pre_tokens:
-            if pre_token in self._whole_tokens:
-                ids.append(self._whole_tokens[pre_token])
-                whole += 1
+    """Encodes words as the tokenizer does, but runs merges only where a pre-token is not whole.
+
+    A merge can only ever yield a whole token, and only from the pair that yields it alone. Joining
+    the neighbours that spell the whole token with the least id therefore repeats the merges exactly.
+    """
+
+    def __init__(self, vocabulary: ByteBpe):
+        self._definition, self._whole_tokens = vocabulary.definition, vocabulary.whole_tokens
+        self._pre_tokenize = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self._added = re.compile("|".join(map(re.escape, vocabulary.added_tokens)) or "(?!)")
+        self._merge = tiktoken.Encoding(
+            "whole", pat_str="(?s).+", mergeable_ranks=self._whole_tokens, special_tokens={}
+        ).encode_ordinary
+
+    def encode(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """Each word's ids, and how many of them were found without merging."""
+        ids, borders, whole_at = [], [0], []
+        for word in words.cast(pa.large_string()).to_numpy(zero_copy_only=False):
+            if len(word) > _MOST_WORD_CHARS or self._added.search(word):
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
             else:
-                ids += [token.id for token in self._merge(pre_token)]
-        return ids, whole
+                for pre_token in self._pre_tokens(word):
+                    if (whole := self._whole_tokens.get(pre_token.encode())) is None:
+                        ids += self._merge(pre_token)
+                    else:
+                        whole_at.append(len(ids))
+                        ids.append(whole)
+            borders.append(len(ids))
+        by_word = pa.ListArray.from_arrays(borders, pa.array(ids, pa.uint32()))
+        return by_word, np.diff(np.searchsorted(whole_at, by_word.offsets))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """Few tasks meet a word that needs it, and it takes more memory than all the rest."""
+        return Tokenizer.from_str(self._definition)
+
+    def _pre_tokens(self, word: str) -> list[str]:
+        if _ONE_PRE_TOKEN.fullmatch(word):
+            return [word]
+        return [word[start:end] for _, (start, end) in self._pre_tokenize(word)]
 
 
 def _read(path: str) -> str:
@@ -85,15 +120,21 @@ def _read(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-def _encodes_word_by_word(definition: dict) -> bool:
-    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+def _encodes_word_by_word(settings: dict) -> bool:
+    splitter = settings["pre_tokenizer"] or {}
     reaches_across_words = (
-        token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
-        for token in definition["added_tokens"]
+        token["lstrip"] or token["rstrip"] or _WORD_BORDER.search(token["content"])
+        for token in settings["added_tokens"]
     )
     return (
-        (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
-        and splitter.get("use_regex", True)
-        and not (definition["normalizer"] or splitter["add_prefix_space"] or model.get("dropout"))
+        (settings["model"]["type"], splitter.get("type")) == ("BPE", "ByteLevel")
+        and splitter["use_regex"]
+        and not (settings["normalizer"] or splitter["add_prefix_space"])
         and not any(reaches_across_words)
     )
+
+
+def _merges_in_order_of_ids(model: dict) -> bool:
+    variants = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+    merged_ids = (model["vocab"]["".join(pair)] for pair in model["merges"])
+    return not any(map(model.get, variants)) and all(a < b for a, b in pairwise(merged_ids))

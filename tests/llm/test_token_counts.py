@@ -14,9 +14,10 @@ from tests.support import assert_rows, initial_plan, rows_of, table
 
 
 def test_counts_equal_the_library(spark, sample_tables, tmp_path, encode):
-    parts = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u3000'sé日😀1.,", "  ", "\n\n", "<|endoftext|>"]
+    parts = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u3000'sé日😀1.,!<|", "  ", "\n\n", "<|endoftext|>"]
     draw = random.Random(4)
     tangled = ["".join(draw.choices([*parts, "the"], k=12)) for _ in range(5000)]
+    tangled += ["".join(draw.choices("aeinrst", k=length % 40)) for length in range(3000)]
     tangled += [f"{chr(code)} the{chr(code)}n" for code in range(0x500)]
     long_texts = [prose(1, 700_000), "x" * 100_000, " " * 100_000, " a" * 512, " a" * 513]
     texts = [*sample_texts(spark, sample_tables), *tangled, *long_texts]
@@ -32,7 +33,7 @@ def test_an_entry_that_merges_tear_apart_is_not_taken_for_whole(spark, tmp_path)
     tokenizer = Tokenizer(models.BPE(entries, [("b", "c"), ("a", "b"), ("ab", "c")]))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     tokenizer.save(path := str(tmp_path / "tokenizer.json"))
-    assert entries.keys() - read_byte_bpe(path)[1].keys() == {"abc"}
+    assert entries.keys() - map(bytes.decode, read_byte_bpe(path).whole_tokens) == {"abc"}
     assert_rows(count_tokens(documents(spark, ["abc", "ab"]), path), [(0, 3, 2, 0), (1, 2, 1, 1)])
 
 
