@@ -6,7 +6,7 @@ count is binomial, and the count that it reaches with the wanted recall decides
 their cosine computed.
 
 A task counts for one slab of queries against one slab of rows. A window holds a fixed share of all
-rows, though, so that work is quadratic. Where it saves work, a large label is therefore first halved
+rows, though, so that work is quadratic. Where it saves work, a large label is first halved
 along further lines until its buckets are small. That is repeated with new lines until a pair at the
 threshold shares a bucket with the wanted recall, which thus holds at every size.
 """

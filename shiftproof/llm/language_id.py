@@ -153,10 +153,11 @@ def _expected_uses(
 
 
 def _evidence(words: pa.Array, trie: Trie, log_probabilities: np.ndarray) -> pa.Array:
-    """Per word with a letter: 1, then its log likelihood in each language. Other words get zeros."""
+    """Per word with a letter: 1, then its log likelihood in each language. Others get zeros."""
     width = log_probabilities.shape[1]
     parts = slices(words, min(_LATTICE_BYTES, _LATTICE_CELLS // width))
-    own = np.vstack([Lattice(trie, words[part]).log_likelihoods(log_probabilities) for part in parts])
+    lattices = (Lattice(trie, words[part]) for part in parts)
+    own = np.vstack([lattice.log_likelihoods(log_probabilities) for lattice in lattices])
     # Only the ratios between languages matter, and these stay within the range of doubles.
     relative = np.exp(own - own.max(axis=1, keepdims=True))
     mixed = (1 - _BORROWING) * relative + _BORROWING * relative.mean(axis=1, keepdims=True)

@@ -116,11 +116,12 @@ RECOGNIZERS = (
         confirm=_is_phone_number,
         supporting=_PHONE_WORDS,
     ),
-    # The last two take in a number that adjoins, such as an expiry date, and then fail their check.
-    # These two find the card or phone number in such a row of numbers by its usual layout.
+    # A card or phone match takes in a number that adjoins, such as an expiry date, and then fails
+    # its check. The next two find the card or phone in such a row of numbers by its usual layout.
     Recognizer(
         "pan",
-        r"(?=\d)(?:(?<!\d)(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3})(?=[ -]\d)|(?<=\d[ -])\d{15,16}(?!\d))",
+        r"(?=\d)(?:(?<!\d)(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3})(?=[ -]\d)"
+        r"|(?<=\d[ -])\d{15,16}(?!\d))",
         score=0.55,
         confirm=is_card_number,
         supporting=_CARD_WORDS,

@@ -75,7 +75,7 @@ class WordEncoder:
     """Encodes words as the tokenizer does, but runs merges only where a pre-token is not whole.
 
     A merge can only ever yield a whole token, and only from the pair that yields it alone. Joining
-    the neighbours that spell the whole token with the least id therefore repeats the merges exactly.
+    the neighbours that spell the whole token with the least id thus repeats the merges exactly.
     """
 
     def __init__(self, vocabulary: ByteBpe):

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# ASCII punctuation, except what special tokens such as <|end_of_text|> or [SEP] hold after a letter.
+# ASCII punctuation, except what special tokens like <|end_of_text|> or [SEP] hold after a letter.
 MARKS = "".join(mark for mark in string.punctuation if mark not in "_|>]")
 _SLICE_BYTES = 4 << 20
 _MEMO_BYTES = 32 << 20

@@ -26,12 +26,13 @@ def every_pair(text, templates, threshold, block_words):
     words, found = words_of(text), []
     for template in templates:
         wording = words_of(template.text)
-        if template.verbatim:
-            shares = {at: 1.0 for at in range(len(words)) if words[at : at + len(wording)] == wording}
-        else:
-            starts, tokens = range(0, len(words), block_words // 2), set(wording)
-            shares = {at: len(tokens & {*words[at : at + block_words]}) / len(tokens) for at in starts}
-        found += [(at, template.text, template.label, s) for at, s in shares.items() if s >= threshold]
+        for at in range(0, len(words), 1 if template.verbatim else block_words // 2):
+            if template.verbatim:
+                share = float(words[at : at + len(wording)] == wording)
+            else:
+                share = len({*wording} & {*words[at : at + block_words]}) / len({*wording})
+            if share >= threshold:
+                found.append((at, template.text, template.label, share))
     return len(words), sorted(found)
 
 
@@ -43,7 +44,7 @@ def assert_all_found(spark, texts, *settings):
 
 
 def test_the_join_equals_comparing_all_pairs(spark, sample_tables):
-    notices = [f"{prose(at, 7 * at)} {notice.text} {prose(at)}" for at, notice in enumerate(NOTICES)]
+    notices = [f"{prose(at, 7 * at)} {each.text} {prose(at)}" for at, each in enumerate(NOTICES)]
     assert_all_found(spark, [*sample_texts(spark, sample_tables), *notices], TEMPLATES, 0.8, 80)
 
 

@@ -74,7 +74,8 @@ def test_ties_are_settled_alike_however_the_rows_lie_or_join(spark, monkeypatch)
     docs = corpus(spark, {"hot": [10] * 3000, "cold": [10] * 1000})
     even = weights(spark, {"hot": 1, "cold": 1})
     first = rows_of(with_copies(docs, even).select("doc_id", "source", "copies"))
-    assert Counter(row[1:] for row in first) == {("hot", 0): 1000, ("hot", 1): 2000, ("cold", 2): 1000}
+    copies = Counter(row[1:] for row in first)
+    assert copies == {("hot", 0): 1000, ("hot", 1): 2000, ("cold", 2): 1000}
     monkeypatch.setattr(mixing, "_MOST_BROADCAST_CLASSES", 0)
     assert_rows(with_copies(docs.repartition(7), even).select("doc_id", "source", "copies"), first)
 

@@ -59,9 +59,10 @@ def test_text_groups_equal_comparing_all_pairs(spark, sample_tables, tmp_path):
 def test_the_grid_join_loses_no_link(spark, monkeypatch, settings, comparisons_per_row):
     monkeypatch.setattr(simhash, "_COMPARISONS_PER_ROW", comparisons_per_row)
     draw = np.random.default_rng(7)
-    centres = [0] * 150 + [2**64 - 1] * 150 + draw.integers(2**64, size=300, dtype="u8").tolist() * 4
+    scattered = draw.integers(2**64, size=300, dtype="u8").tolist()
+    centres = [0] * 150 + [2**64 - 1] * 150 + scattered * 4
     flips = (draw.choice(64, draw.integers(6), replace=False).tolist() for _ in centres)
-    prints = sorted({centre ^ sum(1 << bit for bit in bits) for centre, bits in zip(centres, flips)})
+    prints = sorted({centre ^ sum(1 << bit for bit in its) for centre, its in zip(centres, flips)})
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     found = np.eye(len(prints), dtype=bool)
     for link in rows_of(near_fingerprints(table(spark, "node long", zip(signed)), settings)):
@@ -71,14 +72,14 @@ def test_the_grid_join_loses_no_link(spark, monkeypatch, settings, comparisons_p
 
 
 def test_a_crowded_cell_is_spread_over_small_tiles(spark):
-    rows = spark.range(3000).select(F.col("id").alias("node"), F.least("id", F.lit(1)).alias("cell"))
+    rows = spark.range(3000).selectExpr("id AS node", "least(id, 1) AS cell")
     tiles = tiled(rows, ["cell"], 300).groupBy("cell", *TILE).count()
     assert tiles.count() == 1 + math.comb(11, 2) and tiles.agg(F.max("count")).first()[0] < 700
 
 
 def test_exactly_one_row_of_each_text_group_stays(spark):
     one, two = prose(1), prose(2)
-    rows = [(5, one), (3, one.upper()), (3, one.upper()), (None, one), (None, two), (3, None), (9, "")]
+    rows = [(5, one), *[(3, one.upper())] * 2, (None, one), (None, two), (3, None), (9, "")]
     docs = with_clashing(table(spark, "doc_id long, text string", rows), "member place node leader")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

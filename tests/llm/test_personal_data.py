@@ -4,8 +4,6 @@ import hashlib
 import random
 import re
 
-import pytest
-
 from shiftproof.llm.personal_data import redact_personal_data, with_personal_data
 from shiftproof.llm.queries import personal_data_findings
 from tests.llm.corpus import assert_native, documents, folder_with, sample_texts, with_clashing
@@ -50,35 +48,32 @@ def test_base_spans_equal_a_plain_search(spark, sample_tables, tmp_path):
         assert base == expected and spans.startswith(listed), text
 
 
-@pytest.mark.parametrize(
-    ("text", "spans"),
-    [
-        ("from 10.0.0.1", [("ip", 0.7)]),
-        ("Server 10.0.0.1", [("ip", 1.0)]),
-        ("observer 10.0.0.1", [("ip", 0.7)]),
-        ("10.0.0.1 is the version", [("ip", 0.55)]),
-        ("GB82 WEST 1234 5698 7654 32", [("iban", 0.8)]),
-        ("GB83 WEST 1234 5698 7654 32", []),
-        ("4111 1111 1111 1112", []),
-        ("4111 1111 1111 1111", [("card", 0.75)]),
-        ("card 4111 1111 1111 1111 12/31", [("pan", 0.9)]),
-        ("order 7 4111111111111111", []),
-        ("+1 (202) 555-0100", [("phone", 0.7)]),
-        ("+1 (202) 555-0100 4111111111111111", [("pan", 0.55), ("tel", 0.55)]),
-        ("my SSN is 123-45-6789", [("ssn", 0.7)]),
-        ("part 123-45-6789", []),
-        ("SSN" + " far" * 20 + " 123-45-6789", []),
-        ("call (202) 555-0100", [("landline", 0.65)]),
-        ('api_key = "0a1b2c3d4e5f6a7b8c9d0e1f"', [("secret", 0.6)]),
-        ("AKIA" + "EXAMPLE0" * 2, [("apikey", 0.8)]),
-        ("Password=example123", [("password", 0.6)]),
-        ("password: forgotten", []),
-        ("commit 0a1b2c3d4e5f6a7b8c9d0e1f", []),
-    ],
-)
-def test_checksums_and_context_decide(spark, text, spans):
-    ((found,),) = rows_of(with_personal_data(documents(spark, [text])).select("spans"))
-    assert [(span["kind"], span["score"]) for span in found] == spans
+def test_checksums_and_context_decide(spark):
+    cases = {
+        "from 10.0.0.1": [("ip", 0.7)],
+        "Server 10.0.0.1": [("ip", 1.0)],
+        "observer 10.0.0.1": [("ip", 0.7)],
+        "10.0.0.1 is the version": [("ip", 0.55)],
+        "GB82 WEST 1234 5698 7654 32": [("iban", 0.8)],
+        "GB83 WEST 1234 5698 7654 32": [],
+        "4111 1111 1111 1112": [],
+        "4111 1111 1111 1111": [("card", 0.75)],
+        "card 4111 1111 1111 1111 12/31": [("pan", 0.9)],
+        "order 7 4111111111111111": [],
+        "+1 (202) 555-0100": [("phone", 0.7)],
+        "+1 (202) 555-0100 4111111111111111": [("pan", 0.55), ("tel", 0.55)],
+        "my SSN is 123-45-6789": [("ssn", 0.7)],
+        "part 123-45-6789": [],
+        "SSN" + " far" * 20 + " 123-45-6789": [],
+        "call (202) 555-0100": [("landline", 0.65)],
+        'api_key = "0a1b2c3d4e5f6a7b8c9d0e1f"': [("secret", 0.6)],
+        "AKIA" + "EXAMPLE0" * 2: [("apikey", 0.8)],
+        "Password=example123": [("password", 0.6)],
+        "password: forgotten": [],
+        "commit 0a1b2c3d4e5f6a7b8c9d0e1f": [],
+    }
+    found = rows_of(with_personal_data(documents(spark, cases)).select("text", "spans"))
+    assert {text: [(s["kind"], s["score"]) for s in spans] for text, spans in found} == cases
 
 
 def test_redaction_replaces_spans_and_nothing_else(spark):
@@ -108,5 +103,5 @@ def test_null_ids_repeats_clashing_columns_and_empty_tables(spark):
     docs = with_clashing(rows, "spans fields")
     found = with_personal_data(docs).selectExpr("doc_id", "fields", "size(spans)")
     assert rows_of(found) == [(None, "theirs", 1)] * 2
-    assert rows_of(redact_personal_data(docs).select("text", "spans")) == [("[EMAIL]", "theirs")] * 2
+    assert_rows(redact_personal_data(docs).select("text", "spans"), [("[EMAIL]", "theirs")] * 2)
     assert with_personal_data(docs.limit(0)).isEmpty()

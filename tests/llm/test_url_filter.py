@@ -42,8 +42,9 @@ def test_the_index_equals_trying_every_rule(spark):
 
     urls = [f"http://{text('.-', 3)}{draw.choice('/?#')}{text('/./?=#', 4)}" for _ in range(1500)]
     sites = [("site", text(".", 2) + draw.choice(["", "/", "/a", "/ab/"])) for _ in range(25)]
+    kinds = ["host", "address"]
     patterns = [
-        (draw.choice(["host", "address"]), draw.choice(["", "^"]) + text("^*./=-", draw.randint(2, 3)))
+        (draw.choice(kinds), draw.choice(["", "^"]) + text("^*./=-", draw.randint(2, 3)))
         for _ in range(60)
     ]
     rules = [(draw.choice(["allow", "block"]), *rule) for rule in [*sites, *patterns, *sites[:5]]]
@@ -61,7 +62,7 @@ def test_the_longest_site_rule_wins_and_patterns_judge_the_rest(spark, tmp_path)
         "https://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "https://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "https://example.net?/en/": ("example.net", "", None, "allow"),
-        "x://example.com/de/?to=http://a.org/fr/": ("example.com", "/de/", "example.com/de/", "block"),
+        "x://example.com/de/?to=x://a.org/fr/": ("example.com", "/de/", "example.com/de/", "block"),
         "http://a.com/b.net/": ("a.com", "/b.net/", None, "allow"),
         "http://casino.example.org/fr/": ("casino.example.org", "/fr/", "org/fr/", "allow"),
         "http://my-casino.example.org/": ("my-casino.example.org", "/", None, "block"),
