@@ -50,7 +50,8 @@ def test_drafts_are_compared_with_the_newest_deployed_definition(spark):
     tracked = objects(
         spark,
         {"object_name": "p", "draft_text": draft, **claimed},
-        {"object_name": "P", "code_text": "create procedure p as return", "last_ddl_time": 1} | deployed,
+        {"object_name": "P", "code_text": "create procedure p as return", "last_ddl_time": 1}
+        | deployed,
         {"object_name": "p", "code_text": "older"} | deployed,
         {"object_name": "P", "draft_text": None},
         {"object_name": "q", "draft_text": draft, **claimed},

@@ -133,7 +133,8 @@ def test_sums_of_doubles_are_exact_at_every_magnitude(spark):
 
 def test_a_sum_check_notices_a_change_in_very_large_doubles(spark):
     source, target = (
-        table(spark, "x double, none float", zip([1e25, middle, 9e25, 1.0])) for middle in (2e25, 5e25)
+        table(spark, "x double, none float", zip([1e25, middle, 9e25, 1.0]))
+        for middle in (2e25, 5e25)
     )
     sums = pair_checks(TablePair.of(source, target)).where("check_name = 'SUM'").drop("category")
     differing = ("SUM", "x", str(12 * 10**25 + 1), str(15 * 10**25 + 1), "FAIL")

@@ -62,9 +62,12 @@ def test_ranges_are_even_despite_gaps_and_keep_the_rows_without_a_key(spark, dat
 def test_any_key_or_none_gives_even_parts(spark, database, keys):
     def row(line):
         at = datetime(2025, 1, 1) + timedelta(hours=line, microseconds=line)
-        return "large object", [None, 1, 1, 2][line % 4], line, f"é'{line % 97} {line}", at.date(), at
+        tenant = [None, 1, 1, 2][line % 4]
+        return "large object", tenant, line, f"é'{line % 97} {line}", at.date(), at
 
-    columns = '"memo" CLOB, "tenant" INT, "line" INT, "code" VARCHAR(20), "day" DATE, "at" TIMESTAMP'
+    columns = """
+        "memo" CLOB, "tenant" INT, "line" INT, "code" VARCHAR(20), "day" DATE, "at" TIMESTAMP
+    """
     execute(database, f"CREATE TABLE lines ({columns})")
     schema = "memo string, tenant int, line int, code string, day date, at timestamp_ntz"
     database.insert(table(spark, schema, map(row, range(600))), "lines")

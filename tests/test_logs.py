@@ -49,11 +49,12 @@ def test_a_look_back_excludes_its_start_and_counts_copies_once(spark):
 
 
 def test_copies_and_statements_report_their_speed(spark):
+    durations = [(3, 5), (5, 9), (4, 9)]
     log = log_of(
         spark,
         event(1, HOUR, "ActivityRuns", "Succeeded", "load", "Copy", 500, 10, 8),
         event(2, HOUR, "ActivityRuns", "Failed", "load", "Copy", 0, 10, 0),
-        *(event(at, TICK, "QueryStats", None, "q", None, ms) for at, ms in [(3, 5), (5, 9), (4, 9)]),
+        *(event(at, TICK, "QueryStats", None, "q", None, ms) for at, ms in durations),
     )
     steps = service_log.copy_steps(log).select("log_id", "rows_skipped", "rows_per_sec")
     assert_rows(steps, [(1, 2, 16.0), (2, 10, None)])
@@ -90,7 +91,9 @@ def test_the_timeline_orders_ties_by_origin(spark):
 )
 def test_only_the_days_of_a_look_back_are_read(spark, tmp_path, question, days):
     categories = ["QueryStats", "ActivityRuns", "JobRuns", "SecretAudit"] * 20
-    events = [event(at, at // 4 * DAY, of, "Failed", "", "Copy", 1) for at, of in enumerate(categories)]
+    events = [
+        event(at, at // 4 * DAY, of, "Failed", "", "Copy", 1) for at, of in enumerate(categories)
+    ]
     log, path = table(spark, LOG, events), str(tmp_path / "log")
     by_day = log.withColumn(LOG_DATE, F.to_date("logged_at")).coalesce(1)
     by_day.write.partitionBy(LOG_DATE).parquet(path)

@@ -88,7 +88,8 @@ def test_recovery_widens_just_enough_and_can_be_repeated(spark, warehouse):
         WidenedColumn("memo", "string(3)", "string(5)"),
         WidenedColumn("amount", "decimal(4,2)", "decimal(23,2)"),
     ]
-    assert_rows(target.read(), [(1, "abc", Decimal("99.99")), (2, "abcd ", 0), (3, None, -(10**20))])
+    complete = [(1, "abc", Decimal("99.99")), (2, "abcd ", 0), (3, None, -(10**20))]
+    assert_rows(target.read(), complete)
     assert first_files <= set(target.read().inputFiles())
     assert warehouse.control.state(PAYMENTS.name).last_status == "SUCCESS"
 

@@ -103,7 +103,8 @@ def test_constraints_that_the_target_would_refuse_name_their_obstacle(spark):
         column("line.f", index_names=["unmapped"]),
     )
     plain = map(mapping, "head.id head.code old.id line.a line.b line.c line.e".split())
-    planned = mappings(spark, *plain, mapping("head.memo", None, "CLOB"), mapping("line.d", "BIGINT"))
+    unusual = [mapping("head.memo", None, "CLOB"), mapping("line.d", "BIGINT")]
+    planned = mappings(spark, *plain, *unusual)
     reference = "FOREIGN KEY ([a]) REFERENCES [s].[head] ([id]);"
     assert_rows(
         constraint_ddl(known, planned).select("constraint_name", "obstacle", "statement"),
