@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 from shiftproof.functions.cleaning import interval_text, nearest_double, storable
 from shiftproof.functions.conversion import convert, is_parsed
 from shiftproof.functions.logic import all_that_apply, any_of, holds
-from shiftproof.functions.numbers import FLOATING_TYPES
 from shiftproof.functions.text import column_named, trimmed_or_null
 
 BAD_COLUMNS = "bad_columns"
