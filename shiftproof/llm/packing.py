@@ -118,7 +118,7 @@ def training_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
 def _tokenized(texts: DataFrame, tokenizer_path: str, end_id: int) -> tuple[DataFrame, np.dtype]:
     """Each text's `tokens` as bytes, in the narrowest type that holds them, and that type."""
     tokenizer = read_byte_bpe(tokenizer_path)
-    id_type = np.min_scalar_type(max(end_id, tokenizer.highest_id)).newbyteorder("<")
+    id_type = np.min_scalar_type(max(end_id, tokenizer["highest_id"])).newbyteorder("<")
     vocabulary = texts.sparkSession.sparkContext.broadcast(tokenizer)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

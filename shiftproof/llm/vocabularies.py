@@ -7,7 +7,7 @@ import re
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
-from typing import NamedTuple
+from typing import TypedDict
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,11 @@ _MOST_WORD_CHARS = 500
 _INVISIBLE_BYTES = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], start=0x100))
 
 
-class ByteBpe(NamedTuple):
-    """A tokenizer's JSON, with the ids of the strings that encode alone as one token."""
+class ByteBpe(TypedDict):
+    """A tokenizer's JSON, with the ids of the strings that encode alone as one token.
+
+    As a plain dict, it can be broadcast to executors that do not have this package.
+    """
 
     definition: str
     whole_tokens: dict[bytes, int]
@@ -67,8 +70,12 @@ def read_byte_bpe(path: str) -> ByteBpe:
         for text, id_ in settings["model"]["vocab"].items()
         if [token.id for token in tokenizer.model.tokenize(text)] == [id_]
     }
-    added_tokens = [token["content"] for token in settings["added_tokens"]]
-    return ByteBpe(definition, whole_tokens, added_tokens, max(tokenizer.get_vocab().values()))
+    return ByteBpe(
+        definition=definition,
+        whole_tokens=whole_tokens,
+        added_tokens=[token["content"] for token in settings["added_tokens"]],
+        highest_id=max(tokenizer.get_vocab().values()),
+    )
 
 
 class WordEncoder:
@@ -79,9 +86,9 @@ class WordEncoder:
     """
 
     def __init__(self, vocabulary: ByteBpe):
-        self._definition, self._whole_tokens = vocabulary.definition, vocabulary.whole_tokens
+        self._definition, self._whole_tokens = vocabulary["definition"], vocabulary["whole_tokens"]
         self._pre_tokenize = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._added = re.compile("|".join(map(re.escape, vocabulary.added_tokens)) or "(?!)")
+        self._added = re.compile("|".join(map(re.escape, vocabulary["added_tokens"])) or "(?!)")
         self._merge = tiktoken.Encoding(
             "whole", pat_str="(?s).+", mergeable_ranks=self._whole_tokens, special_tokens={}
         ).encode_ordinary

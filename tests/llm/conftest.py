@@ -1,4 +1,7 @@
+import pickle
+
 import pytest
+from pyspark import SparkContext
 from tokenizers import Tokenizer
 
 from shiftproof.llm.queries import TOKENIZER
@@ -15,3 +18,16 @@ def encode(tokenizer_path):
     """The ids that the tokenizer library gives for a text."""
     tokenizer = Tokenizer.from_file(tokenizer_path)
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.fixture(autouse=True)
+def only_plain_broadcasts(monkeypatch):
+    """Executors need not have this package, so no broadcast may name one of its classes."""
+    broadcast = SparkContext.broadcast
+
+    def checked(context, value):
+        names_the_package = b"shiftproof" in pickle.dumps(value)
+        assert not names_the_package
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", checked)

@@ -33,7 +33,7 @@ def test_an_entry_that_merges_tear_apart_is_not_taken_for_whole(spark, tmp_path)
     tokenizer = Tokenizer(models.BPE(entries, [("b", "c"), ("a", "b"), ("ab", "c")]))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     tokenizer.save(path := str(tmp_path / "tokenizer.json"))
-    assert entries.keys() - map(bytes.decode, read_byte_bpe(path).whole_tokens) == {"abc"}
+    assert entries.keys() - map(bytes.decode, read_byte_bpe(path)["whole_tokens"]) == {"abc"}
     assert_rows(count_tokens(documents(spark, ["abc", "ab"]), path), [(0, 3, 2, 0), (1, 2, 1, 1)])
 
 
