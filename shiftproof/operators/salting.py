@@ -79,7 +79,7 @@ def clustered(
 def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """How many salts a row's key has; None if no key needs more than one."""
     # Casting makes the other side of a join hash alike even if its keys have another type.
-    key_types = rows.select(*keys).schema
+    key_types = rows.select(*keys).schema.toNullable()
     key_hash = F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in key_types])
     sizes = map(F.lit, (_MOST_SALTED_KEYS, _SKETCHED_KEYS))
     sketch = F.call_function("approx_top_k", key_hash, *sizes)
@@ -97,8 +97,9 @@ def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 def _salted(rows: DataFrame, salts: Column) -> DataFrame:
     # Unlike a random number, this is the same when a task is retried. The partition id is what
-    # separates exact copies.
-    scatter = F.xxhash64(F.spark_partition_id(), *map(column_named, rows.columns))
+    # separates exact copies. Spark refuses to hash maps.
+    hashable = [column_named(name) for name, data_type in rows.dtypes if "map<" not in data_type]
+    scatter = F.xxhash64(F.spark_partition_id(), *hashable)
     return rows.withColumn(_SALT, F.when(salts > 1, F.pmod(scatter, salts)).otherwise(0))
 
 

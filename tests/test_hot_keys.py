@@ -52,6 +52,12 @@ def test_a_lookup_between_two_aggregations_splits_the_hot_key(hot_rows):
     assert "skew=true" in final_plan(counted)
 
 
+def test_salting_takes_a_nested_key_and_a_map_column(spark):
+    rows = spark.range(100).selectExpr("struct(least(id, 1) AS part) AS key", "map(id, 1) AS tags")
+    names = table(spark, "key struct<part: long>, name string", [({"part": 1}, "hot")])
+    assert_rows(salted_lookup(rows, names, ["key"]).select("name"), [(None,), *[("hot",)] * 99])
+
+
 def largest_share(frame):
     """The share of the rows that the busiest task produces."""
     tasks = Counter(row[-1] for row in rows_of(frame.withColumn("task", F.spark_partition_id())))
