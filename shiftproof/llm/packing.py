@@ -21,6 +21,9 @@ from shiftproof.llm.expressions import id_and, text_or_empty
 from shiftproof.llm.tiers import balanced_steps, pack_tiers, without_gaps
 from shiftproof.llm.vocabularies import WordEncoder, read_byte_bpe
 from shiftproof.llm.words import WordMemo, bounded_batches, split_words
+from shiftproof.operators.keyed import lookup
+from shiftproof.operators.ordering import with_row_number
+from shiftproof.scratch import materialize
 
 TOKEN_TYPE = np.dtype("<u4")
 _PIECE_COLUMNS = (
@@ -30,6 +33,8 @@ _PIECE_COLUMNS = (
 # Repeats of a document go to shards of their own, so that they share no sequence. From this many
 # repeats on they stay together, as ever smaller shards would be mostly padding.
 _SEPARATED_COPIES = 4
+# Every row counts for this much beside its text, which bounds the rows in a shard of tiny texts.
+_ROW_BYTES = 100
 _IDS_PER_SHARD = 1 << 36
 _PIECES_PER_BATCH = 500
 
@@ -78,15 +83,16 @@ def pack_documents(
     order or partitioning of the rows, so a retried task repeats it exactly.
 
     A null or empty text is just the end id, and a long one spans many sequences. Equally long
-    documents are placed by id. Every row is packed: those that repeat an id are numbered as `copy`
-    from 0, while rows without an id cannot be told apart afterwards. An empty table gives no piece.
+    documents are placed by id. Every row is packed: those that repeat an id, null included, are
+    numbered as `copy` from 0, by many tasks if they are many. An empty table gives no piece.
     """
     texts = docs.select(
         column_named(id_column).alias("id"),
         F.make_valid_utf8(text_or_empty(text_column)).alias("text"),
     )
-    all_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    tokenized, shuffled_type = _tokenized(texts, tokenizer_path, end_id)
+    all_bytes, crowded_ids = _measured(texts, layout.shard_bytes)
+    numbered = _with_crowded_copies(texts, crowded_ids)
+    tokenized, shuffled_type = _tokenized(numbered, tokenizer_path, end_id)
     sharded = _sharded(tokenized, all_bytes // layout.shard_bytes + 1)
     schema = id_and(texts, _PIECE_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
@@ -115,6 +121,29 @@ def training_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
     return assembled.drop("pieces")
 
 
+def _measured(texts: DataFrame, shard_bytes: int) -> tuple[int, DataFrame]:
+    """The size of all rows, and each `id` that is repeated until it would overfill a shard."""
+    size = F.sum(F.octet_length("text") + _ROW_BYTES)
+    crowded = (F.count("*") > _SEPARATED_COPIES) & (size > shard_bytes)
+    by_id = texts.groupBy("id").agg(size.alias("size"), crowded.alias("crowded"))
+    groups = by_id.groupBy("crowded", F.when(F.col("crowded"), F.col("id")).alias("id"))
+    sizes = materialize(groups.agg(F.sum("size").alias("size")))
+    return sizes.agg(F.sum("size")).first()[0] or 0, sizes.where("crowded").select("id")
+
+
+def _with_crowded_copies(texts: DataFrame, crowded_ids: DataFrame) -> DataFrame:
+    """Number the rows of crowded ids as `copy`, by which they can be dealt. Others get null."""
+    if crowded_ids.isEmpty():
+        return texts.withColumn("copy", F.lit(None).cast("long"))
+    ordinary = lookup(texts, crowded_ids, ["id"], "left_anti", nulls_match=True)
+    crowded = lookup(texts, crowded_ids, ["id"], "left_semi", nulls_match=True)
+    # The place only lets equal rows be cut into slices. Which of them comes first does not show.
+    placed = materialize(crowded.withColumn("place", F.monotonically_increasing_id()))
+    numbered = with_row_number(placed, ["id"], [F.xxhash64("text"), "place"], "number")
+    copies = numbered.select("id", "text", (F.col("number") - 1).alias("copy"))
+    return ordinary.unionByName(copies, allowMissingColumns=True)
+
+
 def _tokenized(texts: DataFrame, tokenizer_path: str, end_id: int) -> tuple[DataFrame, np.dtype]:
     """Each text's `tokens` as bytes, in the narrowest type that holds them, and that type."""
     tokenizer = read_byte_bpe(tokenizer_path)
@@ -132,30 +161,34 @@ def _tokenized(texts: DataFrame, tokenizer_path: str, end_id: int) -> tuple[Data
             ids = np.insert(by_word.values.to_numpy().astype(id_type), ends, end_id)
             by_text = np.split(ids, ends + np.arange(1, len(ends) + 1))[:-1]
             tokens = pa.array([part.tobytes() for part in by_text], pa.binary())
-            yield pa.record_batch([batch["id"], tokens], ["id", "tokens"])
+            yield batch.drop_columns("text").append_column("tokens", tokens)
 
-    return texts.mapInArrow(tokenize, id_and(texts, "tokens binary")), id_type
+    return texts.mapInArrow(tokenize, id_and(texts, "copy long, tokens binary")), id_type
 
 
 def _sharded(tokenized: DataFrame, shards: int) -> DataFrame:
-    """The documents sorted by shard within their partitions, after a single shuffle."""
-    identity = F.xxhash64("id", F.when(F.col("id").isNull(), F.col("tokens")))
-    dealt = tokenized.withColumn("hand", F.pmod(identity, shards)).repartition("hand")
-    copy = F.row_number().over(Window.partitionBy("hand", "id").orderBy("tokens")) - 1
+    """The documents sorted by shard within their partitions, after a single shuffle.
+
+    Rows without a `copy` number meet the few others of their id there, and get one.
+    """
+    hand = F.pmod(F.xxhash64("id", "copy"), shards)
+    dealt = tokenized.withColumn("hand", hand).repartition("hand")
+    same_id = Window.partitionBy("hand", "id").orderBy("tokens")
+    copy = F.coalesce("copy", F.row_number().over(same_id) - 1)
     shard = F.col("hand") * _SEPARATED_COPIES + F.least("copy", F.lit(_SEPARATED_COPIES - 1))
     numbered = dealt.withColumn("copy", copy).withColumn("shard", shard)
     return numbered.select(*_Document._fields).sortWithinPartitions("shard", "id", "copy")
 
 
 def _pools(documents: Iterable[_Document], most_bytes: int) -> Iterator[list[_Document]]:
-    """A shard is normally one pool. One that a much repeated row has swollen is packed in parts."""
+    """A shard is normally one pool. One that chance has made far larger is packed in parts."""
     pool, size = [], 0
     for document in documents:
         if size > most_bytes:
             yield pool
             pool, size = [], 0
         pool.append(document)
-        size += len(document.tokens)
+        size += len(document.tokens) + _ROW_BYTES
     yield pool
 
 

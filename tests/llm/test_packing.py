@@ -4,6 +4,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shiftproof.llm.packing import TOKEN_TYPE, Layout, pack_documents, training_sequences
 from shiftproof.llm.queries import packed_pieces
@@ -97,6 +98,27 @@ def test_a_much_repeated_row_is_packed_in_bounded_pools(spark, tokenizer_path, e
     assert pack_documents(docs.limit(0), tokenizer_path, 1).isEmpty()
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_the_rows_of_a_hot_id_are_packed_by_many_tasks(spark, configure, tokenizer_path, hot_id):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    hot = [(hot_id, prose(max(seed, 1000), 10)) for seed in range(1200)]
+    docs = table(spark, "doc_id long, text string", [*hot, *[(1, "one"), (2, "two")] * 2])
+    layout = Layout(tiers=(64, 128), shard_bytes=3000)
+    packed = pack_documents(docs, tokenizer_path, 1, layout)
+    pieces = packed.withColumn("task", F.spark_partition_id()).collect()
+    copies = Counter((piece.doc_id, piece.copy) for piece in pieces if piece.start == 0)
+    expected = {hot_id: 1200, 1: 2, 2: 2}
+    assert copies == {(id_, copy): 1 for id_, rows in expected.items() for copy in range(rows)}
+    assert max(Counter(piece.task for piece in pieces).values()) < 0.3 * len(pieces)
+    shuffled = pack_documents(docs.repartition(3), tokenizer_path, 1, layout)
+    assert_rows(shuffled, [piece[:-1] for piece in pieces])
+
+
 def test_sequences_are_assembled_and_padded(spark, tokenizer_path, encode):
     layout = Layout(tiers=(8,), close_gaps=False)
     pieces = pack_documents(documents(spark, ["a", "b c d"]), tokenizer_path, 1, layout)
