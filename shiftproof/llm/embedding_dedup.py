@@ -12,6 +12,7 @@ threshold shares a bucket with the wanted recall, which thus holds at every size
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftproof.functions.logic import holds, or_zero
+from shiftproof.functions.logic import holds, or_zero, record
 from shiftproof.functions.text import column_named
 from shiftproof.llm.linking import TILE, joined_trees, tiled, with_leaders
 from shiftproof.operators.keyed import lookup
@@ -31,6 +32,8 @@ from shiftproof.scratch import materialize
 _WINDOW_RADII = 1.5
 _COUNTING, _HALVING = 0, 1
 _BUCKET_BITS = 63
+# The counts of this many queries against a slab fit into a processor's cache.
+_QUERIES_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -38,12 +41,14 @@ class CollisionCounting:
     """Pairs whose cosine is just `threshold` are found with probability `recall`, closer ones more.
 
     More `projections` leave fewer pairs to verify. Buckets hold up to `bucket_rows` on average.
+    A task holds two slabs of about `slab_rows`; larger slabs are shuffled less often.
     """
 
     threshold: float = 0.93
     recall: float = 0.9999
     projections: int = 48
     bucket_rows: int = 512
+    slab_rows: int = 4096
     seed: int = 0
 
     def __post_init__(self):
@@ -51,6 +56,8 @@ class CollisionCounting:
             raise ValueError("Threshold and recall must lie between 0 and 1")
         if not (1 <= self.projections <= 255 and 1 <= self.bucket_rows <= 4096):
             raise ValueError("Use 1 to 255 projections and buckets of 1 to 4096 rows")
+        if self.slab_rows < 1:
+            raise ValueError("Slabs must not be empty")
 
     @property
     def half_window(self) -> float:
@@ -112,13 +119,17 @@ def embedding_groups(
     # Equal vectors become one node before anything is compared, however many they are.
     distinct = members.dropna(subset=["label", "vector"]).groupBy("label", "vector")
     counted = distinct.agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    nodes = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
+    # Rows find their node again by 128 bits, so the vectors need not travel a second time.
+    digest = record(low=F.xxhash64("vector"), high=F.xxhash64(F.lit(1), "vector"))
+    marks = {"node": F.monotonically_increasing_id(), "digest": digest}
+    nodes = materialize(counted.withColumns(marks))
 
     links = materialize(_links(nodes, settings))
     degrees = links.groupBy("node").agg(F.sum("partners").alias("partners"))
-    groups = with_leaders(nodes, links).join(degrees, "node", "left")
+    groups = with_leaders(nodes.drop("vector"), links).join(degrees, "node", "left")
+    digested = members.withColumn("digest", F.when(F.col("vector").isNotNull(), digest))
     leader = F.coalesce("leader", "id")
-    return salted_lookup(members, groups, ["label", "vector"]).select(
+    return salted_lookup(digested.drop("vector"), groups, ["label", "digest"]).select(
         F.col("id").alias(id_column),
         (or_zero("partners") + or_zero(F.col("copies") - 1)).alias("n_links"),
         leader.alias("component_id"),
@@ -158,7 +169,7 @@ def _links(nodes: DataFrame, settings: CollisionCounting) -> DataFrame:
         .drop("buckets")
     )
     cell = ["space", "repetition", "bucket"]
-    tiles = tiled(placed, cell, 2 * settings.bucket_rows).groupBy(*cell, *TILE)
+    tiles = tiled(placed, cell, settings.slab_rows).groupBy(*cell, *TILE)
     return tiles.applyInArrow(link, "node long, parent long, partners long")
 
 
@@ -196,28 +207,40 @@ def _tile_links(tile: pa.Table, settings: CollisionCounting) -> pa.Table:
     queries, others = (np.flatnonzero(slabs == tile[name][0].as_py()) for name in TILE)
 
     places = units @ settings.lines(_COUNTING, units.shape[1], settings.projections)
-    counts = _collisions(places[queries], places[others], settings.half_window)
-    passing = (counts >= settings.least_collisions) & (queries[:, None] < others)
     roots, partners = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for query in np.flatnonzero(passing.any(axis=1)):
-        candidates = others[passing[query]]
+    for query, candidates in _candidates(places, queries, others, settings):
         # A pair is counted only in the first bucket that it shares.
         candidates = candidates[(earlier[candidates] != earlier[query]).all(axis=1)]
         near = candidates[units[candidates] @ units[query] >= settings.threshold]
-        partners[query] += copies[near].sum()
-        partners[near] += copies[query]
-        roots = joined_trees(roots, np.full_like(near, query), near)
+        if len(near):
+            partners[query] += copies[near].sum()
+            partners[near] += copies[query]
+            roots = joined_trees(roots, np.full_like(near, query), near)
     found = pa.table({"node": nodes, "parent": nodes[roots], "partners": partners})
     return found.filter(partners > 0)
 
 
-def _collisions(queries: np.ndarray, others: np.ndarray, half_window: float) -> np.ndarray:
-    """On how many lines each of the others lies in each query's window; columns are the lines."""
-    counts = np.zeros((len(queries), len(others)), np.uint8)
-    for centres, places in zip(queries.T[:, :, None], others.T):
-        in_order = np.sort(places)
-        ranks = np.searchsorted(in_order, places).astype(np.uint16)
-        first = np.searchsorted(in_order, centres - half_window).astype(np.uint16)
-        end = np.searchsorted(in_order, centres + half_window, "right").astype(np.uint16)
-        counts += (first <= ranks) & (ranks < end)
-    return counts
+def _candidates(
+    places: np.ndarray, queries: np.ndarray, others: np.ndarray, settings: CollisionCounting
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each query with those later rows among the `others` that collide with it often enough."""
+    windows = [_windows(line[queries], line[others], settings.half_window) for line in places.T]
+    least_collisions = settings.least_collisions
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        block = slice(start, start + _QUERIES_AT_ONCE)
+        later = slice(np.searchsorted(others, queries[start]), None)
+        counts = np.zeros((len(queries[block]), len(others[later])), np.uint8)
+        for ranks, first, end in windows:
+            counts += ((first[block] <= ranks[later]) & (ranks[later] < end[block])).view(np.uint8)
+        passing = (counts >= least_collisions) & (queries[block, None] < others[later])
+        for at in np.flatnonzero(passing.any(axis=1)):
+            yield queries[start + at], others[later][passing[at]]
+
+
+def _windows(centres: np.ndarray, places: np.ndarray, half_window: float) -> list[np.ndarray]:
+    """On one line: each place's rank, and the ranks where each centre's window starts and ends."""
+    in_order = np.sort(places)
+    ranks = np.searchsorted(in_order, places)
+    first = np.searchsorted(in_order, centres[:, None] - half_window)
+    end = np.searchsorted(in_order, centres[:, None] + half_window, "right")
+    return [part.astype(np.min_scalar_type(len(places))) for part in (ranks, first, end)]

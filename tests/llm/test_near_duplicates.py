@@ -100,13 +100,13 @@ def vector_table(spark, vectors, labels):
     return table(spark, VECTORS, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
 
 
-@pytest.mark.parametrize("bucket_rows", [4096, 60, 30])
-def test_vector_groups_equal_comparing_all_pairs(spark, bucket_rows):
+@pytest.mark.parametrize(("bucket_rows", "slab_rows"), [(4096, 8192), (60, 120), (30, 60)])
+def test_vector_groups_equal_comparing_all_pairs(spark, bucket_rows, slab_rows):
     draw = np.random.default_rng(8)
     centres = draw.standard_normal((100, 32))[[*[0] * 400, *draw.integers(100, size=700)]]
     vectors = centres + draw.standard_normal(centres.shape) * draw.uniform(0, 0.35, (1100, 1))
     vectors, labels = np.vstack([vectors, vectors[:200]]), (np.arange(1300) % 4 == 0).astype(int)
-    settings = CollisionCounting(recall=1 - 1e-7, bucket_rows=bucket_rows)
+    settings = CollisionCounting(recall=1 - 1e-7, bucket_rows=bucket_rows, slab_rows=slab_rows)
     found = embedding_groups(vector_table(spark, vectors, labels), settings)
     assert_rows(found, by_all_cosines(vectors, labels))
 
