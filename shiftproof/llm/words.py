@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 # ASCII punctuation, except what special tokens like <|end_of_text|> or [SEP] hold after a letter.
 MARKS = "".join(mark for mark in string.punctuation if mark not in "_|>]")
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _MEMO_BYTES = 32 << 20
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _IS_MARK = np.array([chr(byte) in MARKS for byte in range(256)])
@@ -72,11 +72,19 @@ class WordMemo:
         """An array of values, and for each word the position of its value there."""
         if self._words.nbytes + self._values.nbytes > _MEMO_BYTES:
             self._words, self._values = self._words[:0], self._values[:0]
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._values = pa.concat_arrays([self._values, self._compute(self._words[known:])])
-        return self._values, numbered.indices[known:].to_numpy()
+        numbered = words.dictionary_encode()
+        # A hash table of all remembered words would take several times their own room. So they are
+        # looked up among the far fewer distinct words at hand, not the other way round.
+        asked_as = pc.index_in(self._words, numbered.dictionary).fill_null(-1).to_numpy()
+        positions = np.full(len(numbered.dictionary), -1, np.int32)
+        positions[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+
+        unknown = np.flatnonzero(positions < 0)
+        positions[unknown] = len(self._words) + np.arange(len(unknown))
+        new_words = numbered.dictionary.take(unknown)
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._values = pa.concat_arrays([self._values, self._compute(new_words)])
+        return self._values, positions[numbered.indices.to_numpy()]
 
     def totals(self, texts: pa.Array) -> np.ndarray:
         """For values that are lists of a fixed size: their sum over each text's words, as a row."""
